@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aqcast.functions.arrays import let
+from aqcast.functions.arrays import let, zip_arrays
 from aqcast.functions.times import parse_hour_key
 
 POLLUTANTS = ("co", "no2", "o3", "pm10", "pm25", "so2")
@@ -11,8 +11,7 @@ POLLUTANTS = ("co", "no2", "o3", "pm10", "pm25", "so2")
 
 def aqi_history(payload: Column) -> Column:
     """The series of a provider's air document. Only these two members are read from storage."""
-    pairs = F.arrays_zip(payload["datetime"], payload["aqi"])
-    return pairs.cast("array<struct<hour_key: string, aqi: int>>")
+    return zip_arrays(hour_key=payload["datetime"], aqi=payload["aqi"])
 
 
 def stored_seed(payload: Column) -> Column:

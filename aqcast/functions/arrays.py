@@ -12,18 +12,43 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def zip_arrays(**arrays: Column) -> Column:
+    """Parallel arrays as one array of structs with the given field names."""
+    return F.arrays_zip(*[array.alias(name) for name, array in arrays.items()])
+
+
 def literal_array(values: Sequence, element_type: str) -> Column:
     """A constant array as one expression, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def grow_array(
+    items: Column, first: Column, grow: Callable[[Column, Column], Column], chunk_size: int
+) -> Column:
+    """Fold items into an array that starts as ``[first]``.
+
+    ``grow(values, item)`` may look only at the last value, and append. Appending copies the
+    array, so each chunk of items grows a short array of its own, which is then added as a whole.
+    """
+
+    def fold(bound: Column) -> Column:
+        def add_chunk(values: Column, start: Column) -> Column:
+            grown = F.aggregate(F.slice(bound, start, chunk_size), F.slice(values, -1, 1), grow)
+            return F.concat(values, F.slice(grown, 2, chunk_size))
+
+        starts = F.sequence(F.lit(1), F.array_size(bound) + 1, F.lit(chunk_size))
+        return F.aggregate(starts, F.array(first), add_chunk)
+
+    return let(items, fold)
+
+
 def running_fold(items: Column, seed: Column, update: Callable[[Column, Column], Column]) -> Column:
     """``seed``, followed by the result of each ``update(previous value, item)`` in turn."""
-    return F.aggregate(
-        items,
-        F.array(seed.cast("double")),
-        lambda values, item: F.concat(values, F.array(update(F.element_at(values, -1), item))),
-    )
+
+    def grow(values: Column, item: Column) -> Column:
+        return F.array_append(values, update(F.element_at(values, -1), item))
+
+    return grow_array(items, seed.cast("double"), grow, chunk_size=14)
 
 
 def array_sum(values: Column) -> Column:

@@ -5,8 +5,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aqcast.functions.arrays import let
+
 _PLAIN_NUMBER = r"\A\d{1,15}(?:\.\d+)?\z"
 _ANY_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_FOREIGN_CHARACTER = r"[^0-9.eE+\- ]"
 
 
 def is_finite(value: Column) -> Column:
@@ -34,6 +37,24 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_NUMBER), number).when(text.rlike(_ANY_NUMBER), finite(number))
 
 
+def parse_numbers(texts: Column) -> Column:
+    """``parse_number`` for each element of an array.
+
+    Where the only characters are those of decimals, and nothing overflows, a cast means the same.
+    That takes one pattern match per array in place of one per element.
+    """
+
+    def unless_overflowing(numbers: Column) -> Column:
+        return F.when(is_finite(F.array_min(numbers)) & is_finite(F.array_max(numbers)), numbers)
+
+    def parse(bound: Column) -> Column:
+        is_plain = ~F.concat_ws("", bound).rlike(_FOREIGN_CHARACTER)
+        cast = let(F.when(is_plain, bound.try_cast("array<double>")), unless_overflowing)
+        return F.coalesce(cast, F.transform(bound, parse_number))
+
+    return let(texts, parse)
+
+
 def snap_to_zero(mean: Column) -> Column:
     """0 for a mean that differs from it only by the order in which its terms were added."""
     return F.when(F.abs(mean) <= 1e-12, 0.0).otherwise(mean)

@@ -8,27 +8,31 @@ own array of hours, which needs neither a shuffle nor Python.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aqcast.functions.arrays import running_fold
+from aqcast.functions.arrays import let, running_fold, zip_arrays
 from aqcast.functions.weather import has_rain_figures, in_clock_order
 from aqcast.settings import Coefficients, Model
 
 
-def _with_traffic(hour: Column, traffic: Column) -> Column:
-    fields = [hour[name].alias(name) for name in ("lead", "precip", "precip_prob", "wind")]
-    return F.struct(*fields, traffic.alias("traffic"))
+def _with_traffic(weather: Column, traffic: Column) -> Column:
+    fields = {name: weather[name] for name in ("lead", "precip", "precip_prob", "wind")}
+    return zip_arrays(**fields, traffic=traffic)
 
 
 def paired_by_position(weather: Column, traffic: Column) -> Column:
     """Each traffic slot with the weather entry at the same position, whatever its hour."""
-    return F.zip_with(F.slice(weather, 1, F.array_size(traffic)), traffic, _with_traffic)
+    return F.slice(_with_traffic(weather, traffic), 1, F.array_size(traffic))
 
 
 def paired_by_hour(weather: Column, traffic: Column) -> Column:
     """Each weather entry with the traffic of its own hour, in clock order; only complete pairs."""
-    pairs = F.transform(
-        in_clock_order(weather), lambda hour: _with_traffic(hour, F.get(traffic, hour["lead"]))
+
+    def paired(ordered: Column) -> Column:
+        return _with_traffic(ordered, F.transform(ordered["lead"], lambda at: F.get(traffic, at)))
+
+    return F.filter(
+        let(in_clock_order(weather), paired),
+        lambda hour: has_rain_figures(hour) & hour["traffic"].isNotNull(),
     )
-    return F.filter(pairs, lambda hour: has_rain_figures(hour) & hour["traffic"].isNotNull())
 
 
 def floored(aqi: Column, floor: float | None) -> Column:

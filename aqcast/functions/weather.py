@@ -7,8 +7,8 @@ hours from the request's hour.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aqcast.functions.arrays import let
-from aqcast.functions.numbers import parse_number
+from aqcast.functions.arrays import let, zip_arrays
+from aqcast.functions.numbers import parse_numbers
 from aqcast.functions.times import hour_number, parse_date, parse_hour
 
 
@@ -17,13 +17,13 @@ def weather_days(payload: Column) -> Column:
     return payload["localita"]["previsione_giorno"]
 
 
-def weather_values(entry: Column) -> list[Column]:
-    """Rain in mm, its probability in percent and wind speed, from a provider's hourly entry."""
-    return [
-        parse_number(entry["precipitazioni"]).alias("precip"),
-        parse_number(entry["probabilita_prec"]).alias("precip_prob"),
-        parse_number(entry["vento"]["intensita"]).alias("wind"),
-    ]
+def weather_texts(entry: Column) -> dict[str, Column]:
+    """Rain in mm, its probability in percent and wind speed, in one hourly entry or in a list."""
+    return {
+        "precip": entry["precipitazioni"],
+        "precip_prob": entry["probabilita_prec"],
+        "wind": entry["vento"]["intensita"],
+    }
 
 
 def horizon_weather(payload: Column, request_time: Column, horizon: int) -> Column:
@@ -31,25 +31,25 @@ def horizon_weather(payload: Column, request_time: Column, horizon: int) -> Colu
 
     Null if the document is refused: a list is null, or any entry lacks a valid hour or wind.
     """
+    dates, hour_lists = weather_days(payload)["data"], weather_days(payload)["previsione_oraria"]
 
-    def midnight_lead(day: Column) -> Column:
-        return F.unix_date(parse_date(day["data"])) * 24 - hour_number(request_time)
+    def midnight_lead(date: Column) -> Column:
+        return F.unix_date(parse_date(date)) * 24 - hour_number(request_time)
 
-    def hours_of(day: Column, midnight: Column) -> Column:
-        return F.transform(
-            day["previsione_oraria"],
-            lambda entry: F.struct(
-                (midnight + parse_hour(entry["ora"])).alias("lead"), *weather_values(entry)
-            ),
-        )
+    def leads_of_day(entries: Column, midnight: Column) -> Column:
+        return F.transform(entries["ora"], lambda hour: midnight + parse_hour(hour))
+
+    def parsed(entries: Column) -> Column:
+        leads = F.flatten(F.zip_with(hour_lists, F.transform(dates, midnight_lead), leads_of_day))
+        numbers = {name: parse_numbers(texts) for name, texts in weather_texts(entries).items()}
+        return zip_arrays(lead=leads, **numbers)
 
     def within_horizon(series: Column) -> Column:
         sound = F.forall(series, lambda hour: hour["lead"].isNotNull() & hour["wind"].isNotNull())
-        return F.when(sound, F.filter(series, lambda hour: hour["lead"].between(0, horizon)))
+        in_reach = F.filter(series, lambda hour: (hour["lead"] >= 0) & (hour["lead"] <= horizon))
+        return F.when(sound, in_reach)
 
-    days = weather_days(payload)
-    entries = F.flatten(F.zip_with(days, F.transform(days, midnight_lead), hours_of))
-    return let(entries, within_horizon)
+    return let(let(F.flatten(hour_lists), parsed), within_horizon)
 
 
 def has_rain_figures(hour: Column) -> Column:

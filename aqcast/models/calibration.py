@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aqcast.operators.history import with_observed
 from aqcast.operators.regression import TERMS
+from aqcast.operators.scenarios import term_arrays, terms_by_hour
 from aqcast.operators.series import hours_ahead
 from aqcast.settings import Model
 from aqcast.sources.folders import checkpointed
@@ -39,16 +40,7 @@ class Score:
 
 def calibration_cases(ready: DataFrame, history: DataFrame, model: Model) -> DataFrame:
     """Each request that has observations: its seed, its inputs by slot, and what was observed."""
-    inputs = checkpointed(
-        ready.select(
-            *REQUEST,
-            "request_hour",
-            "seed_aqi",
-            "traffic",
-            F.transform("hours", lambda hour: hour["precip"] * hour["precip_prob"]).alias("rain"),
-            "hours.wind",
-        )
-    )
+    inputs = checkpointed(ready.select(*REQUEST, "request_hour", "seed_aqi", *term_arrays()))
     steps = inputs.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(model.n_slots)))).select(
         *REQUEST, "step", hours_ahead(F.col("step")).alias("forecast_ts")
     )
@@ -62,8 +54,7 @@ def calibration_cases(ready: DataFrame, history: DataFrame, model: Model) -> Dat
 
 def _error_sums(cases: pa.RecordBatch, candidates: np.ndarray, floor: float) -> np.ndarray:
     """Per candidate: the pair count, then the 4 by 4 products of the three slopes and the error."""
-    n = len(cases)
-    inputs = np.stack([cases[term].flatten().to_numpy().reshape(n, -1).T for term in TERMS], axis=1)
+    n, inputs = len(cases), terms_by_hour(cases)
     pairs = cases["observed"].flatten()
     observed = np.full((len(inputs) + 1, n), np.nan)
     owners = np.repeat(np.arange(n), cases["observed"].value_lengths().to_numpy())

@@ -1,7 +1,12 @@
-"""Grouping cities by the shape of their working-day traffic."""
+"""Grouping cities by the shape of their working-day traffic, with k-means.
+
+MLlib's k-means fails when there are fewer distinct patterns than clusters, and may stop before
+every city is in its nearest cluster. Here each step is one aggregate over the cities, and only the
+centres leave the executors.
+"""
+
+import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +14,9 @@ from aqcast.functions.arrays import array_sum, literal_array
 
 Centres = list[list[float]]
 
-# A split is settled when no city is more than this factor nearer to another centre than its own.
-_SETTLED = 1.001
+# When no centre moves by more than this share of any city's distance to its second-nearest
+# centre, each city's own centre stays within 1 percent of being its nearest.
+_SETTLED = 0.004
 
 
 def working_day_patterns(profiles: DataFrame) -> DataFrame:
@@ -31,55 +37,55 @@ def _distances(centres: Centres) -> Column:
     return F.transform(literal_array(centres, "array<double>"), distance)
 
 
-def _nearest(centres: Centres) -> Column:
-    ranked = F.transform(_distances(centres), lambda far, i: F.struct(far, i.alias("index")))
-    return F.array_min(ranked)["index"]
-
-
 def _topped_up(patterns: DataFrame, centres: Centres, k: int) -> Centres:
-    """Add the patterns that lie farthest from all centres, until there are ``k`` or none is left."""
+    """Add patterns as centres until there are ``k`` or no other pattern is left.
+
+    As in k-means++, a city's chance grows with the square of its distance from all centres so far.
+    The draw is a hash of its id, so that every run gives the same clusters.
+    """
     while len(centres) < k:
-        gap = F.array_min(_distances(centres))
-        farthest = patterns.where(gap > 1e-12).agg(F.max(F.struct(gap, "pattern"))).first()[0]
-        if farthest is None:
+        gap = F.array_min(_distances(centres)) if centres else F.lit(1.0)
+        draw = F.xxhash64("id_location", F.lit(len(centres))) / 2.0**64 + 0.5
+        winner = F.min_by("pattern", -F.log(draw) / (gap * gap))
+        pattern = patterns.where(gap > 1e-12).agg(winner).first()[0]
+        if pattern is None:
             break
-        centres = [*centres, farthest.pattern]
+        centres = [*centres, pattern]
     return centres
 
 
-def cluster_patterns(patterns: DataFrame, k: int, seed: int = 0) -> tuple[DataFrame, Centres]:
+def cluster_patterns(patterns: DataFrame, k: int) -> tuple[DataFrame, Centres]:
     """Split cities into ``k`` clusters, or one per distinct pattern if there are fewer.
 
-    MLlib's k-means may stop early or leave a cluster empty, so its centres are refined until each
-    is the mean of its members and no city would rather move. Only centres leave the executors.
-
     Returns the cities with ``cluster_no``, ``cluster_size`` and ``distance``, and the centres.
     Clusters are numbered by their smallest city id.
     """
-    centres = []
-    if not patterns.isEmpty():
-        vectors = patterns.select(array_to_vector(F.col("pattern")).alias("features"))
-        centres = [centre.tolist() for centre in KMeans(k=k, seed=seed).fit(vectors).clusterCenters()]
-    while True:
-        centres = _topped_up(patterns, centres, k)
-        members = patterns.withColumn("nearest", _nearest(centres))
-        mean = F.array(*[F.avg(F.col("pattern")[hour]) for hour in range(24)])
-        clusters = (
-            members.groupBy("nearest")
-            .agg(F.min("id_location").alias("first"), F.count("*").alias("size"), mean.alias("mean"))
-            .collect()
-        )
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    summary = [
+        F.min("id_location").alias("first"),
+        F.count("*").alias("size"),
+        F.array(*[F.avg(F.col("pattern")[hour]) for hour in range(24)]).alias("mean"),
+        F.min(F.get(F.sort_array("distances"), 1)).alias("runner_up"),
+    ]
+    means, settled = [], False
+    while not settled:
+        centres = _topped_up(patterns, means, k)
+        members = patterns.withColumn("distances", _distances(centres)).withColumn("nearest", nearest)
+        clusters = members.groupBy("nearest").agg(*summary).collect()
         clusters.sort(key=lambda cluster: cluster.first)
         means = [cluster.mean for cluster in clusters]
-        order = literal_array([cluster.nearest for cluster in clusters], "int")
-        sizes = literal_array([cluster.size for cluster in clusters], "bigint")
-        number = F.col("cluster_no")
-        members = (
-            members.withColumn("cluster_no", F.array_position(order, F.col("nearest")).cast("int") - 1)
-            .withColumn("distances", _distances(means))
-            .withColumns({"cluster_size": sizes[number], "distance": F.col("distances")[number]})
+        slack = _SETTLED * min((cluster.runner_up or math.inf for cluster in clusters), default=0)
+        settled = len(clusters) == len(centres) and all(
+            math.dist(cluster.mean, centres[cluster.nearest]) <= slack for cluster in clusters
         )
-        restless = members.where(F.col("distance") > _SETTLED * F.array_min("distances"))
-        if len(clusters) == len(centres) and restless.isEmpty():
-            return members.drop("nearest", "distances"), means
-        centres = means
+
+    order = literal_array([cluster.nearest for cluster in clusters], "bigint")
+    sizes = literal_array([cluster.size for cluster in clusters], "bigint")
+    number = F.array_position(order, F.col("nearest")).cast("int") - 1
+    numbered = members.select(
+        *patterns.columns,
+        number.alias("cluster_no"),
+        sizes[number].alias("cluster_size"),
+        _distances(means)[number].alias("distance"),
+    )
+    return numbered, means

@@ -15,11 +15,10 @@ Entries are at least ``max_age`` apart, so requests then find theirs by an equi-
 
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aqcast.functions.arrays import grow_array
 from aqcast.functions.times import epoch_micros, from_epoch_micros, in_micros, micros_between
 from aqcast.operators.cities import is_well_formed
 from aqcast.operators.forecasts import latest_per_city
@@ -29,7 +28,7 @@ from aqcast.sources.folders import checkpointed
 from aqcast.sources.schemas import REQUEST
 from aqcast.sources.topics import OUTPUT, STARTER
 
-SCAN_LIMIT = 500_000
+SCAN_LIMIT = 200_000
 REJECTED = "rejected"
 
 _CACHE = ["id_location", "max_age"]
@@ -117,7 +116,7 @@ def replay_cache(
 
 
 def _entries(candidates: DataFrame, scan_limit: int) -> DataFrame:
-    crowded = checkpointed(candidates.groupBy(*_CACHE).count().where(F.col("count") > scan_limit))
+    crowded = candidates.groupBy(*_CACHE).count().where(F.col("count") > scan_limit)
     if crowded.isEmpty():
         return _entries_by_scan(candidates)
     return _entries_by_scan(candidates.join(crowded, _CACHE, "left_anti")).unionByName(
@@ -125,33 +124,16 @@ def _entries(candidates: DataFrame, scan_limit: int) -> DataFrame:
     )
 
 
-def _chain(arrivals: np.ndarray, times: np.ndarray, max_age: int) -> np.ndarray:
-    """Indices of the entries among one city's candidates."""
-    order = np.argsort(arrivals)
-    newest_so_far = np.maximum.accumulate(times[order])
-    successor = np.searchsorted(newest_so_far, newest_so_far + max_age)
-    chain, place = [], 0
-    while place < len(order):
-        chain.append(place)
-        place = successor[place]
-    return order[chain]
-
-
 def _entries_by_scan(candidates: DataFrame) -> DataFrame:
-    @F.arrow_udf("array<int>")
-    def chains(arrivals: pa.Array, times: pa.Array, max_ages: pa.Array) -> pa.Array:
-        found = [
-            _chain(arrival.values.to_numpy(), time.values.to_numpy(), max_age.as_py())
-            for arrival, time, max_age in zip(arrivals, times, max_ages)
-        ]
-        return pa.array(found, pa.list_(pa.int64())).cast(pa.list_(pa.int32()))
+    def admit(entries: Column, candidate: Column) -> Column:
+        expired = candidate["at"] >= F.element_at(entries, -1)["at"] + F.col("max_age")
+        return F.when(expired, F.array_append(entries, candidate)).otherwise(entries)
 
     queue = F.col("queue")
     return (
         candidates.groupBy(*_CACHE)
-        .agg(F.collect_list(F.struct("arrival", "at")).alias("queue"))
-        .withColumn("chain", chains(queue["arrival"], queue["at"], "max_age"))
-        .select(*_CACHE, F.inline(F.transform("chain", lambda index: queue[index])))
+        .agg(F.sort_array(F.collect_list(F.struct("arrival", "at"))).alias("queue"))
+        .select(*_CACHE, F.inline(grow_array(queue, queue[0], admit, chunk_size=256)))
     )
 
 

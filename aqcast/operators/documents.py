@@ -50,7 +50,6 @@ class RequestFilter:
     def __init__(self, requests: DataFrame):
         self._keys = requests.select(*REQUEST)
         span = time_span(requests)
-        self.earliest = span and span[0]
         self._in_span = (
             F.col("request_time").between(*map(time_literal, span)) if span else F.lit(False)
         )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aqcast.functions.arrays import once
+from aqcast.functions.arrays import once, zip_arrays
 from aqcast.functions.numbers import finite
 from aqcast.functions.times import hour_number, parse_hour_key
 from aqcast.functions.weather import first_of_each_hour, has_rain_figures
@@ -32,8 +32,8 @@ def city_timeline() -> WindowSpec:
 
 def air_reports(documents: DataFrame, pollutants: Sequence[str] = ()) -> DataFrame:
     """Every entry of every air document that has a real hour and an AQI."""
-    members = [F.col("request_data")[name].alias(name) for name in ("datetime", "aqi", *pollutants)]
-    entries = F.posexplode(F.arrays_zip(*members)).alias("pos", "entry")
+    members = {name: F.col("request_data")[name] for name in ("datetime", "aqi", *pollutants)}
+    entries = F.posexplode(zip_arrays(**members)).alias("pos", "entry")
     return (
         documents.select("doc_id", *REQUEST, entries)
         .where(F.col("entry.aqi").isNotNull())

@@ -45,7 +45,7 @@ def load_city_catalog(
     return catalog
 
 
-def _load_exports(
+def _load_listed_files(
     manifest: DataFrame,
     folder: str,
     store: Store,
@@ -95,7 +95,7 @@ def load_air_files(manifest: DataFrame, folder: str, output_dir: str | None = No
         )
 
     store = Store(manifest.sparkSession, output_dir)
-    return _load_exports(manifest, folder, store, "air_exports", content, flatten)
+    return _load_listed_files(manifest, folder, store, "air_exports", content, flatten)
 
 
 def load_weather_files(
@@ -129,4 +129,15 @@ def load_weather_files(
         )
 
     store = Store(manifest.sparkSession, output_dir)
-    return _load_exports(manifest, folder, store, "weather_exports", content, flatten)
+    return _load_listed_files(manifest, folder, store, "weather_exports", content, flatten)
+
+
+def load_exports(
+    spark: SparkSession, folder: str, feed: str, manifest_csv: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load a folder of ``air`` or ``weather`` exports, listed in a CSV of names and city ids."""
+    loaders = {"air": load_air_files, "weather": load_weather_files}
+    if feed not in loaders:
+        raise ValueError(f"feed must be one of {sorted(loaders)}, not {feed!r}")
+    manifest = spark.read.csv(manifest_csv, "file_name string, id_location bigint", header=True)
+    return loaders[feed](manifest, folder, output_dir)

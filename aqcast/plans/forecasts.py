@@ -1,19 +1,19 @@
 """The AQI forecast, its variants, and studies that rerun it with other inputs."""
 
 from dataclasses import asdict
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqcast.functions.air import newest_reading
-from aqcast.functions.arrays import array_sum, literal_array, once
+from aqcast.functions.arrays import array_sum, let, literal_array, once
 from aqcast.functions.display import BAD_AQI, aqi_band, clock_label
 from aqcast.functions.recurrence import (
     additive_path,
     core_path,
     effects,
-    floored,
     paired_by_hour,
     paired_by_position,
     unfloored_update,
@@ -27,11 +27,11 @@ from aqcast.operators.forecasts import forecast_steps, with_forecast
 from aqcast.operators.keyed import join_by_city
 from aqcast.operators.regression import TERMS, beta_columns
 from aqcast.operators.samples import mean_level
+from aqcast.operators.scenarios import run_scenarios
 from aqcast.operators.series import hours_ahead, weather_arrays
 from aqcast.plans.common import core_steps, ready_requests, sampled_traffic, stored_bundles
 from aqcast.settings import (
     ADDITIVE_MODEL,
-    CALENDAR_REST_DAYS,
     CORE_MODEL,
     CORRECTED_MODEL,
     LOCAL_ZONE,
@@ -69,9 +69,8 @@ def aqi_forecast_corrected(
     It starts from the truly newest reading, takes each hour's own weather, reads the probability
     of rain as a fraction, and treats only Sunday as a rest day.
     """
-    hours = paired_by_position(
-        first_of_each_hour(F.col("weather")), F.slice("traffic", 1, model.horizon)
-    )
+    traffic = F.slice("traffic", 1, model.horizon)
+    hours = let(first_of_each_hour(F.col("weather")), partial(paired_by_position, traffic=traffic))
     unbroken = F.try_element_at("hours.lead", F.lit(-1)) == model.horizon - 1
     complete = F.forall("hours", lambda hour: has_rain_figures(hour) & hour["traffic"].isNotNull())
     forecasts = (
@@ -222,38 +221,21 @@ def coefficient_scenarios(
     model: Model = CORE_MODEL,
     scenarios: tuple[Coefficients, ...] = SCENARIOS,
 ) -> DataFrame:
-    """Each city's forecasts under a grid of coefficients: their mean, peak and hours of bad air.
-
-    A request is folded once per scenario into running totals; no hourly rows are made.
-    """
+    """Each city's forecasts under a grid of coefficients: their mean, peak and hours of bad air."""
     grid = literal_array(
         [asdict(scenario) for scenario in scenarios],
         "struct<traffic: double, rain: double, wind: double>",
     )
-
-    def totals(aqi: Column, total: Column, peak: Column, n_bad: Column) -> Column:
-        names = {"aqi": aqi, "total": total, "peak": peak, "n_bad": n_bad}
-        return F.struct(*[value.alias(name) for name, value in names.items()])
-
-    def advance(so_far: Column, hour: Column) -> Column:
-        aqi = floored(unfloored_update(so_far["aqi"], hour, F.col("weights")), model.floor)
-        return totals(
-            aqi,
-            so_far["total"] + aqi,
-            F.greatest(so_far["peak"], aqi),
-            so_far["n_bad"] + (aqi > BAD_AQI).cast("int"),
-        )
-
-    start = totals(F.col("seed_aqi"), F.lit(0.0), F.lit(float("-inf")), F.lit(0))
+    ready = ready_requests(Inputs(spark, data_dir), model)
+    figures = {
+        "n_requests": F.count("*"),
+        "mean_aqi": F.avg("mean_aqi"),
+        "peak_aqi": F.max("peak_aqi"),
+        "hours_over_100": F.sum("n_bad"),
+    }
     return (
-        ready_requests(Inputs(spark, data_dir), model)
-        .select("id_location", "seed_aqi", "hours", F.posexplode(grid).alias("scenario", "weights"))
-        .withColumn("run", once(F.aggregate("hours", start, advance)))
-        .groupBy("id_location", "scenario", *beta_columns(F.col("weights")))
-        .agg(
-            F.count("*").alias("n_requests"),
-            (F.avg("run.total") / model.n_slots).alias("mean_aqi"),
-            F.max("run.peak").alias("peak_aqi"),
-            F.sum("run.n_bad").alias("hours_over_100"),
-        )
+        run_scenarios(ready, scenarios, model.floor, BAD_AQI)
+        .groupBy("id_location", "scenario")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .select("id_location", "scenario", *beta_columns(grid[F.col("scenario")]), *figures)
     )

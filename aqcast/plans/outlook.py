@@ -84,7 +84,7 @@ def forecast_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         max_before(forecasts, ["id_location"], F.struct("request_time", "predictions"), "previous")
         .where(F.col("previous").isNotNull())
         .withColumn("hours_later", hour_number(F.col("request_time")) - hour_number(previous_time))
-        .withColumn("shared", shared)
+        .withColumn("shared", F.coalesce(shared, F.array()))
         .withColumn("moves", F.transform("shared", lambda hour: F.abs(hour["now"] - hour["before"])))
         .select(
             *REQUEST,

@@ -7,7 +7,7 @@ WITH unanswered AS (
     GROUP BY ALL
     HAVING started_at IS NOT NULL AND NOT bool_or(topic = 'output')
 ), feeds AS (
-    SELECT u.*,
+    SELECT u.*, feed,
         (id_location, request_time, feed) IN (
             SELECT (id_location, request_time, feed) FROM stored_keys) AS is_stored,
         (id_location, request_time, feed) IN (

@@ -80,6 +80,15 @@ class Table:
         """Whether a commit has been made."""
         return Folder(self.spark, self.folder(commit)).exists()
 
+    def newest_partitions(self) -> dict[str, str]:
+        """For each partition value, its folder in the last commit that has one."""
+        newest = {}
+        for folder in map(self.folder, self.commits()):
+            for name in Folder(self.spark, folder).names():
+                if "=" in name:
+                    newest[name.split("=", 1)[1]] = f"{folder}/{name}"
+        return newest
+
     def load(self, paths: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders."""
         if not paths:
@@ -167,23 +176,13 @@ class UpsertTable:
         """Names of the increments merged so far, oldest first."""
         return [commit.split("-", 1)[1] for commit in self.versions.commits()]
 
-    def current_folders(self) -> dict[str, str]:
-        """The folder that holds each partition now. All other folders are superseded."""
-        current = {}
-        for commit in self.versions.commits():
-            folder = self.versions.folder(commit)
-            for name in Folder(self.versions.spark, folder).names():
-                if "=" in name:
-                    current[name.split("=", 1)[1]] = f"{folder}/{name}"
-        return current
-
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self.versions.load(list(self.current_folders().values()))
+        return self.versions.load(list(self.versions.newest_partitions().values()))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with any of ``rows``."""
-        current = self.current_folders()
+        current = self.versions.newest_partitions()
         touched = map(str, self.versions.partitioning.values_in(rows)) if current else ()
         return self.versions.load([current[value] for value in touched if value in current])
 
@@ -265,3 +264,7 @@ class Store:
         if not editions.commits():
             raise FileNotFoundError(f"nothing has been saved at {editions.path}")
         return editions.folder(editions.commits()[-1])
+
+    def current(self, name: str) -> list[str]:
+        """The folders that hold an upserted table now, for reading it without knowing its schema."""
+        return list(self.table(name, StructType()).newest_partitions().values())

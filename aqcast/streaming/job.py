@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aqcast.operators.messages import OK, decode_messages, stamp_requests
 from aqcast.operators.ordering import slices
 from aqcast.settings import Endpoint, StreamSettings
-from aqcast.sources.folders import Folder
+from aqcast.sources.folders import Folder, checkpointed
 from aqcast.sources.inputs import Inputs
 from aqcast.sources.schemas import INPUT_TABLES, REQUEST
 from aqcast.sources.store import Store, Table, no_rows
@@ -100,17 +100,12 @@ class StreamJob:
         """Start calling ``handle(rows, commit name)`` for each micro-batch that has rows."""
 
         def each_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                # Counting computes the whole batch, which Spark needs in order to advance its
-                # state even when a replay skips every write.
-                if batch.count():
-                    # A union belongs to the session of its left side. That takes the batch out
-                    # of the stream's own session, where adaptive execution may be off.
-                    rows = no_rows(self.spark, batch.schema).union(batch)
-                    handle(rows, f"{self.name}-{batch_id:09d}")
-            finally:
-                batch.unpersist()
+            # A union belongs to the session of its left side. That takes the batch out of the
+            # stream's own session, where adaptive execution may be off. The checkpoint computes
+            # all of it exactly once, as Spark's state needs even if a replay skips every write.
+            rows = checkpointed(no_rows(self.spark, batch.schema).union(batch))
+            if not rows.isEmpty():
+                handle(rows, f"{self.name}-{batch_id:09d}")
 
         interval = self.settings.trigger_interval
         writer = (
@@ -132,6 +127,10 @@ class StreamJob:
         """Like ``start``, and wait until the job ends."""
         self.start(stream, handle, output_mode).awaitTermination()
 
+    def is_live(self, table: str) -> bool:
+        """Whether a table's rows come from a running source, and not from a stored backlog."""
+        return table in self.settings.sources or self.settings.trigger_interval is not None
+
     def run_in_order(
         self,
         table: str,
@@ -145,7 +144,7 @@ class StreamJob:
         A live source is in that order by nature. The files of a stored table need not be, so its
         rows that have not been seen yet are fed through an inbox in ``n_batches`` spans of ids.
         """
-        if table in self.settings.sources or self.settings.trigger_interval:
+        if self.is_live(table):
             self.run(prepare(self.source(table)), handle)
             return
         inbox = self.store.table(f"inbox/{self.name}", INPUT_TABLES[table])

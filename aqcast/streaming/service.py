@@ -11,7 +11,7 @@ from aqcast.functions.times import time_literal
 from aqcast.operators.answers import COMPUTED, decide_answers, is_answered, with_served_forecast
 from aqcast.operators.bundles import READY, bundle_feeds, ready_bundles, with_readiness
 from aqcast.operators.cities import ACCEPTED, gate_requests
-from aqcast.operators.documents import RequestFilter, stored_then_landed
+from aqcast.operators.documents import RequestFilter, stored_then_landed, time_span
 from aqcast.operators.forecasts import forecast_documents
 from aqcast.operators.keyed import stack
 from aqcast.operators.messages import encode_messages
@@ -19,7 +19,6 @@ from aqcast.operators.responses import parse_responses, usable_documents
 from aqcast.session import run_together
 from aqcast.settings import CORE_MODEL, MAX_AGE, Model, StreamSettings
 from aqcast.sources.folders import checkpointed
-from aqcast.sources.inputs import Inputs
 from aqcast.sources.schemas import REQUEST, REQUEST_COLUMNS
 from aqcast.sources.store import Store
 from aqcast.sources.topics import DATA_STATUS, OUTPUT, STARTER, Topic
@@ -32,17 +31,34 @@ _ANSWERS = f"request_id bigint, {REQUEST_COLUMNS}, outcome string, source_reques
 _BEFORE_ALL_IDS = -(2**63)
 
 
-def _bundles(inputs: Inputs, of_batch: RequestFilter, model: Model) -> DataFrame:
-    """The bundles of a batch's requests, from stored documents or else from landed responses."""
-    responses = of_batch(inputs.read_for_parsing("feed_responses"))
-    documents = {
-        feed: stored_then_landed(
-            of_batch(stored), usable_documents(parse_responses(responses, [feed]), feed)
-        )
-        for feed, stored in inputs.raw_documents().items()
-    }
-    bundles = bundle_feeds(documents, inputs.usual_traffic(model), model)
-    return bundles.select(*REQUEST, "seed_aqi", "traffic", "weather", "verdict")
+class _Bundler:
+    """Finds the bundles of a batch's requests, from stored documents or else from responses.
+
+    A live job looks afresh for each batch. A stored backlog is bundled once, with its first batch.
+    """
+
+    def __init__(self, job: StreamJob, model: Model):
+        self._inputs, self._model = job.inputs, model
+        self._is_live = job.is_live("forecast_requests")
+        self._backlog: DataFrame | None = None
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        if self._is_live:
+            return self._bundle(requests)
+        if self._backlog is None:
+            pending = F.col("request_id") >= requests.agg(F.min("request_id")).first()[0]
+            self._backlog = self._bundle(self._inputs.read("forecast_requests").where(pending))
+        return self._backlog
+
+    def _bundle(self, requests: DataFrame) -> DataFrame:
+        inputs, wanted = self._inputs, RequestFilter(requests)
+        parsed = checkpointed(parse_responses(wanted(inputs.read_for_parsing("feed_responses"))))
+        documents = {
+            feed: stored_then_landed(wanted(stored), usable_documents(parsed, feed))
+            for feed, stored in inputs.raw_documents().items()
+        }
+        bundles = bundle_feeds(documents, inputs.usual_traffic(self._model), self._model)
+        return checkpointed(bundles.select(*REQUEST, "seed_aqi", "traffic", "weather", "verdict"))
 
 
 def _answers(gated: DataFrame, bundles: DataFrame, cache: DataFrame, max_age: timedelta) -> DataFrame:
@@ -83,11 +99,11 @@ def forecast_service_stream(
     """
     job = StreamJob("service", spark, data_dir, output_dir, settings)
     answers, forecasts = job.store.table("answers", _ANSWERS), job.store.forecasts()
+    bundles_of = _Bundler(job, model)
 
     def handle(requests: DataFrame, commit: str) -> None:
-        of_batch = RequestFilter(requests)
-        bundles = checkpointed(_bundles(job.inputs, of_batch, model))
-        still_fresh = F.col("request_time") > time_literal(of_batch.earliest - max_age)
+        bundles, (earliest, _) = bundles_of(requests), time_span(requests)
+        still_fresh = F.col("request_time") > time_literal(earliest - max_age)
         # Logged first: on a replay, the cache may already hold this batch's own forecasts.
         if not answers.holds(commit):
             gated = gate_requests(requests, job.inputs.read("cities"))

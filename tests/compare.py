@@ -1,11 +1,15 @@
 """Comparing a job's result with its SQL statement, or with another result."""
 
+import json
+from collections.abc import Iterable, Mapping
+from datetime import datetime
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from aqcast.sources.schemas import INPUT_TABLES
@@ -31,6 +35,24 @@ def stated(name: str, data_dir: str) -> pa.Table:
     return database(str(data_dir)).sql(STATEMENTS[name]).to_arrow_table()
 
 
+def written(output_dir: Path | str, table: str) -> list[dict]:
+    """The committed rows of an append-only table, read without the library."""
+    files = Path(output_dir, table).glob("commit=*/**/*.parquet")
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+
+
+def published(output_dir: Path | str, topic: str) -> list[dict]:
+    """The decoded payloads in a topic's log."""
+    return [json.loads(row["payload"]) for row in written(output_dir, f"topics/{topic}")]
+
+
+def request_keys(rows: Iterable[Mapping]) -> list[tuple]:
+    """The city and request time of each row or message, sorted, with any repeats."""
+    return sorted(
+        (row["id_location"], datetime.fromisoformat(str(row["request_time"]))) for row in rows
+    )
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     floats_last = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
     return table.sort_by([(column.name, "ascending") for column in floats_last])
