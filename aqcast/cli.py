@@ -106,7 +106,7 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--set", action="append", default=[], help="one setting, as TOML")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         if "model" in settings:
-            command.add_argument("--fitted", help="output folder of a fit whose coefficients to use")
+            command.add_argument("--fitted", help="use the coefficients saved in this folder")
     return parser
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aqcast.functions.arrays import let, zip_arrays
+from aqcast.functions.arrays import first_of_runs, let, zip_arrays
 from aqcast.functions.times import parse_hour_key
 
 POLLUTANTS = ("co", "no2", "o3", "pm10", "pm25", "so2")
@@ -19,28 +19,30 @@ def stored_seed(payload: Column) -> Column:
     return F.get(payload["aqi"], 0)
 
 
-def timeline(series: Column) -> Column:
-    """The entries that have an hour and an AQI, as ``struct<hour_ts, pos, aqi>``, oldest first.
-
-    Of a repeated hour only the first stored entry is kept.
-    """
-
+def _readings(series: Column) -> Column:
     def dated(entry: Column, pos: Column) -> Column:
         hour_ts = parse_hour_key(entry["hour_key"])
         return F.struct(hour_ts.alias("hour_ts"), pos.alias("pos"), entry["aqi"].alias("aqi"))
 
-    def without_repeats(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda entry, i: ~entry["hour_ts"].eqNullSafe(F.get(ordered, i - 1)["hour_ts"])
-        )
-
-    readings = F.filter(
+    return F.filter(
         F.transform(series, dated),
         lambda entry: entry["hour_ts"].isNotNull() & entry["aqi"].isNotNull(),
     )
-    return let(F.sort_array(readings), without_repeats)
+
+
+def timeline(series: Column) -> Column:
+    """The entries that have an hour and an AQI, as ``struct<hour_ts, pos, aqi>``, oldest first.
+
+    Of a repeated hour only the first stored entry is kept.
+    """
+    return first_of_runs(F.sort_array(_readings(series)), "hour_ts")
 
 
 def newest_reading(series: Column) -> Column:
     """The last entry of the series' timeline; null if that is empty."""
-    return F.try_element_at(timeline(series), F.lit(-1))
+
+    def newest(readings: Column) -> Column:
+        hours = readings["hour_ts"]
+        return F.get(readings, F.array_position(hours, F.array_max(hours)).cast("int") - 1)
+
+    return let(_readings(series), newest)

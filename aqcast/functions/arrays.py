@@ -22,6 +22,15 @@ def literal_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def first_of_runs(structs: Column, field: str) -> Column:
+    """The elements that differ in a field from the element before."""
+
+    def without_repeats(bound: Column) -> Column:
+        return F.filter(bound, lambda item, i: ~item[field].eqNullSafe(F.get(bound, i - 1)[field]))
+
+    return let(structs, without_repeats)
+
+
 def grow_array(
     items: Column, first: Column, grow: Callable[[Column, Column], Column], chunk_size: int
 ) -> Column:
@@ -60,6 +69,11 @@ def array_sum(values: Column) -> Column:
     )
 
 
+def array_mean(values: Column) -> Column:
+    """Mean of an array without nulls; null if it is empty."""
+    return let(values, lambda bound: F.try_divide(array_sum(bound), F.array_size(bound)))
+
+
 def once(value: Column) -> Column:
     """The value as a generated column, which later filters cannot be pushed through.
 

@@ -9,12 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aqcast.functions.arrays import let, running_fold, zip_arrays
-from aqcast.functions.weather import has_rain_figures, in_clock_order
+from aqcast.functions.weather import WEATHER_VALUES, has_rain_figures, in_clock_order
 from aqcast.settings import Coefficients, Model
 
 
 def _with_traffic(weather: Column, traffic: Column) -> Column:
-    fields = {name: weather[name] for name in ("lead", "precip", "precip_prob", "wind")}
+    fields = {name: weather[name] for name in ("lead", *WEATHER_VALUES)}
     return zip_arrays(**fields, traffic=traffic)
 
 

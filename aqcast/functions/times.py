@@ -4,6 +4,7 @@
 session's time zone, and so move the hour that a clock change skips. Nothing here does.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
@@ -120,9 +121,21 @@ def two_digits(number: Column) -> Column:
     return F.lpad(number.cast("string"), 2, "0")
 
 
-def hour_key(time: Column) -> Column:
-    """The time's hour as ``YYYY-MM-DD:HH``."""
-    return F.concat(time.cast("date").cast("string"), F.lit(":"), two_digits(F.hour(time)))
+def hour_keys(time: Column, n_hours: int) -> Column:
+    """``YYYY-MM-DD:HH`` for each of ``n_hours`` hours, starting with the time's own."""
+    endings = literal_array([f":{hour:02d}" for hour in range(24)], "string")
+    dates = F.transform(
+        F.sequence(F.lit(0), F.lit(n_hours // 24 + 1)),
+        lambda days: F.date_add(time.cast("date"), days).cast("string"),
+    )
+    keys = F.transform(dates, lambda date: F.transform(endings, lambda end: F.concat(date, end)))
+    return F.slice(F.flatten(keys), F.hour(time) + 1, n_hours)
+
+
+def weekly_cycle(week: Sequence, element_type: str, time: Column, n_hours: int) -> Column:
+    """Of 168 values for the hours of a week, those for ``n_hours`` hours from the time's own."""
+    weeks = literal_array(list(week) * (2 + n_hours // len(week)), element_type)
+    return F.slice(weeks, hour_of_week(time) + 1, n_hours)
 
 
 def iso_text(time: Column) -> Column:

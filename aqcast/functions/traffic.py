@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aqcast.functions.arrays import literal_array
 from aqcast.functions.numbers import finite
-from aqcast.functions.times import hour_of_week
+from aqcast.functions.times import hour_of_week, weekly_cycle
 from aqcast.settings import CALENDAR_REST_DAYS, DAY_NAMES
 
 # What traffic profiles call a working day and a rest day.
@@ -55,6 +55,5 @@ class UsualTraffic:
 
     def projected(self, time: Column, live_level: Column, horizon: int) -> Column:
         """The live level, then the usual levels of the next hours; null without a live level."""
-        weeks = literal_array(self.week * (2 + horizon // len(self.week)), "double")
-        ahead = F.slice(weeks, hour_of_week(time) + 2, horizon)
+        ahead = F.slice(weekly_cycle(self.week, "double", time, horizon + 1), 2, horizon)
         return F.when(live_level.isNotNull(), F.concat(F.array(live_level), ahead))

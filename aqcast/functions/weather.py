@@ -7,10 +7,12 @@ hours from the request's hour.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aqcast.functions.arrays import let, zip_arrays
+from aqcast.functions.arrays import first_of_runs, let, zip_arrays
 from aqcast.functions.numbers import parse_numbers
 from aqcast.functions.times import hour_number, parse_date, parse_hour
 
+WEATHER_VALUES = ("precip", "precip_prob", "wind")
+
 
 def weather_days(payload: Column) -> Column:
     """The list of days in a provider's weather document."""
@@ -57,18 +59,24 @@ def has_rain_figures(hour: Column) -> Column:
     return hour["precip"].isNotNull() & hour["precip_prob"].isNotNull()
 
 
+def _is_tidy(series: Column) -> Column:
+    """Whether the hours rise without repeats, as they nearly always do."""
+    return series["lead"] == F.sort_array(F.array_distinct(series["lead"]))
+
+
 def in_clock_order(series: Column) -> Column:
     """The series sorted by hour; repeats of an hour keep their stored order."""
     places = F.transform(series, lambda hour, slot: F.struct(hour["lead"], slot.alias("slot")))
-    return F.transform(F.sort_array(places), lambda place: series[place["slot"]])
+    reordered = F.transform(F.sort_array(places), lambda place: series[place["slot"]])
+    return F.when(_is_tidy(series), series).otherwise(reordered)
 
 
 def first_of_each_hour(series: Column) -> Column:
     """The series in clock order, with only the first stored entry of a repeated hour."""
 
-    def without_repeats(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda hour, i: ~hour["lead"].eqNullSafe(F.get(ordered, i - 1)["lead"])
+    def tidied(bound: Column) -> Column:
+        return F.when(_is_tidy(bound), bound).otherwise(
+            first_of_runs(in_clock_order(bound), "lead")
         )
 
-    return let(let(series, in_clock_order), without_repeats)
+    return let(series, tidied)

@@ -76,6 +76,7 @@ def predict(fitted: LinearRegressionModel | None, steps: DataFrame) -> DataFrame
     """Add ``predicted_aqi``, at least 1. Without a model it is the seed."""
     estimate = F.col("seed_aqi")
     if fitted:
-        weighted = (F.col("inputs")[i] * beta for i, beta in enumerate(fitted.coefficients.tolist()))
+        betas = fitted.coefficients.tolist()
+        weighted = (F.col("inputs")[i] * beta for i, beta in enumerate(betas))
         estimate = F.coalesce(finite(sum(weighted, F.col("level") + fitted.intercept)), estimate)
     return steps.withColumn("predicted_aqi", F.greatest(estimate, F.lit(1.0)))

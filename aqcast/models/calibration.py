@@ -81,8 +81,8 @@ def _score(cases: DataFrame, candidates: np.ndarray, floor: float) -> list[Score
             sums = np.sum(parts, axis=0).ravel()
             yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
 
-    totals = cases.mapInArrow(partial_sums, "place bigint, part double").groupBy("place").sum("part")
-    sums = np.array([total for _, total in sorted(totals.collect())])
+    parts = cases.mapInArrow(partial_sums, "place bigint, part double")
+    sums = np.array([total for _, total in sorted(parts.groupBy("place").sum("part").collect())])
     scores = []
     for weights, row in zip(candidates, sums.reshape(-1, 17)):
         products = row[1:].reshape(4, 4)

@@ -70,8 +70,8 @@ def cluster_patterns(patterns: DataFrame, k: int) -> tuple[DataFrame, Centres]:
     means, settled = [], False
     while not settled:
         centres = _topped_up(patterns, means, k)
-        members = patterns.withColumn("distances", _distances(centres)).withColumn("nearest", nearest)
-        clusters = members.groupBy("nearest").agg(*summary).collect()
+        members = patterns.withColumn("distances", _distances(centres))
+        clusters = members.groupBy(nearest.alias("nearest")).agg(*summary).collect()
         clusters.sort(key=lambda cluster: cluster.first)
         means = [cluster.mean for cluster in clusters]
         slack = _SETTLED * min((cluster.runner_up or math.inf for cluster in clusters), default=0)
@@ -81,7 +81,7 @@ def cluster_patterns(patterns: DataFrame, k: int) -> tuple[DataFrame, Centres]:
 
     order = literal_array([cluster.nearest for cluster in clusters], "bigint")
     sizes = literal_array([cluster.size for cluster in clusters], "bigint")
-    number = F.array_position(order, F.col("nearest")).cast("int") - 1
+    number = F.array_position(order, nearest).cast("int") - 1
     numbered = members.select(
         *patterns.columns,
         number.alias("cluster_no"),

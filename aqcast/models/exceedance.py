@@ -5,9 +5,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aqcast.functions.arrays import array_mean
 from aqcast.functions.display import BAD_AQI
 from aqcast.functions.numbers import finite
-from aqcast.models.features import array_mean, hourly_inputs, with_air_summary
+from aqcast.models.features import hourly_inputs, with_air_summary
 from aqcast.operators.history import with_observed
 from aqcast.operators.regression import TERMS
 from aqcast.operators.series import hours_ahead

@@ -4,12 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aqcast.functions.air import timeline
-from aqcast.functions.arrays import array_sum, let
-
-
-def array_mean(values: Column) -> Column:
-    """Mean of a non-empty array without nulls."""
-    return let(values, lambda bound: array_sum(bound) / F.array_size(bound))
+from aqcast.functions.arrays import array_mean, let
 
 
 def with_air_summary(ready: DataFrame) -> DataFrame:

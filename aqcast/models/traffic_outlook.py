@@ -71,7 +71,7 @@ class TrafficOutlook:
         )
 
     def predicted_level(self, hour_ts: Column, hours_ahead: Column) -> Column:
-        """The level that a row of ``with_outlook`` expects in a later hour; finite and at most 1."""
+        """The level that a row of ``with_outlook`` expects in a later hour, at most 1."""
         lingering = F.col("departure") * F.pow(F.lit(self.persistence), hours_ahead)
         level = finite(F.col("levels")[profile_cell(hour_ts)] + lingering)
         return F.least(F.coalesce(level, F.lit(0.0)), F.lit(1.0))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aqcast.operators.bundles import READY
 from aqcast.operators.cache import replay_cache
+from aqcast.operators.keyed import shuffle_partitions
 
 CACHED, COMPUTED = "cached", "computed"
 
@@ -25,6 +26,8 @@ def decide_answers(
         replay_cache(requests, max_age, arrival, can_forecast=ready)
         .withColumn("outcome", outcome)
         .drop("readiness", "hit")
+        # Each answer is about to grow a hundredfold, which adaptive execution cannot foresee.
+        .repartition(shuffle_partitions(requests))
     )
 
 
@@ -34,7 +37,7 @@ def is_answered() -> Column:
 
 
 def with_served_forecast(answers: DataFrame, forecasts: DataFrame, how: str = "inner") -> DataFrame:
-    """Give answers the arrays of their source request, so that cached and computed ones look alike."""
+    """Give cached and computed answers alike the arrays of their source request."""
     served = forecasts.select(
         "id_location",
         F.col("request_time").alias("source_request_time"),

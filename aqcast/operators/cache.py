@@ -10,7 +10,7 @@ scanned in one task, so the chain is found in one of two exact ways:
 * For a larger city every candidate is linked to its successor, and the links are followed by
   pointer doubling: one step of distributed joins doubles the known length of every chain.
 
-Entries are at least ``max_age`` apart, so requests then find theirs by an equi-join on time buckets.
+Entries are at least ``max_age`` apart, so requests find theirs by an equi-join on time buckets.
 """
 
 from datetime import timedelta

@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from aqcast.functions.arrays import once, zip_arrays
 from aqcast.functions.numbers import finite
 from aqcast.functions.times import hour_number, parse_hour_key
-from aqcast.functions.weather import first_of_each_hour, has_rain_figures
+from aqcast.functions.weather import WEATHER_VALUES, first_of_each_hour, has_rain_figures
 from aqcast.operators.keyed import keep_last
 from aqcast.operators.series import hours_ahead, weather_arrays
 from aqcast.sources.schemas import CITY_HOUR, REQUEST
 
-WEATHER_VALUES = ["precip", "precip_prob", "wind"]
-
 
 def with_hour_no(rows: DataFrame) -> DataFrame:
     """Add ``hour_no``, the hour as a whole number, which ``city_timeline`` orders by."""
@@ -62,16 +60,25 @@ def air_history(documents: DataFrame, pollutants: Sequence[str] = ()) -> DataFra
     return merge_air(air_reports(documents, pollutants)).select(*CITY_HOUR, "aqi", *pollutants)
 
 
-def with_observed(steps: DataFrame, history: DataFrame, how: str = "inner") -> DataFrame:
-    """Give forecast steps the ``observed_aqi`` of their city and hour.
+def join_by_hour(rows: DataFrame, time: str, hourly: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows, by their city and the hour in ``time``, with a table of one row per city-hour.
 
-    The history is unnested from well-compressed files, so Spark underestimates it; the hint
-    keeps it from being broadcast.
+    Joining on the hour's number gives that table a shuffle of its own, and only then can adaptive
+    execution split a busy city-hour among tasks. The table is unnested from well-compressed files,
+    so Spark underestimates it; the hint keeps it from being broadcast.
     """
-    observed = history.select(
-        "id_location", F.col("hour_ts").alias("forecast_ts"), F.col("aqi").alias("observed_aqi")
+    numbered = with_hour_no(hourly).drop("hour_ts").hint("merge")
+    return (
+        rows.withColumn("hour_no", hour_number(F.col(time)))
+        .join(numbered, ["id_location", "hour_no"], how)
+        .drop("hour_no")
     )
-    return steps.join(observed.hint("merge"), ["id_location", "forecast_ts"], how)
+
+
+def with_observed(steps: DataFrame, history: DataFrame, how: str = "inner") -> DataFrame:
+    """Give forecast steps the ``observed_aqi`` of their city and hour."""
+    observed = history.select(*CITY_HOUR, F.col("aqi").alias("observed_aqi"))
+    return join_by_hour(steps, "forecast_ts", observed, how)
 
 
 def weather_reports(documents: DataFrame) -> DataFrame:

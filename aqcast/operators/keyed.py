@@ -5,10 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aqcast.sources.folders import Folder
+from aqcast.sources.folders import checkpointed
 
-_BROADCAST_BYTES = 10 * 2**20
-_BROADCAST_FILES = 100
+_BROADCAST_BYTES = 64 * 2**20
 
 
 def _keep(
@@ -46,28 +45,21 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_broadcast(dimension: DataFrame) -> bool:
-    spark = dimension.sparkSession
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    files = dimension.inputFiles()
-    if not 0 < len(files) <= _BROADCAST_FILES:
-        return False
-    return sum(Folder.from_uri(spark, file).size() for file in files) <= _BROADCAST_BYTES
-
-
 def join_by_city(
     rows: DataFrame, per_city: DataFrame, spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join rows with a table that has one row per city and is reduced from files.
+    """Join rows with a table that has one row per city.
 
-    The table is broadcast if those files are small. Otherwise the join is salted by ``spread_by``,
-    so that a busy city is shared among all tasks. A city's row is copied only to the salts that
-    its own rows use.
+    That table grows with the data, so it is computed and measured first, and broadcast only if it
+    is small. Otherwise the join is salted by ``spread_by``, which shares a busy city among all
+    tasks. A city's row is copied only to the salts that its own rows use.
     """
-    if _fits_broadcast(per_city):
+    per_city = checkpointed(per_city)
+    n_bytes = per_city.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if n_bytes <= _BROADCAST_BYTES:
         return rows.join(F.broadcast(per_city), "id_location", how)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
+    salt = F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows))
+    salted = checkpointed(rows.withColumn("salt", salt))
     copies = salted.select("id_location", "salt").distinct().join(per_city, "id_location")
     return salted.join(copies, ["id_location", "salt"], how).drop("salt")
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from aqcast.functions.arrays import literal_array
 from aqcast.operators.keyed import shuffle_partitions
 
+# The position of state that is carried into a batch.
+BEFORE_ALL_IDS = -(2**63)
+
 
 def with_position(rows: DataFrame, position: Column) -> DataFrame:
     """Add a numeric ``position`` and its ``range_no``, which never falls as the position rises.

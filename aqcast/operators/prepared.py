@@ -2,39 +2,36 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqcast.functions.arrays import array_sum
+from aqcast.functions.arrays import array_sum, zip_arrays
 from aqcast.functions.recurrence import weather_effect
-from aqcast.functions.times import day_name, hour_key, parse_hour_key, two_digits
+from aqcast.functions.times import day_name, hour_keys, parse_hour_key, two_digits, weekly_cycle
+from aqcast.functions.weather import WEATHER_VALUES
 from aqcast.operators.keyed import stack
-from aqcast.operators.series import hours_ahead
-from aqcast.settings import WEATHER_ONLY_MODEL
+from aqcast.settings import DAY_NAMES, WEATHER_ONLY_MODEL, Model
 from aqcast.sources.schemas import REQUEST
 
 
-def prepared_documents(ready: DataFrame) -> dict[str, DataFrame]:
+def prepared_documents(ready: DataFrame, model: Model) -> dict[str, DataFrame]:
     """The three documents of each ready bundle, by feed."""
-
-    def traffic_entry(level: Column, slot: Column) -> Column:
-        hour_ts = hours_ahead(slot)
-        return F.struct(
-            hour_key(hour_ts).alias("hour_key"),
-            day_name(hour_ts).alias("day_name"),
-            level.alias("traffic"),
-        )
-
-    def weather_entry(hour: Column) -> Column:
-        values = [hour[name].alias(name) for name in ("precip", "precip_prob", "wind")]
-        return F.struct(hour_key(hours_ahead(hour["lead"])).alias("hour_key"), *values)
-
+    request_time, keys, weather = F.col("request_time"), F.col("keys"), F.col("weather")
+    names_by_hour = [day for day in DAY_NAMES for _ in range(24)]
     entries = {
         "air": F.col("air"),
-        "traffic": F.transform("traffic", traffic_entry),
-        "weather": F.transform("weather", weather_entry),
+        "traffic": zip_arrays(
+            hour_key=keys,
+            day_name=weekly_cycle(names_by_hour, "string", request_time, model.n_slots),
+            traffic=F.col("traffic"),
+        ),
+        "weather": zip_arrays(
+            hour_key=F.transform(weather["lead"], lambda lead: keys[lead]),
+            **{name: weather[name] for name in WEATHER_VALUES},
+        ),
     }
-    return {feed: ready.select(*REQUEST, entry.alias("entries")) for feed, entry in entries.items()}
+    keyed = ready.withColumn("keys", hour_keys(request_time, model.n_slots))
+    return {feed: keyed.select(*REQUEST, entry.alias("entries")) for feed, entry in entries.items()}
 
 
 def summarise_prepared(documents: Mapping[str, DataFrame]) -> DataFrame:

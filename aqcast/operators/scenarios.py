@@ -20,7 +20,7 @@ _RUNS = "id_location bigint, scenario int, mean_aqi double, peak_aqi double, n_b
 
 
 def term_arrays() -> list[Column]:
-    """A ready bundle's hourly ``traffic``, ``rain`` and ``wind``, which the coefficients multiply."""
+    """A ready bundle's hourly ``traffic``, ``rain`` and ``wind``, before weighting."""
     rain = F.transform("hours", lambda hour: hour["precip"] * hour["precip_prob"])
     return [F.col("traffic"), rain.alias("rain"), F.col("hours.wind")]
 

@@ -51,7 +51,7 @@ def weather_rows(documents: DataFrame, horizon: int = CORE_MODEL.horizon) -> Dat
 
 
 def live_levels(documents: DataFrame) -> DataFrame:
-    """One row per request with its ``live_level`` of congestion; null if the speeds are unusable."""
+    """One row per request with its ``live_level`` of congestion; null without usable speeds."""
     return _from_first_document(documents, "live_level", congestion_level(F.col("request_data")))
 
 

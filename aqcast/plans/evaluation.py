@@ -9,15 +9,17 @@ from aqcast.functions.display import BAND_LIMITS, aqi_band
 from aqcast.functions.numbers import mean_absolute, root_mean_square
 from aqcast.functions.recurrence import additive_path, floored, weather_only_path
 from aqcast.functions.times import lead_day, time_literal
+from aqcast.functions.weather import WEATHER_VALUES
 from aqcast.operators.forecasts import forecast_steps, with_forecast
 from aqcast.operators.history import (
-    WEATHER_VALUES,
     city_timeline,
+    join_by_hour,
     merge_weather,
     weather_reports,
     with_hour_no,
     with_observed,
 )
+from aqcast.operators.keyed import stack
 from aqcast.operators.ordering import values_at_ranks
 from aqcast.operators.regression import TERMS, with_terms
 from aqcast.plans.common import core_steps, observed_air, observed_facts, ready_requests
@@ -152,6 +154,7 @@ def forecast_intervals(
     def bound(residual: Column) -> Column:
         return F.when(residual.isNotNull(), floored(F.col("aqi") + residual, model.floor))
 
+    # The broadcast table has one row per step.
     return (
         steps.where(F.col("request_time") >= cutoff)
         .join(F.broadcast(per_step), "step", "left")
@@ -177,7 +180,7 @@ def weather_lead_error(spark: SparkSession, data_dir: str) -> DataFrame:
         return mean_absolute(F.col(name) - F.col("last")[name])
 
     return (
-        reports.join(last.hint("merge"), CITY_HOUR)
+        join_by_hour(reports, "hour_ts", last)
         .where(F.col("source_request_time") < F.col("last.source_request_time"))
         .groupBy("lead_hours")
         .agg(
@@ -213,14 +216,15 @@ def driver_lag_correlation(
         x = F.col("then")[term]
         y = F.when(x.isNotNull(), change)
         both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
         return F.struct(
             F.lit(term).alias("driver"),
             F.count(x).alias("n_pairs"),
-            F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))).alias("correlation"),
+            F.when(both_vary, correlation).alias("correlation"),
         )
 
     return (
-        pairs.unionByName(every_lag, allowMissingColumns=True)
+        stack(pairs, every_lag)
         .groupBy("lag_hours")
         .agg(F.array(*map(figures, TERMS)).alias("figures"))
         .select("lag_hours", F.inline("figures"))

@@ -138,6 +138,7 @@ def aqi_forecast_city_profile(
         return F.when(slot > 0, F.try_element_at("levels", profile_cell(hours_ahead(slot))))
 
     inputs = Inputs(spark, data_dir)
+    ready = ready_requests(inputs, model).drop("air")
     profiles = (
         sampled_traffic(inputs)
         .groupBy("id_location", profile_cell(F.col("hour_ts")).alias("cell"))
@@ -150,7 +151,7 @@ def aqi_forecast_city_profile(
         F.col("seed_aqi"), paired_by_position(F.col("weather"), own_traffic), model
     )
     return (
-        with_forecast(join_by_city(ready_requests(inputs, model), profiles, "request_time"), model)
+        with_forecast(join_by_city(ready, profiles, "request_time"), model)
         .withColumn("own", F.transform("traffic", own_level))
         .withColumn("own_path", own_path)
         .select(

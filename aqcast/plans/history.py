@@ -119,7 +119,7 @@ def city_hour_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def air_rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing means of pollutants and AQI for each observed city-hour, over spans of clock time."""
+    """Trailing means of pollutants and AQI for each observed city-hour, by clock time."""
 
     def trailing(aggregate: Column, hours: int) -> Column:
         return aggregate.over(city_timeline().rangeBetween(1 - hours, 0))
@@ -140,6 +140,7 @@ def air_gap_fill(spark: SparkSession, data_dir: str, max_gap_hours: int = 6) ->
     timeline = city_timeline()
     aqi, gap, offset = F.col("aqi").cast("double"), F.col("gap"), F.col("offset")
     observed, bridged = offset == 0, gap <= max_gap_hours
+    origin = F.when(observed, "observed").when(bridged, "filled").otherwise("missing")
     on_the_line = aqi + (F.col("next_aqi") - aqi) * offset / (gap + 1)
     return (
         with_hour_no(observed_air(Inputs(spark, data_dir)))
@@ -150,7 +151,7 @@ def air_gap_fill(spark: SparkSession, data_dir: str, max_gap_hours: int = 6) ->
             "id_location",
             plus_hours(F.col("hour_ts"), offset).alias("hour_ts"),
             F.when(observed, aqi).when(bridged, on_the_line).alias("aqi"),
-            F.when(observed, "observed").when(bridged, "filled").otherwise("missing").alias("origin"),
+            origin.alias("origin"),
             F.when(observed, 0).otherwise(gap).alias("gap_hours"),
         )
     )
@@ -230,17 +231,24 @@ def aqi_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 100
 
     They come from mergeable sketches whose rank error is at most one in ``accuracy``.
     """
+
+    def figures(measure: str) -> Column:
+        value = F.col(measure).cast("double")
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(value).alias("n_values"),
+            F.max(value).alias("max_value"),
+            F.percentile_approx(value, [0.5, 0.9, 0.99], accuracy).alias("quantiles"),
+        )
+
     inputs = Inputs(spark, data_dir)
-    quantiles = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
     return (
         with_province(observed_air(inputs, POLLUTANTS), inputs.read("cities"), "hour_ts")
         .withColumn("province", F.explode(F.array_distinct(F.array("province", F.lit(_ALL)))))
-        .unpivot("province", ["aqi", *POLLUTANTS], "measure", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("province", "measure")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.max("value").alias("max_value"),
-            *[quantiles[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
-        )
+        .groupBy("province")
+        .agg(F.array(*map(figures, ("aqi", *POLLUTANTS))).alias("figures"))
+        .select("province", F.inline("figures"))
+        .where(F.col("n_values") > 0)
+        .withColumns({name: F.col("quantiles")[i] for i, name in enumerate(("p50", "p90", "p99"))})
+        .drop("quantiles")
     )

@@ -9,15 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqcast.functions.air import timeline
-from aqcast.functions.arrays import literal_array, once
+from aqcast.functions.arrays import array_mean, literal_array, once
 from aqcast.functions.numbers import root_mean_square
 from aqcast.functions.times import hour_number, time_literal
 from aqcast.models import aqi_history, exceedance, traffic_outlook
 from aqcast.models.calibration import calibrate, calibration_cases
 from aqcast.models.clusters import cluster_patterns, working_day_patterns
-from aqcast.models.features import array_mean
 from aqcast.operators.forecasts import with_forecast
-from aqcast.operators.history import with_observed
+from aqcast.operators.history import join_by_hour, with_observed
 from aqcast.operators.regression import (
     TERMS,
     beta_columns,
@@ -40,7 +39,7 @@ _COEFFICIENTS = "coefficients"
 
 
 def load_fitted_model(spark: SparkSession, output_dir: str, base: Model = CORE_MODEL) -> Model:
-    """``base`` with the coefficients that ``fit_coefficients`` or ``calibrate_recurrence`` saved."""
+    """``base`` with the coefficients saved by ``fit_coefficients`` or ``calibrate_recurrence``."""
     reader = spark.read.schema(", ".join(f"beta_{term} double" for term in TERMS))
     saved = reader.json(Store(spark, output_dir).latest(_COEFFICIENTS)).dropna().first()
     if saved is None:
@@ -75,7 +74,9 @@ def fit_coefficients(
     weights = changes.agg(*product_sums()).select(solve()).first()[0]
     fitted = Coefficients(*(weights or [None] * len(TERMS)))
     fit = changes.agg(
-        F.count("*").alias("n_rows"), *beta_columns(fitted), *_fit_errors(fitted, model.coefficients)
+        F.count("*").alias("n_rows"), *beta_columns(fitted), *_fit_errors(
+            fitted, model.coefficients
+        )
     )
     return Store(spark, output_dir).save(_COEFFICIENTS, fit, format="json")
 
@@ -102,23 +103,23 @@ def rolling_refit_validation(
     spark: SparkSession, data_dir: str, model: Model = CORE_MODEL, training_days: int = 7
 ) -> DataFrame:
     """Each day's error under coefficients fitted on the week before, the defaults and no change."""
-    changes = _hourly_changes(spark, data_dir).withColumn("test_date", F.col("hour_ts").cast("date"))
+    day = F.col("hour_ts").cast("date")
+    changes = _hourly_changes(spark, data_dir).withColumn("test_date", day)
     fits = (
-        changes.groupBy(F.col("test_date").alias("day"))
+        changes.groupBy(day.alias("day"))
         .agg(*product_sums())
         .withColumn("days_later", F.explode(F.sequence(F.lit(1), F.lit(training_days))))
         .groupBy(F.date_add("day", "days_later").alias("test_date"))
         .agg(*pooled_sums())
-        .select(
-            "test_date", F.col("n_rows").alias("n_train"), solve(model.coefficients).alias("weights")
-        )
+        .withColumn("weights", solve(model.coefficients))
+        .select("test_date", F.col("n_rows").alias("n_train"), "weights")
     )
     errors = {
         "test_rmse": F.col("weights"),
         "default_rmse": model.coefficients,
         "no_change_rmse": Coefficients(0.0, 0.0, 0.0),
     }
-    # One small row per calendar date.
+    # The broadcast table has one row per calendar date.
     return (
         changes.join(F.broadcast(fits), "test_date")
         .groupBy(*fits.columns)
@@ -247,8 +248,8 @@ def exceedance_classifier(
     inputs, store, cutoff = Inputs(spark, data_dir), Store(spark, output_dir), time_literal(cutoff)
     features = checkpointed(exceedance.request_features(ready_requests(inputs, model)))
     requests = checkpointed(exceedance.with_outcome(features, observed_air(inputs)))
-    exceeded = F.col("exceeded")
-    training = requests.where(exceeded.isNotNull() & (hours_ahead(F.lit(exceedance.HOURS)) < cutoff))
+    exceeded, last_hour = F.col("exceeded"), hours_ahead(F.lit(exceedance.HOURS))
+    training = requests.where(exceeded.isNotNull() & (last_hour < cutoff))
     base_rate = training.agg(F.avg(exceeded.cast("double"))).first()[0] or 0.0
     later = requests.where(F.col("request_time") >= cutoff)
     if 0 < base_rate < 1:
@@ -278,19 +279,18 @@ def traffic_outlook_model(
     fitted = traffic_outlook.TrafficOutlook.load(store)
     documents = inputs.read_for_parsing("raw_traffic").where(F.col("request_time") >= cutoff)
     requests = fitted.with_outlook(live_levels(documents))
-    return (
+    slots = (
         project_traffic(requests, inputs.usual_traffic(model), model.horizon)
         .where(F.col("slot") > 0)
         .withColumn("predicted_level", fitted.predicted_level(F.col("hour_ts"), F.col("slot")))
-        .join(levels, CITY_HOUR, "left")
-        .select(
-            *REQUEST,
-            "slot",
-            "hour_ts",
-            "predicted_level",
-            F.col("traffic").alias("profile_level"),
-            F.col("traffic_level").alias("observed_level"),
-        )
+    )
+    return join_by_hour(slots, "hour_ts", levels, "left").select(
+        *REQUEST,
+        "slot",
+        "hour_ts",
+        "predicted_level",
+        F.col("traffic").alias("profile_level"),
+        F.col("traffic_level").alias("observed_level"),
     )
 
 

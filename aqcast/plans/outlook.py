@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aqcast.functions.arrays import array_sum
+from aqcast.functions.arrays import array_mean
 from aqcast.functions.display import BAD_AQI, aqi_band
 from aqcast.functions.numbers import is_finite
 from aqcast.functions.times import epoch_micros, hour_number
@@ -66,8 +66,8 @@ def worst_cities_daily(spark: SparkSession, data_dir: str, n_places: int = 10) -
 
 
 def forecast_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each stored forecast moved from its city's previous one, over the hours they share."""
-    stored = Inputs(spark, data_dir).read("prior_forecasts").select("doc_id", *REQUEST, "predictions")
+    """How far each stored forecast moved from its city's previous one, in the hours they share."""
+    stored = Inputs(spark, data_dir).read("prior_forecasts").drop("stored_at", "exp_traffic")
     forecasts = last_documents(with_position(stored, epoch_micros(F.col("request_time"))))
 
     def side_by_side(aqi: Column, step: Column) -> Column:
@@ -78,20 +78,21 @@ def forecast_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.transform("predictions", side_by_side),
         lambda hour: is_finite(hour["now"]) & is_finite(hour["before"]),
     )
-    band_changes = F.filter("shared", lambda hour: aqi_band(hour["now"]) != aqi_band(hour["before"]))
+    moves = F.transform("shared", lambda hour: F.abs(hour["now"] - hour["before"]))
+    recoloured = F.filter("shared", lambda hour: aqi_band(hour["now"]) != aqi_band(hour["before"]))
     previous_time = F.col("previous.request_time")
     return (
         max_before(forecasts, ["id_location"], F.struct("request_time", "predictions"), "previous")
         .where(F.col("previous").isNotNull())
         .withColumn("hours_later", hour_number(F.col("request_time")) - hour_number(previous_time))
         .withColumn("shared", F.coalesce(shared, F.array()))
-        .withColumn("moves", F.transform("shared", lambda hour: F.abs(hour["now"] - hour["before"])))
+        .withColumn("moves", moves)
         .select(
             *REQUEST,
             previous_time.alias("previous_request_time"),
             F.array_size("moves").alias("n_shared"),
-            F.try_divide(array_sum(F.col("moves")), F.array_size("moves")).alias("mean_abs_change"),
+            array_mean(F.col("moves")).alias("mean_abs_change"),
             F.array_max("moves").alias("max_abs_change"),
-            F.array_size(band_changes).alias("n_band_changes"),
+            F.array_size(recoloured).alias("n_band_changes"),
         )
     )

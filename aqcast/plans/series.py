@@ -1,13 +1,14 @@
 """Jobs that turn raw documents into hourly series and check whether those can be forecast."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqcast.functions.air import newest_reading
-from aqcast.functions.recurrence import paired_by_hour
+from aqcast.functions.recurrence import paired_by_hour, paired_by_position
 from aqcast.functions.times import day_name, hour_number, parse_hour_key, time_literal
 from aqcast.functions.traffic import day_type
 from aqcast.operators.bundles import ready_bundles, unready_requests
@@ -94,9 +95,9 @@ def forecast_readiness(spark: SparkSession, data_dir: str, model: Model = CORE_M
     )
 
 
-def _paired_rows(bundles: DataFrame) -> DataFrame:
-    pairs = bundles.select(*REQUEST, "request_hour", F.posexplode_outer("hours").alias("slot", "at"))
-    return pairs.where(F.col("slot").isNotNull()).select(
+def _paired_rows(bundles: DataFrame, pair: Callable[[Column, Column], Column]) -> DataFrame:
+    hours = F.posexplode(pair(F.col("weather"), F.col("traffic"))).alias("slot", "at")
+    return bundles.select(*REQUEST, "request_hour", hours).select(
         *REQUEST,
         "slot",
         hours_ahead(F.col("at.lead")).alias("weather_ts"),
@@ -105,14 +106,13 @@ def _paired_rows(bundles: DataFrame) -> DataFrame:
 
 
 def align_by_position(spark: SparkSession, data_dir: str, model: Model = CORE_MODEL) -> DataFrame:
-    """The exact inputs of the core model: each ready request's traffic and weather, slot by slot."""
-    return _paired_rows(ready_requests(Inputs(spark, data_dir), model))
+    """The exact inputs of the core model: each ready request's traffic and weather by slot."""
+    return _paired_rows(ready_requests(Inputs(spark, data_dir), model), paired_by_position)
 
 
 def align_by_hour(spark: SparkSession, data_dir: str, model: Model = CORE_MODEL) -> DataFrame:
     """Each request's weather matched with the traffic of the same hour, in clock order."""
-    hours = paired_by_hour(F.col("weather"), F.col("traffic"))
-    return _paired_rows(stored_bundles(Inputs(spark, data_dir), model).withColumn("hours", hours))
+    return _paired_rows(stored_bundles(Inputs(spark, data_dir), model), paired_by_hour)
 
 
 def alignment_audit(spark: SparkSession, data_dir: str, model: Model = CORE_MODEL) -> DataFrame:
@@ -141,7 +141,7 @@ def alignment_audit(spark: SparkSession, data_dir: str, model: Model = CORE_MODE
 
 def _prepare(inputs: Inputs, store: Store, model: Model) -> None:
     bundles = checkpointed(stored_bundles(inputs, model))
-    documents = prepared_documents(ready_bundles(bundles))
+    documents = prepared_documents(ready_bundles(bundles), model)
     run_together(
         inputs.spark,
         partial(store.quarantine, "unready_requests", unready_requests(bundles), REQUEST),

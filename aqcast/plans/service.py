@@ -39,6 +39,7 @@ from aqcast.sources.schemas import FEEDS, REQUEST
 from aqcast.sources.store import BY_REQUEST_DATE, Store
 from aqcast.sources.topics import OUTPUT, Topic
 
+_DOCUMENT = [*REQUEST, "doc_id"]
 _FINISHED_DATES = """request_date date, n_requests bigint, n_kept bigint, n_added bigint,
     n_rejected bigint"""
 
@@ -94,13 +95,14 @@ def forecast_service(
         partial(store.quarantine, "requests", turned_away, ["request_id"]),
     )
 
-    answers = checkpointed(decide_answers(with_readiness(accepted_requests(gated), bundles), max_age))
+    requests = with_readiness(accepted_requests(gated), bundles)
+    answers = checkpointed(decide_answers(requests, max_age))
     failed = answers.where(~is_answered())
     unready = failed.select(*REQUEST, F.col("outcome").alias("reason"))
     computed = ready_bundles(
         bundles.join(answers.where(F.col("outcome") == COMPUTED), REQUEST, "left_semi")
     )
-    prepared = prepared_documents(computed)
+    prepared = prepared_documents(computed, model)
     run_together(
         spark,
         partial(store.forecasts().append_new, forecast_documents(computed, model), REQUEST),
@@ -115,12 +117,15 @@ def forecast_service(
     )
 
 
-def _backfill_dates(inputs: Inputs, store: Store, dates: tuple[date, ...], model: Model) -> DataFrame:
+def _backfill_dates(
+    inputs: Inputs, store: Store, dates: tuple[date, ...], model: Model
+) -> DataFrame:
     """Store the missing forecasts of some dates, and give each date's counts."""
     request_date = F.col("request_time").cast("date")
     on_dates = request_date.between(dates[0], dates[-1]) & request_date.isin(*dates)
     documents = {feed: rows.where(on_dates) for feed, rows in inputs.raw_documents().items()}
-    is_whole = (F.array_size("predictions") == model.n_slots + 1) & F.forall("predictions", is_finite)
+    values = F.col("predictions")
+    is_whole = (F.array_size(values) == model.n_slots + 1) & F.forall(values, is_finite)
     kept = (
         inputs.read("prior_forecasts")
         .where(on_dates & is_whole)
@@ -137,7 +142,7 @@ def _backfill_dates(inputs: Inputs, store: Store, dates: tuple[date, ...], model
     added = forecast_documents(ready_bundles(lacking), model)
     run_together(
         inputs.spark,
-        partial(store.forecasts().append_new, added, [*REQUEST, "doc_id"]),
+        partial(store.forecasts().append_new, added, _DOCUMENT),
         partial(store.quarantine, "unready_requests", unready_requests(lacking), REQUEST),
     )
     return bundles.groupBy(request_date.alias("request_date")).agg(
@@ -164,21 +169,22 @@ def forecast_backfill(
     nothing. Returns each date's counts, and a checksum of what was added to the store.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    prior = inputs.read("prior_forecasts")
     finished = store.table("backfilled_dates", _FINISHED_DATES)
     _, ingested_dates = run_together(
         spark,
-        partial(store.forecasts().append_new, inputs.read("prior_forecasts"), [*REQUEST, "doc_id"]),
+        partial(store.forecasts().append_new, prior, _DOCUMENT),
         partial(BY_REQUEST_DATE.values_in, stored_keys(inputs)),
     )
-    finished_dates = {row.request_date for row in finished.read().collect()}
-    pending = [day for day in set(ingested_dates) - finished_dates if first_date <= day <= last_date]
-    for dates in batched(sorted(pending), dates_per_step):
+    unfinished = set(ingested_dates) - {row.request_date for row in finished.read().collect()}
+    pending = sorted(day for day in unfinished if first_date <= day <= last_date)
+    for dates in batched(pending, dates_per_step):
         finished.append(_backfill_dates(inputs, store, dates, model))
 
     added_sums = (
         store.forecasts()
         .read()
-        .where(F.col("doc_id") == request_hash())
+        .join(prior, _DOCUMENT, "left_anti")
         .groupBy(F.col("request_time").cast("date").alias("request_date"))
         .agg(F.sum(array_sum(F.col("predictions"))).alias("added_aqi_sum"))
     )

@@ -32,12 +32,10 @@ def traffic_profile_build(
     every_cell = spark.range(24, numPartitions=1).select(
         F.col("id").cast("int").alias("hour"), F.explode(F.lit([False, True])).alias("rest")
     )
+    day_type = F.when(F.col("rest"), PROFILE_REST_DAY).otherwise(PROFILE_WORKING_DAY)
     cells = checkpointed(
         stack(readings, every_cell)
-        .groupBy(
-            F.when(F.col("rest"), PROFILE_REST_DAY).otherwise(PROFILE_WORKING_DAY).alias("day_type"),
-            two_digits(F.col("hour")).alias("hour_text"),
-        )
+        .groupBy(day_type.alias("day_type"), two_digits(F.col("hour")).alias("hour_text"))
         .agg(
             F.coalesce(F.avg("traffic_level"), F.lit(0.0)).alias("traffic_level"),
             F.count("id_location").alias("n_readings"),
@@ -68,7 +66,9 @@ def traffic_profile_error(
         .groupBy(*CITY_HOUR)
         .agg(F.count("*").alias("n"), F.first("traffic").alias("traffic"))
         .join(sampled_traffic(inputs), CITY_HOUR)
-        .groupBy(day_name(F.col("hour_ts")).alias("day_name"), F.hour("hour_ts").alias("hour_of_day"))
+        .groupBy(
+            day_name(F.col("hour_ts")).alias("day_name"), F.hour("hour_ts").alias("hour_of_day")
+        )
         .agg(
             F.sum("n").alias("n_pairs"),
             _mean_by_request(F.col("traffic")).alias("mean_projected"),

@@ -69,10 +69,17 @@ WEATHER_ONLY_SEED = 50.0
 
 @dataclass(frozen=True)
 class Endpoint:
-    """A Spark data source or sink: a format such as ``kafka`` or ``json``, and its options."""
+    """A Spark data source or sink.
+
+    Attributes:
+        format: A format such as ``kafka`` or ``json``.
+        options: The format's options.
+        archived_records: Whether the files of a source hold a broker's records, and not a table.
+    """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
+    archived_records: bool = False
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,6 @@
 """Folders on whatever file system Spark is set up for, and the cluster's shared scratch space."""
 
 import tempfile
-import urllib.parse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +13,6 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def from_uri(cls, spark: SparkSession, uri: str) -> "Folder":
-        """A path from its escaped form, as ``DataFrame.inputFiles`` gives it."""
-        return cls(spark, urllib.parse.unquote(uri))
-
     def exists(self) -> bool:
         """Whether anything is at the path."""
         return self._system.exists(self._path)

@@ -47,9 +47,8 @@ class Inputs:
         """
         rows = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
-        if name in self._stores or len(rows.inputFiles()) >= cores:
-            return rows
-        if Folder(self.spark, self.path(name)).size() >= cores * _SMALLEST_SPLIT_BYTES:
+        enough_bytes = cores * _SMALLEST_SPLIT_BYTES
+        if name in self._stores or Folder(self.spark, self.path(name)).size() >= enough_bytes:
             return rows
         return rows.repartition(cores, *(["message_id"] if name == "topic_messages" else REQUEST))
 

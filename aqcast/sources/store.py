@@ -7,12 +7,12 @@ atomically.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,14 +80,17 @@ class Table:
         """Whether a commit has been made."""
         return Folder(self.spark, self.folder(commit)).exists()
 
-    def newest_partitions(self) -> dict[str, str]:
-        """For each partition value, its folder in the last commit that has one."""
+    def newest_partitions(self, wanted: Collection[str] | None = None) -> list[str]:
+        """For each partition, or each wanted one, its folder in the last commit that has it."""
         newest = {}
-        for folder in map(self.folder, self.commits()):
+        for folder in map(self.folder, reversed(self.commits())):
+            if wanted is not None and len(newest) == len(wanted):
+                break
             for name in Folder(self.spark, folder).names():
-                if "=" in name:
-                    newest[name.split("=", 1)[1]] = f"{folder}/{name}"
-        return newest
+                _, is_partition, value = name.partition("=")
+                if is_partition and (wanted is None or value in wanted):
+                    newest.setdefault(value, f"{folder}/{name}")
+        return list(newest.values())
 
     def load(self, paths: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders."""
@@ -95,18 +98,13 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self._scan(paths).select(*self.schema.names)
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
+    def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of some partitions; none if nothing has been written."""
-        if not Folder(self.spark, self.path).exists():
-            return no_rows(self.spark, self.schema)
-        rows = self._scan([self.path])
-        if partitions is not None and self.partitioning.name in rows.columns:
-            rows = rows.where(F.col(self.partitioning.name).isin(list(partitions)))
-        return rows.select(*self.schema.names)
+        return self._read(None if partitions is None else lambda value: value.isin(*partitions))
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a partition with any of ``rows``."""
-        return self.read(self.partitioning.values_in(rows))
+    def read_since(self, first_partition: object) -> DataFrame:
+        """The rows of a partition and of all greater ones."""
+        return self._read(lambda value: value >= F.lit(first_partition))
 
     def read_commit(self, commit: str) -> DataFrame:
         """The rows of one commit."""
@@ -135,26 +133,33 @@ class Table:
                 written = self.load([folder])
                 written.write.save(format=mirror.format, mode="append", **mirror.options)
 
-    def next_edition(self) -> str:
-        """The next name in a table whose commits are numbered."""
-        return f"{int(max(self.commits(), default=-1)) + 1:09d}"
+    def next_number(self) -> str:
+        """The next number in a table whose commit names start with one."""
+        numbers = (int(commit.partition("-")[0]) for commit in self.commits())
+        return f"{max(numbers, default=-1) + 1:09d}"
 
     def append(self, rows: DataFrame) -> None:
         """Append rows as a commit of their own."""
         self.commit(rows, new_commit_name())
 
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose key the table does not hold."""
-        if not self.commits():
-            return rows
-        if self.partitioning is None:
-            return rows.join(self.read(), list(key), "left_anti")
-        rows = checkpointed(rows)
-        return rows.join(self.read_near(rows), list(key), "left_anti")
+    def unseen(
+        self, rows: DataFrame, key: Sequence[str], partitions: Collection | None = None
+    ) -> DataFrame:
+        """Those of ``rows`` whose key is not in the table, or not in some of its partitions."""
+        return rows.join(self.read(partitions), list(key), "left_anti")
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], name: str | None = None) -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is new, so that a rerun adds nothing twice."""
-        self.commit(self.unseen(rows, key), name or new_commit_name())
+        self.append(self.unseen(rows, key))
+
+    def _read(self, wanted: Callable[[Column], Column] | None) -> DataFrame:
+        if not Folder(self.spark, self.path).exists():
+            return no_rows(self.spark, self.schema)
+        rows = self._scan([self.path])
+        # A table that has only empty commits has no partition column yet.
+        if wanted and self.partitioning.name in rows.columns:
+            rows = rows.where(wanted(F.col(self.partitioning.name)))
+        return rows.select(*self.schema.names)
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.format(self.format).options(**self.options)
@@ -178,13 +183,12 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self.versions.load(list(self.versions.newest_partitions().values()))
+        return self.versions.load(self.versions.newest_partitions())
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with any of ``rows``."""
-        current = self.versions.newest_partitions()
-        touched = map(str, self.versions.partitioning.values_in(rows)) if current else ()
-        return self.versions.load([current[value] for value in touched if value in current])
+        touched = {str(value) for value in self.versions.partitioning.values_in(rows)}
+        return self.versions.load(self.versions.newest_partitions(touched))
 
     def upsert(self, rows: DataFrame, increment: str) -> None:
         """Merge rows, one per key, into the table, unless this increment is already in it."""
@@ -194,7 +198,7 @@ class UpsertTable:
         if merged_before:
             rows = checkpointed(rows)
             rows = self.merge(rows.unionByName(self.read_near(rows)))
-        self.versions.commit(rows, f"{len(merged_before):09d}-{increment}")
+        self.versions.commit(rows, f"{self.versions.next_number()}-{increment}")
 
 
 class Store:
@@ -248,14 +252,14 @@ class Store:
     def save(self, name: str, rows: DataFrame, format: str = "parquet") -> DataFrame:
         """Write the next whole edition of a table, and return its rows as written."""
         editions = self.table(name, rows.schema, format=format)
-        edition = editions.next_edition()
+        edition = editions.next_number()
         editions.commit(rows, edition)
         return editions.read_commit(edition)
 
     def save_model(self, name: str, model: MLWritable) -> None:
         """Write the next edition of a fitted MLlib model."""
         editions = self.table(name, StructType())
-        with editions.staged(editions.next_edition()) as folder:
+        with editions.staged(editions.next_number()) as folder:
             model.save(folder)
 
     def latest(self, name: str) -> str:
@@ -266,5 +270,5 @@ class Store:
         return editions.folder(editions.commits()[-1])
 
     def current(self, name: str) -> list[str]:
-        """The folders that hold an upserted table now, for reading it without knowing its schema."""
-        return list(self.table(name, StructType()).newest_partitions().values())
+        """The folders that hold an upserted table now."""
+        return self.table(name, StructType()).newest_partitions()

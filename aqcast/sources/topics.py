@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from aqcast.functions.arrays import literal_array
 from aqcast.functions.times import utc_clock
@@ -17,10 +18,12 @@ INPUT, STARTER, DATA_STATUS, OUTPUT = "input", "starter", "data_status", "output
 EXPECTED_STATUS = {INPUT: "START", STARTER: "START", DATA_STATUS: "GREAT", OUTPUT: "GREAT"}
 INNER_TOPICS = (STARTER, DATA_STATUS, OUTPUT)
 
-BROKER_FORMAT = "kafka"
-_MAX_PARTITIONS = 10_000
+_BROKER_FORMAT = "kafka"
+_TOPIC_BITS, _PARTITION_BITS = 3, 15
 
-PUBLISHED = f"""message_id bigint, topic string, sent_at timestamp_ntz, {REQUEST_COLUMNS},
+BROKER_RECORD = """key binary, value binary, topic string, partition int, offset bigint,
+    timestamp timestamp"""
+_LOGGED = f"""message_id bigint, topic string, sent_at timestamp_ntz, {REQUEST_COLUMNS},
     payload binary"""
 
 
@@ -31,9 +34,9 @@ def from_broker_records(records: DataFrame) -> DataFrame:
     which holds all of a city's messages because the city is the key.
     """
     topic_no = F.array_position(literal_array(EXPECTED_STATUS, "string"), F.col("topic"))
-    place = F.col("offset") * (len(EXPECTED_STATUS) + 1) + topic_no
+    lane = F.shiftleft(topic_no, _PARTITION_BITS) + F.col("partition")
     return records.select(
-        (place * _MAX_PARTITIONS + F.col("partition")).alias("message_id"),
+        (F.shiftleft("offset", _TOPIC_BITS + _PARTITION_BITS) + lane).alias("message_id"),
         "topic",
         F.col("partition").alias("partition_no"),
         F.col("offset").alias("offset_no"),
@@ -52,10 +55,19 @@ def to_broker_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def subscribe(spark: SparkSession, broker: Endpoint, topics: Sequence[str]) -> DataFrame:
-    """Stream a broker's topics, from the latest offsets unless its options say otherwise."""
-    options = {"subscribe": ",".join(topics), "startingOffsets": "latest", **broker.options}
-    return from_broker_records(spark.readStream.format(broker.format).options(**options).load())
+def gives_records(source: Endpoint) -> bool:
+    """Whether a source is a broker, or an archive of one's records."""
+    return source.format == _BROKER_FORMAT or source.archived_records
+
+
+def subscribe(reader: DataStreamReader, source: Endpoint, topics: Sequence[str]) -> DataFrame:
+    """Stream some topics. A broker starts at its latest offsets unless told otherwise."""
+    if source.archived_records:
+        reader = reader.schema(BROKER_RECORD)
+    else:
+        reader = reader.options(subscribe=",".join(topics), startingOffsets="latest")
+    records = reader.format(source.format).options(**source.options).load()
+    return from_broker_records(records.where(F.col("topic").isin(*topics)))
 
 
 class Topic:
@@ -67,7 +79,7 @@ class Topic:
 
     def __init__(self, store: Store, name: str, sink: Endpoint | None = None):
         self.name = name
-        self.log = store.table(f"topics/{name}", PUBLISHED)
+        self.log = store.table(f"topics/{name}", _LOGGED)
         self._sink = sink
 
     def publish(self, messages: DataFrame, commit: str) -> None:

@@ -14,7 +14,7 @@ from aqcast.operators.documents import time_span
 from aqcast.operators.messages import encode_messages
 from aqcast.session import run_together
 from aqcast.settings import MAX_AGE, StreamSettings
-from aqcast.sources.schemas import REQUEST, REQUEST_COLUMNS
+from aqcast.sources.schemas import INPUT_TABLES, REQUEST, REQUEST_COLUMNS
 from aqcast.sources.store import Store, Table
 from aqcast.sources.topics import OUTPUT, STARTER
 from aqcast.streaming.job import StreamJob
@@ -33,11 +33,11 @@ def start_coordinator(job: StreamJob, max_age: timedelta) -> StreamingQuery:
 
     def recent_forecasts(requests: DataFrame) -> DataFrame:
         """A forecast that is stale for every request of the batch is as good as none."""
+        stale = time_span(requests)[0] - max_age
         stored = job.inputs.read("prior_forecasts")
         if "prior_forecasts" not in job.settings.stores:
-            stored = stored.unionByName(job.store.forecasts().read())
-        earliest, _ = time_span(requests)
-        return stored.where(F.col("request_time") > time_literal(earliest - max_age))
+            stored = stored.unionByName(job.store.forecasts().read_since(stale.date()))
+        return stored.where(F.col("request_time") > time_literal(stale))
 
     def handle(requests: DataFrame, commit: str) -> None:
         stored = recent_forecasts(requests)
@@ -84,3 +84,20 @@ def coordinator_stream(
     job = StreamJob("coordinator", spark, data_dir, output_dir, settings)
     start_coordinator(job, max_age).awaitTermination()
     return routes_table(job.store).read().drop("source_request_time")
+
+
+def request_stamp(
+    spark: SparkSession,
+    data_dir: str,
+    settings: StreamSettings,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Record the input topic as the table ``forecast_requests``, for the batch jobs to read.
+
+    ``settings`` names the broker, or an archive of its records, as that table's source. Each
+    request is stamped with the time at which the broker took it.
+    """
+    job = StreamJob("stamp", spark, data_dir, output_dir, settings)
+    requests = job.store.table("forecast_requests", INPUT_TABLES["forecast_requests"])
+    job.run(job.source("forecast_requests"), requests.commit)
+    return requests.read()

@@ -14,7 +14,7 @@ from aqcast.operators.forecasts import forecast_steps, latest_per_city
 from aqcast.operators.history import with_observed
 from aqcast.operators.keyed import keep_first, keep_last, stack
 from aqcast.operators.messages import encode_messages
-from aqcast.operators.ordering import max_before, with_position
+from aqcast.operators.ordering import BEFORE_ALL_IDS, max_before, with_position
 from aqcast.session import run_together
 from aqcast.settings import CORE_MODEL, StreamSettings
 from aqcast.sources.schemas import CITY_HOUR, FORECASTS, REQUEST, REQUEST_COLUMNS
@@ -28,6 +28,7 @@ from aqcast.sources.store import (
 from aqcast.sources.topics import OUTPUT
 from aqcast.streaming.job import StreamJob
 
+_LATEST = f"{FORECASTS}, n_documents bigint"
 _PEAKS = f"doc_id bigint, {REQUEST_COLUMNS}, peak_aqi double, band int"
 _OBSERVATIONS = "doc_id bigint, id_location bigint, hour_ts timestamp_ntz, aqi int"
 _ACCURACY = """observed_date date, lead_day int, n_pairs bigint, mae double, max_abs_error double,
@@ -77,7 +78,7 @@ def latest_forecast_upsert(
     A late, older document is counted but replaces nothing. Returns a summary of the table.
     """
     job = StreamJob("latest", spark, data_dir, output_dir, settings)
-    versions = job.store.table("latest_forecasts", f"{FORECASTS}, n_documents bigint", BY_CITY_BUCKET)
+    versions = job.store.table("latest_forecasts", _LATEST, BY_CITY_BUCKET)
     latest = UpsertTable(versions, partial(latest_per_city, n_documents=F.sum("n_documents")))
 
     def handle(documents: DataFrame, commit: str) -> None:
@@ -100,7 +101,8 @@ def _band_changes(peaks: DataFrame, standing: DataFrame) -> DataFrame:
     ``standing`` holds each city's newest document from before ``peaks``.
     """
     arrivals = stack(
-        peaks.withColumn("arrival", F.col("doc_id")), standing.withColumn("arrival", F.lit(-(2**63)))
+        peaks.withColumn("arrival", F.col("doc_id")),
+        standing.withColumn("arrival", F.lit(BEFORE_ALL_IDS)),
     )
     newness = F.struct("request_time", F.bitwise_not("arrival").alias("earliness"), "band")
     before, band = F.col("before"), F.col("band")
@@ -128,7 +130,9 @@ def band_alert_stream(
     """
     job = StreamJob("alerts", spark, data_dir, output_dir, settings)
     alerts = job.store.table("band_alerts", f"{_PEAKS}, previous_band int, direction string")
-    newest = partial(keep_last, key=["id_location"], order=["request_time", F.bitwise_not("doc_id")])
+    newest = partial(
+        keep_last, key=["id_location"], order=["request_time", F.bitwise_not("doc_id")]
+    )
     bands = UpsertTable(job.store.table("city_bands", _PEAKS, BY_CITY_BUCKET), newest)
 
     def peaks_of(documents: DataFrame) -> DataFrame:

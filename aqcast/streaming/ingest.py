@@ -31,7 +31,9 @@ def ingest_outcomes_table(store: Store) -> Table:
     return store.table("ingest_outcomes", schema)
 
 
-def _outcomes(started: DataFrame, lines: DataFrame, parsed: DataFrame, held: DataFrame) -> DataFrame:
+def _outcomes(
+    started: DataFrame, lines: DataFrame, parsed: DataFrame, held: DataFrame
+) -> DataFrame:
     """Judge each started request by its parsed responses and the raw documents already held."""
 
     def for_all_feeds(trace: str) -> Column:

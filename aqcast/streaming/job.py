@@ -18,7 +18,7 @@ from aqcast.sources.folders import Folder, checkpointed
 from aqcast.sources.inputs import Inputs
 from aqcast.sources.schemas import INPUT_TABLES, REQUEST
 from aqcast.sources.store import Store, Table, no_rows
-from aqcast.sources.topics import BROKER_FORMAT, INNER_TOPICS, INPUT, Topic, subscribe
+from aqcast.sources.topics import INNER_TOPICS, INPUT, Topic, gives_records, subscribe
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -58,25 +58,24 @@ class StreamJob:
 
     def source(self, table: str, topics: Sequence[str] = INNER_TOPICS) -> DataFrame:
         """An input table as a stream. A broker is asked only for ``topics`` of the message log."""
-        if endpoint := self.settings.sources.get(table):
-            return self._stream(table, endpoint, topics)
+        source = self.settings.sources.get(table) or self._files_of(table)
+        reader = self.spark.readStream
+        if limit := self.settings.max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", limit)
+        if not gives_records(source):
+            return reader.load(format=source.format, schema=INPUT_TABLES[table], **source.options)
+        if table == "topic_messages":
+            return subscribe(reader, source, topics)
+        if table == "forecast_requests":
+            return stamp_requests(subscribe(reader, source, [INPUT]))
+        raise ValueError(f"{table} is not a topic, so it cannot be read from a broker")
+
+    def _files_of(self, table: str) -> Endpoint:
         path = self.inputs.path(table)
         if Folder(self.spark, path).is_file():
             # The file source takes a folder or a pattern; this pattern matches the one file.
             path = f"{path[:-1]}[{path[-1]}]"
-        return self._stream(table, Endpoint("parquet", {"path": path}))
-
-    def _stream(self, table: str, endpoint: Endpoint, topics: Sequence[str] = ()) -> DataFrame:
-        if endpoint.format != BROKER_FORMAT:
-            reader = self.spark.readStream.format(endpoint.format).schema(INPUT_TABLES[table])
-            if limit := self.settings.max_bytes_per_batch:
-                reader = reader.option("maxBytesPerTrigger", limit)
-            return reader.options(**endpoint.options).load()
-        if table == "topic_messages":
-            return subscribe(self.spark, endpoint, topics)
-        if table == "forecast_requests":
-            return stamp_requests(subscribe(self.spark, endpoint, [INPUT]))
-        raise ValueError(f"{table} is not a topic, so it cannot be read from a broker")
+        return Endpoint("parquet", {"path": path})
 
     def without_copies(self, stream: DataFrame, key: Sequence[str]) -> DataFrame:
         """The first row of each key. State expires by arrival time, so late rows are kept."""
@@ -90,8 +89,12 @@ class StreamJob:
     def first_messages(self, topic: str) -> DataFrame:
         """A topic, decoded: one good message per request, and every bad message once."""
         messages = self.source("topic_messages", [topic]).where(F.col("topic") == topic)
-        bad_id = F.when(F.col("verdict") != OK, F.col("message_id"))
-        decoded = decode_messages(messages).withColumn("bad_id", bad_id)
+        is_bad = F.col("verdict") != OK
+        decoded = (
+            decode_messages(messages)
+            .withColumn("bad_id", F.when(is_bad, F.col("message_id")))
+            .withColumn("payload", F.when(is_bad, F.col("payload")))
+        )
         return self.without_copies(decoded, [*REQUEST, "bad_id"])
 
     def start(

@@ -16,7 +16,8 @@ from aqcast.sources.store import BY_REQUEST_DATE, Partitioning, UpsertTable
 from aqcast.sources.topics import DATA_STATUS, OUTPUT, STARTER
 from aqcast.streaming.job import StreamJob
 
-_EVENTS = f"{REQUEST_COLUMNS}, topic string, verdict string, sent_at timestamp_ntz, message_id bigint"
+_EVENTS = f"""{REQUEST_COLUMNS}, topic string, verdict string, sent_at timestamp_ntz,
+    message_id bigint"""
 _TRACKED = f"""{REQUEST_COLUMNS}, started_at timestamp_ntz, ack_micros bigint, reply_micros bigint,
     outcome string, batch string"""
 _HEALTH = """topic string, window_start timestamp_ntz, n_messages bigint, n_ok bigint,
@@ -29,7 +30,8 @@ _BY_WINDOW_MONTH = Partitioning("window_month", "trunc(CAST(window_start AS DATE
 def _track(events: DataFrame, deadline: timedelta) -> DataFrame:
     """One outcome per started request, from the messages sent within the deadline of its start."""
     topic, wait = F.col("topic"), micros_between(F.col("started_at"), F.col("sent_at"))
-    starts = events.where(topic == STARTER).groupBy(*REQUEST).agg(F.min("sent_at").alias("started_at"))
+    started_at = F.min("sent_at").alias("started_at")
+    starts = events.where(topic == STARTER).groupBy(*REQUEST).agg(started_at)
     acknowledgement = F.struct(wait.alias("micros"), "message_id", "verdict")
     outcome = (
         F.when(F.col("ack.verdict") != OK, "failed")
@@ -71,7 +73,7 @@ def request_tracking_stream(
 
     def handle(batch: DataFrame, commit: str) -> None:
         events.commit(batch.distinct(), commit)
-        mentioned = events.read_near(batch).join(batch, REQUEST, "left_semi")
+        mentioned = events.read(BY_REQUEST_DATE.values_in(batch)).join(batch, REQUEST, "left_semi")
         outcomes.upsert(_track(mentioned, deadline).withColumn("batch", F.lit(commit)), commit)
 
     verdict = F.col("verdict")
@@ -150,14 +152,18 @@ def feed_bundle_stream(
     job = StreamJob("bundles", spark, data_dir, output_dir, settings)
     on_time = F.col("stored_at") - F.col("request_time") <= F.lit(deadline)
     document = F.when(on_time, F.struct("doc_id", "stored_at"))
-    stream = stack(*[job.source(f"raw_{feed}").select(*REQUEST, document.alias(feed)) for feed in FEEDS])
+    stream = stack(
+        *[job.source(f"raw_{feed}").select(*REQUEST, document.alias(feed)) for feed in FEEDS]
+    )
     arrivals = job.store.table("bundle_arrivals", stream.schema, BY_REQUEST_DATE)
     released = job.store.table("bundles", _BUNDLES, BY_REQUEST_DATE)
 
     def handle(batch: DataFrame, commit: str) -> None:
         arrivals.commit(_first_of_each_feed(batch), commit)
-        mentioned = arrivals.read_near(batch).join(batch, REQUEST, "left_semi")
-        released.append_new(_bundles(mentioned).where(F.col("ready_at").isNotNull()), REQUEST, commit)
+        dates = BY_REQUEST_DATE.values_in(batch)
+        mentioned = _bundles(arrivals.read(dates).join(batch, REQUEST, "left_semi"))
+        whole = mentioned.where(F.col("ready_at").isNotNull())
+        released.commit(released.unseen(whole, REQUEST, dates), commit)
 
     job.run(stream, handle)
     return _bundles(arrivals.read()).select(*released.schema.names)

@@ -1,5 +1,6 @@
 """Retraining the model's coefficients while the service runs."""
 
+import math
 from dataclasses import replace
 from datetime import timedelta
 
@@ -57,11 +58,11 @@ def _judge_and_retrain(
     }
     action, drifted = "wait", False
     if sums["n_rows"] >= rules.min_rows:
-        drifted = state.last_rmse is not None and rmse["serving"] > rules.drift_ratio * state.last_rmse
+        drifted = rmse["serving"] > rules.drift_ratio * (state.last_rmse or math.inf)
         action, state = decide(state, rmse, rules)
 
-    remembered = {} if drifted else state.sums or {}
-    sums = {name: (value or 0) + rules.memory * remembered.get(name, 0) for name, value in sums.items()}
+    past = {} if drifted else state.sums or {}
+    sums = {name: (value or 0) + rules.memory * past.get(name, 0) for name, value in sums.items()}
     candidate = None
     if sums["n_rows"] >= rules.min_rows:
         columns = {name: F.lit(value) for name, value in sums.items()}
@@ -93,7 +94,8 @@ def model_retrain_promote(
     def handle(documents: DataFrame, commit: str) -> None:
         if registry.table.holds(commit):
             return
-        used.append_new(_examples(documents, job.inputs), CITY_HOUR, commit)
+        examples = checkpointed(_examples(documents, job.inputs))
+        used.commit(used.unseen(examples, CITY_HOUR, BY_HOUR_DATE.values_in(examples)), commit)
         number = len(registry.table.commits()) + 1
         state, figures = _judge_and_retrain(
             registry.state(), used.read_commit(commit), number, model.coefficients, rules

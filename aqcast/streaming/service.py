@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqcast.functions.times import time_literal
 from aqcast.operators.answers import COMPUTED, decide_answers, is_answered, with_served_forecast
 from aqcast.operators.bundles import READY, bundle_feeds, ready_bundles, with_readiness
 from aqcast.operators.cities import ACCEPTED, gate_requests
-from aqcast.operators.documents import RequestFilter, stored_then_landed, time_span
+from aqcast.operators.documents import RequestFilter, not_stored, stored_then_landed, time_span
 from aqcast.operators.forecasts import forecast_documents
 from aqcast.operators.keyed import stack
 from aqcast.operators.messages import encode_messages
+from aqcast.operators.ordering import BEFORE_ALL_IDS
 from aqcast.operators.responses import parse_responses, usable_documents
 from aqcast.session import run_together
 from aqcast.settings import CORE_MODEL, MAX_AGE, Model, StreamSettings
@@ -27,8 +27,8 @@ from aqcast.streaming.ingest import ingest_outcomes_table, start_ingest
 from aqcast.streaming.job import StreamJob, log_source
 from aqcast.streaming.worker import start_worker, worker_outcomes_table
 
-_ANSWERS = f"request_id bigint, {REQUEST_COLUMNS}, outcome string, source_request_time timestamp_ntz"
-_BEFORE_ALL_IDS = -(2**63)
+_ANSWERS = f"""request_id bigint, {REQUEST_COLUMNS}, outcome string,
+    source_request_time timestamp_ntz"""
 
 
 class _Bundler:
@@ -61,7 +61,9 @@ class _Bundler:
         return checkpointed(bundles.select(*REQUEST, "seed_aqi", "traffic", "weather", "verdict"))
 
 
-def _answers(gated: DataFrame, bundles: DataFrame, cache: DataFrame, max_age: timedelta) -> DataFrame:
+def _answers(
+    gated: DataFrame, bundles: DataFrame, cache: DataFrame, max_age: timedelta
+) -> DataFrame:
     """Decide a batch. Each city's cached forecast enters the replay as its very first request."""
     verdict = F.col("verdict")
     requests = with_readiness(gated, bundles).select(
@@ -73,7 +75,7 @@ def _answers(gated: DataFrame, bundles: DataFrame, cache: DataFrame, max_age: ti
     cached = cache.groupBy("id_location").agg(
         F.max("request_time").alias("request_time"), F.lit(READY).alias("readiness")
     )
-    arrival = F.coalesce("request_id", F.lit(_BEFORE_ALL_IDS))
+    arrival = F.coalesce("request_id", F.lit(BEFORE_ALL_IDS))
     source = F.when(F.col("refusal").isNull(), F.col("source_request_time"))
     return (
         decide_answers(stack(requests, cached), max_age, arrival)
@@ -103,24 +105,24 @@ def forecast_service_stream(
 
     def handle(requests: DataFrame, commit: str) -> None:
         bundles, (earliest, _) = bundles_of(requests), time_span(requests)
-        still_fresh = F.col("request_time") > time_literal(earliest - max_age)
+        cache = forecasts.read_since((earliest - max_age).date())
         # Logged first: on a replay, the cache may already hold this batch's own forecasts.
         if not answers.holds(commit):
             gated = gate_requests(requests, job.inputs.read("cities"))
-            cache = forecasts.read().where(still_fresh)
             answers.commit(_answers(gated, bundles, cache, max_age), commit)
         decided = answers.read_commit(commit)
-        computed = bundles.join(decided.where(F.col("outcome") == COMPUTED), REQUEST, "left_semi")
-        documents = forecast_documents(ready_bundles(computed), model)
+        # A late request may be computed again under a second id, but is stored only once.
+        computed = not_stored(decided.where(F.col("outcome") == COMPUTED), cache)
+        ready = ready_bundles(bundles.join(computed, REQUEST, "left_semi"))
         rejected = decided.where(~is_answered()).select(
             "request_id", *REQUEST, F.col("outcome").alias("reason")
         )
         run_together(
             spark,
-            partial(forecasts.append_new, documents, REQUEST, commit),
+            partial(forecasts.commit, forecast_documents(ready, model), commit),
             partial(job.quarantine, "requests", rejected, commit),
         )
-        replies = with_served_forecast(decided, forecasts.read().where(still_fresh))
+        replies = with_served_forecast(decided, forecasts.read_since((earliest - max_age).date()))
         job.topic(OUTPUT).publish(encode_messages(replies, OUTPUT, F.col("request_id")), commit)
 
     without_copies = partial(job.without_copies, key=["request_id"])
@@ -177,6 +179,7 @@ def live_broker_service(
     computes = worker_outcomes_table(store).read().withColumnRenamed("outcome", "compute")
     replies = Topic(store, OUTPUT).log.read().select(*REQUEST, F.lit(True).alias("answered"))
     was_started = F.col("route") == STARTER
+    answered = F.col("route").isin(STARTER, OUTPUT) & F.col("answered").isNotNull()
     return (
         routes_table(store)
         .read()
@@ -189,6 +192,6 @@ def live_broker_service(
             "route",
             F.when(was_started, F.col("ingest")).alias("ingest_outcome"),
             F.when(was_started, F.col("compute")).alias("compute_outcome"),
-            (F.col("route").isin(STARTER, OUTPUT) & F.col("answered").isNotNull()).alias("answered"),
+            answered.alias("answered"),
         )
     )

@@ -53,11 +53,12 @@ def start_worker(job: StreamJob, model: Model, registry_dir: str | None = None)
         judged = with_readiness(requests, bundles).withColumn(
             "outcome", F.when(readiness == READY, PUBLISHED).otherwise(readiness)
         )
-        # More documents may have come by the time of a replay, so writes follow the logged outcomes.
+        # Logged first: more documents may have come by the time of a replay.
         outcomes.commit(judged, commit)
         decided = outcomes.read_commit(commit)
-        ready = ready_bundles(bundles.join(decided.where(outcome == PUBLISHED), REQUEST, "left_semi"))
-        prepared = prepared_documents(ready)
+        to_publish = decided.where(outcome == PUBLISHED)
+        ready = ready_bundles(bundles.join(to_publish, REQUEST, "left_semi"))
+        prepared = prepared_documents(ready, model)
         failed = decided.where(outcome != PUBLISHED).withColumnRenamed("outcome", "reason")
         run_together(
             job.spark,

@@ -66,6 +66,12 @@ def speeds(current: float | None = 40.0, free_flow: float | None = 50.0) -> dict
     return {"current_speed": current, "free_flow_speed": free_flow}
 
 
+def sample(sample_id: int, time: datetime, current: float = 40.0, id_location: int = 1) -> dict:
+    """A row of the traffic sampler's log, on a road with a free-flow speed of 50."""
+    row = {"sample_id": sample_id, "id_location": id_location, "request_time": time}
+    return row | {"request_data": speeds(current)}
+
+
 def air(time: datetime, values: list) -> list[dict]:
     """An air payload that counts back in hours from ``time``."""
     return [

@@ -22,6 +22,7 @@ from tests.builders import (
     message,
     request,
     response,
+    sample,
     speeds,
     weather,
 )
@@ -127,8 +128,8 @@ class _Maker:
         return [self.mistyped(item, share) for item in value] if isinstance(value, list) else value
 
     def damaged(self, text: str) -> str | None:
-        ruins = [None, "", "<html>", "null", '{"error": "quota"}', text[: len(text) // 2], text[:-1]]
-        ruins += [f"[{text}]", f"{text} x", f"{text}{text}", f"{text},{text}"]
+        ruins = [None, "", "<html>", "null", '{"error": "quota"}', text[: len(text) // 2]]
+        ruins += [text[:-1], f"[{text}]", f"{text} x", f"{text}{text}", f"{text},{text}"]
         return self.dice.choice(ruins) if self.chance(0.12) else text
 
     def body(self, feed: str, time: datetime, id_location: int) -> str | None:
@@ -211,8 +212,8 @@ class _Maker:
             if self.chance(0.85):
                 time = START + hour * HOUR + self.dice.choice([0, 0, 30, 59.99]) * MINUTE
                 time -= 40 * HOUR * self.chance(0.05)
-                row = {"sample_id": next(self.ids), "id_location": id_location}
-                self.add("traffic_samples", row | {"request_time": time, "request_data": self.speeds()})
+                row = sample(next(self.ids), time, id_location=id_location)
+                self.add("traffic_samples", row | {"request_data": self.speeds()})
 
 
 def rough_tables(seed: int = 1) -> dict[str, list[dict]]:

@@ -31,7 +31,8 @@ def busy_requests(seed: int) -> list[tuple]:
     dice, clock, requests = random.Random(seed), MONDAY, []
     for request_id in range(500):
         clock += dice.choice([0, 1, 1, 2, 5] * 10 + [30, 90]) * MINUTE
-        time = clock - dice.choice([0] * 8 + [20, 45]) * MINUTE - dice.choice([0, 0, 1]) * MICROSECOND
+        time = clock - dice.choice([0] * 8 + [20, 45]) * MINUTE
+        time -= dice.choice([0, 0, 1]) * MICROSECOND
         requests.append((request_id, dice.choice([1] * 8 + [2, 3]), time, dice.random() < 0.7))
     return requests
 

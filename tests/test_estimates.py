@@ -33,7 +33,9 @@ def assert_quantiles(result, groups: dict, shares: tuple, slack: float) -> None:
 
 def test_air_quantiles(spark, data_dir):
     cities = stated("listed_cities", data_dir).to_pylist()
-    provinces = {row["id_location"]: row["province"] for row in cities if row["province"] is not None}
+    provinces = {
+        row["id_location"]: row["province"] for row in cities if row["province"] is not None
+    }
     groups = defaultdict(list)
     for reading in stated("air_history_merge", data_dir).to_pylist():
         for measure in ("aqi", *POLLUTANTS):

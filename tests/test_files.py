@@ -48,7 +48,8 @@ def test_air_exports(spark, tmp_path):
     loaded = load_exports(spark, folder, "air", manifest, tmp_path / "out")
 
     skipped_hour = datetime(2024, 3, 31, 2)
-    assert set(rows_of(loaded, "file_name", "id_location", "city_name")) == {("a b+c.json", 7, "Forlù")}
+    origins = rows_of(loaded, "file_name", "id_location", "city_name")
+    assert set(origins) == {("a b+c.json", 7, "Forlù")}
     assert rows_of(loaded, "hour_ts", "local_ts", "aqi", "co", "o3") == [
         (skipped_hour, skipped_hour, 40, 1.0, None),
         (None, None, None, None, None),
@@ -60,9 +61,10 @@ def test_air_exports(spark, tmp_path):
 
 
 def test_weather_exports(spark, tmp_path):
-    hour = {"data": "2024-03-01", "hour": 5, "precipitazioni": 0.2, "prob_prec": "30", "wind": " 1.6"}
+    hour = {"data": "2024-03-01", "hour": 5}
+    hour |= {"precipitazioni": 0.2, "prob_prec": "30", "wind": " 1.6"}
     days = [[], [hour, hour | {"hour": "24", "wind": "1,6"}]]
-    files = {"good.json": days, "null_day.json": [*days, None], "flat.json": [hour], "object.json": hour}
+    files = {"good.json": days, "hole.json": [*days, None], "flat.json": [hour], "bare.json": hour}
     folder, manifest = exports(tmp_path, {name: json.dumps(value) for name, value in files.items()})
     loaded = load_exports(spark, folder, "weather", manifest, tmp_path / "out")
 

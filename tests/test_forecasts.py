@@ -29,6 +29,7 @@ from tests.builders import (
     document,
     ready_feeds,
     rows_of,
+    sample,
     speeds,
     weather,
     write_tables,
@@ -99,8 +100,7 @@ def test_the_day_on_which_clocks_go_forward_has_23_hours(spark, tmp_path):
 
 
 def test_a_built_profile_can_replace_the_shared_one(spark, tmp_path):
-    sample = {"sample_id": 1, "id_location": 1, "request_time": MONDAY + HOUR}
-    samples = [sample | {"request_data": speeds(25, 50)}]
+    samples = [sample(1, MONDAY + HOUR, current=25)]
     data = write_tables(tmp_path / "in", traffic_samples=samples, **ready_feeds(MONDAY))
     traffic_profile_build(spark, data, tmp_path / "out")
     model = Model(horizon=2, profile_path=Store(spark, tmp_path / "out").latest("traffic_profile"))
@@ -111,10 +111,13 @@ def test_preparing_again_adds_only_new_requests(spark, tmp_path):
     tables, out = ready_feeds(MONDAY, MONDAY + 24 * HOUR), tmp_path / "out"
     write_tables(tmp_path / "in", raw_air=[document(50, MONDAY - HOUR, None)])
     for part in (0, 1):
-        data = write_tables(tmp_path / "in", **{name: [rows[part]] for name, rows in tables.items()})
+        data = write_tables(
+            tmp_path / "in", **{name: [rows[part]] for name, rows in tables.items()}
+        )
         summary = prepare_series(spark, data, out)
     assert rows_of(summary, "feed") == ["air", "traffic", "weather"] * 2
-    assert [row["reason"] for row in written(out, "quarantine/unready_requests")] == ["missing_feed"]
+    set_aside = written(out, "quarantine/unready_requests")
+    assert [row["reason"] for row in set_aside] == ["missing_feed"]
     one_request = prepared_series_scan(spark, data, out, request=(1, MONDAY))
     assert rows_of(one_request, "request_time") == [MONDAY] * (1 + 97 + 97)
 

@@ -67,7 +67,7 @@ def test_iso_times(apply):
     ("function", "expected"),
     [
         (times.floor_hour, datetime(2024, 3, 31, 2)),
-        (times.hour_key, "2024-03-31:02"),
+        (lambda time: times.hour_keys(time, 2), ["2024-03-31:02", "2024-03-31:03"]),
         (times.iso_text, "2024-03-31T02:30:00.500000"),
         (times.day_name, "Sunday"),
         (times.epoch_micros, 1_711_852_200_500_000),
@@ -102,9 +102,12 @@ def test_congestion_is_not_clamped(apply):
 
 def test_only_one_complete_json_object_is_read(apply):
     whole = ["{}", ' {"a": 1}\r\n', '{"b": {"c": 1, "c": 2}}']
-    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1},{"a": 1}', '{"a": 1}]}', "null"]
-    broken += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"b": [1,,2]}', '[{"a": 1}]', '"a"', "", None]
-    is_read = apply(lambda text: parse_whole(text, "struct<a: variant>").isNotNull(), whole + broken)
+    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1},{"a": 1}', '{"a": 1}]}']
+    broken += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"b": [1,,2]}']
+    broken += ['[{"a": 1}]', '"a"', "null", "", None]
+    is_read = apply(
+        lambda text: parse_whole(text, "struct<a: variant>").isNotNull(), whole + broken
+    )
     assert is_read == [True] * len(whole) + [False] * len(broken)
 
 
@@ -131,7 +134,9 @@ def test_array_totals_skip_what_is_missing(apply):
 @given(st.lists(st.lists(st.floats(-50, 50), max_size=45), min_size=1, max_size=20))
 def test_running_fold_is_a_plain_loop(spark, arrays):
     arrays += [[1.0] * length for length in (0, 13, 14, 15, 28)]
-    fold = running_fold(F.col("items"), F.lit(5), lambda total, x: F.greatest(total + x, F.lit(1.0)))
+    fold = running_fold(
+        F.col("items"), F.lit(5), lambda total, x: F.greatest(total + x, F.lit(1.0))
+    )
     rows = spark.createDataFrame([(items,) for items in arrays], "items array<double>")
     for items, folded in rows.select("items", fold).collect():
         expected = [5.0]

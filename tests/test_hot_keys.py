@@ -7,10 +7,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from aqcast.functions.times import time_literal
 from aqcast.operators.cities import listed_cities
+from aqcast.operators.history import join_by_hour
 from aqcast.operators.keyed import join_by_city
 from aqcast.operators.ordering import max_before, slices, values_at_ranks, with_position
 from aqcast.sources.inputs import Inputs
+from tests.builders import MONDAY
 from tests.compare import assert_same
 
 
@@ -65,12 +68,27 @@ def test_slices_cover_what_is_pending_once(spark):
     assert slices(ids, F.col("id"), 3, after=99) == []
 
 
-def test_a_city_table_too_large_to_broadcast_is_joined_with_salt(spark, rough_dir, monkeypatch):
+def test_a_large_city_table_is_joined_with_salt(spark, rough_dir, monkeypatch, capsys):
     inputs = Inputs(spark, rough_dir)
     requests, cities = inputs.read("forecast_requests"), listed_cities(inputs.read("cities"))
     broadcast = join_by_city(requests, cities, "request_id")
     monkeypatch.setattr("aqcast.operators.keyed._BROADCAST_BYTES", 0)
     salted = join_by_city(requests, cities, "request_id")
-    assert not salted.sameSemantics(broadcast)
+    salted.explain()
+    assert "salt" in capsys.readouterr().out
     assert_same(salted, broadcast)
     assert_same(salted, requests.join(cities, "id_location", "left"))
+
+
+def test_adaptive_execution_can_split_a_busy_city_hour(spark, capsys):
+    session = spark.newSession()
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "16k")
+    city = F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id"))
+    rows = session.range(100_000, numPartitions=8).select(
+        "id", city.alias("id_location"), time_literal(MONDAY).alias("hour_ts")
+    )
+    joined = join_by_hour(rows, "hour_ts", rows.groupBy("id_location", "hour_ts").count())
+    assert joined.toArrow().num_rows == 100_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

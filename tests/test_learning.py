@@ -28,14 +28,13 @@ from tests.builders import (
     message,
     ready_feeds,
     rows_of,
-    speeds,
+    sample,
     weather,
     write_tables,
 )
 from tests.compare import STATEMENTS, assert_same, database, stated, written
 from tests.rough_data import rough_tables
 
-REQUEST = ["id_location", "request_time"]
 LONG_AGO = datetime(2000, 1, 1)
 
 
@@ -72,8 +71,8 @@ def test_history_model_predicts_every_later_step(spark, rough_dir):
 
 def test_classifier_beats_the_base_rate(spark, large_dir):
     requests = exceedance_classifier(spark, large_dir).toArrow().to_pandas().dropna()
-    exceeded = requests.exceeded.astype(float)
-    assert ((requests.probability - exceeded) ** 2).mean() < ((requests.base_rate - exceeded) ** 2).mean()
+    errors = requests[["probability", "base_rate"]].sub(requests.exceeded.astype(float), axis=0)
+    assert (errors.probability**2).mean() < (errors.base_rate**2).mean()
 
 
 def test_classifier_outcomes_and_base_rate(spark, rough_dir):
@@ -93,9 +92,9 @@ def test_classifier_outcomes_and_base_rate(spark, rough_dir):
 
 def test_traffic_model_beats_the_shared_profile(spark, sample_dir):
     slots = traffic_outlook_model(spark, sample_dir).toArrow().to_pandas().dropna()
-    errors = slots[["predicted_level", "profile_level"]].sub(slots.observed_level, axis=0).abs().mean()
+    errors = slots[["predicted_level", "profile_level"]].sub(slots.observed_level, axis=0)
     assert len(slots) >= 1000
-    assert errors.predicted_level <= 0.8 * errors.profile_level
+    assert errors.predicted_level.abs().mean() <= 0.8 * errors.profile_level.abs().mean()
 
 
 def test_traffic_model_never_sees_samples_from_the_cutoff_on(spark, rough_dir, tmp_path):
@@ -111,14 +110,17 @@ def test_traffic_model_never_sees_samples_from_the_cutoff_on(spark, rough_dir, t
     tables = rough_tables()
     earlier = [row for row in tables["traffic_samples"] if row["request_time"] < TRAINING_CUTOFF]
     blind = write_tables(tmp_path, raw_traffic=tables["raw_traffic"], traffic_samples=earlier)
-    assert_same(traffic_outlook_model(spark, blind).drop("observed_level"), slots.drop("observed_level"))
+    assert_same(
+        traffic_outlook_model(spark, blind).drop("observed_level"), slots.drop("observed_level")
+    )
 
 
 def test_models_without_training_data_fall_back(spark, tmp_path):
     data = write_tables(tmp_path, **ready_feeds(MONDAY, seed=0))
     assert set(rows_of(aqi_history_model(spark, data, cutoff=LONG_AGO), "predicted_aqi")) == {1}
     assert rows_of(exceedance_classifier(spark, data, cutoff=LONG_AGO), "probability") == [0]
-    assert set(rows_of(traffic_outlook_model(spark, data, cutoff=LONG_AGO), "predicted_level")) == {0}
+    slots = traffic_outlook_model(spark, data, cutoff=LONG_AGO)
+    assert set(rows_of(slots, "predicted_level")) == {0}
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "rough_dir"])
@@ -152,10 +154,7 @@ def test_calibration_ends_at_a_minimum(spark, request, tmp_path, data):
 
 
 def test_a_fit_without_rain_is_not_unique(spark, tmp_path):
-    samples = [
-        {"sample_id": i, "id_location": 1, "request_time": MONDAY + i * HOUR, "request_data": speeds(i * i)}
-        for i in range(5)
-    ]
+    samples = [sample(i, MONDAY + i * HOUR, i * i) for i in range(5)]
     data = write_tables(
         tmp_path / "in",
         raw_air=[document(1, MONDAY + 5 * HOUR, air(MONDAY + 5 * HOUR, [50, 53, 51, 58, 52, 50]))],
@@ -175,13 +174,17 @@ def test_clusters_are_settled(spark, request, tmp_path, data):
     result = traffic_pattern_clusters(spark, data_dir, tmp_path)
     cities = result.toArrow().to_pandas().set_index("id_location").sort_index()
     profiles = stated("city_traffic_profiles", data_dir).to_pandas().query("day_type == 'working'")
-    patterns = profiles.pivot(index="id_location", columns="hour_of_day", values="mean_level").dropna()
+    patterns = profiles.pivot(
+        index="id_location", columns="hour_of_day", values="mean_level"
+    ).dropna()
     centres = patterns.groupby(cities.cluster_no).mean().to_numpy()
     distances = np.linalg.norm(patterns.to_numpy()[:, None] - centres, axis=2)
 
     assert list(cities.index) == list(patterns.index)
     assert list(cities.cluster_no.unique()) == [0, 1, 2, 3]
-    assert list(cities.cluster_size) == list(cities.cluster_no.map(cities.cluster_no.value_counts()))
+    assert list(cities.cluster_size) == list(
+        cities.cluster_no.map(cities.cluster_no.value_counts())
+    )
     assert list(cities.daily_mean) == pytest.approx(list(patterns.mean(axis=1)))
     assert list(cities.distance) == pytest.approx(distances[range(len(cities)), cities.cluster_no])
     assert (cities.distance <= 1.01 * distances.min(axis=1) + 1e-12).all()
@@ -191,8 +194,7 @@ def test_clusters_are_settled(spark, request, tmp_path, data):
 
 def test_equal_patterns_share_a_cluster(spark, tmp_path):
     samples = [
-        {"sample_id": 24 * i + hour, "id_location": i, "request_time": MONDAY + hour * HOUR}
-        | {"request_data": speeds(current)}
+        sample(24 * i + hour, MONDAY + hour * HOUR, current, id_location=i)
         for i, current in enumerate([45, 20, 45, 45, 20])
         for hour in range(24)
     ]
@@ -211,7 +213,9 @@ OLD, SERVING, NEW = (Version(number, Coefficients(number)) for number in range(3
         (1.0, 1.5, "roll_back", OLD, None),
     ],
 )
-def test_a_version_takes_over_only_by_a_margin(fallback_rmse, candidate_rmse, action, serving, fallback):
+def test_a_version_takes_over_only_by_a_margin(
+    fallback_rmse, candidate_rmse, action, serving, fallback
+):
     errors = {"serving": 2.0, "fallback": fallback_rmse, "candidate": candidate_rmse}
     taken, state = decide(State(SERVING, OLD, NEW), errors, PromotionRules())
     assert (taken, state.serving, state.fallback) == (action, serving, fallback)
@@ -225,11 +229,15 @@ def test_retraining_promotes_a_better_version_into_service(spark, sample_dir, tm
     assert (first.action, first.serving_version) == ("keep", 0)
     assert (second.action, second.serving_version) == ("promote", 1)
     assert second.candidate_rmse < second.serving_rmse
-    examples = [(row["id_location"], row["hour_ts"]) for row in written(registry, "training_examples")]
+    examples = [
+        (row["id_location"], row["hour_ts"]) for row in written(registry, "training_examples")
+    ]
     assert len(set(examples)) == len(examples) == first.n_rows + second.n_rows
     assert Registry(Store(spark, registry), Coefficients()).state().fallback.number == 0
 
-    acknowledged = message(1, "data_status", {"request_time": MONDAY.isoformat(), "status": "GREAT"})
+    acknowledged = message(
+        1, "data_status", {"request_time": MONDAY.isoformat(), "status": "GREAT"}
+    )
     data = write_tables(tmp_path / "in", topic_messages=[acknowledged], **ready_feeds(MONDAY))
     made = forecast_worker_stream(spark, data, registry_dir=registry).first()
     congestion = made.traffic_sum - 0.2

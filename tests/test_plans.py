@@ -51,11 +51,13 @@ def test_messages_are_filtered_in_the_scan_and_parsed_once(spark, sample_dir, pl
 
 
 def test_the_daily_ranking_is_cut_before_its_shuffle(spark, sample_dir, plan_of):
-    assert count_nodes(plan_of(JOBS["worst_cities_daily"](spark, sample_dir)), "WindowGroupLimit") == 2
+    plan = plan_of(JOBS["worst_cities_daily"](spark, sample_dir))
+    assert count_nodes(plan, "WindowGroupLimit") == 2
 
 
 @pytest.mark.parametrize(
-    "name", ["forecast_as_of", "forecast_revision_drift", "late_arrival_audit", "topic_offset_audit"]
+    "name",
+    ["forecast_as_of", "forecast_revision_drift", "late_arrival_audit", "topic_offset_audit"],
 )
 def test_ordered_scans_never_hold_a_whole_key(spark, sample_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark, sample_dir))

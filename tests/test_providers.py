@@ -68,9 +68,12 @@ def test_fetching_again_repeats_only_the_calls_that_failed(spark, tmp_path):
         return (502, "down") if url.startswith("air") else (200, url)
 
     live_feed_fetch(spark, data, providers, tmp_path / "out", air_is_down)
-    calls = live_feed_fetch(spark, data, providers, tmp_path / "out", lambda url, timeout: (200, url))
+    calls = live_feed_fetch(
+        spark, data, providers, tmp_path / "out", lambda url, timeout: (200, url)
+    )
 
-    assert rows_of(calls, "feed", "n_attempts", "succeeded") == [("air", 4, True), ("weather", 1, True)]
+    assert rows_of(calls, "feed", "n_attempts") == [("air", 4), ("weather", 1)]
+    assert all(rows_of(calls, "succeeded"))
     landed = {row["response_id"]: row for row in written(tmp_path / "out", "feed_responses")}
     assert {row["request_time"] for row in landed.values()} == {MONDAY}
     assert sorted(row["body"] for row in landed.values()) == [

@@ -4,7 +4,6 @@ from collections import Counter
 from datetime import date
 
 import pyarrow as pa
-import pytest
 
 from aqcast.functions.display import BAND_COLOURS
 from aqcast.plans.service import forecast_backfill, forecast_service
@@ -18,10 +17,11 @@ from tests.rough_data import rough_tables
 
 
 def expected_report(data_dir: str, scratch) -> list[dict]:
-    accepted = [row for row in stated("request_gate", data_dir).to_pylist() if row["verdict"] == "accepted"]
-    names = {key_of(row): row["city_name"] for row in accepted}
+    gated = stated("request_gate", data_dir).to_pylist()
+    names = {key_of(row): row["city_name"] for row in gated if row["verdict"] == "accepted"}
     requests, report = sorted(names), []
-    for key, (outcome, source, steps) in zip(requests, PlainService(data_dir, scratch).answer(requests)):
+    served = PlainService(data_dir, scratch).answer(requests)
+    for key, (outcome, source, steps) in zip(requests, served):
         id_location, time = key
         answer = {"id_location": id_location, "request_time": time, "outcome": outcome}
         if not steps:

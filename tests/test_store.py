@@ -42,6 +42,7 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path)
     table.upsert(spark.range(30).withColumn("edition", F.lit(3)), "new")
     assert rows_of(table.read(), "edition") == [2, 2, 2, 2, 1]
     assert rows_of(versions.read_commit(versions.commits()[-1]), "id") == [10, 11, 12]
+    assert_same(spark.read.parquet(*Store(spark, tmp_path).current("numbers")), table.read())
 
 
 def test_saving_again_keeps_the_earlier_edition(spark, tmp_path):
@@ -62,7 +63,9 @@ def test_runs_without_an_output_folder_use_the_shared_one(spark):
 
 def test_air_history_does_not_depend_on_the_order_of_increments(spark, rough_dir, tmp_path):
     reports = air_reports(Inputs(spark, rough_dir).read("raw_air"), POLLUTANTS)
-    history = UpsertTable(Store(spark, tmp_path).table("air", reports.schema, BY_HOUR_DATE), merge_air)
+    history = UpsertTable(
+        Store(spark, tmp_path).table("air", reports.schema, BY_HOUR_DATE), merge_air
+    )
     is_april = F.month("request_time") == 4
     for name, part in (("april", is_april), ("march", ~is_april), ("april", is_april)):
         history.upsert(merge_air(reports.where(part)), name)

@@ -34,7 +34,7 @@ from tests.builders import (
     ready_feeds,
     request,
     rows_of,
-    speeds,
+    sample,
     write_tables,
 )
 from tests.compare import assert_same, published, request_keys, stated, written
@@ -146,7 +146,7 @@ def test_replies_decode_without_loss_and_reach_the_sink_once(spark, rough_dir, t
     settings = StreamSettings(sink=Endpoint("json", {"path": str(tmp_path / "sink")}))
     with stopping("topics/output"):
         reply_publish(spark, rough_dir, tmp_path / "out", settings)
-    replies = reply_publish(spark, rough_dir, tmp_path / "out", settings).orderBy("doc_id").collect()
+    replies = sorted(reply_publish(spark, rough_dir, tmp_path / "out", settings).collect())
 
     for reply, stored in zip(replies, rough_tables()["prior_forecasts"], strict=True):
         predictions = as_published(stored["predictions"])
@@ -167,8 +167,7 @@ def test_replies_decode_without_loss_and_reach_the_sink_once(spark, rough_dir, t
 
 def test_sampler_keeps_to_its_period_in_small_batches(spark, tmp_path):
     for hour in range(4):
-        sample = {"sample_id": hour, "id_location": 1, "request_time": MONDAY + hour * HOUR}
-        data = write_tables(tmp_path, traffic_samples=[sample | {"request_data": speeds()}])
+        data = write_tables(tmp_path, traffic_samples=[sample(hour, MONDAY + hour * HOUR)])
     one_file_each = StreamSettings(max_bytes_per_batch=1)
     readings = traffic_sampler_stream(
         spark, data, settings=one_file_each, start=MONDAY + HOUR, end=MONDAY + 2 * HOUR
@@ -189,7 +188,9 @@ def test_linked_jobs_answer_every_request_that_can_be_answered(spark, rough_dir,
     for row in ingested:
         assert row["compute_outcome"] == verdicts[key_of(row)].replace("ready", "published")
     for row in journeys:
-        assert row["answered"] == (row["route"] == "output" or row["compute_outcome"] == "published")
+        assert row["answered"] == (
+            row["route"] == "output" or row["compute_outcome"] == "published"
+        )
 
 
 def test_a_running_service_reuses_the_forecast_that_it_has_just_made(spark, tmp_path):

@@ -4,19 +4,23 @@ from datetime import UTC
 
 from pyspark.sql import functions as F
 
-from aqcast.operators.messages import decode_messages, encode_messages, stamp_requests
-from aqcast.sources.topics import from_broker_records, to_broker_records
+from aqcast.operators.messages import decode_messages, encode_messages
+from aqcast.settings import Endpoint, StreamSettings
+from aqcast.sources.topics import BROKER_RECORD, from_broker_records, to_broker_records
+from aqcast.streaming.coordinator import request_stamp
 from tests.builders import MONDAY, rows_of
 
-RECORD = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 ARRIVAL = MONDAY.replace(tzinfo=UTC)
 
 
-def test_a_request_is_stamped_with_its_arrival(spark):
+def test_a_request_is_stamped_with_its_arrival(spark, tmp_path):
     # The second value is cut short on purpose.
     values = [b'{"status": "START", "id_location": 7}', b'{"status": "STA']
     records = [(None, value, "input", 0, offset, ARRIVAL) for offset, value in enumerate(values)]
-    requests = stamp_requests(from_broker_records(spark.createDataFrame(records, RECORD)))
+    records.append((None, values[0], "starter", 0, 0, ARRIVAL))
+    spark.createDataFrame(records, BROKER_RECORD).write.parquet(f"{tmp_path}/records")
+    archive = Endpoint("parquet", {"path": f"{tmp_path}/records"}, archived_records=True)
+    requests = request_stamp(spark, tmp_path, StreamSettings({"forecast_requests": archive}))
     assert rows_of(requests, "request_time", "id_location", "status") == [
         (MONDAY, 7, "START"),
         (MONDAY, None, None),
@@ -24,11 +28,13 @@ def test_a_request_is_stamped_with_its_arrival(spark):
 
 
 def test_what_is_encoded_decodes_as_ok(spark):
-    asked = spark.createDataFrame([(2**40, MONDAY)], "id_location bigint, request_time timestamp_ntz")
+    asked = spark.createDataFrame(
+        [(2**40, MONDAY)], "id_location bigint, request_time timestamp_ntz"
+    )
     messages = encode_messages(asked, "starter", F.lit(1)).withColumn("topic", F.lit("starter"))
     topic, key, value = to_broker_records(messages).first()
     places = [(0, 1), (1, 0), (1, 1)]
     records = [(key.encode(), value.encode(), topic, *place, ARRIVAL) for place in places]
-    decoded = decode_messages(from_broker_records(spark.createDataFrame(records, RECORD)))
+    decoded = decode_messages(from_broker_records(spark.createDataFrame(records, BROKER_RECORD)))
     assert rows_of(decoded, "id_location", "request_time", "verdict") == [(2**40, MONDAY, "ok")] * 3
     assert len(set(rows_of(decoded, "message_id"))) == 3
