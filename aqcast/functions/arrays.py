@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, evaluating ``value`` once however often ``body`` uses it."""
+    """``body(value)``, evaluating ``value`` once however often ``body`` uses it.
+
+    Naming the value as a column is not enough: Spark inlines a column that is used in one place,
+    even if that place runs for every element of an array.
+    """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -22,6 +26,11 @@ def literal_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def elements_at(values: Column, indices: Column) -> Column:
+    """The element at each of the indices, which count from 0; null where there is none."""
+    return let(values, lambda bound: F.transform(indices, lambda index: F.get(bound, index)))
+
+
 def first_of_runs(structs: Column, field: str) -> Column:
     """The elements that differ in a field from the element before."""
 

@@ -8,7 +8,7 @@ own array of hours, which needs neither a shuffle nor Python.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aqcast.functions.arrays import let, running_fold, zip_arrays
+from aqcast.functions.arrays import elements_at, let, running_fold, zip_arrays
 from aqcast.functions.weather import WEATHER_VALUES, has_rain_figures, in_clock_order
 from aqcast.settings import Coefficients, Model
 
@@ -27,7 +27,7 @@ def paired_by_hour(weather: Column, traffic: Column) -> Column:
     """Each weather entry with the traffic of its own hour, in clock order; only complete pairs."""
 
     def paired(ordered: Column) -> Column:
-        return _with_traffic(ordered, F.transform(ordered["lead"], lambda at: F.get(traffic, at)))
+        return _with_traffic(ordered, elements_at(traffic, ordered["lead"]))
 
     return F.filter(
         let(in_clock_order(weather), paired),

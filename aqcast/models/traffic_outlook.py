@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aqcast.functions.arrays import literal_array
+from aqcast.functions.arrays import let, literal_array
 from aqcast.functions.numbers import finite
 from aqcast.functions.traffic import profile_cell
 from aqcast.operators.history import city_timeline, with_hour_no
@@ -81,18 +81,21 @@ def _city_profiles(readings: DataFrame, shared: Column) -> DataFrame:
     usual, n, total = shared[F.col("cell")], F.col("n"), F.col("total")
     scale = (F.sum(usual * total) + _PRIOR_SCALE) / (F.sum(usual * usual * n) + _PRIOR_SCALE)
 
-    def level(shared_level: Column, cell: Column) -> Column:
-        prior, own = shared_level * F.col("scale"), F.try_element_at("cells", cell)
-        blended = (own["total"] + _PRIOR_READINGS * prior) / (own["n"] + _PRIOR_READINGS)
-        return F.coalesce(blended, prior)
+    def levels(cells: Column) -> Column:
+        def level(shared_level: Column, cell: Column) -> Column:
+            prior, own = shared_level * F.col("scale"), F.try_element_at(cells, cell)
+            blended = (own["total"] + _PRIOR_READINGS * prior) / (own["n"] + _PRIOR_READINGS)
+            return F.coalesce(blended, prior)
 
-    cells = F.map_from_entries(F.collect_list(F.struct("cell", F.struct(n, total))))
+        return F.transform(shared, level)
+
+    by_cell = F.map_from_entries(F.collect_list(F.struct("cell", F.struct(n, total))))
     return (
         readings.groupBy("id_location", "cell")
         .agg(F.count("*").alias("n"), F.sum("traffic_level").alias("total"))
         .groupBy("id_location")
-        .agg(scale.alias("scale"), cells.alias("cells"))
-        .select("id_location", F.transform(shared, level).alias("levels"))
+        .agg(scale.alias("scale"), by_cell.alias("cells"))
+        .select("id_location", let(F.col("cells"), levels).alias("levels"))
     )
 
 

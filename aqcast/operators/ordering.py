@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aqcast.functions.arrays import literal_array
+from aqcast.functions.arrays import literal_array, once
 from aqcast.operators.keyed import shuffle_partitions
 
 # The position of state that is carried into a batch.
@@ -32,7 +32,8 @@ def with_position(rows: DataFrame, position: Column) -> DataFrame:
         return F.when(reaches, passed + stride).otherwise(passed)
 
     strides = [2**power for power in reversed(range(n_ranges.bit_length()))]
-    return rows.withColumn("range_no", F.aggregate(literal_array(strides, "int"), F.lit(0), bisect))
+    n_passed = F.aggregate(literal_array(strides, "int"), F.lit(0), bisect)
+    return rows.withColumn("range_no", once(n_passed))
 
 
 def _earlier(key: Sequence[str], order: str):

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqcast.functions.arrays import array_sum, zip_arrays
+from aqcast.functions.arrays import array_sum, elements_at, zip_arrays
 from aqcast.functions.recurrence import weather_effect
 from aqcast.functions.times import day_name, hour_keys, parse_hour_key, two_digits, weekly_cycle
 from aqcast.functions.weather import WEATHER_VALUES
@@ -16,7 +16,8 @@ from aqcast.sources.schemas import REQUEST
 
 def prepared_documents(ready: DataFrame, model: Model) -> dict[str, DataFrame]:
     """The three documents of each ready bundle, by feed."""
-    request_time, keys, weather = F.col("request_time"), F.col("keys"), F.col("weather")
+    request_time, weather = F.col("request_time"), F.col("weather")
+    keys = hour_keys(request_time, model.n_slots)
     names_by_hour = [day for day in DAY_NAMES for _ in range(24)]
     entries = {
         "air": F.col("air"),
@@ -26,12 +27,11 @@ def prepared_documents(ready: DataFrame, model: Model) -> dict[str, DataFrame]:
             traffic=F.col("traffic"),
         ),
         "weather": zip_arrays(
-            hour_key=F.transform(weather["lead"], lambda lead: keys[lead]),
+            hour_key=elements_at(keys, weather["lead"]),
             **{name: weather[name] for name in WEATHER_VALUES},
         ),
     }
-    keyed = ready.withColumn("keys", hour_keys(request_time, model.n_slots))
-    return {feed: keyed.select(*REQUEST, entry.alias("entries")) for feed, entry in entries.items()}
+    return {feed: ready.select(*REQUEST, entry.alias("entries")) for feed, entry in entries.items()}
 
 
 def summarise_prepared(documents: Mapping[str, DataFrame]) -> DataFrame:

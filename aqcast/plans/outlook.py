@@ -1,9 +1,9 @@
 """Jobs that read the forecast store."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aqcast.functions.arrays import array_mean
+from aqcast.functions.arrays import array_mean, zip_arrays
 from aqcast.functions.display import BAD_AQI, aqi_band
 from aqcast.functions.numbers import is_finite
 from aqcast.functions.times import epoch_micros, hour_number
@@ -69,22 +69,18 @@ def forecast_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stored forecast moved from its city's previous one, in the hours they share."""
     stored = Inputs(spark, data_dir).read("prior_forecasts").drop("stored_at", "exp_traffic")
     forecasts = last_documents(with_position(stored, epoch_micros(F.col("request_time"))))
-
-    def side_by_side(aqi: Column, step: Column) -> Column:
-        before = F.get("previous.predictions", step + F.col("hours_later"))
-        return F.struct(aqi.alias("now"), before.alias("before"))
-
+    previous_time, previous_values = F.col("previous.request_time"), F.col("previous.predictions")
+    hours_later = hour_number(F.col("request_time")) - hour_number(previous_time)
+    still_ahead = F.slice(previous_values, hours_later + 1, F.array_size("predictions"))
     shared = F.filter(
-        F.transform("predictions", side_by_side),
+        zip_arrays(now=F.col("predictions"), before=still_ahead),
         lambda hour: is_finite(hour["now"]) & is_finite(hour["before"]),
     )
     moves = F.transform("shared", lambda hour: F.abs(hour["now"] - hour["before"]))
     recoloured = F.filter("shared", lambda hour: aqi_band(hour["now"]) != aqi_band(hour["before"]))
-    previous_time = F.col("previous.request_time")
     return (
         max_before(forecasts, ["id_location"], F.struct("request_time", "predictions"), "previous")
         .where(F.col("previous").isNotNull())
-        .withColumn("hours_later", hour_number(F.col("request_time")) - hour_number(previous_time))
         .withColumn("shared", F.coalesce(shared, F.array()))
         .withColumn("moves", moves)
         .select(

@@ -1,6 +1,6 @@
 """Everything a user can tune, as frozen values that jobs take as arguments."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -120,6 +120,7 @@ class Provider:
         backoff_seconds: Wait before the first retry; it doubles with each further one.
         timeout_seconds: Wait for one answer.
         secret_variable: Environment variable of the executors that holds ``{secret}``.
+        transport: Gives the status and body for an address and a timeout, in place of a plain GET.
     """
 
     url: str
@@ -129,3 +130,4 @@ class Provider:
     backoff_seconds: float = 1.0
     timeout_seconds: float = 20.0
     secret_variable: str | None = None
+    transport: Callable[[str, float], tuple[int | None, str | None]] | None = None

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from aqcast.functions.traffic import UsualTraffic
 from aqcast.settings import CORE_MODEL, Endpoint, Model
@@ -33,9 +34,10 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """One table, whole."""
-        reader = self.spark.read.schema(INPUT_TABLES[name])
+        schema = StructType.fromDDL(INPUT_TABLES[name])
+        reader = self.spark.read.schema(schema)
         if store := self._stores.get(name):
-            return reader.format(store.format).options(**store.options).load()
+            return reader.load(format=store.format, **store.options).select(*schema.names)
         return reader.parquet(self.path(name))
 
     def read_for_parsing(self, name: str) -> DataFrame:

@@ -40,11 +40,6 @@ BY_HOUR_DATE = Partitioning("hour_date", "CAST(hour_ts AS DATE)")
 BY_CITY_BUCKET = Partitioning("city_bucket", "pmod(xxhash64(id_location), 16)")
 
 
-def new_commit_name() -> str:
-    """A name that no other commit has."""
-    return f"run-{uuid.uuid4().hex}"
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
@@ -62,10 +57,10 @@ class Table:
     spark: SparkSession
     path: str
     schema: StructType
-    partitioning: Partitioning | None = None
-    mirror: Endpoint | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    partitioning: Partitioning | None = None
+    mirror: Endpoint | None = None
 
     def folder(self, commit: str) -> str:
         """Where a commit lies."""
@@ -140,7 +135,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows as a commit of their own."""
-        self.commit(rows, new_commit_name())
+        self.commit(rows, f"run-{uuid.uuid4().hex}")
 
     def unseen(
         self, rows: DataFrame, key: Sequence[str], partitions: Collection | None = None
@@ -224,10 +219,14 @@ class Store:
     def table(
         self, name: str, schema: str | StructType, partitioning: Partitioning | None = None, **more
     ) -> Table:
-        """An append-only table."""
+        """An append-only table; ``more`` sets the other fields of ``Table``."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        return Table(self.spark, self.path(name), schema, partitioning, **more)
+        return Table(self.spark, self.path(name), schema, partitioning=partitioning, **more)
+
+    def responses(self) -> Table:
+        """The responses that jobs have fetched from the providers."""
+        return self.table("feed_responses", schemas.INPUT_TABLES["feed_responses"])
 
     def raw(self, feed: str) -> Table:
         """The newly ingested documents of a feed."""

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamReader
 from aqcast.functions.arrays import literal_array
 from aqcast.functions.times import utc_clock
 from aqcast.settings import Endpoint
-from aqcast.sources.folders import checkpointed
+from aqcast.sources.folders import Folder
 from aqcast.sources.schemas import REQUEST, REQUEST_COLUMNS
-from aqcast.sources.store import Store, new_commit_name
+from aqcast.sources.store import Store, Table
 
 # The topics in the order in which a request passes them, and the status that each expects.
 INPUT, STARTER, DATA_STATUS, OUTPUT = "input", "starter", "data_status", "output"
@@ -71,38 +71,44 @@ def subscribe(reader: DataStreamReader, source: Endpoint, topics: Sequence[str])
 
 
 class Topic:
-    """Publishes messages: to the sink if there is one, and then to the topic's own log.
+    """Publishes messages: to the topic's own log, and from there to the sink if there is one.
 
     A sink with a ``path`` gets each message exactly once, in the sink's file format. A broker
-    has no such commit, and gets a batch again if the job stops between sending and logging it.
+    has no such commit, and gets a batch again if the job stops before noting that it was sent.
     """
 
     def __init__(self, store: Store, name: str, sink: Endpoint | None = None):
         self.name = name
         self.log = store.table(f"topics/{name}", _LOGGED)
-        self._sink = sink
+        self._store, self._sink = store, sink
 
     def publish(self, messages: DataFrame, commit: str) -> None:
-        """Send a named batch of messages, unless it has been sent before."""
-        if self.log.holds(commit):
-            return
-        stamps = {"topic": F.lit(self.name), "sent_at": utc_clock(F.current_timestamp())}
-        messages = messages.withColumns(stamps)
+        """Publish a named batch of messages, unless that has been done before."""
+        self.log.commit(self._stamped(messages), commit)
         if self._sink:
-            messages = checkpointed(messages)
-            self._send(to_broker_records(messages), commit)
-        self.log.commit(messages, commit)
+            self._deliver(commit)
 
     def publish_new(self, messages: DataFrame) -> None:
-        """Send the messages of requests that have none on this topic yet."""
-        self.publish(self.log.unseen(messages, REQUEST), new_commit_name())
-
-    def _send(self, records: DataFrame, commit: str) -> None:
-        options = dict(self._sink.options)
+        """Publish the messages of requests that have none yet, and any that a stop left unsent."""
+        self.log.append_new(self._stamped(messages), REQUEST)
+        if self._sink:
+            for commit in self.log.commits():
+                self._deliver(commit)
+
+    def _stamped(self, messages: DataFrame) -> DataFrame:
+        return messages.withColumns(
+            {"topic": F.lit(self.name), "sent_at": utc_clock(F.current_timestamp())}
+        )
+
+    def _deliver(self, commit: str) -> None:
+        spark, sink = self._store.spark, self._sink
+        receipt = Folder(spark, self._store.path(f"delivered/{self.name}/{commit}"))
+        if receipt.exists():
+            return
+        records, options = to_broker_records(self.log.read_commit(commit)), dict(sink.options)
         if path := options.pop("path", None):
-            files = Store(records.sparkSession, path).table(
-                self.name, records.schema, format=self._sink.format, options=options
-            )
+            files = Table(spark, f"{path}/{self.name}", records.schema, sink.format, options)
             files.commit(records, commit)
         else:
-            records.write.save(format=self._sink.format, mode="append", **options)
+            records.write.save(format=sink.format, mode="append", **options)
+        receipt.create()

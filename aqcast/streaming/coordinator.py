@@ -99,5 +99,5 @@ def request_stamp(
     """
     job = StreamJob("stamp", spark, data_dir, output_dir, settings)
     requests = job.store.table("forecast_requests", INPUT_TABLES["forecast_requests"])
-    job.run(job.source("forecast_requests"), requests.commit)
+    job.run(job.source("forecast_requests"), requests.commit, single_pass=True)
     return requests.read()

@@ -48,7 +48,8 @@ def reply_publish(
     """
     job = StreamJob("replies", spark, data_dir, output_dir, settings)
     topic = job.topic(OUTPUT)
-    job.run(encode_messages(job.source("prior_forecasts"), OUTPUT, F.col("doc_id")), topic.publish)
+    messages = encode_messages(job.source("prior_forecasts"), OUTPUT, F.col("doc_id"))
+    job.run(messages, topic.publish, single_pass=True)
     text = F.col("payload").cast("string")
     reply = """request_time string, id_location bigint,
         predictions array<double>, exp_traffic array<double>"""
@@ -84,7 +85,7 @@ def latest_forecast_upsert(
     def handle(documents: DataFrame, commit: str) -> None:
         latest.upsert(latest_per_city(documents, n_documents=F.count("*")), commit)
 
-    job.run(job.source("prior_forecasts"), handle)
+    job.run(job.source("prior_forecasts"), handle, single_pass=True)
     return latest.read().select(
         "id_location",
         "doc_id",

@@ -1,5 +1,6 @@
 """The ingest manager: stores the three provider responses of each started request."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +12,12 @@ from aqcast.operators.documents import RequestFilter
 from aqcast.operators.forecasts import request_hash
 from aqcast.operators.keyed import join_by_city, stack
 from aqcast.operators.messages import OK, encode_messages, rejected_messages
-from aqcast.operators.responses import landed_documents, parse_responses
+from aqcast.operators.responses import landed_documents, parse_responses, provider_calls
 from aqcast.plans.common import stored_keys
 from aqcast.session import run_together
-from aqcast.settings import StreamSettings
+from aqcast.settings import Provider, StreamSettings
 from aqcast.sources.folders import checkpointed
+from aqcast.sources.providers import call_providers
 from aqcast.sources.schemas import FEEDS, REQUEST, REQUEST_COLUMNS
 from aqcast.sources.store import Store, Table
 from aqcast.sources.topics import DATA_STATUS, STARTER
@@ -63,18 +65,23 @@ def _outcomes(
     )
 
 
-def start_ingest(job: StreamJob) -> StreamingQuery:
+def start_ingest(job: StreamJob, providers: Mapping[str, Provider] | None = None) -> StreamingQuery:
     """Start ingesting. See ``feed_ingest_stream``."""
     inputs, outcomes = job.inputs, ingest_outcomes_table(job.store)
 
     def handle(messages: DataFrame, commit: str) -> None:
         started = messages.where(F.col("verdict") == OK).select(*REQUEST)
         of_batch = RequestFilter(started)
-        parsed = checkpointed(parse_responses(of_batch(inputs.read_for_parsing("feed_responses"))))
+        responses = of_batch(inputs.read_for_parsing("feed_responses"))
+        held, lines = of_batch(stored_keys(inputs)), inputs.read("cities")
+        if providers:
+            fetched = job.store.responses()
+            fetched.commit(call_providers(provider_calls(started, lines), providers), commit)
+            responses = responses.unionByName(fetched.read_commit(commit))
+        parsed = checkpointed(parse_responses(responses))
         # Logged first: on a replay, a request that this batch has stored must not look like one
         # that was stored before.
-        held = of_batch(stored_keys(inputs))
-        outcomes.commit(_outcomes(started, inputs.read("cities"), parsed, held), commit)
+        outcomes.commit(_outcomes(started, lines, parsed, held), commit)
         decided, outcome = outcomes.read_commit(commit), F.col("outcome")
         to_store = parsed.join(decided.where(outcome == STORED), REQUEST, "left_semi")
         is_whole = outcome.isin(STORED, ALREADY_STORED)
@@ -99,12 +106,14 @@ def feed_ingest_stream(
     data_dir: str,
     output_dir: str | None = None,
     settings: StreamSettings = StreamSettings(),
+    providers: Mapping[str, Provider] | None = None,
 ) -> DataFrame:
     """For each start message, store the request's three responses, all or none, and acknowledge.
 
+    Responses are those that have landed, and those fetched from ``providers`` if any are given.
     Appends to ``raw_<feed>`` and then publishes on ``data_status``. Bad messages and requests that
     cannot be stored go to ``quarantine``. Returns the outcome of every started request.
     """
     job = StreamJob("ingest", spark, data_dir, output_dir, settings)
-    start_ingest(job).awaitTermination()
+    start_ingest(job, providers).awaitTermination()
     return ingest_outcomes_table(job.store).read()

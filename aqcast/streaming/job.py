@@ -98,17 +98,27 @@ class StreamJob:
         return self.without_copies(decoded, [*REQUEST, "bad_id"])
 
     def start(
-        self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: BatchHandler,
+        output_mode: str = "append",
+        single_pass: bool = False,
     ) -> StreamingQuery:
-        """Start calling ``handle(rows, commit name)`` for each micro-batch that has rows."""
+        """Start calling ``handle(rows, commit name)`` for each micro-batch.
+
+        A batch is first computed whole and exactly once, which Spark's state needs even if a replay
+        skips every write. ``single_pass`` saves that for a stateless stream that is read just once.
+        """
 
         def each_batch(batch: DataFrame, batch_id: int) -> None:
             # A union belongs to the session of its left side. That takes the batch out of the
-            # stream's own session, where adaptive execution may be off. The checkpoint computes
-            # all of it exactly once, as Spark's state needs even if a replay skips every write.
-            rows = checkpointed(no_rows(self.spark, batch.schema).union(batch))
-            if not rows.isEmpty():
-                handle(rows, f"{self.name}-{batch_id:09d}")
+            # stream's own session, where adaptive execution may be off.
+            rows = no_rows(self.spark, batch.schema).union(batch)
+            if not single_pass:
+                rows = checkpointed(rows.hint("rebalance"))
+                if rows.isEmpty():
+                    return
+            handle(rows, f"{self.name}-{batch_id:09d}")
 
         interval = self.settings.trigger_interval
         writer = (
@@ -126,9 +136,9 @@ class StreamJob:
         finally:
             self.spark.conf.set(_IDLE_BATCHES, idle_batches)
 
-    def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
+    def run(self, stream: DataFrame, handle: BatchHandler, **options) -> None:
         """Like ``start``, and wait until the job ends."""
-        self.start(stream, handle, output_mode).awaitTermination()
+        self.start(stream, handle, **options).awaitTermination()
 
     def is_live(self, table: str) -> bool:
         """Whether a table's rows come from a running source, and not from a stored backlog."""

@@ -1,5 +1,6 @@
 """The running service, as one job or as three linked ones."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -17,7 +18,7 @@ from aqcast.operators.messages import encode_messages
 from aqcast.operators.ordering import BEFORE_ALL_IDS
 from aqcast.operators.responses import parse_responses, usable_documents
 from aqcast.session import run_together
-from aqcast.settings import CORE_MODEL, MAX_AGE, Model, StreamSettings
+from aqcast.settings import CORE_MODEL, MAX_AGE, Model, Provider, StreamSettings
 from aqcast.sources.folders import checkpointed
 from aqcast.sources.schemas import REQUEST, REQUEST_COLUMNS
 from aqcast.sources.store import Store
@@ -141,6 +142,7 @@ def live_broker_service(
     settings: StreamSettings = StreamSettings(),
     max_age: timedelta = MAX_AGE,
     model: Model = CORE_MODEL,
+    providers: Mapping[str, Provider] | None = None,
     registry_dir: str | None = None,
 ) -> DataFrame:
     """Run the coordinator, the ingest manager and the compute manager, linked by their topics.
@@ -160,7 +162,7 @@ def live_broker_service(
 
     starts = [
         partial(start_coordinator, stage("coordinator"), max_age),
-        partial(start_ingest, stage("ingest", STARTER)),
+        partial(start_ingest, stage("ingest", STARTER), providers),
         partial(start_worker, stage("worker", DATA_STATUS), model, registry_dir),
     ]
     queries = []

@@ -1,8 +1,10 @@
 """Calling providers, through stand-ins for the network. The addresses and the key are made up."""
 
 import io
+import json
 import time
 import urllib.error
+from dataclasses import replace
 from itertools import pairwise
 
 import pytest
@@ -10,10 +12,30 @@ import pytest
 from aqcast.plans.ingest import live_feed_fetch
 from aqcast.settings import Provider
 from aqcast.sources.providers import Connection, http_get
-from tests.builders import MONDAY, city, document, message, rows_of, write_tables
-from tests.compare import written
+from aqcast.streaming.service import live_broker_service
+from tests.builders import (
+    MONDAY,
+    air,
+    city,
+    document,
+    message,
+    request,
+    rows_of,
+    weather,
+    write_tables,
+)
+from tests.compare import published, written
 
 QUICK = {"calls_per_second": 1000, "backoff_seconds": 0}
+ADDRESSES = {
+    "traffic": "traffic/{lat}/{lon}",
+    "air": "air/{lat}/{lon}",
+    "weather": "weather/{id_location}/{n_days}/{lang}",
+}
+
+
+def providers_behind(transport) -> dict[str, Provider]:
+    return {feed: Provider(url, transport=transport, **QUICK) for feed, url in ADDRESSES.items()}
 
 
 @pytest.mark.parametrize(
@@ -22,13 +44,15 @@ QUICK = {"calls_per_second": 1000, "backoff_seconds": 0}
 )
 def test_only_passing_troubles_are_retried(statuses, n_calls):
     answers = iter(statuses)
-    connection = Connection(Provider("any", **QUICK), lambda url, timeout: (next(answers), None))
-    assert [status for status, _ in connection.attempts({})] == statuses[:n_calls]
+    provider = Provider("any", transport=lambda url, timeout: (next(answers), None), **QUICK)
+    assert [status for status, _ in Connection(provider).attempts({})] == statuses[:n_calls]
 
 
 def test_connections_share_the_rate_limit():
-    provider = Provider("any", calls_per_second=80, connections=4)
-    connection = Connection(provider, lambda url, timeout: (200, time.monotonic()))
+    def clock(url, timeout):
+        return 200, time.monotonic()
+
+    connection = Connection(Provider("any", calls_per_second=80, connections=4, transport=clock))
     moments = [moment for _ in range(4) for _, moment in connection.attempts({})]
     assert all(later - earlier > 0.045 for earlier, later in pairwise(moments))
 
@@ -36,7 +60,8 @@ def test_connections_share_the_rate_limit():
 def test_values_and_the_key_are_escaped_into_the_address(monkeypatch):
     monkeypatch.setenv("AIR_KEY", "made&up")
     provider = Provider("https://air.invalid/?lat={lat}&key={secret}", secret_variable="AIR_KEY")
-    [(_, url)] = Connection(provider, lambda url, timeout: (200, url)).attempts({"lat": " 45,1"})
+    connection = Connection(replace(provider, transport=lambda url, timeout: (200, url)))
+    [(_, url)] = connection.attempts({"lat": " 45,1"})
     assert url == "https://air.invalid/?lat=45%2C1&key=made%26up"
 
 
@@ -58,19 +83,12 @@ def test_fetching_again_repeats_only_the_calls_that_failed(spark, tmp_path):
         cities=[city(2, 1)],
         raw_traffic=[document(1, MONDAY, None)],
     )
-    providers = {
-        "traffic": Provider("traffic/{lat}/{lon}", **QUICK),
-        "air": Provider("air/{lat}/{lon}", **QUICK),
-        "weather": Provider("weather/{id_location}/{n_days}/{lang}", **QUICK),
-    }
 
     def air_is_down(url, timeout):
         return (502, "down") if url.startswith("air") else (200, url)
 
-    live_feed_fetch(spark, data, providers, tmp_path / "out", air_is_down)
-    calls = live_feed_fetch(
-        spark, data, providers, tmp_path / "out", lambda url, timeout: (200, url)
-    )
+    for transport in (air_is_down, lambda url, timeout: (200, url)):
+        calls = live_feed_fetch(spark, data, providers_behind(transport), tmp_path / "out")
 
     assert rows_of(calls, "feed", "n_attempts") == [("air", 4), ("weather", 1)]
     assert all(rows_of(calls, "succeeded"))
@@ -81,3 +99,16 @@ def test_fetching_again_repeats_only_the_calls_that_failed(spark, tmp_path):
         *["down"] * 3,
         "weather/1/5/en",
     ]
+
+
+def test_a_request_is_answered_from_freshly_fetched_feeds(spark, tmp_path):
+    bodies = {
+        "traffic/45.1/9.2": {"flowSegmentData": {"currentSpeed": 40, "freeFlowSpeed": 50}},
+        "air/45.1/9.2": {"data": air(MONDAY, [59, 70])},
+        "weather/1/5/en": weather(MONDAY, {0: (0, 0, 10)}),
+    }
+    providers = providers_behind(lambda url, timeout: (200, json.dumps(bodies[url])))
+    data = write_tables(tmp_path, forecast_requests=[request(1, MONDAY)], cities=[city(2, 1)])
+    live_broker_service(spark, data, tmp_path / "out", providers=providers)
+    [reply] = published(tmp_path / "out", "output")
+    assert reply["predictions"][:3] == pytest.approx([59, 61, 62.5])

@@ -144,7 +144,7 @@ def test_each_whole_bundle_is_released_once(spark, rough_dir, tmp_path):
 
 def test_replies_decode_without_loss_and_reach_the_sink_once(spark, rough_dir, tmp_path, stopping):
     settings = StreamSettings(sink=Endpoint("json", {"path": str(tmp_path / "sink")}))
-    with stopping("topics/output"):
+    with stopping("sink/output"):
         reply_publish(spark, rough_dir, tmp_path / "out", settings)
     replies = sorted(reply_publish(spark, rough_dir, tmp_path / "out", settings).collect())
 
