@@ -71,11 +71,11 @@ def running_fold(items: Column, seed: Column, update: Callable[[Column, Column],
 
 def array_sum(values: Column) -> Column:
     """Sum of the non-null elements, from left to right; null if there are none."""
-    return F.aggregate(
-        values,
-        F.lit(None).cast("double"),
-        lambda total, value: F.coalesce(total + value, total, value),
-    )
+
+    def add(total: Column, value: Column) -> Column:
+        return F.coalesce(F.coalesce(total, F.lit(0.0)) + value, total)
+
+    return F.aggregate(values, F.lit(None).cast("double"), add)
 
 
 def array_mean(values: Column) -> Column:

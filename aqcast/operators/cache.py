@@ -28,7 +28,7 @@ from aqcast.sources.folders import checkpointed
 from aqcast.sources.schemas import REQUEST
 from aqcast.sources.topics import OUTPUT, STARTER
 
-SCAN_LIMIT = 200_000
+SCAN_LIMIT = 1_000_000
 REJECTED = "rejected"
 
 _CACHE = ["id_location", "max_age"]
@@ -165,6 +165,9 @@ def _entries_by_doubling(candidates: DataFrame) -> DataFrame:
         if reached.isEmpty():
             return entries
         entries = entries.unionByName(reached)
+        # Chains run together, so ever fewer candidates are led to, and only those can be entries.
+        in_play = stack(entries.select(*node), links.select(*_CACHE, "target.at")).distinct()
+        links = links.join(in_play, node, "left_semi")
         halfway = links.select(*_CACHE, F.col("at").alias("origin"), "target.at")
         links = checkpointed(
             halfway.join(links, node).select(*_CACHE, F.col("origin").alias("at"), "target")
