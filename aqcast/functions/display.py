@@ -36,17 +36,25 @@ def aqi_colour(aqi: Column) -> Column:
     return F.get(literal_array(BAND_COLOURS, "string"), aqi_band(aqi))
 
 
-def _label(hour: Column, day: Column, month_of: Column) -> Column:
-    parts = (hour, ".00 ", day, "/", F.month(month_of), "/", F.year(month_of))
+def label_parts(time: Column) -> Column:
+    """What labels need of a time. Working it out once saves doing so for every step."""
+    ending = F.format_string("/%d/%d", F.month(time), F.year(time))
+    return F.struct(F.hour(time).alias("hour"), F.day(time).alias("day"), ending.alias("ending"))
+
+
+def _joined(*parts: Column | str) -> Column:
     return F.concat(*[F.lit(part).cast("string") for part in parts])
 
 
-def clock_label(time: Column) -> Column:
-    """A time as ``H.00 D/M/YYYY``."""
-    return _label(F.hour(time), F.day(time), time)
+def fixed_offset_label(start: Column, step: Column) -> Column:
+    """The label that users are used to, from the ``label_parts`` of the request's time.
 
+    It has a fixed offset, and its days run on past the end of the month.
+    """
+    hours = start["hour"] + step + LABEL_OFFSET_HOURS
+    return _joined(hours % 24, ".00 ", start["day"] + F.floor(hours / 24), start["ending"])
 
-def fixed_offset_label(request_time: Column, step: Column) -> Column:
-    """The label that users are used to: a fixed offset, and days that run on past the month."""
-    hours = F.hour(request_time) + step + LABEL_OFFSET_HOURS
-    return _label(hours % 24, F.day(request_time) + F.floor(hours / 24), request_time)
+
+def clock_label(time: Column) -> Column:
+    """A time as ``H.00 D/M/YYYY``."""
+    return _joined(F.hour(time), ".00 ", F.day(time), "/", F.month(time), "/", F.year(time))

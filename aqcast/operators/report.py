@@ -8,6 +8,7 @@ from aqcast.functions.display import (
     aqi_colour,
     clock_label,
     fixed_offset_label,
+    label_parts,
 )
 from aqcast.functions.times import local_clock
 from aqcast.operators.cities import listed_cities
@@ -27,7 +28,8 @@ def report_rows(replies: DataFrame, lines: DataFrame, zone: str | None = None) -
     if zone:
         label = clock_label(local_clock(F.col("forecast_ts"), zone))
     else:
-        label = fixed_offset_label(F.col("request_time"), F.col("step"))
+        named = named.withColumn("start", label_parts(F.col("request_time")))
+        label = fixed_offset_label(F.col("start"), F.col("step"))
     aqi = F.col("aqi")
     return forecast_steps(named).withColumns(
         {"label": label, "aqi_shown": aqi.try_cast("bigint"), "colour": aqi_colour(aqi)}

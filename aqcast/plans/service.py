@@ -24,12 +24,7 @@ from aqcast.operators.keyed import stack
 from aqcast.operators.messages import encode_messages
 from aqcast.operators.prepared import prepared_documents
 from aqcast.operators.report import REPORT_COLUMNS, report_rows
-from aqcast.operators.responses import (
-    landed_documents,
-    parse_responses,
-    unusable_responses,
-    usable_documents,
-)
+from aqcast.operators.responses import landed_documents, parse_responses, unusable_responses
 from aqcast.plans.common import stored_keys
 from aqcast.session import run_together
 from aqcast.settings import CORE_MODEL, MAX_AGE, Endpoint, Model
@@ -47,22 +42,31 @@ _FINISHED_DATES = """request_date date, n_requests bigint, n_kept bigint, n_adde
 def _ingest_and_bundle(inputs: Inputs, store: Store, model: Model) -> DataFrame:
     """Store the responses that the raw tables lack, and bundle the feeds of every request."""
     parsed = checkpointed(parse_responses(inputs.read_for_parsing("feed_responses")))
-    documents = {
-        feed: stored_then_landed(stored, usable_documents(parsed, feed))
-        for feed, stored in inputs.raw_documents().items()
-    }
 
     def ingest(feed: str) -> None:
         new = not_stored(landed_documents(parsed, feed), inputs.read(f"raw_{feed}"))
         store.raw(feed).append_new(new, REQUEST)
 
-    bundles, *_ = run_together(
+    run_together(
         inputs.spark,
-        partial(checkpointed, bundle_feeds(documents, inputs.usual_traffic(model), model)),
         partial(store.quarantine, "responses", unusable_responses(parsed), ["response_id"]),
         *[partial(ingest, feed) for feed in FEEDS],
     )
-    return bundles
+    documents = {
+        feed: stored_then_landed(stored, store.raw(feed).read())
+        for feed, stored in inputs.raw_documents().items()
+    }
+    return checkpointed(bundle_feeds(documents, inputs.usual_traffic(model), model))
+
+
+def _admit(inputs: Inputs, store: Store) -> DataFrame:
+    """The distinct requests that pass the gate. The others are quarantined."""
+    gated = gate_requests(inputs.read("forecast_requests"), inputs.read("cities"))
+    turned_away = gated.where(F.col("verdict") != ACCEPTED).select(
+        "request_id", *REQUEST, F.col("verdict").alias("reason")
+    )
+    store.quarantine("requests", turned_away, ["request_id"])
+    return accepted_requests(gated)
 
 
 def forecast_service(
@@ -84,19 +88,10 @@ def forecast_service(
     step -1 and the reason as its outcome.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    cities = inputs.read("cities")
-    gated = gate_requests(inputs.read("forecast_requests"), cities)
-    turned_away = gated.where(F.col("verdict") != ACCEPTED).select(
-        "request_id", *REQUEST, F.col("verdict").alias("reason")
-    )
-    bundles, _ = run_together(
-        spark,
-        partial(_ingest_and_bundle, inputs, store, model),
-        partial(store.quarantine, "requests", turned_away, ["request_id"]),
+    bundles, accepted = run_together(
+        spark, partial(_ingest_and_bundle, inputs, store, model), partial(_admit, inputs, store)
     )
-
-    requests = with_readiness(accepted_requests(gated), bundles)
-    answers = checkpointed(decide_answers(requests, max_age))
+    answers = checkpointed(decide_answers(with_readiness(accepted, bundles), max_age))
     failed = answers.where(~is_answered())
     unready = failed.select(*REQUEST, F.col("outcome").alias("reason"))
     computed = ready_bundles(
@@ -112,7 +107,8 @@ def forecast_service(
 
     replies = with_served_forecast(answers, store.forecasts().read())
     Topic(store, OUTPUT, sink).publish_new(encode_messages(replies, OUTPUT, request_hash()))
-    return stack(report_rows(replies, cities, zone), failed.withColumn("step", F.lit(-1))).select(
+    report = report_rows(replies, inputs.read("cities"), zone)
+    return stack(report, failed.withColumn("step", F.lit(-1))).select(
         *REQUEST, "step", "outcome", "source_request_time", *REPORT_COLUMNS
     )
 

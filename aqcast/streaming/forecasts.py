@@ -148,7 +148,7 @@ def band_alert_stream(
         alerts.commit(_band_changes(peaks, bands.read_near(peaks)), commit)
         bands.upsert(newest(peaks), commit)
 
-    job.run_in_order("prior_forecasts", "doc_id", n_batches, peaks_of, handle)
+    job.run_in_order("prior_forecasts", "doc_id", n_batches, handle, narrow=peaks_of)
     return alerts.read()
 
 

@@ -149,25 +149,28 @@ class StreamJob:
         table: str,
         arrival_id: str,
         n_batches: int,
-        prepare: Callable[[DataFrame], DataFrame],
         handle: BatchHandler,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        has_copies: bool = False,
     ) -> None:
         """Run a job whose result depends on the order in which rows arrive.
 
         A live source is in that order by nature. The files of a stored table need not be, so its
         rows that have not been seen yet are fed through an inbox in ``n_batches`` spans of ids.
+        ``narrow`` first reduces each row to what the job needs.
         """
         if self.is_live(table):
-            self.run(prepare(self.source(table)), handle)
+            stream = narrow(self.source(table))
+            self.run(self.without_copies(stream, [arrival_id]) if has_copies else stream, handle)
             return
-        inbox = self.store.table(f"inbox/{self.name}", INPUT_TABLES[table])
-        source = log_source(inbox)
-        reader = self.spark.readStream.format(source.format).schema(inbox.schema)
-        stream = prepare(reader.options(**source.options).load())
+        stored, arrival = self.inputs.read(table), F.col(arrival_id)
+        rows = narrow(stored).distinct() if has_copies else narrow(stored)
+        inbox = self.store.table(f"inbox/{self.name}", rows.schema)
+        source, reader = log_source(inbox), self.spark.readStream.schema(rows.schema)
+        stream = reader.load(format=source.format, **source.options)
         delivered = max(map(int, inbox.commits()), default=None)
         if delivered is not None:
             self.run(stream, handle)
-        rows, arrival = self.inputs.read(table), F.col(arrival_id)
-        for first, last in slices(rows, arrival, n_batches, after=delivered):
+        for first, last in slices(stored, arrival, n_batches, after=delivered):
             inbox.commit(rows.where(arrival.between(first, last)), str(last))
             self.run(stream, handle)

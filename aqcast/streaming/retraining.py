@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aqcast.functions.arrays import zip_arrays
 from aqcast.functions.numbers import root_mean_square
 from aqcast.functions.times import time_literal
 from aqcast.models.registry import PromotionRules, Registry, State, Version, decide
@@ -102,5 +103,9 @@ def model_retrain_promote(
         )
         registry.record(commit, state, **figures)
 
-    job.run_in_order("raw_air", "doc_id", n_batches, lambda documents: documents, handle)
+    def without_pollutants(documents: DataFrame) -> DataFrame:
+        readings = {name: F.col("request_data")[name] for name in ("datetime", "aqi")}
+        return documents.withColumn("request_data", zip_arrays(**readings))
+
+    job.run_in_order("raw_air", "doc_id", n_batches, handle, narrow=without_pollutants)
     return registry.decisions()

@@ -105,12 +105,16 @@ def forecast_service_stream(
     bundles_of = _Bundler(job, model)
 
     def handle(requests: DataFrame, commit: str) -> None:
-        bundles, (earliest, _) = bundles_of(requests), time_span(requests)
-        cache = forecasts.read_since((earliest - max_age).date())
+        bundles, gated, (earliest, _) = run_together(
+            spark,
+            partial(bundles_of, requests),
+            partial(gate_requests, requests, job.inputs.read("cities")),
+            partial(time_span, requests),
+        )
+        oldest_fresh_date = (earliest - max_age).date()
+        cache = forecasts.read_since(oldest_fresh_date)
         # Logged first: on a replay, the cache may already hold this batch's own forecasts.
-        if not answers.holds(commit):
-            gated = gate_requests(requests, job.inputs.read("cities"))
-            answers.commit(_answers(gated, bundles, cache, max_age), commit)
+        answers.commit(_answers(gated, bundles, cache, max_age), commit)
         decided = answers.read_commit(commit)
         # A late request may be computed again under a second id, but is stored only once.
         computed = not_stored(decided.where(F.col("outcome") == COMPUTED), cache)
@@ -123,11 +127,10 @@ def forecast_service_stream(
             partial(forecasts.commit, forecast_documents(ready, model), commit),
             partial(job.quarantine, "requests", rejected, commit),
         )
-        replies = with_served_forecast(decided, forecasts.read_since((earliest - max_age).date()))
+        replies = with_served_forecast(decided, forecasts.read_since(oldest_fresh_date))
         job.topic(OUTPUT).publish(encode_messages(replies, OUTPUT, F.col("request_id")), commit)
 
-    without_copies = partial(job.without_copies, key=["request_id"])
-    job.run_in_order("forecast_requests", "request_id", n_batches, without_copies, handle)
+    job.run_in_order("forecast_requests", "request_id", n_batches, handle, has_copies=True)
     return with_served_forecast(answers.read(), forecasts.read(), "left").select(
         *answers.schema.names,
         F.array_max("predictions").alias("peak_aqi"),

@@ -82,7 +82,7 @@ def test_the_hour_that_the_sessions_zone_skips_is_kept(apply, function, expected
 def test_labels_at_a_months_end(apply):
     def labels(time):
         local = display.clock_label(times.local_clock(time, "Europe/Rome"))
-        return F.array(display.fixed_offset_label(time, F.lit(0)), local)
+        return F.array(display.fixed_offset_label(display.label_parts(time), F.lit(0)), local)
 
     assert apply(labels, [datetime(2023, 6, 30, 22), datetime(2024, 1, 5, 7)], "timestamp_ntz") == [
         ["0.00 31/6/2023", "0.00 1/7/2023"],
