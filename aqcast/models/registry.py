@@ -6,12 +6,15 @@ until the next promotion.
 """
 
 import json
+import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aqcast.functions.numbers import root_mean_square
+from aqcast.operators.regression import change_error, product_sums, solve
 from aqcast.settings import Coefficients
 from aqcast.sources.store import Store
 
@@ -72,6 +75,40 @@ def decide(state: State, rmse: Mapping[str, float], rules: PromotionRules) -> tu
     return "promote", replace(changed, fallback=state.serving)
 
 
+def learn(
+    state: State, examples: DataFrame, number: int, prior: Coefficients, rules: PromotionRules
+) -> tuple[State, dict]:
+    """Score the versions in play on new examples, act on the scores, then train a new candidate.
+
+    Returns the next state, whose candidate has the given ``number``, and the figures to record.
+    """
+    errors = [
+        root_mean_square(change_error(version.coefficients)).alias(role)
+        for role, version in state.versions().items()
+    ]
+    scores = examples.agg(F.struct(*product_sums()), F.struct(*errors)).first()
+    sums, rmse = (part.asDict() for part in scores)
+    figures = {
+        "n_rows": sums["n_rows"],
+        "serving_rmse": rmse["serving"],
+        "candidate_rmse": rmse.get("candidate"),
+    }
+    action, drifted = "wait", False
+    if sums["n_rows"] >= rules.min_rows:
+        drifted = rmse["serving"] > rules.drift_ratio * (state.last_rmse or math.inf)
+        action, state = decide(state, rmse, rules)
+
+    past = {} if drifted else state.sums or {}
+    sums = {name: (value or 0) + rules.memory * past.get(name, 0) for name, value in sums.items()}
+    candidate = None
+    if sums["n_rows"] >= rules.min_rows:
+        columns = {name: F.lit(value) for name, value in sums.items()}
+        one_row = examples.sparkSession.range(1, numPartitions=1).withColumns(columns)
+        candidate = Version(number, Coefficients(*one_row.select(solve(prior)).first()[0]))
+    state = replace(state, candidate=candidate, sums=sums)
+    return state, {**figures, "drifted": drifted, "action": action}
+
+
 class Registry:
     """The table ``model_registry``: one decision per batch, each with the state that it leaves."""
 

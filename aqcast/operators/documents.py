@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqcast.functions.times import time_literal
+from aqcast.functions.times import EPOCH
 from aqcast.operators.keyed import keep_first, keep_last
 from aqcast.sources.schemas import REQUEST
 
@@ -34,25 +34,12 @@ def stored_then_landed(stored: DataFrame, landed: DataFrame) -> DataFrame:
     return ranked(stored, 0).unionByName(ranked(landed, 1))
 
 
-def time_span(requests: DataFrame) -> tuple[datetime, datetime] | None:
-    """The earliest and the latest ``request_time``; ``None`` without any."""
-    first, last = requests.agg(F.min("request_time"), F.max("request_time")).first()
-    return first and (first, last)
+def of_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows that belong to any of the requests."""
+    return rows.join(requests.select(*REQUEST), REQUEST, "left_semi")
 
 
-class RequestFilter:
-    """Narrows large tables to the rows of some requests.
-
-    The requests' time span is pushed into each scan, so a micro-batch reads only the files and
-    row groups of its own period.
-    """
-
-    def __init__(self, requests: DataFrame):
-        self._keys = requests.select(*REQUEST)
-        span = time_span(requests)
-        self._in_span = (
-            F.col("request_time").between(*map(time_literal, span)) if span else F.lit(False)
-        )
-
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._in_span).join(self._keys, REQUEST, "left_semi")
+def time_span(rows: DataFrame, time: str = "request_time") -> tuple[datetime, datetime]:
+    """The earliest and the latest time; one arbitrary instant if there are no rows."""
+    first, last = rows.agg(F.min(time), F.max(time)).first()
+    return first or EPOCH, last or EPOCH

@@ -63,14 +63,11 @@ def solve(prior: Coefficients | None = None) -> Column:
             matrix[i][i] += 1
             target[i] += getattr(prior, term)
     determinant = _determinant(matrix)
-    weights = F.struct(
-        *[
-            F.try_divide(_determinant([*matrix[:i], target, *matrix[i + 1 :]]), determinant).alias(
-                term
-            )
-            for i, term in enumerate(TERMS)
-        ]
-    )
+
+    def by_cramers_rule(i: int) -> Column:
+        return F.try_divide(_determinant([*matrix[:i], target, *matrix[i + 1 :]]), determinant)
+
+    weights = F.struct(*[by_cramers_rule(i).alias(term) for i, term in enumerate(TERMS)])
     if prior:
         return weights
     return F.when(determinant > _SINGULAR * matrix[0][0] * matrix[1][1] * matrix[2][2], weights)

@@ -39,17 +39,15 @@ def air_history_merge(
     The documents stored since the last run are loaded in increments by ``stored_at``. Each
     rewrites only the dates that it reports on, and a late, older document displaces nothing.
     """
-    documents = Inputs(spark, data_dir).read_for_parsing("raw_air")
-    schema = merge_air(air_reports(documents, POLLUTANTS)).schema
+    inputs, stored_at = Inputs(spark, data_dir), F.col("stored_at")
+    documents = inputs.read("raw_air")
+    schema = air_reports(documents, POLLUTANTS).schema
     versions = Store(spark, output_dir).table("air_history", schema, BY_HOUR_DATE)
     history = UpsertTable(versions, merge_air)
-    stored_at = F.col("stored_at")
-    for first, last in slices(
-        documents, epoch_micros(stored_at), n_increments, _loaded_up_to(history)
-    ):
-        increment = documents.where(
-            stored_at.between(from_epoch_micros(F.lit(first)), from_epoch_micros(F.lit(last)))
-        )
+    spans = slices(documents, epoch_micros(stored_at), n_increments, _loaded_up_to(history))
+    for first, last in spans:
+        in_span = stored_at.between(from_epoch_micros(F.lit(first)), from_epoch_micros(F.lit(last)))
+        increment = inputs.read_for_parsing("raw_air", in_span)
         history.upsert(merge_air(air_reports(increment, POLLUTANTS)), str(last))
     return history.read().drop("request_time", "pos")
 
@@ -62,15 +60,14 @@ def weather_history_merge(
     The documents that arrived since the last run are loaded in increments by ``doc_id``. Only a
     request's first document counts, also when its next one comes in a later increment.
     """
-    documents = Inputs(spark, data_dir).read_for_parsing("raw_weather")
-    schema = merge_weather(weather_reports(documents)).schema
+    inputs, doc_id = Inputs(spark, data_dir), F.col("doc_id")
+    documents = inputs.read("raw_weather")
+    schema = weather_reports(documents).schema
     versions = Store(spark, output_dir).table("weather_history", schema, BY_HOUR_DATE)
     history = UpsertTable(versions, merge_weather)
-    doc_id = F.col("doc_id")
     for first, last in slices(documents, doc_id, n_increments, _loaded_up_to(history)):
-        increment = not_stored(
-            documents.where(doc_id.between(first, last)), documents.where(doc_id < first)
-        )
+        arrived = inputs.read_for_parsing("raw_weather").where(doc_id.between(first, last))
+        increment = not_stored(arrived, documents.where(doc_id < first))
         history.upsert(merge_weather(weather_reports(increment)), str(last))
     return history.read()
 

@@ -72,7 +72,7 @@ def reply_report(
     report, _ = run_together(
         spark,
         partial(store.save, "report", rows),
-        partial(store.quarantine, "replies", rejected, ["message_id"]),
+        partial(store.quarantine, "replies", rejected.distinct(), ["message_id"]),
     )
     return report
 

@@ -96,11 +96,8 @@ def forecast_as_of(spark: SparkSession, data_dir: str, max_age: timedelta = MAX_
     stores = (
         Inputs(spark, data_dir)
         .read("prior_forecasts")
-        .select(
-            "id_location",
-            (2 * epoch_micros(F.col("stored_at"))).alias("moment"),
-            F.struct("request_time", "doc_id").alias("forecast"),
-        )
+        .groupBy("id_location", (2 * epoch_micros(F.col("stored_at"))).alias("moment"))
+        .agg(F.max(F.struct("request_time", "doc_id")).alias("forecast"))
     )
     requests = _well_formed_requests(spark, data_dir).withColumn(
         "moment", 2 * epoch_micros(F.col("request_time")) + 1

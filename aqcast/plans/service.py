@@ -1,6 +1,6 @@
 """The whole service as a batch job, and filling the forecast store after the fact."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import partial
 from itertools import batched
 
@@ -18,7 +18,7 @@ from aqcast.operators.bundles import (
     with_readiness,
 )
 from aqcast.operators.cities import ACCEPTED, accepted_requests, gate_requests
-from aqcast.operators.documents import not_stored, stored_then_landed
+from aqcast.operators.documents import not_stored, of_requests, stored_then_landed
 from aqcast.operators.forecasts import forecast_documents, request_hash
 from aqcast.operators.keyed import stack
 from aqcast.operators.messages import encode_messages
@@ -94,9 +94,7 @@ def forecast_service(
     answers = checkpointed(decide_answers(with_readiness(accepted, bundles), max_age))
     failed = answers.where(~is_answered())
     unready = failed.select(*REQUEST, F.col("outcome").alias("reason"))
-    computed = ready_bundles(
-        bundles.join(answers.where(F.col("outcome") == COMPUTED), REQUEST, "left_semi")
-    )
+    computed = ready_bundles(of_requests(bundles, answers.where(F.col("outcome") == COMPUTED)))
     prepared = prepared_documents(computed, model)
     run_together(
         spark,
@@ -117,8 +115,9 @@ def _backfill_dates(
     inputs: Inputs, store: Store, dates: tuple[date, ...], model: Model
 ) -> DataFrame:
     """Store the missing forecasts of some dates, and give each date's counts."""
-    request_date = F.col("request_time").cast("date")
-    on_dates = request_date.between(dates[0], dates[-1]) & request_date.isin(*dates)
+    period = datetime.combine(dates[0], time.min), datetime.combine(dates[-1], time.max)
+    inputs, request_date = inputs.during(*period), F.col("request_time").cast("date")
+    on_dates = request_date.isin(*dates)
     documents = {feed: rows.where(on_dates) for feed, rows in inputs.raw_documents().items()}
     values = F.col("predictions")
     is_whole = (F.array_size(values) == model.n_slots + 1) & F.forall(values, is_finite)

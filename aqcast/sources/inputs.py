@@ -1,58 +1,87 @@
 """The input tables, always read with their declared schemas."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aqcast.functions.times import time_literal
 from aqcast.functions.traffic import UsualTraffic
 from aqcast.settings import CORE_MODEL, Endpoint, Model
 from aqcast.sources.folders import Folder
 from aqcast.sources.profile import read_profile_file, usual_traffic
 from aqcast.sources.schemas import FEEDS, INPUT_TABLES, REQUEST
+from aqcast.sources.store import BY_REQUEST_DATE
 
 # Spark gives a scan task at least this much input by default.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
+@dataclass(frozen=True)
 class Inputs:
-    """The tables ``<data_dir>/<name>.parquet``, each a file or a folder of files.
+    """The input tables.
 
-    ``stores`` names tables that live elsewhere, such as in a document database.
+    Attributes:
+        spark: The session that reads them.
+        data_dir: Holds each table as a file or folder ``<name>.parquet``, or as ``<name>`` if a job
+            has appended it there.
+        stores: Tables that live elsewhere, such as in a document database.
+        period: The first and last ``request_time`` to read, in the tables that have one.
     """
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, stores: Mapping[str, Endpoint] | None = None
-    ):
-        self.spark = spark
-        self._data_dir = str(data_dir).rstrip("/")
-        self._stores = stores or {}
+    spark: SparkSession
+    data_dir: str
+    stores: Mapping[str, Endpoint] = field(default_factory=dict)
+    period: tuple[datetime, datetime] | None = None
+
+    def during(self, first: datetime, last: datetime) -> "Inputs":
+        """The same inputs, limited to a period of request times."""
+        return replace(self, period=(first, last))
 
     def path(self, name: str) -> str:
         """Where a table lies in the input folder."""
-        return f"{self._data_dir}/{name}.parquet"
+        plain, appended = f"{self.data_dir}/{name}.parquet", f"{self.data_dir}/{name}"
+        found = (path for path in (plain, appended) if Folder(self.spark, path).exists())
+        return next(found, plain)
+
+    def read(self, name: str, where: Column | None = None) -> DataFrame:
+        """A table's rows in the period, and of those only the ones that meet ``where``.
 
-    def read(self, name: str) -> DataFrame:
-        """One table, whole."""
+        Spark cannot skip Parquet row groups by a zone-less time, but can by an id, and ids follow
+        time closely. So in a large table a narrow scan first finds the span of the wanted ids, and
+        payloads outside it are never read. Folders by request date are pruned as well.
+        """
         schema = StructType.fromDDL(INPUT_TABLES[name])
-        reader = self.spark.read.schema(schema)
-        if store := self._stores.get(name):
-            return reader.load(format=store.format, **store.options).select(*schema.names)
-        return reader.parquet(self.path(name))
+        source = self.stores.get(name) or Endpoint("parquet", {"path": self.path(name)})
+        rows = self.spark.read.load(format=source.format, schema=schema, **source.options)
+        if self.period and "request_time" in schema.names:
+            if BY_REQUEST_DATE.name in rows.columns:
+                dates = [time.date() for time in self.period]
+                rows = rows.where(F.col(BY_REQUEST_DATE.name).between(*dates))
+            in_period = F.col("request_time").between(*map(time_literal, self.period))
+            where = in_period if where is None else where & in_period
+        if where is not None:
+            rows = rows.where(where)
+            if name not in self.stores and self._fills_all_cores(name):
+                row_id = F.col(schema.names[0])
+                rows = rows.where(row_id.between(*rows.agg(F.min(row_id), F.max(row_id)).first()))
+        return rows.select(*schema.names)
 
-    def read_for_parsing(self, name: str) -> DataFrame:
-        """A table whose payloads are about to be parsed or unnested.
+    def read_for_parsing(self, name: str, where: Column | None = None) -> DataFrame:
+        """Like ``read``, for a table whose payloads are about to be parsed or unnested.
 
         Payloads compress so well that a table too small for Spark to split can still hold
         seconds of work. Only such a table is spread over all cores first. A larger one is parsed
         where it is read, and only the much smaller result is shuffled.
         """
-        rows = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        enough_bytes = cores * _SMALLEST_SPLIT_BYTES
-        if name in self._stores or Folder(self.spark, self.path(name)).size() >= enough_bytes:
+        rows = self.read(name, where)
+        if name in self.stores or self._fills_all_cores(name):
             return rows
-        return rows.repartition(cores, *(["message_id"] if name == "topic_messages" else REQUEST))
+        key = ["message_id"] if name == "topic_messages" else REQUEST
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, *key)
 
     def raw_documents(self) -> dict[str, DataFrame]:
         """The stored documents of each feed."""
@@ -63,3 +92,7 @@ class Inputs:
         if model.profile_path:
             return usual_traffic(read_profile_file(self.spark, model.profile_path), model.rest_days)
         return usual_traffic(self.read("traffic_profile"), model.rest_days)
+
+    def _fills_all_cores(self, name: str) -> bool:
+        enough_bytes = self.spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
+        return Folder(self.spark, self.path(name)).size() >= enough_bytes

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqcast.functions.json_values import json_number, parse_whole
+from aqcast.functions.json_values import json_number, json_object, parse_whole
 from aqcast.functions.traffic import PROFILE_REST_DAY, PROFILE_WORKING_DAY, UsualTraffic
 from aqcast.settings import DAY_NAMES
 
@@ -36,14 +36,9 @@ def usual_traffic(profile: DataFrame, rest_days: Sequence[str]) -> UsualTraffic:
 def profile_document(cells: DataFrame) -> DataFrame:
     """The 48 rows ``(day_type, hour_text, traffic_level)`` as the one line of a profile file."""
 
-    def as_map(key: str, value: str):
-        return F.map_from_arrays(F.col(f"pairs.{key}"), F.col(f"pairs.{value}"))
+    def levels_of(day_type: str) -> Column:
+        hour = F.when(F.col("day_type") == day_type, F.struct("hour_text", "traffic_level"))
+        return F.map_from_entries(F.sort_array(F.collect_list(hour)))
 
-    def pairs(*columns):
-        return F.sort_array(F.collect_list(F.struct(*columns))).alias("pairs")
-
-    days = cells.groupBy("day_type").agg(pairs("hour_text", "traffic_level").alias("hours"))
-    document = F.transform_values(
-        as_map("day_type", "hours"), lambda _, hours: F.map_from_entries(hours)
-    )
-    return days.agg(pairs("day_type", "hours")).select(F.to_json(document).alias("value"))
+    members = {name: levels_of(name) for name in (PROFILE_WORKING_DAY, PROFILE_REST_DAY)}
+    return cells.agg(json_object(**members).alias("value"))

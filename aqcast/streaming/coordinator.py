@@ -1,13 +1,12 @@
 """The coordinator: answers a request from the forecast store, or starts a new forecast."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aqcast.functions.times import time_literal
 from aqcast.operators.cache import route_requests
 from aqcast.operators.cities import has_start_status, is_well_formed
 from aqcast.operators.documents import time_span
@@ -34,10 +33,10 @@ def start_coordinator(job: StreamJob, max_age: timedelta) -> StreamingQuery:
     def recent_forecasts(requests: DataFrame) -> DataFrame:
         """A forecast that is stale for every request of the batch is as good as none."""
         stale = time_span(requests)[0] - max_age
-        stored = job.inputs.read("prior_forecasts")
-        if "prior_forecasts" not in job.settings.stores:
-            stored = stored.unionByName(job.store.forecasts().read_since(stale.date()))
-        return stored.where(F.col("request_time") > time_literal(stale))
+        stored = job.inputs.during(stale, datetime.max).read("prior_forecasts")
+        if "prior_forecasts" in job.settings.stores:
+            return stored
+        return stored.unionByName(job.store.forecasts().read_since(stale.date()))
 
     def handle(requests: DataFrame, commit: str) -> None:
         stored = recent_forecasts(requests)

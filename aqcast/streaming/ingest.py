@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aqcast.operators.cities import listed_cities
-from aqcast.operators.documents import RequestFilter
+from aqcast.operators.documents import of_requests, time_span
 from aqcast.operators.forecasts import request_hash
 from aqcast.operators.keyed import join_by_city, stack
 from aqcast.operators.messages import OK, encode_messages, rejected_messages
@@ -36,7 +36,7 @@ def ingest_outcomes_table(store: Store) -> Table:
 def _outcomes(
     started: DataFrame, lines: DataFrame, parsed: DataFrame, held: DataFrame
 ) -> DataFrame:
-    """Judge each started request by its parsed responses and the raw documents already held."""
+    """Each started request's outcome, from its parsed responses and the raw documents held."""
 
     def for_all_feeds(trace: str) -> Column:
         found = [F.count(F.when(F.col("feed") == feed, F.col(trace))) for feed in FEEDS]
@@ -67,13 +67,13 @@ def _outcomes(
 
 def start_ingest(job: StreamJob, providers: Mapping[str, Provider] | None = None) -> StreamingQuery:
     """Start ingesting. See ``feed_ingest_stream``."""
-    inputs, outcomes = job.inputs, ingest_outcomes_table(job.store)
+    outcomes = ingest_outcomes_table(job.store)
 
     def handle(messages: DataFrame, commit: str) -> None:
         started = messages.where(F.col("verdict") == OK).select(*REQUEST)
-        of_batch = RequestFilter(started)
-        responses = of_batch(inputs.read_for_parsing("feed_responses"))
-        held, lines = of_batch(stored_keys(inputs)), inputs.read("cities")
+        inputs = job.inputs.during(*time_span(started))
+        responses = of_requests(inputs.read_for_parsing("feed_responses"), started)
+        held, lines = of_requests(stored_keys(inputs), started), inputs.read("cities")
         if providers:
             fetched = job.store.responses()
             fetched.commit(call_providers(provider_calls(started, lines), providers), commit)
@@ -83,7 +83,7 @@ def start_ingest(job: StreamJob, providers: Mapping[str, Provider] | None = None
         # that was stored before.
         outcomes.commit(_outcomes(started, lines, parsed, held), commit)
         decided, outcome = outcomes.read_commit(commit), F.col("outcome")
-        to_store = parsed.join(decided.where(outcome == STORED), REQUEST, "left_semi")
+        to_store = of_requests(parsed, decided.where(outcome == STORED))
         is_whole = outcome.isin(STORED, ALREADY_STORED)
         failed = decided.where(~is_whole).select(*REQUEST, outcome.alias("reason"))
         run_together(

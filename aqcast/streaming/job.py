@@ -17,7 +17,7 @@ from aqcast.settings import Endpoint, StreamSettings
 from aqcast.sources.folders import Folder, checkpointed
 from aqcast.sources.inputs import Inputs
 from aqcast.sources.schemas import INPUT_TABLES, REQUEST
-from aqcast.sources.store import Store, Table, no_rows
+from aqcast.sources.store import Store, no_rows
 from aqcast.sources.topics import INNER_TOPICS, INPUT, Topic, gives_records, subscribe
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -25,10 +25,10 @@ BatchHandler = Callable[[DataFrame, str], None]
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
-def log_source(log: Table) -> Endpoint:
+def log_source(spark: SparkSession, path: str) -> Endpoint:
     """A source that follows the commits of an append-only table."""
-    Folder(log.spark, log.path).create()
-    return Endpoint(log.format, {"path": log.path, "recursiveFileLookup": "true"})
+    Folder(spark, path).create()
+    return Endpoint("parquet", {"path": path, "recursiveFileLookup": "true"})
 
 
 class StreamJob:
@@ -72,6 +72,8 @@ class StreamJob:
 
     def _files_of(self, table: str) -> Endpoint:
         path = self.inputs.path(table)
+        if not path.endswith(".parquet"):
+            return log_source(self.spark, path)
         if Folder(self.spark, path).is_file():
             # The file source takes a folder or a pattern; this pattern matches the one file.
             path = f"{path[:-1]}[{path[-1]}]"
@@ -166,8 +168,9 @@ class StreamJob:
         stored, arrival = self.inputs.read(table), F.col(arrival_id)
         rows = narrow(stored).distinct() if has_copies else narrow(stored)
         inbox = self.store.table(f"inbox/{self.name}", rows.schema)
-        source, reader = log_source(inbox), self.spark.readStream.schema(rows.schema)
-        stream = reader.load(format=source.format, **source.options)
+        files = log_source(self.spark, inbox.path)
+        reader = self.spark.readStream.schema(rows.schema)
+        stream = reader.load(format=files.format, **files.options)
         delivered = max(map(int, inbox.commits()), default=None)
         if delivered is not None:
             self.run(stream, handle)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aqcast.functions.times import in_micros, micros_between
 from aqcast.operators.bundles import feed_list
+from aqcast.operators.documents import of_requests
 from aqcast.operators.keyed import keep_last, stack
 from aqcast.operators.messages import OK, decode_messages
 from aqcast.settings import StreamSettings
@@ -73,7 +74,7 @@ def request_tracking_stream(
 
     def handle(batch: DataFrame, commit: str) -> None:
         events.commit(batch.distinct(), commit)
-        mentioned = events.read(BY_REQUEST_DATE.values_in(batch)).join(batch, REQUEST, "left_semi")
+        mentioned = of_requests(events.read(BY_REQUEST_DATE.values_in(batch)), batch)
         outcomes.upsert(_track(mentioned, deadline).withColumn("batch", F.lit(commit)), commit)
 
     verdict = F.col("verdict")
@@ -147,7 +148,8 @@ def feed_bundle_stream(
     """Release each request to ``bundles``, once, when all three of its feeds have been stored.
 
     Only documents stored within the deadline of their request count. What has come so far is kept
-    in ``bundle_arrivals``. Returns every request seen, with its documents and its missing feeds.
+    in ``bundle_arrivals``, and once the job has caught up, ``partial_bundles`` names what is still
+    missing. Returns every request seen, with its documents and its missing feeds.
     """
     job = StreamJob("bundles", spark, data_dir, output_dir, settings)
     on_time = F.col("stored_at") - F.col("request_time") <= F.lit(deadline)
@@ -161,9 +163,11 @@ def feed_bundle_stream(
     def handle(batch: DataFrame, commit: str) -> None:
         arrivals.commit(_first_of_each_feed(batch), commit)
         dates = BY_REQUEST_DATE.values_in(batch)
-        mentioned = _bundles(arrivals.read(dates).join(batch, REQUEST, "left_semi"))
+        mentioned = _bundles(of_requests(arrivals.read(dates), batch))
         whole = mentioned.where(F.col("ready_at").isNotNull())
         released.commit(released.unseen(whole, REQUEST, dates), commit)
 
     job.run(stream, handle)
-    return _bundles(arrivals.read()).select(*released.schema.names)
+    bundles = _bundles(arrivals.read()).select(*released.schema.names)
+    job.store.save("partial_bundles", bundles.where(F.col("ready_at").isNull()))
+    return bundles

@@ -1,20 +1,17 @@
 """Retraining the model's coefficients while the service runs."""
 
-import math
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqcast.functions.arrays import zip_arrays
-from aqcast.functions.numbers import root_mean_square
-from aqcast.functions.times import time_literal
-from aqcast.models.registry import PromotionRules, Registry, State, Version, decide
+from aqcast.models.registry import PromotionRules, Registry, learn
+from aqcast.operators.documents import time_span
 from aqcast.operators.history import air_history, hourly_facts, merge_weather, weather_reports
-from aqcast.operators.regression import TERMS, change_error, product_sums, solve, with_terms
+from aqcast.operators.regression import TERMS, with_terms
 from aqcast.operators.samples import hourly_levels
-from aqcast.settings import CORE_MODEL, Coefficients, Model, StreamSettings
+from aqcast.settings import CORE_MODEL, Model, StreamSettings
 from aqcast.sources.folders import checkpointed
 from aqcast.sources.inputs import Inputs
 from aqcast.sources.schemas import CITY_HOUR
@@ -28,51 +25,14 @@ _EXAMPLES = """id_location bigint, hour_ts timestamp_ntz,
 def _examples(air_documents: DataFrame, inputs: Inputs) -> DataFrame:
     """The hourly AQI changes in some documents, with the weather and traffic of their hours."""
     air = checkpointed(air_history(air_documents))
-    first, last = air.agg(F.min("hour_ts"), F.max("hour_ts")).first()
-
-    def covering(rows: DataFrame, hours_before: int) -> DataFrame:
-        if first is None:
-            return rows.where(F.lit(False))
-        since, until = first - timedelta(hours=hours_before), last + timedelta(hours=1)
-        return rows.where(F.col("request_time").between(time_literal(since), time_literal(until)))
-
-    forecasts = covering(inputs.read_for_parsing("raw_weather"), CORE_MODEL.horizon)
-    traffic = hourly_levels(covering(inputs.read("traffic_samples"), 0))
+    first, last = time_span(air, "hour_ts")
+    inputs = inputs.during(first - timedelta(hours=CORE_MODEL.horizon), last + timedelta(hours=1))
+    forecasts = inputs.read_for_parsing("raw_weather")
+    traffic = hourly_levels(inputs.read("traffic_samples"))
     facts = hourly_facts(air, merge_weather(weather_reports(forecasts)), traffic)
     return with_terms(facts.where("complete")).select(*CITY_HOUR, *TERMS, "change")
 
 
-def _judge_and_retrain(
-    state: State, examples: DataFrame, number: int, prior: Coefficients, rules: PromotionRules
-) -> tuple[State, dict]:
-    """Score the versions in play on new examples, act on the scores, then train a new candidate."""
-    errors = [
-        root_mean_square(change_error(version.coefficients)).alias(role)
-        for role, version in state.versions().items()
-    ]
-    scores = examples.agg(F.struct(*product_sums()), F.struct(*errors)).first()
-    sums, rmse = (part.asDict() for part in scores)
-    figures = {
-        "n_rows": sums["n_rows"],
-        "serving_rmse": rmse["serving"],
-        "candidate_rmse": rmse.get("candidate"),
-    }
-    action, drifted = "wait", False
-    if sums["n_rows"] >= rules.min_rows:
-        drifted = rmse["serving"] > rules.drift_ratio * (state.last_rmse or math.inf)
-        action, state = decide(state, rmse, rules)
-
-    past = {} if drifted else state.sums or {}
-    sums = {name: (value or 0) + rules.memory * past.get(name, 0) for name, value in sums.items()}
-    candidate = None
-    if sums["n_rows"] >= rules.min_rows:
-        columns = {name: F.lit(value) for name, value in sums.items()}
-        one_row = examples.sparkSession.range(1, numPartitions=1).withColumns(columns)
-        candidate = Version(number, Coefficients(*one_row.select(solve(prior)).first()[0]))
-    state = replace(state, candidate=candidate, sums=sums)
-    return state, {**figures, "drifted": drifted, "action": action}
-
-
 def model_retrain_promote(
     spark: SparkSession,
     data_dir: str,
@@ -84,7 +44,7 @@ def model_retrain_promote(
 ) -> DataFrame:
     """Retrain the coefficients as air readings stream in, and promote or roll back versions.
 
-    Each city-hour is used once: first to judge the versions trained before it, then to train the
+    Each city-hour is used once: first to score the versions trained before it, then to train the
     next. Decisions go to ``model_registry``, which a running compute manager follows when given
     this job's output folder as its ``registry_dir``. Returns the decisions, one per batch.
     """
@@ -98,7 +58,7 @@ def model_retrain_promote(
         examples = checkpointed(_examples(documents, job.inputs))
         used.commit(used.unseen(examples, CITY_HOUR, BY_HOUR_DATE.values_in(examples)), commit)
         number = len(registry.table.commits()) + 1
-        state, figures = _judge_and_retrain(
+        state, figures = learn(
             registry.state(), used.read_commit(commit), number, model.coefficients, rules
         )
         registry.record(commit, state, **figures)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aqcast.operators.answers import COMPUTED, decide_answers, is_answered, with_served_forecast
 from aqcast.operators.bundles import READY, bundle_feeds, ready_bundles, with_readiness
 from aqcast.operators.cities import ACCEPTED, gate_requests
-from aqcast.operators.documents import RequestFilter, not_stored, stored_then_landed, time_span
+from aqcast.operators.documents import not_stored, of_requests, stored_then_landed, time_span
 from aqcast.operators.forecasts import forecast_documents
 from aqcast.operators.keyed import stack
 from aqcast.operators.messages import encode_messages
@@ -52,10 +52,11 @@ class _Bundler:
         return self._backlog
 
     def _bundle(self, requests: DataFrame) -> DataFrame:
-        inputs, wanted = self._inputs, RequestFilter(requests)
-        parsed = checkpointed(parse_responses(wanted(inputs.read_for_parsing("feed_responses"))))
+        inputs = self._inputs.during(*time_span(requests))
+        responses = of_requests(inputs.read_for_parsing("feed_responses"), requests)
+        parsed = checkpointed(parse_responses(responses))
         documents = {
-            feed: stored_then_landed(wanted(stored), usable_documents(parsed, feed))
+            feed: stored_then_landed(of_requests(stored, requests), usable_documents(parsed, feed))
             for feed, stored in inputs.raw_documents().items()
         }
         bundles = bundle_feeds(documents, inputs.usual_traffic(self._model), self._model)
@@ -118,7 +119,7 @@ def forecast_service_stream(
         decided = answers.read_commit(commit)
         # A late request may be computed again under a second id, but is stored only once.
         computed = not_stored(decided.where(F.col("outcome") == COMPUTED), cache)
-        ready = ready_bundles(bundles.join(computed, REQUEST, "left_semi"))
+        ready = ready_bundles(of_requests(bundles, computed))
         rejected = decided.where(~is_answered()).select(
             "request_id", *REQUEST, F.col("outcome").alias("reason")
         )
@@ -158,15 +159,16 @@ def live_broker_service(
     """
     store = Store(spark, output_dir)
 
-    def stage(name: str, topic: str | None = None) -> StreamJob:
-        linked = {"topic_messages": log_source(Topic(store, topic).log)} if topic else {}
+    def follower(name: str, topic: str) -> StreamJob:
+        linked = {"topic_messages": log_source(spark, Topic(store, topic).log.path)}
         own_settings = replace(settings, sources={**linked, **settings.sources})
         return StreamJob(name, spark, data_dir, store.root, own_settings)
 
+    coordinator = StreamJob("coordinator", spark, data_dir, store.root, settings)
     starts = [
-        partial(start_coordinator, stage("coordinator"), max_age),
-        partial(start_ingest, stage("ingest", STARTER), providers),
-        partial(start_worker, stage("worker", DATA_STATUS), model, registry_dir),
+        partial(start_coordinator, coordinator, max_age),
+        partial(start_ingest, follower("ingest", STARTER), providers),
+        partial(start_worker, follower("worker", DATA_STATUS), model, registry_dir),
     ]
     queries = []
     try:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aqcast.functions.arrays import array_sum
 from aqcast.models.registry import Registry
 from aqcast.operators.bundles import READY, bundle_feeds, ready_bundles, with_readiness
-from aqcast.operators.documents import RequestFilter, stored_then_landed
+from aqcast.operators.documents import of_requests, stored_then_landed, time_span
 from aqcast.operators.forecasts import forecast_documents
 from aqcast.operators.messages import OK, encode_messages, rejected_messages
 from aqcast.operators.prepared import prepared_documents
@@ -32,7 +32,7 @@ def worker_outcomes_table(store: Store) -> Table:
 
 def start_worker(job: StreamJob, model: Model, registry_dir: str | None = None) -> StreamingQuery:
     """Start forecasting. See ``forecast_worker_stream``."""
-    inputs, store = job.inputs, job.store
+    store = job.store
     outcomes, forecasts = worker_outcomes_table(store), store.forecasts()
 
     def serving_model() -> Model:
@@ -43,9 +43,11 @@ def start_worker(job: StreamJob, model: Model, registry_dir: str | None = None)
 
     def handle(messages: DataFrame, commit: str) -> None:
         requests = messages.where(F.col("verdict") == OK).select(*REQUEST)
-        of_batch = RequestFilter(requests)
+        first, last = time_span(requests)
+        inputs = job.inputs.during(first, last)
+        ingested = {feed: store.raw(feed).read_since(first.date()) for feed in FEEDS}
         documents = {
-            feed: of_batch(stored_then_landed(stored, store.raw(feed).read()))
+            feed: of_requests(stored_then_landed(stored, ingested[feed]), requests)
             for feed, stored in inputs.raw_documents().items()
         }
         bundles = checkpointed(bundle_feeds(documents, inputs.usual_traffic(model), model))
@@ -56,8 +58,7 @@ def start_worker(job: StreamJob, model: Model, registry_dir: str | None = None)
         # Logged first: more documents may have come by the time of a replay.
         outcomes.commit(judged, commit)
         decided = outcomes.read_commit(commit)
-        to_publish = decided.where(outcome == PUBLISHED)
-        ready = ready_bundles(bundles.join(to_publish, REQUEST, "left_semi"))
+        ready = ready_bundles(of_requests(bundles, decided.where(outcome == PUBLISHED)))
         prepared = prepared_documents(ready, model)
         failed = decided.where(outcome != PUBLISHED).withColumnRenamed("outcome", "reason")
         run_together(

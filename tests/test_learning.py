@@ -6,7 +6,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from aqcast.models.registry import PromotionRules, Registry, State, Version, decide
+from aqcast.models.registry import PromotionRules, Registry, State, Version, decide, learn
 from aqcast.plans.learning import (
     aqi_history_model,
     calibrate_recurrence,
@@ -221,6 +221,19 @@ def test_a_version_takes_over_only_by_a_margin(
     assert (taken, state.serving, state.fallback) == (action, serving, fallback)
 
 
+def test_drift_rolls_back_and_retrains_on_the_new_behaviour_alone(spark):
+    def examples(traffic_weight: float):
+        inputs = spark.range(600).selectExpr("id % 7 / 7 traffic", "id % 5 rain", "id % 3 wind")
+        return inputs.selectExpr("*", f"{traffic_weight} * traffic - rain / 20 - wind / 10 change")
+
+    state, decisions = State(Version(0, Coefficients())), []
+    for number, weight in enumerate([5, 5, 15], start=1):
+        state, figures = learn(state, examples(weight), number, Coefficients(), PromotionRules())
+        decisions.append((figures["action"], figures["drifted"], state.serving.number))
+    assert decisions == [("keep", False, 0), ("promote", False, 1), ("roll_back", True, 0)]
+    assert state.candidate.coefficients.traffic == pytest.approx(15)
+
+
 def test_retraining_promotes_a_better_version_into_service(spark, sample_dir, tmp_path, stopping):
     registry = tmp_path / "registry"
     with stopping("model_registry", after=1):

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from aqcast.cli import find_jobs
 from aqcast.operators.messages import ok_messages
 from aqcast.sources.inputs import Inputs
+from aqcast.sources.store import Store
+from tests.builders import HOUR, MONDAY
+from tests.compare import assert_same, stated
+from tests.rough_data import START
 
 JOBS = find_jobs()
 
@@ -65,3 +69,24 @@ def test_ordered_scans_never_hold_a_whole_key(spark, sample_dir, plan_of, name):
     assert windows
     assert all("range_no" in window for window in windows)
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
+
+
+def test_a_period_is_read_by_its_span_of_ids(spark, sample_dir, plan_of):
+    plan = plan_of(Inputs(spark, sample_dir).during(MONDAY, MONDAY + 24 * HOUR).read("raw_weather"))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(doc_id.*LessThanOrEqual\(doc_id", plan)
+
+
+def test_a_period_prunes_the_folders_of_other_dates(spark, rough_dir, tmp_path, plan_of):
+    original, period = Inputs(spark, rough_dir), (START + 30 * HOUR, START + 40 * HOUR)
+    Store(spark, tmp_path).raw("traffic").append(original.read("raw_traffic"))
+    rows = Inputs(spark, tmp_path).during(*period).read("raw_traffic")
+    assert re.search(r"PartitionFilters: .*request_date#\d+ >= 2024-03-29", plan_of(rows))
+    assert_same(rows, original.during(*period).read("raw_traffic"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["air_history_merge", "coordinator_stream", "forecast_backfill", "forecast_worker_stream"],
+)
+def test_reading_tables_as_large_ones_changes_no_result(spark, rough_dir, name):
+    assert_same(JOBS[name](spark, rough_dir), stated(name, rough_dir))

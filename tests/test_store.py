@@ -9,13 +9,13 @@ from aqcast.functions.air import POLLUTANTS
 from aqcast.operators.history import air_reports, merge_air
 from aqcast.operators.keyed import keep_last
 from aqcast.plans.history import air_history_merge
-from aqcast.plans.ingest import raw_store_merge
-from aqcast.plans.messages import message_decode
+from aqcast.plans.ingest import air_ingest, raw_store_merge
+from aqcast.plans.messages import message_decode, reply_report
 from aqcast.sources.folders import new_run_folder
 from aqcast.sources.inputs import Inputs
 from aqcast.sources.store import BY_HOUR_DATE, Partitioning, Store, UpsertTable
-from tests.builders import rows_of
-from tests.compare import assert_same, stated, written
+from tests.builders import MONDAY, message, rows_of, write_tables
+from tests.compare import assert_same, request_keys, stated, written
 from tests.rough_data import rough_tables
 
 BY_TENS = Partitioning("tens", "id div 10")
@@ -85,3 +85,22 @@ def test_bad_messages_are_quarantined_once_with_their_bytes(spark, rough_dir, tm
     bad_ids = rows_of(decoded.where("verdict <> 'ok'"), "message_id")
     kept = [(row["message_id"], row["payload"]) for row in written(tmp_path, "quarantine/messages")]
     assert sorted(kept) == [(message_id, payloads[message_id]) for message_id in bad_ids]
+
+
+def test_unusable_responses_are_quarantined(spark, rough_dir, tmp_path):
+    air_ingest(spark, rough_dir, tmp_path)
+    responses = stated("judged_responses", rough_dir).to_pylist()
+    unusable = [row for row in responses if row["feed"] == "air" and not row["usable"]]
+    assert request_keys(written(tmp_path, "quarantine/responses")) == request_keys(unusable) != []
+
+
+def test_replies_that_cannot_be_shown_are_quarantined(spark, tmp_path):
+    head = {"request_time": MONDAY.isoformat(), "status": "GREAT", "exp_traffic": [0.5]}
+    arrays = [[], [1, 2], ["1"], [50.9]]
+    replies = [message(i, "output", head | {"predictions": each}) for i, each in enumerate(arrays)]
+    report = reply_report(spark, write_tables(tmp_path, topic_messages=replies), tmp_path / "out")
+    assert rows_of(report, "city_name", "label", "aqi_shown", "colour") == [
+        ("Aula 16", "20.00 25/3/2024", 50, "rgb(101, 207, 15)")
+    ]
+    reasons = sorted(row["reason"] for row in written(tmp_path / "out", "quarantine/replies"))
+    assert reasons == ["no_predictions", "not_number_arrays", "short_traffic"]

@@ -5,9 +5,10 @@ from datetime import UTC
 from pyspark.sql import functions as F
 
 from aqcast.operators.messages import decode_messages, encode_messages
+from aqcast.plans.requests import hot_cities_approx
 from aqcast.settings import Endpoint, StreamSettings
 from aqcast.sources.topics import BROKER_RECORD, from_broker_records, to_broker_records
-from aqcast.streaming.coordinator import request_stamp
+from aqcast.streaming.coordinator import coordinator_stream, request_stamp
 from tests.builders import MONDAY, rows_of
 
 ARRIVAL = MONDAY.replace(tzinfo=UTC)
@@ -20,12 +21,18 @@ def test_a_request_is_stamped_with_its_arrival(spark, tmp_path):
     records.append((None, values[0], "starter", 0, 0, ARRIVAL))
     spark.createDataFrame(records, BROKER_RECORD).write.parquet(f"{tmp_path}/records")
     archive = Endpoint("parquet", {"path": f"{tmp_path}/records"}, archived_records=True)
-    requests = request_stamp(spark, tmp_path, StreamSettings({"forecast_requests": archive}))
+    settings = StreamSettings({"forecast_requests": archive})
+    requests = request_stamp(spark, tmp_path, settings, output_dir=tmp_path)
     assert rows_of(requests, "request_time", "id_location", "status") == [
         (MONDAY, 7, "START"),
         (MONDAY, None, None),
     ]
 
+    # The recorded table is an input like any other, at rest and as a stream.
+    assert rows_of(hot_cities_approx(spark, tmp_path), "id_location") == [7]
+    (tmp_path / "prior_forecasts").mkdir()
+    assert rows_of(coordinator_stream(spark, tmp_path), "route") == ["starter", "rejected"]
+
 
 def test_what_is_encoded_decodes_as_ok(spark):
     asked = spark.createDataFrame(
