@@ -119,6 +119,8 @@ def _entries(candidates: DataFrame, scan_limit: int) -> DataFrame:
     crowded = candidates.groupBy(*_CACHE).count().where(F.col("count") > scan_limit)
     if crowded.isEmpty():
         return _entries_by_scan(candidates)
+    # There is at most one crowded cache for every ``scan_limit`` requests.
+    crowded = F.broadcast(checkpointed(crowded))
     return _entries_by_scan(candidates.join(crowded, _CACHE, "left_anti")).unionByName(
         _entries_by_doubling(candidates.join(crowded, _CACHE, "left_semi"))
     )
@@ -138,7 +140,11 @@ def _entries_by_scan(candidates: DataFrame) -> DataFrame:
 
 
 def _links(candidates: DataFrame) -> DataFrame:
-    """For each candidate time ``at``, the candidate ``target`` that would be the next entry."""
+    """For each candidate time ``at``, the candidate ``target`` that would be the next entry.
+
+    Going back in time, the earliest arrival seen so far is carried along and read off at each
+    candidate's expiry. Doubling the times leaves room to put an expiry between two microseconds.
+    """
     offers = candidates.select(
         *_CACHE,
         (2 * F.col("at")).alias("moment"),

@@ -65,7 +65,8 @@ def values_at_ranks(
 ) -> DataFrame:
     """Per key, ``n_values`` and the exact values at ranks from 1, given as functions of that count.
 
-    Only the ranges that hold a wanted rank are sorted. ``rows`` is read three times.
+    Only the ranges that hold a wanted rank are sorted. ``rows`` is read three times, and ``value``
+    must not be null.
     """
     positioned = with_position(rows, value)
     in_range = [*key, "range_no"]

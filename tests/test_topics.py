@@ -1,13 +1,16 @@
-"""Messages survive the trip through a broker's record format."""
+"""Messages survive a broker's record format, and reach their sink."""
 
 from datetime import UTC
 
+import pytest
 from pyspark.sql import functions as F
 
 from aqcast.operators.messages import decode_messages, encode_messages
 from aqcast.plans.requests import hot_cities_approx
 from aqcast.settings import Endpoint, StreamSettings
-from aqcast.sources.topics import BROKER_RECORD, from_broker_records, to_broker_records
+from aqcast.sources.schemas import REQUEST_COLUMNS
+from aqcast.sources.store import Store
+from aqcast.sources.topics import BROKER_RECORD, Topic, from_broker_records, to_broker_records
 from aqcast.streaming.coordinator import coordinator_stream, request_stamp
 from tests.builders import MONDAY, rows_of
 
@@ -35,9 +38,7 @@ def test_a_request_is_stamped_with_its_arrival(spark, tmp_path):
 
 
 def test_what_is_encoded_decodes_as_ok(spark):
-    asked = spark.createDataFrame(
-        [(2**40, MONDAY)], "id_location bigint, request_time timestamp_ntz"
-    )
+    asked = spark.createDataFrame([(2**40, MONDAY)], REQUEST_COLUMNS)
     messages = encode_messages(asked, "starter", F.lit(1)).withColumn("topic", F.lit("starter"))
     topic, key, value = to_broker_records(messages).first()
     places = [(0, 1), (1, 0), (1, 1)]
@@ -45,3 +46,28 @@ def test_what_is_encoded_decodes_as_ok(spark):
     decoded = decode_messages(from_broker_records(spark.createDataFrame(records, BROKER_RECORD)))
     assert rows_of(decoded, "id_location", "request_time", "verdict") == [(2**40, MONDAY, "ok")] * 3
     assert len(set(rows_of(decoded, "message_id"))) == 3
+
+
+def test_a_rerun_delivers_what_a_stop_left_unsent(spark, tmp_path, stopping):
+    def starts(*cities: int):
+        asked = spark.createDataFrame([(city, MONDAY) for city in cities], REQUEST_COLUMNS)
+        return encode_messages(asked, "starter", F.col("id_location"))
+
+    sink = Endpoint("json", {"path": f"{tmp_path}/sink"})
+    topic = Topic(Store(spark, tmp_path / "out"), "starter", sink)
+    with stopping("sink/starter"):
+        topic.publish_new(starts(1, 2))
+    for _ in range(2):
+        topic.publish_new(starts(2, 3))
+    assert rows_of(spark.read.json(f"{tmp_path}/sink/starter"), "key") == ["1", "2", "3"]
+
+
+def test_a_sink_without_commits_is_sent_a_batch_until_that_succeeds(spark, tmp_path):
+    asked = spark.createDataFrame([(1, MONDAY)], REQUEST_COLUMNS)
+    messages, store = encode_messages(asked, "starter", F.lit(1)), Store(spark, tmp_path)
+    unreachable = Topic(store, "starter", Endpoint("no_such_format"))
+    with pytest.raises(Exception, match="no_such_format"):
+        unreachable.publish(messages, "batch")
+    Topic(store, "starter", Endpoint("noop")).publish(messages, "batch")
+    unreachable.publish(messages, "batch")
+    assert unreachable.log.read().count() == 1
