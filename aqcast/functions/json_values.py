@@ -7,27 +7,48 @@ from aqcast.functions.arrays import let
 from aqcast.functions.numbers import finite
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_STRING = f'"{_CHARACTERS}"'
 
 
 def parse_whole(text: Column, value_type: str) -> Column:
     """The text as ``value_type`` if it is exactly one complete JSON value of that type.
 
     ``from_json`` alone keeps the readable start of a cut document and ignores whatever follows
-    the first value. Framing the text as the first of two array elements exposes both. Declare
-    members as ``variant`` where a wrong type should spoil the member and not the document.
+    the first value. Framing the text as the first of two members exposes both. They are named
+    after the text's own digest, which it cannot hold, so no text can close the frame by itself.
+    Declare members as ``variant`` where a wrong type should spoil the member and not the document.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    frame = F.from_json(
-        framed,
-        f"items array<{value_type}>, broken string",
-        {**_STRICT, "columnNameOfCorruptRecord": "broken"},
-    )
-    return let(
-        frame,
-        lambda read: F.when(
-            read["broken"].isNull() & (F.array_size(read["items"]) == 2), read["items"][0]
-        ),
-    )
+
+    def parse(digest: Column) -> Column:
+        opening = F.concat(F.lit('{"items":{"'), digest, F.lit('":'))
+        closing = F.concat(F.lit(',"'), digest, F.lit('.":null}}'))
+        frame = F.from_json(
+            F.concat(opening, text, closing),
+            f"items map<string, {value_type}>, broken string",
+            {**_STRICT, "columnNameOfCorruptRecord": "broken"},
+        )
+        names = F.array(digest, F.concat(digest, F.lit(".")))
+        return let(
+            frame,
+            lambda read: F.when(
+                read["broken"].isNull() & (F.map_keys(read["items"]) == names),
+                F.map_values(read["items"])[0],
+            ),
+        )
+
+    return let(F.sha1(text), parse)
+
+
+def without_string_elements(text: Column) -> Column:
+    """JSON text in which no string inside an array can be mistaken for an object.
+
+    Read as ``array<string>``, an object and a string that spells one look the same. Such a string
+    has escaped quotes, so only a text with a backslash has its arrays' strings emptied.
+    """
+    member = rf"{_STRING}\s*+:\s*+(?:{_STRING})?"
+    emptied = F.regexp_replace(text, rf'({member})|("){_CHARACTERS}"', "$1$2$2")
+    return F.when(text.contains("\\"), emptied).otherwise(text)
 
 
 def parse_members(text: Column, struct_type: str) -> Column:

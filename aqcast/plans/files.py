@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from aqcast.functions.air import POLLUTANTS
 from aqcast.functions.arrays import let
-from aqcast.functions.json_values import json_string, parse_members, parse_whole
+from aqcast.functions.json_values import (
+    json_string,
+    parse_members,
+    parse_whole,
+    without_string_elements,
+)
 from aqcast.functions.numbers import parse_number
 from aqcast.functions.times import at_hour, parse_date, parse_hour, parse_iso_time
 from aqcast.operators.cities import city_catalog
@@ -77,8 +82,9 @@ def load_air_files(manifest: DataFrame, folder: str, output_dir: str | None = No
 
     A file that is not one complete object with a ``data`` array goes to ``quarantine/air_exports``.
     """
+    body = without_string_elements(F.col("body"))
     content = let(
-        parse_whole(F.col("body"), "struct<city_name: variant, data: array<string>>"),
+        parse_whole(body, "struct<city_name: variant, data: array<string>>"),
         lambda export: F.when(export["data"].isNotNull(), export),
     )
 
@@ -106,7 +112,7 @@ def load_weather_files(
     A file that is not one complete array of arrays goes to ``quarantine/weather_exports``.
     """
     content = let(
-        parse_whole(F.col("body"), "array<array<string>>"),
+        parse_whole(without_string_elements(F.col("body")), "array<array<string>>"),
         lambda days: F.when(~F.exists(days, F.isnull), days),
     )
 
