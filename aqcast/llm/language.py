@@ -62,10 +62,10 @@ class Training:
     max_languages: int = 200
     texts_per_task: int = 2000
     epochs: int = 3
-    alpha: float = 2.0
-    beta: float = 0.05
-    l1: float = 0.005
-    l2: float = 0.001
+    alpha: float = 0.1
+    beta: float = 0.02
+    l1: float = 0.01
+    l2: float = 0.1
 
     def __post_init__(self):
         if PORTION_ROWS << self.feature_bits > 2**32:
