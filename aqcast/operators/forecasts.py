@@ -4,7 +4,7 @@ A document holds the parallel arrays ``predictions`` and ``exp_traffic``. Elemen
 request's hour plus ``i`` hours.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqcast.functions.display import aqi_band
@@ -12,7 +12,7 @@ from aqcast.functions.numbers import finite, is_finite
 from aqcast.functions.recurrence import core_path
 from aqcast.functions.times import floor_hour, utc_clock
 from aqcast.operators.documents import last_documents
-from aqcast.operators.keyed import keep_last
+from aqcast.operators.keyed import keep_last, shuffle_partitions, stack
 from aqcast.operators.series import hours_ahead
 from aqcast.settings import CORE_MODEL, Model
 from aqcast.sources.schemas import REQUEST
@@ -29,14 +29,27 @@ def with_forecast(ready: DataFrame, model: Model = CORE_MODEL) -> DataFrame:
 
 
 def request_hash() -> Column:
-    """An id for a request's document or message that is the same in every run."""
+    """An id for a request's message that is the same in every run."""
     return F.xxhash64(*REQUEST)
 
 
-def forecast_documents(ready: DataFrame, model: Model = CORE_MODEL) -> DataFrame:
-    """The forecast of each ready bundle, as a row of the forecast store."""
+def last_doc_id(*stores: DataFrame, at_least: int = 0) -> int:
+    """The greatest id among these documents."""
+    found = stack(*(rows.select("doc_id") for rows in stores)).agg(F.max("doc_id")).first()[0]
+    return max(found or 0, at_least)
+
+
+def forecast_documents(ready: DataFrame, after_id: int, model: Model = CORE_MODEL) -> DataFrame:
+    """The forecast of each ready bundle, as a row of the forecast store.
+
+    Readers take a request's greatest id as its latest document, so all ids lie above ``after_id``.
+    Requests are numbered in interleaved lanes, which needs no task to see them all.
+    """
+    n_lanes = 4 * shuffle_partitions(ready)
+    lane = F.pmod(request_hash(), n_lanes)
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*REQUEST)).cast("bigint")
     return with_forecast(ready, model).select(
-        request_hash().alias("doc_id"),
+        (after_id + turn * n_lanes + lane).alias("doc_id"),
         *REQUEST,
         utc_clock(F.current_timestamp()).alias("stored_at"),
         "predictions",

@@ -6,7 +6,7 @@ Everything here first reduces its input to one row per city and hour. A city the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aqcast.functions.arrays import once, zip_arrays
@@ -83,18 +83,20 @@ def with_observed(steps: DataFrame, history: DataFrame, how: str = "inner") -> D
 
 def weather_reports(documents: DataFrame) -> DataFrame:
     """What each request's first weather document says about each hour of its horizon."""
+    return hourly_weather(weather_arrays(documents))
+
+
+def hourly_weather(series: DataFrame, counts: Column | bool = True) -> DataFrame:
+    """One report per hour of each ``weather`` series, worth one forecast if the series counts."""
     hours = first_of_each_hour(F.filter("weather", has_rain_figures))
-    return (
-        weather_arrays(documents)
-        .select(*REQUEST, "request_hour", F.inline(hours))
-        .select(
-            "id_location",
-            hours_ahead(F.col("lead")).alias("hour_ts"),
-            *WEATHER_VALUES,
-            F.col("request_time").alias("source_request_time"),
-            F.col("lead").alias("lead_hours"),
-            F.lit(1).cast("bigint").alias("n_forecasts"),
-        )
+    worth = F.lit(counts).cast("bigint").alias("n_forecasts")
+    return series.select(*REQUEST, "request_hour", worth, F.inline(hours)).select(
+        "id_location",
+        hours_ahead(F.col("lead")).alias("hour_ts"),
+        *WEATHER_VALUES,
+        F.col("request_time").alias("source_request_time"),
+        F.col("lead").alias("lead_hours"),
+        "n_forecasts",
     )
 
 

@@ -5,6 +5,7 @@ of about equal size. Each range is scanned on its own, and only one summary row
 through the key's window.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aqcast.functions.arrays import literal_array, once
 from aqcast.operators.keyed import shuffle_partitions
+from aqcast.settings import MAX_ROWS_PER_STEP
 
 # The position of state that is carried into a batch.
 BEFORE_ALL_IDS = -(2**63)
@@ -96,17 +98,17 @@ def values_at_ranks(
 
 
 def slices(
-    rows: DataFrame, position: Column, n_slices: int, after: int | None = None
+    rows: DataFrame, position: Column, n_slices: int, max_rows: int = MAX_ROWS_PER_STEP
 ) -> list[tuple[int, int]]:
-    """Cut the whole-number positions above ``after`` into consecutive spans of about equal size.
+    """Cut whole-number positions into consecutive spans of about equal size.
 
-    Gives each span's first and last position, in order. Equal positions share a span.
+    Gives each span's first and last position, in order. Equal positions share a span. There are
+    more than ``n_slices`` if that keeps them to about ``max_rows`` rows.
     """
-    pending = rows if after is None else rows.where(position > after)
+    n_slices = max(n_slices, math.ceil(rows.count() / max_rows))
     shares = [i / n_slices for i in range(1, n_slices + 1)]
-    first, last, cuts = pending.agg(
-        F.min(position), F.max(position), F.percentile_approx(position, shares)
-    ).first()
+    quantiles = F.percentile_approx(position, shares, max(10_000, 10 * n_slices))
+    first, last, cuts = rows.agg(F.min(position), F.max(position), quantiles).first()
     if first is None:
         return []
     ends = sorted({*cuts[:-1], last})

@@ -1,5 +1,7 @@
 """The table that users see."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,51 @@ from aqcast.functions.display import (
 from aqcast.functions.times import local_clock
 from aqcast.operators.cities import listed_cities
 from aqcast.operators.forecasts import forecast_steps
-from aqcast.operators.keyed import join_by_city
+from aqcast.operators.keyed import join_by_city, keep_first
+from aqcast.operators.messages import ok_messages, with_reply_arrays
+from aqcast.sources.schemas import REQUEST
+from aqcast.sources.topics import OUTPUT
 
 REPORT_COLUMNS = ["city_name", "label", "aqi_shown", "colour", "exp_traffic"]
 
 
+def asked_for(
+    rows: DataFrame, city: int | None, first_date: date | None, last_date: date | None
+) -> DataFrame:
+    """The rows of one city between two request dates, both included; ``None`` sets no limit."""
+    day = F.col("request_time").cast("date")
+    if city is not None:
+        rows = rows.where(F.col("id_location") == city)
+    if first_date:
+        rows = rows.where(day >= first_date)
+    if last_date:
+        rows = rows.where(day <= last_date)
+    return rows
+
+
+def judged_replies(messages: DataFrame) -> DataFrame:
+    """The good messages of ``output`` with their arrays, or with their ``defect`` and payload."""
+    payload = F.when(F.col("defect").isNotNull(), F.col("payload")).alias("payload")
+    return with_reply_arrays(ok_messages(messages, OUTPUT)).select(
+        "message_id", *REQUEST, "predictions", "exp_traffic", "defect", payload
+    )
+
+
+def first_showable(judged: DataFrame) -> DataFrame:
+    """Each request's reply with the lowest ``message_id`` among those without a defect."""
+    showable = judged.where(F.col("defect").isNull()).drop("defect", "payload")
+    return keep_first(showable, REQUEST, ["message_id"])
+
+
+def defective_replies(judged: DataFrame) -> DataFrame:
+    """The replies to quarantine, each once, with the reason and their original bytes."""
+    return (
+        judged.where(F.col("defect").isNotNull())
+        .select("message_id", *REQUEST, F.col("defect").alias("reason"), "payload")
+        .distinct()
+    )
+
+
 def report_rows(replies: DataFrame, lines: DataFrame, zone: str | None = None) -> DataFrame:
     """One row per prediction of each reply, with ``step`` and the ``REPORT_COLUMNS``.
 

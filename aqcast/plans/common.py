@@ -1,4 +1,4 @@
-"""The derived tables from which many jobs start."""
+"""The derived tables from which many jobs start, and their way into the forecast store."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqcast.operators.bundles import bundle_feeds, ready_bundles
-from aqcast.operators.forecasts import forecast_steps, with_forecast
+from aqcast.operators.forecasts import (
+    forecast_documents,
+    forecast_steps,
+    last_doc_id,
+    with_forecast,
+)
 from aqcast.operators.history import air_history, hourly_facts, merge_weather, weather_reports
 from aqcast.operators.keyed import stack
 from aqcast.operators.samples import hourly_levels
 from aqcast.settings import Model
 from aqcast.sources.inputs import Inputs
 from aqcast.sources.schemas import FEEDS, REQUEST
+from aqcast.sources.store import Store
 
 
 def stored_keys(inputs: Inputs) -> DataFrame:
@@ -25,6 +31,35 @@ def stored_keys(inputs: Inputs) -> DataFrame:
     )
 
 
+def last_forecast_id(inputs: Inputs, store: Store) -> int:
+    """The greatest id of any forecast document, prior or newly stored."""
+    prior = [inputs.read("prior_forecasts")] if inputs.holds("prior_forecasts") else []
+    return last_doc_id(store.forecasts().read(), *prior)
+
+
+class ForecastWriter:
+    """Appends forecasts to the store, each commit with ids above those of all before it.
+
+    The whole store is searched for its greatest id once; after that only the last commit is.
+    """
+
+    def __init__(self, inputs: Inputs, store: Store):
+        self._inputs, self._store = inputs, store
+        self._last_commit: str | None = None
+        self._last_id = 0
+
+    def commit(self, ready: DataFrame, model: Model, name: str) -> None:
+        """Store the forecasts of ready bundles, unless a commit of this name has been made."""
+        table = self._store.forecasts()
+        if self._last_commit is None:
+            self._last_id = last_forecast_id(self._inputs, self._store)
+        else:
+            newest = table.read_commit(self._last_commit)
+            self._last_id = last_doc_id(newest, at_least=self._last_id)
+        table.commit(forecast_documents(ready, self._last_id, model), name)
+        self._last_commit = name
+
+
 def stored_bundles(inputs: Inputs, model: Model) -> DataFrame:
     """The bundle of every request in the raw tables."""
     return bundle_feeds(inputs.raw_documents(), inputs.usual_traffic(model), model)

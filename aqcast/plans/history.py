@@ -1,34 +1,78 @@
 """Jobs that build the observed history of each city, and report on it."""
 
+from collections.abc import Iterator
+from datetime import timedelta
+from functools import partial
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aqcast.functions.air import POLLUTANTS
 from aqcast.functions.display import BAD_AQI
-from aqcast.functions.times import epoch_micros, from_epoch_micros, hour_number, plus_hours
+from aqcast.functions.times import epoch_micros, floor_hour, hour_number, plus_hours
+from aqcast.functions.weather import horizon_weather
 from aqcast.operators.cities import with_province
-from aqcast.operators.documents import last_documents, not_stored
+from aqcast.operators.documents import last_documents, not_loaded
 from aqcast.operators.forecasts import forecast_steps
 from aqcast.operators.history import (
     air_reports,
     city_timeline,
+    hourly_weather,
+    join_by_hour,
     merge_air,
-    merge_weather,
-    weather_reports,
     with_hour_no,
 )
+from aqcast.operators.keyed import join_by_city, keep_last
 from aqcast.operators.ordering import slices
 from aqcast.plans.common import observed_air, observed_facts
+from aqcast.settings import CORE_MODEL
+from aqcast.sources.folders import checkpointed
 from aqcast.sources.inputs import Inputs
 from aqcast.sources.schemas import CITY_HOUR, REQUEST
-from aqcast.sources.store import BY_HOUR_DATE, Store, UpsertTable
+from aqcast.sources.store import BY_HOUR_DATE, BY_REQUEST_DATE, Store, Table, UpsertTable
 
 _ALL = "*"
 
 
-def _loaded_up_to(history: UpsertTable) -> int | None:
-    """Increments are named after the last position that they cover."""
-    return max(map(int, history.increments()), default=None)
+def air_history_table(store: Store) -> UpsertTable:
+    """The latest reading of each city and hour."""
+    schema = f"""id_location bigint, hour_ts timestamp_ntz, aqi int,
+        {"".join(f"{name} double, " for name in POLLUTANTS)}
+        doc_id bigint, request_time timestamp_ntz, pos int, n_reports bigint"""
+    return UpsertTable(store.table("air_history", schema, BY_HOUR_DATE), merge_air)
+
+
+def weather_history_table(store: Store) -> UpsertTable:
+    """The newest forecast of each city and hour. An hour that has lost its last one counts 0."""
+    schema = """id_location bigint, hour_ts timestamp_ntz, precip double, precip_prob double,
+        wind double, source_request_time timestamp_ntz, lead_hours int, n_forecasts bigint,
+        increment string"""
+    newest = partial(keep_last, key=CITY_HOUR, order=["increment"])
+    return UpsertTable(store.table("weather_history", schema, BY_HOUR_DATE), newest)
+
+
+def _increments(
+    documents: DataFrame, position: Column, n_increments: int, ledger: Table, history: UpsertTable
+) -> Iterator[tuple[str, DataFrame]]:
+    """The name and the documents of each increment that the history lacks, by rising position.
+
+    An increment's ids are noted in the ledger before it is merged. So a document is new if its id
+    is not there, and an increment that a stop cut short comes again as it was.
+    """
+
+    def listed(name: str) -> tuple[str, DataFrame]:
+        ids = ledger.read_commit(name)
+        span = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
+        in_span = documents.where(F.col("doc_id").between(*span))
+        return name, in_span.join(ids, "doc_id", "left_semi")
+
+    yield from map(listed, sorted(set(ledger.commits()) - set(history.increments())))
+    pending = not_loaded(documents, ledger.read(), "doc_id") if ledger.commits() else documents
+    for span in slices(pending, position, n_increments):
+        name = ledger.next_number()
+        ledger.commit(pending.where(position.between(*span)), name)
+        yield listed(name)
 
 
 def air_history_merge(
@@ -36,40 +80,66 @@ def air_history_merge(
 ) -> DataFrame:
     """Upsert air documents into ``air_history``: one reading per city and hour, the latest winning.
 
-    The documents stored since the last run are loaded in increments by ``stored_at``. Each
-    rewrites only the dates that it reports on, and a late, older document displaces nothing.
+    The documents that no run has loaded yet are loaded in increments by ``stored_at``, however old
+    they are. A late, older document is counted but displaces nothing.
     """
-    inputs, stored_at = Inputs(spark, data_dir), F.col("stored_at")
-    documents = inputs.read("raw_air")
-    schema = air_reports(documents, POLLUTANTS).schema
-    versions = Store(spark, output_dir).table("air_history", schema, BY_HOUR_DATE)
-    history = UpsertTable(versions, merge_air)
-    spans = slices(documents, epoch_micros(stored_at), n_increments, _loaded_up_to(history))
-    for first, last in spans:
-        in_span = stored_at.between(from_epoch_micros(F.lit(first)), from_epoch_micros(F.lit(last)))
-        increment = inputs.read_for_parsing("raw_air", in_span)
-        history.upsert(merge_air(air_reports(increment, POLLUTANTS)), str(last))
+    store, documents = Store(spark, output_dir), Inputs(spark, data_dir).read_for_parsing("raw_air")
+    history, ledger = air_history_table(store), store.table("loaded/raw_air", "doc_id bigint")
+    stored_at = epoch_micros(F.col("stored_at"))
+    for name, increment in _increments(documents, stored_at, n_increments, ledger, history):
+        history.upsert(merge_air(air_reports(increment, POLLUTANTS)), name)
     return history.read().drop("request_time", "pos")
 
 
+def _best_weather(series: Table, arrived: DataFrame) -> DataFrame:
+    """All hours of the city-days that newly arrived series bear on, worked out afresh."""
+    reach = [timedelta(days=days) for days in range(CORE_MODEL.horizon // 24 + 1)]
+    request_date = F.col("request_time").cast("date")
+    days = F.explode(F.sequence(request_date, F.date_add(request_date, reach[-1].days)))
+    touched = arrived.select("id_location", days.alias("day")).distinct()
+    dates = {
+        day + ahead - back
+        for day in BY_REQUEST_DATE.values_in(arrived)
+        for ahead, back in product(reach, reach)
+    }
+    cities = arrived.select("id_location").distinct()
+    nearby = join_by_city(series.read(dates), cities, "request_time", "inner")
+    is_first = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy(*REQUEST))
+    reports = (
+        hourly_weather(nearby.withColumn("is_first", is_first), counts=F.col("is_first"))
+        .withColumn("day", F.col("hour_ts").cast("date"))
+        .join(touched, ["id_location", "day"], "left_semi")
+    )
+    newest_that_counts = ["n_forecasts", "source_request_time"]
+    return keep_last(reports, CITY_HOUR, newest_that_counts, n_forecasts=F.sum("n_forecasts"))
+
+
 def weather_history_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_increments: int = 3
 ) -> DataFrame:
     """Upsert weather forecasts into ``weather_history``: the newest for each city and hour.
 
-    The documents that arrived since the last run are loaded in increments by ``doc_id``. Only a
-    request's first document counts, also when its next one comes in a later increment.
+    The documents that no run has loaded yet are loaded in increments by ``doc_id``. Only a
+    request's first document counts, even if it is loaded after its second. So the hourly series of
+    every document is kept in ``weather_forecasts``, from which such a change can be undone.
     """
-    inputs, doc_id = Inputs(spark, data_dir), F.col("doc_id")
-    documents = inputs.read("raw_weather")
-    schema = weather_reports(documents).schema
-    versions = Store(spark, output_dir).table("weather_history", schema, BY_HOUR_DATE)
-    history = UpsertTable(versions, merge_weather)
-    for first, last in slices(documents, doc_id, n_increments, _loaded_up_to(history)):
-        arrived = inputs.read_for_parsing("raw_weather").where(doc_id.between(first, last))
-        increment = not_stored(arrived, documents.where(doc_id < first))
-        history.upsert(merge_weather(weather_reports(increment)), str(last))
-    return history.read()
+    store = Store(spark, output_dir)
+    documents = Inputs(spark, data_dir).read_for_parsing("raw_weather")
+    time = F.col("request_time")
+    as_series = documents.select(
+        "doc_id",
+        *REQUEST,
+        floor_hour(time).alias("request_hour"),
+        horizon_weather(F.col("request_data"), time, CORE_MODEL.horizon).alias("weather"),
+    )
+    series = store.table("weather_forecasts", as_series.schema, BY_REQUEST_DATE)
+    history = weather_history_table(store)
+    ledger = store.table("loaded/raw_weather", "doc_id bigint")
+    for name, increment in _increments(as_series, F.col("doc_id"), n_increments, ledger, history):
+        series.commit(increment, name)
+        best = _best_weather(series, series.read_commit(name))
+        history.upsert(best.withColumn("increment", F.lit(name)), name)
+    return history.read().where(F.col("n_forecasts") > 0).drop("increment")
 
 
 def air_revision_history(
@@ -158,7 +228,7 @@ def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of consecutive hours of bad air, and the stored forecasts that warned of it."""
     inputs = Inputs(spark, data_dir)
     is_bad = F.col("aqi") > BAD_AQI
-    bad_hours = (
+    bad_hours = checkpointed(
         with_hour_no(observed_air(inputs).where(is_bad))
         .withColumn("run", F.col("hour_no") - F.row_number().over(city_timeline()))
         .withColumn("start_ts", F.min("hour_ts").over(Window.partitionBy("id_location", "run")))
@@ -167,20 +237,25 @@ def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     warnings = (
         forecast_steps(last_documents(stored))
         .where(is_bad)
-        .select(*REQUEST, F.col("forecast_ts").alias("hour_ts"))
+        .select(*REQUEST, "forecast_ts")
     )
-    warned_at = F.when(F.col("request_time") < F.col("start_ts"), F.col("request_time"))
-    return (
-        bad_hours.join(warnings.hint("merge"), CITY_HOUR, "left")
-        .groupBy("id_location", "start_ts")
+    episode = ["id_location", "start_ts"]
+    # An inner join, since only there can the forecasts of a busy city be split among tasks.
+    warned = (
+        join_by_hour(warnings, "forecast_ts", bad_hours.select(*CITY_HOUR, "start_ts"))
+        .where(F.col("request_time") < F.col("start_ts"))
+        .groupBy(*episode)
         .agg(
-            F.max("hour_ts").alias("end_ts"),
-            (F.max("hour_no") - F.min("hour_no") + 1).alias("n_hours"),
-            F.max("aqi").alias("peak_aqi"),
-            F.count_distinct(warned_at).alias("n_warnings"),
-            F.min(warned_at).alias("first_warning_time"),
+            F.count_distinct("request_time").alias("n_warnings"),
+            F.min("request_time").alias("first_warning_time"),
         )
     )
+    episodes = bad_hours.groupBy(*episode).agg(
+        F.max("hour_ts").alias("end_ts"),
+        F.count("*").cast("int").alias("n_hours"),
+        F.max("aqi").alias("peak_aqi"),
+    )
+    return episodes.join(warned.hint("merge"), episode, "left").fillna({"n_warnings": 0})
 
 
 def province_air_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

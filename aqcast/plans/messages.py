@@ -1,6 +1,6 @@
 """Jobs over the broker's log: decoding, reporting, recovery and audits."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from aqcast.functions.times import epoch_micros, in_micros, micros_between
 from aqcast.operators.bundles import feed_list
-from aqcast.operators.keyed import keep_first, stack
-from aqcast.operators.messages import (
-    OK,
-    decode_messages,
-    ok_messages,
-    rejected_messages,
-    with_reply_arrays,
-)
+from aqcast.operators.keyed import stack
+from aqcast.operators.messages import OK, decode_messages, ok_messages, rejected_messages
 from aqcast.operators.ordering import max_before, with_position
-from aqcast.operators.report import REPORT_COLUMNS, report_rows
+from aqcast.operators.report import (
+    REPORT_COLUMNS,
+    asked_for,
+    defective_replies,
+    first_showable,
+    judged_replies,
+    report_rows,
+)
 from aqcast.plans.common import stored_keys
 from aqcast.session import run_together
 from aqcast.sources.folders import checkpointed
@@ -50,29 +51,29 @@ def message_decode(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def reply_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, zone: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    zone: str | None = None,
+    city: int | None = None,
+    first_date: date | None = None,
+    last_date: date | None = None,
 ) -> DataFrame:
     """Write ``report``: each request's first showable reply as labelled, coloured hourly rows.
 
-    Replies whose arrays cannot be shown go to ``quarantine/replies``. Labels keep their fixed
-    offset from UTC unless a ``zone`` is given.
+    It covers all cities and request dates, unless a ``city`` or dates are given. Replies whose
+    arrays cannot be shown go to ``quarantine/replies``. Labels keep their fixed offset from UTC
+    unless a ``zone`` is given.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    defective = F.col("defect").isNotNull()
-    replies = checkpointed(
-        with_reply_arrays(ok_messages(inputs.read_for_parsing("topic_messages"), OUTPUT))
-        .withColumn("payload", F.when(defective, F.col("payload")))
-        .select("message_id", *REQUEST, "predictions", "exp_traffic", "defect", "payload")
-    )
-    rejected = replies.where(defective).select(
-        "message_id", *REQUEST, F.col("defect").alias("reason"), "payload"
-    )
-    shown = keep_first(replies.where(~defective).drop("defect", "payload"), REQUEST, ["message_id"])
-    rows = report_rows(shown, inputs.read("cities"), zone).select(*REQUEST, "step", *REPORT_COLUMNS)
+    judged = judged_replies(inputs.read_for_parsing("topic_messages"))
+    replies = checkpointed(asked_for(judged, city, first_date, last_date))
+    rows = report_rows(first_showable(replies), inputs.read("cities"), zone)
+    rows = rows.select(*REQUEST, "step", *REPORT_COLUMNS)
     report, _ = run_together(
         spark,
         partial(store.save, "report", rows),
-        partial(store.quarantine, "replies", rejected.distinct(), ["message_id"]),
+        partial(store.quarantine, "replies", defective_replies(replies), ["message_id"]),
     )
     return report
 

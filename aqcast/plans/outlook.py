@@ -1,5 +1,7 @@
 """Jobs that read the forecast store."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from aqcast.operators.documents import last_documents
 from aqcast.operators.forecasts import latest_per_city, stitch_outlook
 from aqcast.operators.keyed import join_by_city, keep_last
 from aqcast.operators.ordering import max_before, with_position
-from aqcast.operators.report import REPORT_COLUMNS, report_rows
+from aqcast.operators.report import REPORT_COLUMNS, asked_for, report_rows
 from aqcast.settings import LOCAL_ZONE
 from aqcast.sources.inputs import Inputs
 from aqcast.sources.schemas import REQUEST
@@ -28,10 +30,21 @@ def current_outlook(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Store(spark, output_dir).save("outlook", stitch_outlook(stored))
 
 
-def forecast_report(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Each city's latest stored forecast as users would see it, labelled in true local time."""
+def forecast_report(
+    spark: SparkSession,
+    data_dir: str,
+    zone: str = LOCAL_ZONE,
+    city: int | None = None,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> DataFrame:
+    """Each city's latest stored forecast as users would see it, labelled in true local time.
+
+    Given a ``city``, only that one is shown. Given dates, the latest is chosen among the forecasts
+    that were asked for on those days.
+    """
     inputs = Inputs(spark, data_dir)
-    latest = latest_per_city(inputs.read("prior_forecasts"))
+    latest = latest_per_city(asked_for(inputs.read("prior_forecasts"), city, first_date, last_date))
     return report_rows(latest, inputs.read("cities"), zone).select(
         *REQUEST, "step", "forecast_ts", *REPORT_COLUMNS
     )

@@ -1,5 +1,6 @@
 """The whole service as a batch job, and filling the forecast store after the fact."""
 
+import uuid
 from datetime import date, datetime, time, timedelta
 from functools import partial
 from itertools import batched
@@ -25,7 +26,7 @@ from aqcast.operators.messages import encode_messages
 from aqcast.operators.prepared import prepared_documents
 from aqcast.operators.report import REPORT_COLUMNS, report_rows
 from aqcast.operators.responses import landed_documents, parse_responses, unusable_responses
-from aqcast.plans.common import stored_keys
+from aqcast.plans.common import ForecastWriter, last_forecast_id, stored_keys
 from aqcast.session import run_together
 from aqcast.settings import CORE_MODEL, MAX_AGE, Endpoint, Model
 from aqcast.sources.folders import checkpointed
@@ -88,17 +89,21 @@ def forecast_service(
     step -1 and the reason as its outcome.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    bundles, accepted = run_together(
-        spark, partial(_ingest_and_bundle, inputs, store, model), partial(_admit, inputs, store)
+    bundles, accepted, last_id = run_together(
+        spark,
+        partial(_ingest_and_bundle, inputs, store, model),
+        partial(_admit, inputs, store),
+        partial(last_forecast_id, inputs, store),
     )
     answers = checkpointed(decide_answers(with_readiness(accepted, bundles), max_age))
     failed = answers.where(~is_answered())
     unready = failed.select(*REQUEST, F.col("outcome").alias("reason"))
     computed = ready_bundles(of_requests(bundles, answers.where(F.col("outcome") == COMPUTED)))
     prepared = prepared_documents(computed, model)
+    forecasts = forecast_documents(computed, last_id, model)
     run_together(
         spark,
-        partial(store.forecasts().append_new, forecast_documents(computed, model), REQUEST),
+        partial(store.forecasts().append_new, forecasts, REQUEST),
         partial(store.quarantine, "unready_requests", unready, REQUEST),
         *[partial(store.prepared(feed).append_new, prepared[feed], REQUEST) for feed in FEEDS],
     )
@@ -112,7 +117,7 @@ def forecast_service(
 
 
 def _backfill_dates(
-    inputs: Inputs, store: Store, dates: tuple[date, ...], model: Model
+    inputs: Inputs, store: Store, writer: ForecastWriter, dates: tuple[date, ...], model: Model
 ) -> DataFrame:
     """Store the missing forecasts of some dates, and give each date's counts."""
     period = datetime.combine(dates[0], time.min), datetime.combine(dates[-1], time.max)
@@ -134,10 +139,11 @@ def _backfill_dates(
     )
     lacks_forecast, ready = F.col("kept").isNull(), F.col("verdict") == READY
     lacking = bundles.where(lacks_forecast)
-    added = forecast_documents(ready_bundles(lacking), model)
+    # A stopped run may have stored some of these without noting their dates as finished.
+    unrepaired = ready_bundles(not_stored(lacking, store.forecasts().read(dates).where(is_whole)))
     run_together(
         inputs.spark,
-        partial(store.forecasts().append_new, added, _DOCUMENT),
+        partial(writer.commit, unrepaired, model, f"backfill-{uuid.uuid4().hex}"),
         partial(store.quarantine, "unready_requests", unready_requests(lacking), REQUEST),
     )
     return bundles.groupBy(request_date.alias("request_date")).agg(
@@ -154,12 +160,13 @@ def forecast_backfill(
     output_dir: str | None = None,
     first_date: date = date.min,
     last_date: date = date.max,
-    dates_per_step: int = 14,
+    dates_per_step: int = 1,
     model: Model = CORE_MODEL,
 ) -> DataFrame:
     """Fill ``forecasts`` for every ingested request that lacks a whole forecast.
 
-    The store also gets all prior documents. Dates are worked off in steps and noted in
+    The store also gets all prior documents, and a new one has a greater id than any of them, so
+    that readers prefer it to a broken one. Dates are worked off one by one and noted in
     ``backfilled_dates``, so a stopped run resumes at its first unfinished date and a rerun adds
     nothing. Returns each date's counts, and a checksum of what was added to the store.
     """
@@ -173,8 +180,9 @@ def forecast_backfill(
     )
     unfinished = set(ingested_dates) - {row.request_date for row in finished.read().collect()}
     pending = sorted(day for day in unfinished if first_date <= day <= last_date)
+    writer = ForecastWriter(inputs, store)
     for dates in batched(pending, dates_per_step):
-        finished.append(_backfill_dates(inputs, store, dates, model))
+        finished.append(_backfill_dates(inputs, store, writer, dates, model))
 
     added_sums = (
         store.forecasts()

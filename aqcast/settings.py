@@ -12,6 +12,9 @@ MAX_AGE = timedelta(minutes=30)
 # Stored times are on a UTC clock; users live in this zone.
 LOCAL_ZONE = "Europe/Rome"
 
+# A backlog is worked off in steps of about this many rows at most.
+MAX_ROWS_PER_STEP = 50_000_000
+
 # Learned models train on what came before this time and predict what comes after.
 TRAINING_CUTOFF = datetime(2024, 4, 1)
 
@@ -95,16 +98,16 @@ class StreamSettings:
         trigger_interval: Time between micro-batches of a job that keeps running. With ``None``
             the job handles what has arrived and stops.
         max_bytes_per_batch: Soft limit on the files that one micro-batch takes.
-        copy_memory: How long after its arrival a row's copies are still recognised. It bounds
-            the state of a job. It runs on arrival time, so no row is ever dropped for being late.
+        max_rows_per_batch: Soft limit on the rows that it takes from a broker, or from a stored
+            table that is worked off in order.
     """
 
     sources: Mapping[str, Endpoint] = field(default_factory=dict)
     stores: Mapping[str, Endpoint] = field(default_factory=dict)
     sink: Endpoint | None = None
     trigger_interval: str | None = None
-    max_bytes_per_batch: int | None = None
-    copy_memory: str = "30 days"
+    max_bytes_per_batch: int | None = 64 * 2**30
+    max_rows_per_batch: int = MAX_ROWS_PER_STEP
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,19 @@
 """The input tables, always read with their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from functools import reduce
+from heapq import nlargest
+from itertools import accumulate, batched, chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aqcast.functions.times import time_literal
+from aqcast.functions.arrays import literal_array
+from aqcast.functions.times import EPOCH, hour_number, time_literal
 from aqcast.functions.traffic import UsualTraffic
 from aqcast.settings import CORE_MODEL, Endpoint, Model
 from aqcast.sources.folders import Folder
@@ -18,6 +23,35 @@ from aqcast.sources.store import BY_REQUEST_DATE
 
 # Spark gives a scan task at least this much input by default.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+# A scan is given at most this many spans of ids; the narrowest gaps between more are read along.
+_MAX_SPANS = 16
+
+
+class _HourIndex:
+    """The first and last id of each request hour in a table. Each of its files is scanned once."""
+
+    def __init__(self):
+        self._files: set[str] = set()
+        self._spans: dict[int, tuple[int, int]] = {}
+
+    def holding(self, table: DataFrame, hours: Collection[int]) -> Column:
+        """A condition on the id alone that all rows of these hours meet."""
+        row_id = F.col(table.columns[0])
+        if new_files := set(table.inputFiles()) - self._files:
+            new_rows = table.sparkSession.read.schema(table.schema).parquet(*new_files)
+            by_hour = new_rows.groupBy(hour_number(F.col("request_time")))
+            for hour, *ends in by_hour.agg(F.min(row_id), F.max(row_id)).collect():
+                ends += self._spans.get(hour, ())
+                self._spans[hour] = min(ends), max(ends)
+            self._files |= new_files
+        spans = sorted(self._spans[hour] for hour in hours if hour in self._spans)
+        if not spans:
+            return F.lit(False)
+        reached = list(accumulate((last for _, last in spans), max))
+        gaps = [(start - end, end, start) for end, (start, _) in zip(reached, spans[1:])]
+        widest = [ends for size, *ends in nlargest(_MAX_SPANS - 1, gaps) if size > 1]
+        ends = sorted([spans[0][0], *chain.from_iterable(widest), reached[-1]])
+        return reduce(or_, (row_id.between(*span) for span in batched(ends, 2)))
 
 
 @dataclass(frozen=True)
@@ -30,16 +64,35 @@ class Inputs:
             has appended it there.
         stores: Tables that live elsewhere, such as in a document database.
         period: The first and last ``request_time`` to read, in the tables that have one.
+        hours: Within the period, the numbers of the only request hours to read.
     """
 
     spark: SparkSession
     data_dir: str
     stores: Mapping[str, Endpoint] = field(default_factory=dict)
     period: tuple[datetime, datetime] | None = None
+    hours: tuple[int, ...] | None = None
+    # The tables found to be large, which they stay. Inputs made from these share the findings.
+    _large: dict[str, _HourIndex] = field(default_factory=dict, repr=False)
 
     def during(self, first: datetime, last: datetime) -> "Inputs":
         """The same inputs, limited to a period of request times."""
-        return replace(self, period=(first, last))
+        return replace(self, period=(first, last), hours=None)
+
+    def around(self, requests: DataFrame) -> "Inputs":
+        """The same inputs, limited to the hours of some requests. A late one adds just its own."""
+        time = F.col("request_time")
+        hours = requests.groupBy(hour_number(time)).agg(F.min(time), F.max(time)).collect()
+        numbers, firsts, lasts = zip(*hours) if hours else ((), [EPOCH], [EPOCH])
+        return replace(self, period=(min(firsts), max(lasts)), hours=numbers)
+
+    def dates(self) -> set[date]:
+        """The dates of the hours that ``around`` has found."""
+        return {(EPOCH + timedelta(hours=hour)).date() for hour in self.hours}
+
+    def holds(self, name: str) -> bool:
+        """Whether there is such a table."""
+        return name in self.stores or Folder(self.spark, self.path(name)).exists()
 
     def path(self, name: str) -> str:
         """Where a table lies in the input folder."""
@@ -52,20 +105,22 @@ class Inputs:
 
         Spark cannot skip Parquet row groups by a zone-less time, but can by an id, and ids follow
         time closely. So in a large table a narrow scan first finds the span of the wanted ids, and
-        payloads outside it are never read. Folders by request date are pruned as well.
+        payloads outside it are never read. For single hours, that scan is kept as an index for the
+        next batch. Folders by request date are pruned as well.
         """
         schema = StructType.fromDDL(INPUT_TABLES[name])
         source = self.stores.get(name) or Endpoint("parquet", {"path": self.path(name)})
         rows = self.spark.read.load(format=source.format, schema=schema, **source.options)
-        if self.period and "request_time" in schema.names:
-            if BY_REQUEST_DATE.name in rows.columns:
-                dates = [time.date() for time in self.period]
-                rows = rows.where(F.col(BY_REQUEST_DATE.name).between(*dates))
-            in_period = F.col("request_time").between(*map(time_literal, self.period))
-            where = in_period if where is None else where & in_period
+        table, by_date = rows, BY_REQUEST_DATE.name in rows.columns
+        is_timed = self.period is not None and "request_time" in schema.names
+        if is_timed:
+            rows = rows.where(self._is_wanted(by_date))
         if where is not None:
             rows = rows.where(where)
-            if name not in self.stores and self._fills_all_cores(name):
+        if rows is not table and name not in self.stores and self._fills_all_cores(name):
+            if is_timed and self.hours is not None and not by_date:
+                rows = rows.where(self._large[name].holding(table, self.hours))
+            else:
                 row_id = F.col(schema.names[0])
                 rows = rows.where(row_id.between(*rows.agg(F.min(row_id), F.max(row_id)).first()))
         return rows.select(*schema.names)
@@ -93,6 +148,18 @@ class Inputs:
             return usual_traffic(read_profile_file(self.spark, model.profile_path), model.rest_days)
         return usual_traffic(self.read("traffic_profile"), model.rest_days)
 
+    def _is_wanted(self, by_date: bool) -> Column:
+        time, folder = F.col("request_time"), F.col(BY_REQUEST_DATE.name)
+        wanted = time.between(*map(time_literal, self.period))
+        if self.hours is None:
+            in_folder = folder.between(*(end.date() for end in self.period))
+        else:
+            wanted &= F.array_contains(literal_array(self.hours, "bigint"), hour_number(time))
+            in_folder = folder.isin(*self.dates())
+        return wanted & in_folder if by_date else wanted
+
     def _fills_all_cores(self, name: str) -> bool:
         enough_bytes = self.spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
-        return Folder(self.spark, self.path(name)).size() >= enough_bytes
+        if name not in self._large and Folder(self.spark, self.path(name)).size() >= enough_bytes:
+            self._large[name] = _HourIndex()
+        return name in self._large

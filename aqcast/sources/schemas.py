@@ -51,5 +51,7 @@ INPUT_TABLES = {
     "raw_weather": RAW["weather"],
     "prior_forecasts": FORECASTS,
     "traffic_samples": f"sample_id bigint, {REQUEST_COLUMNS}, request_data {SPEEDS}",
+    "provider_playback": f"""playback_id bigint, {REQUEST_COLUMNS}, feed string, attempt_no int,
+        http_status int, body string""",
     "json_files": "file_name string, id_location bigint, feed string, body string",
 }

@@ -7,9 +7,11 @@ atomically.
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,14 +23,25 @@ from aqcast.sources import schemas
 from aqcast.sources.folders import Folder, checkpointed, new_run_folder
 
 _COMMIT = "commit="
+# Ends the name of a commit whose partitions take the place of those in all earlier commits.
+_REPLACES = "-replaces"
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The folders into which a table is split: their name, and the SQL that gives their value."""
+    """The folders into which a table is split.
+
+    Attributes:
+        name: The folders' name.
+        expression: The SQL that gives their value.
+        subfolders: Columns by which each folder is split further.
+        order: Columns by which each file is sorted, so that a lookup can skip most of it.
+    """
 
     name: str
     expression: str
+    subfolders: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
     def values_in(self, rows: DataFrame) -> list:
         """The partitions that rows fall into: at most one value per date or bucket."""
@@ -75,17 +88,20 @@ class Table:
         """Whether a commit has been made."""
         return Folder(self.spark, self.folder(commit)).exists()
 
-    def newest_partitions(self, wanted: Collection[str] | None = None) -> list[str]:
-        """For each partition, or each wanted one, its folder in the last commit that has it."""
-        newest = {}
-        for folder in map(self.folder, reversed(self.commits())):
-            if wanted is not None and len(newest) == len(wanted):
+    def live_folders(self, partitions: Collection | None = None) -> dict[str, list[str]]:
+        """The folders of each partition, or of some, since the commit that last replaced it."""
+        wanted = None if partitions is None else set(map(str, partitions))
+        folders, replaced = defaultdict(list), set()
+        for commit in reversed(self.commits()):
+            if replaced == wanted:
                 break
-            for name in Folder(self.spark, folder).names():
+            for name in Folder(self.spark, self.folder(commit)).names():
                 _, is_partition, value = name.partition("=")
-                if is_partition and (wanted is None or value in wanted):
-                    newest.setdefault(value, f"{folder}/{name}")
-        return list(newest.values())
+                if is_partition and value not in replaced and (wanted is None or value in wanted):
+                    folders[value].append(f"{self.folder(commit)}/{name}")
+                    if commit.endswith(_REPLACES):
+                        replaced.add(value)
+        return dict(folders)
 
     def load(self, paths: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders."""
@@ -93,13 +109,25 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self._scan(paths).select(*self.schema.names)
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """All rows, or those of some partitions; none if nothing has been written."""
-        return self._read(None if partitions is None else lambda value: value.isin(*partitions))
+    def read(self, partitions: Collection | None = None, without: str | None = None) -> DataFrame:
+        """All rows, or those of some partitions; none if nothing has been written.
+
+        A batch that may be a replay names its own commit as ``without``, to see only earlier ones.
+        """
+        wanted = None if partitions is None else lambda value: value.isin(*partitions)
+        return self._read(wanted, without)
 
     def read_since(self, first_partition: object) -> DataFrame:
         """The rows of a partition and of all greater ones."""
-        return self._read(lambda value: value >= F.lit(first_partition))
+        return self.read_between(first_partition, None)
+
+    def read_between(self, first: object | None, last: object | None) -> DataFrame:
+        """The rows of a range of partitions, both ends included; ``None`` leaves an end open."""
+
+        def in_range(value: Column) -> Column:
+            return value.between(*(value if end is None else F.lit(end) for end in (first, last)))
+
+        return self._read(in_range)
 
     def read_commit(self, commit: str) -> DataFrame:
         """The rows of one commit."""
@@ -118,8 +146,9 @@ class Table:
             return
         rows = rows.select(*self.schema.names)
         if split := self.partitioning:
-            rows = rows.withColumn(split.name, F.expr(split.expression))
-            writer = rows.hint("rebalance", split.name).write.partitionBy(split.name)
+            folders = [split.name, *split.subfolders]
+            rows = rows.withColumn(split.name, F.expr(split.expression)).hint("rebalance", *folders)
+            writer = rows.sortWithinPartitions(*folders, *split.order).write.partitionBy(*folders)
         else:
             writer = rows.write
         with self.staged(name) as folder:
@@ -137,6 +166,10 @@ class Table:
         """Append rows as a commit of their own."""
         self.commit(rows, f"run-{uuid.uuid4().hex}")
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Commit rows as the whole new content of their partitions; see ``live_folders``."""
+        self.commit(rows, self.next_number() + _REPLACES)
+
     def unseen(
         self, rows: DataFrame, key: Sequence[str], partitions: Collection | None = None
     ) -> DataFrame:
@@ -144,16 +177,27 @@ class Table:
         return rows.join(self.read(partitions), list(key), "left_anti")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is new, so that a rerun adds nothing twice."""
-        self.append(self.unseen(rows, key))
+        """Append the rows whose key is new, so that a rerun adds nothing twice.
+
+        The key must decide the partition, since only the rows' own partitions are searched.
+        """
+        if self.partitioning and self.commits():
+            rows = checkpointed(rows)
+            self.append(self.unseen(rows, key, self.partitioning.values_in(rows)))
+        else:
+            self.append(self.unseen(rows, key))
 
-    def _read(self, wanted: Callable[[Column], Column] | None) -> DataFrame:
+    def _read(
+        self, wanted: Callable[[Column], Column] | None, without: str | None = None
+    ) -> DataFrame:
         if not Folder(self.spark, self.path).exists():
             return no_rows(self.spark, self.schema)
         rows = self._scan([self.path])
         # A table that has only empty commits has no partition column yet.
         if wanted and self.partitioning.name in rows.columns:
             rows = rows.where(wanted(F.col(self.partitioning.name)))
+        if without and "commit" in rows.columns:
+            rows = rows.where(F.col("commit") != without)
         return rows.select(*self.schema.names)
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
@@ -165,35 +209,40 @@ class Table:
 class UpsertTable:
     """A table with one row per key, into which named increments are merged.
 
-    An upsert writes new versions of only the partitions that it touches, and a reader takes the
-    newest version of each. ``merge`` reduces the rows of a key to one.
+    An upsert appends only its own rows, and a reader merges the rows of each key. After every
+    ``compact_every`` increments, the partitions that lie in several parts are rewritten as one.
+    ``merge`` reduces the rows of a key to one, and must give the same on rows merged before.
     """
 
-    versions: Table
+    parts: Table
     merge: Callable[[DataFrame], DataFrame]
+    compact_every: int = 24
 
     def increments(self) -> list[str]:
         """Names of the increments merged so far, oldest first."""
-        return [commit.split("-", 1)[1] for commit in self.versions.commits()]
-
-    def read(self) -> DataFrame:
-        """The table as it is now."""
-        return self.versions.load(self.versions.newest_partitions())
+        commits = self.parts.commits()
+        return [commit.split("-", 1)[1] for commit in commits if not commit.endswith(_REPLACES)]
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a partition with any of ``rows``."""
-        touched = {str(value) for value in self.versions.partitioning.values_in(rows)}
-        return self.versions.load(self.versions.newest_partitions(touched))
+    def read(
+        self, partitions: Collection | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The table as it is now: all of it, or some partitions, or only the rows of some keys."""
+        folders = [*chain.from_iterable(self.parts.live_folders(partitions).values())]
+        rows = self.parts.load(folders)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        if len({folder.rpartition("/")[0] for folder in folders}) > 1:
+            rows = self.merge(rows)
+        return rows.select(*self.parts.schema.names)
 
     def upsert(self, rows: DataFrame, increment: str) -> None:
         """Merge rows, one per key, into the table, unless this increment is already in it."""
-        merged_before = self.increments()
-        if increment in merged_before:
-            return
-        if merged_before:
-            rows = checkpointed(rows)
-            rows = self.merge(rows.unionByName(self.read_near(rows)))
-        self.versions.commit(rows, f"{self.versions.next_number()}-{increment}")
+        if increment not in self.increments():
+            self.parts.commit(rows, f"{self.parts.next_number()}-{increment}")
+        if len(self.increments()) % self.compact_every == 0:
+            live = self.parts.live_folders()
+            if scattered := [value for value, folders in live.items() if len(folders) > 1]:
+                self.parts.replace_partitions(self.read(scattered))
 
 
 class Store:
@@ -267,7 +316,3 @@ class Store:
         if not editions.commits():
             raise FileNotFoundError(f"nothing has been saved at {editions.path}")
         return editions.folder(editions.commits()[-1])
-
-    def current(self, name: str) -> list[str]:
-        """The folders that hold an upserted table now."""
-        return self.table(name, StructType()).newest_partitions()

@@ -16,7 +16,8 @@ from aqcast.settings import MAX_AGE, StreamSettings
 from aqcast.sources.schemas import INPUT_TABLES, REQUEST, REQUEST_COLUMNS
 from aqcast.sources.store import Store, Table
 from aqcast.sources.topics import OUTPUT, STARTER
-from aqcast.streaming.job import StreamJob
+from aqcast.streaming.job import Identity, StreamJob
+from aqcast.streaming.relay import leaders_among
 
 
 def routes_table(store: Store) -> Table:
@@ -26,8 +27,11 @@ def routes_table(store: Store) -> Table:
     return store.table("routes", schema)
 
 
-def start_coordinator(job: StreamJob, max_age: timedelta) -> StreamingQuery:
-    """Start routing requests. See ``coordinator_stream``."""
+def start_coordinator(job: StreamJob, max_age: timedelta, relayed: bool = False) -> StreamingQuery:
+    """Start routing requests. See ``coordinator_stream``.
+
+    If ``relayed``, only the first miss of each period is started, and the relay serves the others.
+    """
     routes = routes_table(job.store)
 
     def recent_forecasts(requests: DataFrame) -> DataFrame:
@@ -46,9 +50,10 @@ def start_coordinator(job: StreamJob, max_age: timedelta) -> StreamingQuery:
         served = stored.withColumnsRenamed(
             {"doc_id": "source_doc_id", "request_time": "source_request_time"}
         )
+        misses = routed.where(F.col("route") == STARTER)
         outgoing = {
             OUTPUT: routed.join(served, ["id_location", "source_request_time", "source_doc_id"]),
-            STARTER: routed.where(F.col("route") == STARTER),
+            STARTER: leaders_among(misses, job.store, max_age, commit) if relayed else misses,
         }
         reason = F.when(has_start_status(), "missing_location").otherwise("bad_status")
         rejected = requests.where(~is_well_formed()).select(
@@ -65,7 +70,7 @@ def start_coordinator(job: StreamJob, max_age: timedelta) -> StreamingQuery:
             *[partial(publish, topic) for topic in outgoing],
         )
 
-    return job.start(job.without_copies(job.source("forecast_requests"), ["request_id"]), handle)
+    return job.start(job.source("forecast_requests"), handle, Identity.by_id("request_id"))
 
 
 def coordinator_stream(

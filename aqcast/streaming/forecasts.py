@@ -12,7 +12,7 @@ from aqcast.functions.numbers import finite_max, mean_absolute
 from aqcast.functions.times import lead_day, parse_hour_key
 from aqcast.operators.forecasts import forecast_steps, latest_per_city
 from aqcast.operators.history import with_observed
-from aqcast.operators.keyed import keep_first, keep_last, stack
+from aqcast.operators.keyed import join_by_city, keep_first, keep_last, stack
 from aqcast.operators.messages import encode_messages
 from aqcast.operators.ordering import BEFORE_ALL_IDS, max_before, with_position
 from aqcast.session import run_together
@@ -23,6 +23,7 @@ from aqcast.sources.store import (
     BY_HOUR_DATE,
     BY_REQUEST_DATE,
     Partitioning,
+    Store,
     UpsertTable,
 )
 from aqcast.sources.topics import OUTPUT
@@ -33,7 +34,9 @@ _PEAKS = f"doc_id bigint, {REQUEST_COLUMNS}, peak_aqi double, band int"
 _OBSERVATIONS = "doc_id bigint, id_location bigint, hour_ts timestamp_ntz, aqi int"
 _ACCURACY = """observed_date date, lead_day int, n_pairs bigint, mae double, max_abs_error double,
     batch string"""
+_CITY_ACCURACY = f"id_location bigint, {_ACCURACY}"
 _BY_OBSERVED_MONTH = Partitioning("observed_month", "trunc(observed_date, 'MONTH')")
+_BY_OBSERVED_DATE = Partitioning("day", "observed_date")
 
 
 def reply_publish(
@@ -68,6 +71,12 @@ def reply_publish(
     )
 
 
+def latest_forecasts_table(store: Store) -> UpsertTable:
+    """Each city's newest forecast document, and how many it has had."""
+    merge = partial(latest_per_city, n_documents=F.sum("n_documents"))
+    return UpsertTable(store.table("latest_forecasts", _LATEST, BY_CITY_BUCKET), merge)
+
+
 def latest_forecast_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -76,11 +85,11 @@ def latest_forecast_upsert(
 ) -> DataFrame:
     """Keep ``latest_forecasts`` up to date: each city's newest document, with both arrays.
 
-    A late, older document is counted but replaces nothing. Returns a summary of the table.
+    A batch writes only its own cities. A late, older document is counted but replaces nothing.
+    Returns a summary of the table.
     """
     job = StreamJob("latest", spark, data_dir, output_dir, settings)
-    versions = job.store.table("latest_forecasts", _LATEST, BY_CITY_BUCKET)
-    latest = UpsertTable(versions, partial(latest_per_city, n_documents=F.sum("n_documents")))
+    latest = latest_forecasts_table(job.store)
 
     def handle(documents: DataFrame, commit: str) -> None:
         latest.upsert(latest_per_city(documents, n_documents=F.count("*")), commit)
@@ -145,13 +154,26 @@ def band_alert_stream(
         )
 
     def handle(peaks: DataFrame, commit: str) -> None:
-        alerts.commit(_band_changes(peaks, bands.read_near(peaks)), commit)
+        cities = peaks.select("id_location").distinct()
+        standing = bands.read(BY_CITY_BUCKET.values_in(peaks), keys=cities)
+        alerts.commit(_band_changes(peaks, standing), commit)
         bands.upsert(newest(peaks), commit)
 
     job.run_in_order("prior_forecasts", "doc_id", n_batches, handle, narrow=peaks_of)
     return alerts.read()
 
 
+def _city_accuracy_table(store: Store) -> UpsertTable:
+    newest = partial(keep_last, key=["id_location", "observed_date", "lead_day"], order=["batch"])
+    return UpsertTable(store.table("city_accuracy", _CITY_ACCURACY, _BY_OBSERVED_DATE), newest)
+
+
+def accuracy_table(store: Store) -> UpsertTable:
+    """The error of all stored forecasts, by observed date and day of lead."""
+    newest = partial(keep_last, key=["observed_date", "lead_day"], order=["batch"])
+    return UpsertTable(store.table("accuracy", _ACCURACY, _BY_OBSERVED_MONTH), newest)
+
+
 def live_accuracy_stream(
     spark: SparkSession,
     data_dir: str,
@@ -162,16 +184,13 @@ def live_accuracy_stream(
 
     An hour's observation is the first entry of the earliest air document that opens with it.
     Either side may come first, however late, so both are kept in tables by date, and a batch
-    scores again just the dates that it bears on.
+    scores again just its own cities on the dates that it bears on.
     """
     job = StreamJob("accuracy", spark, data_dir, output_dir, settings)
     forecast_schema = f"{REQUEST_COLUMNS}, predictions array<double>"
     forecasts = job.store.table("accuracy_forecasts", forecast_schema, BY_REQUEST_DATE)
     observations = job.store.table("accuracy_observations", _OBSERVATIONS, BY_HOUR_DATE)
-    accuracy = UpsertTable(
-        job.store.table("accuracy", _ACCURACY, _BY_OBSERVED_MONTH),
-        partial(keep_last, key=["observed_date", "lead_day"], order=["batch"]),
-    )
+    by_city, accuracy = _city_accuracy_table(job.store), accuracy_table(job.store)
     reach = [timedelta(days=days) for days in range(CORE_MODEL.horizon // 24 + 1)]
     offers = (
         job.source("raw_air")
@@ -195,12 +214,17 @@ def live_accuracy_stream(
             partial(observations.commit, keep_first(new_offers, CITY_HOUR, ["doc_id"]), commit),
         )
         dates = {*observed_dates, *(day + ahead for day in request_dates for ahead in reach)}
-        steps = forecast_steps(forecasts.read({day - back for day in dates for back in reach}))
-        observed = keep_first(observations.read(dates), CITY_HOUR, ["doc_id"])
+        cities = batch.select("id_location").distinct()
+        asked_on = {day - back for day in dates for back in reach}
+        nearby = stack(forecasts.read(asked_on), observations.read(dates))
+        of_cities = join_by_city(nearby, cities, "request_time", "inner")
+        steps = forecast_steps(of_cities.select(*forecasts.schema.names).dropna())
+        observed = keep_first(of_cities.select(*offers.columns).dropna(), CITY_HOUR, ["doc_id"])
         error = F.col("aqi") - F.col("observed_aqi")
         scores = (
             with_observed(steps.where(F.col("step").between(1, CORE_MODEL.horizon)), observed)
             .groupBy(
+                "id_location",
                 F.col("forecast_ts").cast("date").alias("observed_date"),
                 lead_day(F.col("step")).alias("lead_day"),
             )
@@ -210,7 +234,17 @@ def live_accuracy_stream(
                 F.max(F.abs(error)).alias("max_abs_error"),
             )
         )
-        accuracy.upsert(scores.withColumn("batch", F.lit(commit)), commit)
+        by_city.upsert(scores.withColumn("batch", F.lit(commit)), commit)
+        totals = (
+            by_city.read(dates)
+            .groupBy("observed_date", "lead_day")
+            .agg(
+                F.sum("n_pairs").alias("n_pairs"),
+                (F.sum(F.col("mae") * F.col("n_pairs")) / F.sum("n_pairs")).alias("mae"),
+                F.max("max_abs_error").alias("max_abs_error"),
+            )
+        )
+        accuracy.upsert(totals.withColumn("batch", F.lit(commit)), commit)
 
     job.run(stack(job.source("prior_forecasts").select(*REQUEST, "predictions"), offers), handle)
     return accuracy.read().drop("batch")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aqcast.operators.cities import listed_cities
-from aqcast.operators.documents import of_requests, time_span
+from aqcast.operators.documents import not_stored, of_requests
 from aqcast.operators.forecasts import request_hash
 from aqcast.operators.keyed import join_by_city, stack
 from aqcast.operators.messages import OK, encode_messages, rejected_messages
@@ -21,7 +21,7 @@ from aqcast.sources.providers import call_providers
 from aqcast.sources.schemas import FEEDS, REQUEST, REQUEST_COLUMNS
 from aqcast.sources.store import Store, Table
 from aqcast.sources.topics import DATA_STATUS, STARTER
-from aqcast.streaming.job import StreamJob
+from aqcast.streaming.job import Identity, StreamJob
 
 STORED, ALREADY_STORED = "stored", "already_stored"
 
@@ -65,20 +65,30 @@ def _outcomes(
     )
 
 
+def _needed_calls(
+    started: DataFrame, lines: DataFrame, parsed: DataFrame, held: DataFrame
+) -> DataFrame:
+    """No call is made for a request that is stored whole, or a feed that has a usable response."""
+    n_feeds = F.size(F.collect_set("feed")).alias("n_feeds")
+    whole = held.groupBy(*REQUEST).agg(n_feeds).where(F.col("n_feeds") == len(FEEDS))
+    calls = provider_calls(not_stored(started, whole), lines)
+    return calls.join(parsed.where("usable"), [*REQUEST, "feed"], "left_anti")
+
+
 def start_ingest(job: StreamJob, providers: Mapping[str, Provider] | None = None) -> StreamingQuery:
     """Start ingesting. See ``feed_ingest_stream``."""
     outcomes = ingest_outcomes_table(job.store)
 
     def handle(messages: DataFrame, commit: str) -> None:
         started = messages.where(F.col("verdict") == OK).select(*REQUEST)
-        inputs = job.inputs.during(*time_span(started))
+        inputs = job.inputs.around(started)
         responses = of_requests(inputs.read_for_parsing("feed_responses"), started)
         held, lines = of_requests(stored_keys(inputs), started), inputs.read("cities")
-        if providers:
-            fetched = job.store.responses()
-            fetched.commit(call_providers(provider_calls(started, lines), providers), commit)
-            responses = responses.unionByName(fetched.read_commit(commit))
         parsed = checkpointed(parse_responses(responses))
+        if providers:
+            fetched, calls = job.store.responses(), _needed_calls(started, lines, parsed, held)
+            fetched.commit(call_providers(checkpointed(calls), providers), commit)
+            parsed = parsed.unionByName(checkpointed(parse_responses(fetched.read_commit(commit))))
         # Logged first: on a replay, a request that this batch has stored must not look like one
         # that was stored before.
         outcomes.commit(_outcomes(started, lines, parsed, held), commit)
@@ -98,7 +108,7 @@ def start_ingest(job: StreamJob, providers: Mapping[str, Provider] | None = None
         acknowledgements = encode_messages(decided.where(is_whole), DATA_STATUS, request_hash())
         job.topic(DATA_STATUS).publish(acknowledgements, commit)
 
-    return job.start(job.first_messages(STARTER), handle)
+    return job.start(job.decoded_messages(STARTER), handle, Identity.of_messages())
 
 
 def feed_ingest_stream(
@@ -110,7 +120,7 @@ def feed_ingest_stream(
 ) -> DataFrame:
     """For each start message, store the request's three responses, all or none, and acknowledge.
 
-    Responses are those that have landed, and those fetched from ``providers`` if any are given.
+    Responses are those that have landed; any that are lacking are fetched from ``providers``.
     Appends to ``raw_<feed>`` and then publishes on ``data_status``. Bad messages and requests that
     cannot be stored go to ``quarantine``. Returns the outcome of every started request.
     """

@@ -2,27 +2,64 @@
 
 A job handles each micro-batch with the same operators as the batch jobs, and names every write
 after the batch. After a stop Spark replays the unfinished batch, and the writes that it had
-already made are skipped.
+already made are skipped. What a job must remember lies in tables and not in Spark's state store,
+so nothing expires and no row is ever too late.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from aqcast.functions.times import epoch_micros
+from aqcast.operators.documents import not_loaded
 from aqcast.operators.messages import OK, decode_messages, stamp_requests
 from aqcast.operators.ordering import slices
+from aqcast.session import run_together
 from aqcast.settings import Endpoint, StreamSettings
 from aqcast.sources.folders import Folder, checkpointed
 from aqcast.sources.inputs import Inputs
-from aqcast.sources.schemas import INPUT_TABLES, REQUEST
-from aqcast.sources.store import Store, no_rows
+from aqcast.sources.schemas import INPUT_TABLES
+from aqcast.sources.store import Partitioning, Store, Table, no_rows
 from aqcast.sources.topics import INNER_TOPICS, INPUT, Topic, gives_records, subscribe
 
 BatchHandler = Callable[[DataFrame, str], None]
 
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_BY_EVENT_DATE = Partitioning("event_date", "day")
+# By default a file source ignores a file that is dated a week before the newest one.
+_ANY_FILE_AGE = "36500d"
+
+
+@dataclass(frozen=True)
+class Identity:
+    """What makes the rows of a stream copies of each other.
+
+    Attributes:
+        key: The values that copies share.
+        time: An event time that they share too. Keys are kept by its date.
+        position: A number that they share and that follows arrival closely. Keys outside a batch's
+            span of it need not be read.
+    """
+
+    key: Column
+    time: Column
+    position: Column
+
+    @classmethod
+    def by_id(cls, row_id: str, time: str = "request_time") -> "Identity":
+        """Rows are copies if they have the same id."""
+        return cls(F.col(row_id), F.col(time), F.col(row_id))
+
+    @classmethod
+    def of_messages(cls) -> "Identity":
+        """Good messages are copies if they name one request, and bad ones if they share an id."""
+        is_bad = F.col("verdict") != OK
+        time = F.when(is_bad, F.col("sent_at")).otherwise(F.col("request_time"))
+        bad_id = F.when(is_bad, F.col("message_id")).alias("bad_id")
+        return cls(F.struct("id_location", "request_time", bad_id), time, epoch_micros(time))
 
 
 def log_source(spark: SparkSession, path: str) -> Endpoint:
@@ -59,7 +96,7 @@ class StreamJob:
     def source(self, table: str, topics: Sequence[str] = INNER_TOPICS) -> DataFrame:
         """An input table as a stream. A broker is asked only for ``topics`` of the message log."""
         source = self.settings.sources.get(table) or self._files_of(table)
-        reader = self.spark.readStream
+        reader = self._reader().option("maxOffsetsPerTrigger", self.settings.max_rows_per_batch)
         if limit := self.settings.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", limit)
         if not gives_records(source):
@@ -70,6 +107,14 @@ class StreamJob:
             return stamp_requests(subscribe(reader, source, [INPUT]))
         raise ValueError(f"{table} is not a topic, so it cannot be read from a broker")
 
+    def follow(self, table: Table) -> DataFrame:
+        """An append-only table of the output folder as a stream, each commit in one batch."""
+        files = log_source(self.spark, table.path)
+        return self._reader().load(format=files.format, schema=table.schema, **files.options)
+
+    def _reader(self) -> DataStreamReader:
+        return self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+
     def _files_of(self, table: str) -> Endpoint:
         path = self.inputs.path(table)
         if not path.endswith(".parquet"):
@@ -79,64 +124,59 @@ class StreamJob:
             path = f"{path[:-1]}[{path[-1]}]"
         return Endpoint("parquet", {"path": path})
 
-    def without_copies(self, stream: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The first row of each key. State expires by arrival time, so late rows are kept."""
-        return (
-            stream.withColumn("arrived_at", F.current_timestamp())
-            .withWatermark("arrived_at", self.settings.copy_memory)
-            .dropDuplicatesWithinWatermark(list(key))
-            .drop("arrived_at")
-        )
-
-    def first_messages(self, topic: str) -> DataFrame:
-        """A topic, decoded: one good message per request, and every bad message once."""
+    def decoded_messages(self, topic: str) -> DataFrame:
+        """A topic, decoded. Only a bad message keeps its payload."""
         messages = self.source("topic_messages", [topic]).where(F.col("topic") == topic)
-        is_bad = F.col("verdict") != OK
-        decoded = (
-            decode_messages(messages)
-            .withColumn("bad_id", F.when(is_bad, F.col("message_id")))
-            .withColumn("payload", F.when(is_bad, F.col("payload")))
-        )
-        return self.without_copies(decoded, [*REQUEST, "bad_id"])
+        payload = F.when(F.col("verdict") != OK, F.col("payload"))
+        return decode_messages(messages).withColumn("payload", payload)
 
     def start(
         self,
         stream: DataFrame,
         handle: BatchHandler,
-        output_mode: str = "append",
+        once_per: Identity | None = None,
         single_pass: bool = False,
     ) -> StreamingQuery:
         """Start calling ``handle(rows, commit name)`` for each micro-batch.
 
-        A batch is first computed whole and exactly once, which Spark's state needs even if a replay
-        skips every write. ``single_pass`` saves that for a stateless stream that is read just once.
+        With ``once_per``, the handler never gets a copy of a row, however much later it comes.
+        A batch is first computed whole, unless the handler reads it in a ``single_pass``.
         """
 
         def each_batch(batch: DataFrame, batch_id: int) -> None:
             # A union belongs to the session of its left side. That takes the batch out of the
             # stream's own session, where adaptive execution may be off.
             rows = no_rows(self.spark, batch.schema).union(batch)
-            if not single_pass:
-                rows = checkpointed(rows.hint("rebalance"))
-                if rows.isEmpty():
-                    return
-            handle(rows, f"{self.name}-{batch_id:09d}")
+            commit = f"{self.name}-{batch_id:09d}"
+            if once_per:
+                self._handle_unseen(rows, commit, handle, once_per)
+            elif single_pass:
+                handle(rows, commit)
+            elif not (rows := checkpointed(rows.hint("rebalance"))).isEmpty():
+                handle(rows, commit)
 
         interval = self.settings.trigger_interval
-        writer = (
+        return (
             stream.writeStream.foreachBatch(each_batch)
-            .outputMode(output_mode)
             .option("checkpointLocation", self.store.path(f"checkpoints/{self.name}"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+            .start()
         )
-        # Expired state can wait for the next batch with rows. A query keeps the settings that
-        # the session has when it starts.
-        idle_batches = self.spark.conf.get(_IDLE_BATCHES)
-        self.spark.conf.set(_IDLE_BATCHES, "false")
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(_IDLE_BATCHES, idle_batches)
+
+    def _handle_unseen(
+        self, batch: DataFrame, commit: str, handle: BatchHandler, identity: Identity
+    ) -> None:
+        """Handle one row of each key that is not in ``seen/<job>``, and add those keys to it."""
+        marks = {"key": identity.key, "day": identity.time.cast("date"), "at": identity.position}
+        rows = checkpointed(batch.withColumns(marks).dropDuplicates(["key"]))
+        seen = self.store.table(f"seen/{self.name}", rows.select(*marks).schema, _BY_EVENT_DATE)
+        if set(seen.commits()) - {commit}:
+            days, *span = rows.agg(F.collect_set("day"), F.min("at"), F.max("at")).first()
+            earlier = seen.read(days, without=commit).where(F.col("at").between(*span))
+            rows = checkpointed(rows.join(earlier, "key", "left_anti"))
+        if not rows.isEmpty():
+            remember = partial(seen.commit, rows, commit)
+            run_together(self.spark, partial(handle, rows.select(*batch.columns), commit), remember)
 
     def run(self, stream: DataFrame, handle: BatchHandler, **options) -> None:
         """Like ``start``, and wait until the job ends."""
@@ -153,27 +193,26 @@ class StreamJob:
         n_batches: int,
         handle: BatchHandler,
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        has_copies: bool = False,
+        once_per: Identity | None = None,
+        topics: Sequence[str] = INNER_TOPICS,
     ) -> None:
         """Run a job whose result depends on the order in which rows arrive.
 
         A live source is in that order by nature. The files of a stored table need not be, so its
-        rows that have not been seen yet are fed through an inbox in ``n_batches`` spans of ids.
-        ``narrow`` first reduces each row to what the job needs.
+        rows are fed through an inbox in ``n_batches`` spans of ids, or more if they are many. A row
+        is new if its id is not in the inbox, also when greater ids are. ``narrow`` first reduces
+        each row to what the job needs.
         """
         if self.is_live(table):
-            stream = narrow(self.source(table))
-            self.run(self.without_copies(stream, [arrival_id]) if has_copies else stream, handle)
+            self.run(narrow(self.source(table, topics)), handle, once_per=once_per)
             return
-        stored, arrival = self.inputs.read(table), F.col(arrival_id)
-        rows = narrow(stored).distinct() if has_copies else narrow(stored)
-        inbox = self.store.table(f"inbox/{self.name}", rows.schema)
-        files = log_source(self.spark, inbox.path)
-        reader = self.spark.readStream.schema(rows.schema)
-        stream = reader.load(format=files.format, **files.options)
-        delivered = max(map(int, inbox.commits()), default=None)
-        if delivered is not None:
+        pending, arrival = self.inputs.read_for_parsing(table), F.col(arrival_id)
+        inbox = self.store.table(f"inbox/{self.name}", narrow(pending).schema)
+        stream = self.follow(inbox)
+        if inbox.commits():
             self.run(stream, handle)
-        for first, last in slices(stored, arrival, n_batches, after=delivered):
-            inbox.commit(rows.where(arrival.between(first, last)), str(last))
+            pending = not_loaded(pending, inbox.read(), arrival_id)
+        for span in slices(pending, arrival, n_batches, self.settings.max_rows_per_batch):
+            rows = narrow(pending.where(arrival.between(*span)))
+            inbox.commit(rows.distinct() if once_per else rows, inbox.next_number())
             self.run(stream, handle)

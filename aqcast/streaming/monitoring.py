@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from aqcast.functions.times import in_micros, micros_between
 from aqcast.operators.bundles import feed_list
@@ -13,9 +14,11 @@ from aqcast.operators.keyed import keep_last, stack
 from aqcast.operators.messages import OK, decode_messages
 from aqcast.settings import StreamSettings
 from aqcast.sources.schemas import FEEDS, REQUEST, REQUEST_COLUMNS
-from aqcast.sources.store import BY_REQUEST_DATE, Partitioning, UpsertTable
+from aqcast.sources.store import BY_REQUEST_DATE, Partitioning, Store, UpsertTable
 from aqcast.sources.topics import DATA_STATUS, OUTPUT, STARTER
-from aqcast.streaming.job import StreamJob
+from aqcast.streaming.job import Identity, StreamJob
+
+REPLY_DEADLINE = timedelta(seconds=120)
 
 _EVENTS = f"""{REQUEST_COLUMNS}, topic string, verdict string, sent_at timestamp_ntz,
     message_id bigint"""
@@ -25,6 +28,7 @@ _HEALTH = """topic string, window_start timestamp_ntz, n_messages bigint, n_ok b
     n_malformed bigint, n_bad_status bigint, alarm boolean"""
 _BUNDLES = f"""{REQUEST_COLUMNS}, traffic_doc_id bigint, air_doc_id bigint, weather_doc_id bigint,
     missing_feeds string, ready_at timestamp_ntz"""
+_COUNTED_VERDICTS = (OK, "malformed", "bad_status")
 _BY_WINDOW_MONTH = Partitioning("window_month", "trunc(CAST(window_start AS DATE), 'MONTH')")
 
 
@@ -52,36 +56,58 @@ def _track(events: DataFrame, deadline: timedelta) -> DataFrame:
     )
 
 
+def request_outcomes_table(store: Store) -> UpsertTable:
+    """How each started request stands."""
+    newest = partial(keep_last, key=REQUEST, order=["batch"])
+    return UpsertTable(store.table("request_outcomes", _TRACKED, BY_REQUEST_DATE), newest)
+
+
+def start_tracker(job: StreamJob, deadline: timedelta = REPLY_DEADLINE) -> StreamingQuery:
+    """Start tracking requests. See ``request_tracking_stream``."""
+    events = job.store.table("request_events", _EVENTS, BY_REQUEST_DATE)
+    outcomes = request_outcomes_table(job.store)
+
+    def handle(batch: DataFrame, commit: str) -> None:
+        events.commit(batch.distinct(), commit)
+        mentioned = of_requests(events.read(BY_REQUEST_DATE.values_in(batch)), batch)
+        outcomes.upsert(_track(mentioned, deadline).withColumn("batch", F.lit(commit)), commit)
+
+    verdict = F.col("verdict")
+    counts = (verdict == OK) | ((verdict == "bad_status") & (F.col("topic") == DATA_STATUS))
+    messages = decode_messages(job.source("topic_messages")).where(counts)
+    return job.start(messages.select(*events.schema.names), handle)
+
+
 def request_tracking_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     settings: StreamSettings = StreamSettings(),
-    deadline: timedelta = timedelta(seconds=120),
+    deadline: timedelta = REPLY_DEADLINE,
 ) -> DataFrame:
     """Keep ``request_outcomes`` up to date: each started request as ok, failed or timed out.
 
     Messages count by when they were sent, whenever they arrive. So they are kept by request date,
-    and a batch judges again the requests that it mentions. A request stands as timed out until
-    its answers have come in.
+    and a batch judges and writes again only the requests that it mentions. A request stands as
+    timed out until its answers have come in.
     """
     job = StreamJob("tracking", spark, data_dir, output_dir, settings)
-    events = job.store.table("request_events", _EVENTS, BY_REQUEST_DATE)
-    outcomes = UpsertTable(
-        job.store.table("request_outcomes", _TRACKED, BY_REQUEST_DATE),
-        partial(keep_last, key=REQUEST, order=["batch"]),
+    start_tracker(job, deadline).awaitTermination()
+    return request_outcomes_table(job.store).read().drop("batch")
+
+
+def _summed_windows(counts: DataFrame) -> DataFrame:
+    n_failed = F.col("n_messages") - F.col("n_ok")
+    return (
+        counts.groupBy("topic", "window_start")
+        .agg(*[F.sum(f"n_{kind}").alias(f"n_{kind}") for kind in ("messages", *_COUNTED_VERDICTS)])
+        .withColumn("alarm", (n_failed >= 3) & (5 * n_failed > F.col("n_messages")))
     )
 
-    def handle(batch: DataFrame, commit: str) -> None:
-        events.commit(batch.distinct(), commit)
-        mentioned = of_requests(events.read(BY_REQUEST_DATE.values_in(batch)), batch)
-        outcomes.upsert(_track(mentioned, deadline).withColumn("batch", F.lit(commit)), commit)
 
-    verdict = F.col("verdict")
-    counts = (verdict == OK) | ((verdict == "bad_status") & (F.col("topic") == DATA_STATUS))
-    messages = decode_messages(job.source("topic_messages")).where(counts)
-    job.run(messages.select(*events.schema.names), handle)
-    return outcomes.read().drop("batch")
+def topic_health_table(store: Store) -> UpsertTable:
+    """The counts and the alarm of each topic and window."""
+    return UpsertTable(store.table("topic_health", _HEALTH, _BY_WINDOW_MONTH), _summed_windows)
 
 
 def service_health_stream(
@@ -93,51 +119,46 @@ def service_health_stream(
     """Keep ``topic_health`` up to date: each topic's last hour, every quarter of an hour.
 
     A window raises an alarm if at least three of its messages, and more than a fifth, are not ok.
-    Windows stay open for late messages, at a cost of 96 rows of state per topic and day.
+    A message is added to its windows however late it comes.
     """
     job = StreamJob("health", spark, data_dir, output_dir, settings)
-    health = UpsertTable(
-        job.store.table("topic_health", _HEALTH, _BY_WINDOW_MONTH),
-        partial(keep_last, key=["topic", "window_start"], order=["n_messages"]),
-    )
+    health = topic_health_table(job.store)
+    counts = {f"n_{kind}": (F.col("verdict") == kind).cast("int") for kind in _COUNTED_VERDICTS}
+    window_start = F.window("sent_at", "1 hour", "15 minutes")["start"]
+
+    def handle(messages: DataFrame, commit: str) -> None:
+        counted = messages.withColumns({"n_messages": F.lit(1), **counts})
+        health.upsert(_summed_windows(counted.withColumn("window_start", window_start)), commit)
+
     decoded = decode_messages(job.source("topic_messages"))
     messages = decoded.select("message_id", "topic", "sent_at", "verdict")
-    n_failed = F.col("n_messages") - F.col("n_ok")
-    windows = (
-        job.without_copies(messages, ["message_id"])
-        .groupBy("topic", F.window("sent_at", "1 hour", "15 minutes"))
-        .agg(
-            F.count("*").alias("n_messages"),
-            *[
-                F.count_if(F.col("verdict") == verdict).alias(f"n_{verdict}")
-                for verdict in (OK, "malformed", "bad_status")
-            ],
-        )
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("alarm", (n_failed >= 3) & (5 * n_failed > F.col("n_messages")))
-        .drop("window")
-    )
-    job.run(windows, health.upsert, output_mode="update")
+    job.run(messages, handle, once_per=Identity.by_id("message_id", "sent_at"))
     return health.read()
 
 
-def _first_of_each_feed(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy(*REQUEST).agg(*[F.min(feed).alias(feed) for feed in FEEDS])
-
-
 def _bundles(arrivals: DataFrame) -> DataFrame:
+    """Each request's first document of every feed. Merging merged parts gives the same result."""
+
     def is_missing(feed: str) -> Column:
         return F.col(feed).isNull()
 
     last_stored = F.greatest(*[F.col(feed)["stored_at"] for feed in FEEDS])
     return (
-        _first_of_each_feed(arrivals)
+        arrivals.groupBy(*REQUEST)
+        .agg(*[F.min(feed).alias(feed) for feed in FEEDS])
         .withColumns({f"{feed}_doc_id": F.col(feed)["doc_id"] for feed in FEEDS})
         .withColumn("missing_feeds", feed_list(is_missing))
         .withColumn("ready_at", F.when(F.col("missing_feeds") == "", last_stored))
     )
 
 
+def bundles_table(store: Store) -> UpsertTable:
+    """Every request seen, with its documents so far and its missing feeds."""
+    documents = [f"{feed} struct<doc_id: bigint, stored_at: timestamp_ntz>" for feed in FEEDS]
+    schema = ", ".join([_BUNDLES, *documents])
+    return UpsertTable(store.table("bundles", schema, BY_REQUEST_DATE), _bundles)
+
+
 def feed_bundle_stream(
     spark: SparkSession,
     data_dir: str,
@@ -145,11 +166,10 @@ def feed_bundle_stream(
     settings: StreamSettings = StreamSettings(),
     deadline: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
-    """Release each request to ``bundles``, once, when all three of its feeds have been stored.
+    """Keep ``bundles`` up to date: each request's three documents, or the feeds that it lacks.
 
-    Only documents stored within the deadline of their request count. What has come so far is kept
-    in ``bundle_arrivals``, and once the job has caught up, ``partial_bundles`` names what is still
-    missing. Returns every request seen, with its documents and its missing feeds.
+    Only documents stored within the deadline of their request count. The batch that makes a bundle
+    whole also appends its request to ``released_requests``, once. Returns ``bundles``.
     """
     job = StreamJob("bundles", spark, data_dir, output_dir, settings)
     on_time = F.col("stored_at") - F.col("request_time") <= F.lit(deadline)
@@ -157,17 +177,15 @@ def feed_bundle_stream(
     stream = stack(
         *[job.source(f"raw_{feed}").select(*REQUEST, document.alias(feed)) for feed in FEEDS]
     )
-    arrivals = job.store.table("bundle_arrivals", stream.schema, BY_REQUEST_DATE)
-    released = job.store.table("bundles", _BUNDLES, BY_REQUEST_DATE)
+    bundles = bundles_table(job.store)
+    released = job.store.table("released_requests", REQUEST_COLUMNS, BY_REQUEST_DATE)
 
     def handle(batch: DataFrame, commit: str) -> None:
-        arrivals.commit(_first_of_each_feed(batch), commit)
+        bundles.upsert(_bundles(batch), commit)
         dates = BY_REQUEST_DATE.values_in(batch)
-        mentioned = _bundles(of_requests(arrivals.read(dates), batch))
+        mentioned = bundles.read(dates, keys=batch.select(*REQUEST))
         whole = mentioned.where(F.col("ready_at").isNotNull())
         released.commit(released.unseen(whole, REQUEST, dates), commit)
 
     job.run(stream, handle)
-    bundles = _bundles(arrivals.read()).select(*released.schema.names)
-    job.store.save("partial_bundles", bundles.where(F.col("ready_at").isNull()))
-    return bundles
+    return bundles.read().drop(*FEEDS)

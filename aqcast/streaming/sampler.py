@@ -7,18 +7,37 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aqcast.functions.times import in_micros, time_literal
+from aqcast.operators.documents import time_span
 from aqcast.operators.samples import earliest_of_hour, is_valid_sample, with_level
 from aqcast.session import run_together
 from aqcast.settings import CORE_MODEL, Model, StreamSettings
 from aqcast.sources.schemas import SPEEDS
-from aqcast.sources.store import BY_HOUR_DATE, Partitioning, UpsertTable
-from aqcast.streaming.job import StreamJob
+from aqcast.sources.store import BY_HOUR_DATE, Partitioning, Store, UpsertTable
+from aqcast.streaming.job import Identity, StreamJob
 
 _READINGS = f"""id_location bigint, hour_ts timestamp_ntz, sample_id bigint, traffic_level double,
     n_samples bigint, request_time timestamp_ntz, request_data {SPEEDS}"""
 _SPELLS = """id_location bigint, start_time timestamp_ntz, end_time timestamp_ntz,
     n_samples bigint, max_excess double"""
-_BY_START_DATE = Partitioning("start_date", "CAST(start_time AS DATE)")
+_BY_END_DATE = Partitioning("end_date", "CAST(end_time AS DATE)")
+
+
+def traffic_readings_table(store: Store) -> UpsertTable:
+    """Each city's earliest valid sample of every hour."""
+    merge = partial(earliest_of_hour, n_samples=F.sum("n_samples"))
+    return UpsertTable(store.table("traffic_readings", _READINGS, BY_HOUR_DATE), merge)
+
+
+def congestion_spells_table(store: Store) -> UpsertTable:
+    """The spells so far. One that has grown is written again whole, and hides those it covers."""
+
+    def uncovered(spells: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("id_location").orderBy("start_time", F.desc("n_samples"))
+        reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        covered = (F.col("end_time") <= reached).eqNullSafe(True)
+        return spells.withColumn("covered", covered).where(~F.col("covered"))
+
+    return UpsertTable(store.table("congestion_spells", _SPELLS, _BY_END_DATE), uncovered)
 
 
 def traffic_sampler_stream(
@@ -35,8 +54,7 @@ def traffic_sampler_stream(
     replace its hour's reading. Invalid ones go to ``quarantine/samples``.
     """
     job = StreamJob("sampler", spark, data_dir, output_dir, settings)
-    merge = partial(earliest_of_hour, n_samples=F.sum("n_samples"))
-    readings = UpsertTable(job.store.table("traffic_readings", _READINGS, BY_HOUR_DATE), merge)
+    readings = traffic_readings_table(job.store)
     samples = job.source("traffic_samples")
     if start:
         samples = samples.where(F.col("request_time") >= time_literal(start))
@@ -54,7 +72,7 @@ def traffic_sampler_stream(
             partial(job.quarantine, "samples", invalid, commit),
         )
 
-    job.run(job.without_copies(samples, ["sample_id"]), handle)
+    job.run(samples, handle, once_per=Identity.by_id("sample_id"))
     return readings.read().drop("request_time", "request_data")
 
 
@@ -67,16 +85,14 @@ def _spell_totals() -> list[Column]:
     ]
 
 
-def _join_spells(pieces: DataFrame, max_pause: timedelta, within_day: bool = False) -> DataFrame:
+def _join_spells(pieces: DataFrame, max_pause: timedelta) -> DataFrame:
     """Join a city's pieces of spells that overlap or lie at most ``max_pause`` apart."""
-    key = ["id_location", "day"] if within_day else ["id_location"]
-    in_order = Window.partitionBy(*key).orderBy("start_time")
+    in_order = Window.partitionBy("id_location").orderBy("start_time")
     reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.withColumn("day", F.col("start_time").cast("date"))
-        .withColumn("after_pause", F.col("start_time") - reached > F.lit(max_pause))
+        pieces.withColumn("after_pause", F.col("start_time") - reached > F.lit(max_pause))
         .withColumn("spell_no", F.count_if("after_pause").over(in_order))
-        .groupBy(*key, "spell_no")
+        .groupBy("id_location", "spell_no")
         .agg(*_spell_totals())
         .select(*pieces.columns)
     )
@@ -94,15 +110,11 @@ def congestion_watch_stream(
     """Find the spells in which a city's traffic is well above the profile that forecasts assume.
 
     A spell lasts while samples more than ``min_excess`` above it follow each other within
-    ``max_pause``. ``congestion_by_day`` holds each spell as one piece per day, so that a batch,
-    however late, rewrites only its own dates. Whole spells go to ``congestion_spells`` when the
-    job has caught up.
+    ``max_pause``. Each batch writes to ``congestion_spells`` the whole spells that its samples
+    start, extend or join, also those that are still open.
     """
     job = StreamJob("congestion", spark, data_dir, output_dir, settings)
-    join_within_day = partial(_join_spells, max_pause=max_pause, within_day=True)
-    pieces = UpsertTable(
-        job.store.table("congestion_by_day", _SPELLS, _BY_START_DATE), join_within_day
-    )
+    spells = congestion_spells_table(job.store)
     time = F.col("request_time")
     excess = F.col("traffic_level") - job.inputs.usual_traffic(model).at(time)
     high = (
@@ -121,7 +133,10 @@ def congestion_watch_stream(
             .agg(*_spell_totals())
             .drop("window")
         )
-        pieces.upsert(join_within_day(windows), commit)
+        in_reach = str((time_span(samples)[0] - max_pause).date())
+        end_dates = [day for day in spells.parts.live_folders() if day >= in_reach]
+        known = spells.read(end_dates, keys=samples.select("id_location").distinct())
+        spells.upsert(_join_spells(known.unionByName(windows), max_pause).subtract(known), commit)
 
-    job.run(job.without_copies(high, ["sample_id"]), handle)
-    return job.store.save("congestion_spells", _join_spells(pieces.read(), max_pause))
+    job.run(high, handle, once_per=Identity.by_id("sample_id"))
+    return spells.read()

@@ -1,66 +1,52 @@
-"""The running service, as one job or as three linked ones."""
+"""The running service, as one job or as several linked ones."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from aqcast.operators.answers import COMPUTED, decide_answers, is_answered, with_served_forecast
 from aqcast.operators.bundles import READY, bundle_feeds, ready_bundles, with_readiness
 from aqcast.operators.cities import ACCEPTED, gate_requests
 from aqcast.operators.documents import not_stored, of_requests, stored_then_landed, time_span
-from aqcast.operators.forecasts import forecast_documents
 from aqcast.operators.keyed import stack
 from aqcast.operators.messages import encode_messages
 from aqcast.operators.ordering import BEFORE_ALL_IDS
 from aqcast.operators.responses import parse_responses, usable_documents
+from aqcast.plans.common import ForecastWriter
 from aqcast.session import run_together
 from aqcast.settings import CORE_MODEL, MAX_AGE, Model, Provider, StreamSettings
 from aqcast.sources.folders import checkpointed
+from aqcast.sources.inputs import Inputs
 from aqcast.sources.schemas import REQUEST, REQUEST_COLUMNS
 from aqcast.sources.store import Store
 from aqcast.sources.topics import DATA_STATUS, OUTPUT, STARTER, Topic
 from aqcast.streaming.coordinator import routes_table, start_coordinator
 from aqcast.streaming.ingest import ingest_outcomes_table, start_ingest
-from aqcast.streaming.job import StreamJob, log_source
+from aqcast.streaming.job import Identity, StreamJob, log_source
+from aqcast.streaming.monitoring import start_tracker
+from aqcast.streaming.relay import misses_table, start_relay
 from aqcast.streaming.worker import start_worker, worker_outcomes_table
 
 _ANSWERS = f"""request_id bigint, {REQUEST_COLUMNS}, outcome string,
     source_request_time timestamp_ntz"""
 
 
-class _Bundler:
-    """Finds the bundles of a batch's requests, from stored documents or else from responses.
-
-    A live job looks afresh for each batch. A stored backlog is bundled once, with its first batch.
-    """
-
-    def __init__(self, job: StreamJob, model: Model):
-        self._inputs, self._model = job.inputs, model
-        self._is_live = job.is_live("forecast_requests")
-        self._backlog: DataFrame | None = None
-
-    def __call__(self, requests: DataFrame) -> DataFrame:
-        if self._is_live:
-            return self._bundle(requests)
-        if self._backlog is None:
-            pending = F.col("request_id") >= requests.agg(F.min("request_id")).first()[0]
-            self._backlog = self._bundle(self._inputs.read("forecast_requests").where(pending))
-        return self._backlog
-
-    def _bundle(self, requests: DataFrame) -> DataFrame:
-        inputs = self._inputs.during(*time_span(requests))
-        responses = of_requests(inputs.read_for_parsing("feed_responses"), requests)
-        parsed = checkpointed(parse_responses(responses))
-        documents = {
-            feed: stored_then_landed(of_requests(stored, requests), usable_documents(parsed, feed))
-            for feed, stored in inputs.raw_documents().items()
-        }
-        bundles = bundle_feeds(documents, inputs.usual_traffic(self._model), self._model)
-        return checkpointed(bundles.select(*REQUEST, "seed_aqi", "traffic", "weather", "verdict"))
+def _bundles_of(requests: DataFrame, inputs: Inputs, model: Model) -> DataFrame:
+    """The bundles of a batch's requests, from stored documents or else from responses."""
+    inputs = inputs.around(requests)
+    responses = of_requests(inputs.read_for_parsing("feed_responses"), requests)
+    parsed = checkpointed(parse_responses(responses))
+    documents = {
+        feed: stored_then_landed(of_requests(stored, requests), usable_documents(parsed, feed))
+        for feed, stored in inputs.raw_documents().items()
+    }
+    bundles = bundle_feeds(documents, inputs.usual_traffic(model), model)
+    return checkpointed(bundles.select(*REQUEST, "seed_aqi", "traffic", "weather", "verdict"))
 
 
 def _answers(
@@ -103,12 +89,12 @@ def forecast_service_stream(
     """
     job = StreamJob("service", spark, data_dir, output_dir, settings)
     answers, forecasts = job.store.table("answers", _ANSWERS), job.store.forecasts()
-    bundles_of = _Bundler(job, model)
+    writer = ForecastWriter(job.inputs, job.store)
 
     def handle(requests: DataFrame, commit: str) -> None:
         bundles, gated, (earliest, _) = run_together(
             spark,
-            partial(bundles_of, requests),
+            partial(_bundles_of, requests, job.inputs, model),
             partial(gate_requests, requests, job.inputs.read("cities")),
             partial(time_span, requests),
         )
@@ -125,13 +111,14 @@ def forecast_service_stream(
         )
         run_together(
             spark,
-            partial(forecasts.commit, forecast_documents(ready, model), commit),
+            partial(writer.commit, ready, model, commit),
             partial(job.quarantine, "requests", rejected, commit),
         )
         replies = with_served_forecast(decided, forecasts.read_since(oldest_fresh_date))
         job.topic(OUTPUT).publish(encode_messages(replies, OUTPUT, F.col("request_id")), commit)
 
-    job.run_in_order("forecast_requests", "request_id", n_batches, handle, has_copies=True)
+    once_per = Identity.by_id("request_id")
+    job.run_in_order("forecast_requests", "request_id", n_batches, handle, once_per=once_per)
     return with_served_forecast(answers.read(), forecasts.read(), "left").select(
         *answers.schema.names,
         F.array_max("predictions").alias("peak_aqi"),
@@ -139,6 +126,18 @@ def forecast_service_stream(
     )
 
 
+def _run_until_one_ends(*starts: Callable[[], StreamingQuery]) -> None:
+    queries = []
+    try:
+        for start in starts:
+            queries.append(start())
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def live_broker_service(
     spark: SparkSession,
     data_dir: str,
@@ -152,35 +151,31 @@ def live_broker_service(
     """Run the coordinator, the ingest manager and the compute manager, linked by their topics.
 
     With a broker as the sink and as the source of ``topic_messages``, they talk through it.
-    Otherwise each follows the topic log of the one before. With a trigger interval all three run
-    until one of them ends; without, each in turn works off what has arrived.
+    Otherwise each follows the topic log of the one before; older messages are not replayed. A relay
+    answers the requests that come while their city's forecast is being made, and a tracker keeps
+    ``request_outcomes``, where a stuck request shows. With a trigger interval all five jobs run
+    until one of them ends; without, they take turns to work off what has arrived.
 
-    Returns each request's way through the three stages, and whether a reply was published.
+    Returns each request's way through the stages, the time of the request that it ``follows``, and
+    whether a reply was published.
     """
     store = Store(spark, output_dir)
 
-    def follower(name: str, topic: str) -> StreamJob:
-        linked = {"topic_messages": log_source(spark, Topic(store, topic).log.path)}
+    def job(name: str, log: str = "topics") -> StreamJob:
+        linked = {"topic_messages": log_source(spark, store.path(log))}
         own_settings = replace(settings, sources={**linked, **settings.sources})
         return StreamJob(name, spark, data_dir, store.root, own_settings)
 
-    coordinator = StreamJob("coordinator", spark, data_dir, store.root, settings)
-    starts = [
-        partial(start_coordinator, coordinator, max_age),
-        partial(start_ingest, follower("ingest", STARTER), providers),
-        partial(start_worker, follower("worker", DATA_STATUS), model, registry_dir),
-    ]
-    queries = []
-    try:
-        for start in starts:
-            queries.append(start())
-            if not settings.trigger_interval:
-                queries[-1].awaitTermination()
-        while not any(query.awaitTermination(timeout=1) for query in queries):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
+    coordinator = partial(start_coordinator, job("coordinator"), max_age, relayed=True)
+    ingest = partial(start_ingest, job("ingest", f"topics/{STARTER}"), providers)
+    worker = partial(start_worker, job("worker", f"topics/{DATA_STATUS}"), model, registry_dir)
+    relay, tracker = partial(start_relay, job("relay")), partial(start_tracker, job("tracking"))
+    if settings.trigger_interval:
+        _run_until_one_ends(coordinator, ingest, worker, relay, tracker)
+    else:
+        # The second turns are for the requests that the relay starts when their leader has failed.
+        for start in (coordinator, ingest, worker, relay, ingest, worker, tracker):
+            start().awaitTermination()
 
     ingests = ingest_outcomes_table(store).read().select(*REQUEST, F.col("outcome").alias("ingest"))
     computes = worker_outcomes_table(store).read().withColumnRenamed("outcome", "compute")
@@ -190,6 +185,7 @@ def live_broker_service(
     return (
         routes_table(store)
         .read()
+        .join(misses_table(store).read().select("request_id", "follows"), "request_id", "left")
         .join(ingests, REQUEST, "left")
         .join(computes, REQUEST, "left")
         .join(replies.distinct(), REQUEST, "left")
@@ -197,6 +193,7 @@ def live_broker_service(
             "request_id",
             *REQUEST,
             "route",
+            "follows",
             F.when(was_started, F.col("ingest")).alias("ingest_outcome"),
             F.when(was_started, F.col("compute")).alias("compute_outcome"),
             answered.alias("answered"),

@@ -10,17 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 from aqcast.functions.arrays import array_sum
 from aqcast.models.registry import Registry
 from aqcast.operators.bundles import READY, bundle_feeds, ready_bundles, with_readiness
-from aqcast.operators.documents import of_requests, stored_then_landed, time_span
-from aqcast.operators.forecasts import forecast_documents
+from aqcast.operators.documents import of_requests, stored_then_landed
 from aqcast.operators.messages import OK, encode_messages, rejected_messages
 from aqcast.operators.prepared import prepared_documents
+from aqcast.plans.common import ForecastWriter
 from aqcast.session import run_together
 from aqcast.settings import CORE_MODEL, Model, StreamSettings
 from aqcast.sources.folders import checkpointed
 from aqcast.sources.schemas import FEEDS, REQUEST, REQUEST_COLUMNS
 from aqcast.sources.store import Store, Table
 from aqcast.sources.topics import DATA_STATUS, OUTPUT
-from aqcast.streaming.job import StreamJob
+from aqcast.streaming.job import Identity, StreamJob
 
 PUBLISHED = "published"
 
@@ -34,6 +34,7 @@ def start_worker(job: StreamJob, model: Model, registry_dir: str | None = None)
     """Start forecasting. See ``forecast_worker_stream``."""
     store = job.store
     outcomes, forecasts = worker_outcomes_table(store), store.forecasts()
+    writer = ForecastWriter(job.inputs, store)
 
     def serving_model() -> Model:
         if registry_dir is None:
@@ -43,9 +44,8 @@ def start_worker(job: StreamJob, model: Model, registry_dir: str | None = None)
 
     def handle(messages: DataFrame, commit: str) -> None:
         requests = messages.where(F.col("verdict") == OK).select(*REQUEST)
-        first, last = time_span(requests)
-        inputs = job.inputs.during(first, last)
-        ingested = {feed: store.raw(feed).read_since(first.date()) for feed in FEEDS}
+        inputs = job.inputs.around(requests)
+        ingested = {feed: store.raw(feed).read(inputs.dates()) for feed in FEEDS}
         documents = {
             feed: of_requests(stored_then_landed(stored, ingested[feed]), requests)
             for feed, stored in inputs.raw_documents().items()
@@ -63,7 +63,7 @@ def start_worker(job: StreamJob, model: Model, registry_dir: str | None = None)
         failed = decided.where(outcome != PUBLISHED).withColumnRenamed("outcome", "reason")
         run_together(
             job.spark,
-            partial(forecasts.commit, forecast_documents(ready, serving_model()), commit),
+            partial(writer.commit, ready, serving_model(), commit),
             *[partial(store.prepared(feed).commit, prepared[feed], commit) for feed in FEEDS],
             partial(job.quarantine, "messages", rejected_messages(messages), commit),
             partial(job.quarantine, "unready_requests", failed, commit),
@@ -71,7 +71,7 @@ def start_worker(job: StreamJob, model: Model, registry_dir: str | None = None)
         replies = encode_messages(forecasts.read_commit(commit), OUTPUT, F.col("doc_id"))
         job.topic(OUTPUT).publish(replies, commit)
 
-    return job.start(job.first_messages(DATA_STATUS), handle)
+    return job.start(job.decoded_messages(DATA_STATUS), handle, Identity.of_messages())
 
 
 def forecast_worker_stream(

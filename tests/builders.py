@@ -141,3 +141,10 @@ def message(message_id: int, topic: str, payload: bytes | dict | None, **more) -
         payload = json.dumps(payload).encode()
     row = {"message_id": message_id, "topic": topic, "partition_no": 0, "offset_no": message_id}
     return row | {"sent_at": MONDAY, "id_location": 1, "payload": payload} | more
+
+
+def signal(message_id: int, topic: str, time: datetime, id_location: int = 1, **members) -> dict:
+    """A good message of a topic about the request at ``time``."""
+    status = "START" if topic == "starter" else "GREAT"
+    payload = {"request_time": time.isoformat(), "status": status, **members}
+    return message(message_id, topic, payload, id_location=id_location)

@@ -215,12 +215,23 @@ class _Maker:
                 row = sample(next(self.ids), time, id_location=id_location)
                 self.add("traffic_samples", row | {"request_data": self.speeds()})
 
+    def playback(self) -> None:
+        statuses = [200, 200, None, 429, 500, 599, 600, 204, 404]
+        feeds = ("air", "traffic", "weather", "Air")
+        for asked, feed in itertools.product(self.tables["forecast_requests"], feeds):
+            for attempt_no in self.dice.sample([0, 1, 1, 2, 3, 4], 4):
+                row = asked | {"playback_id": -next(self.ids), "feed": feed}
+                row["attempt_no"], row["http_status"] = attempt_no, self.dice.choice(statuses)
+                row["body"] = self.dice.choice([None, "", "{}", "Forlì"])
+                self.tables["provider_playback"].append(row)
+
 
 def rough_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of each table, in arrival order."""
     maker = _Maker(seed)
     maker.requests()
     maker.samples()
+    maker.playback()
     maker.tables["cities"] = [
         city(2, 1, "Old name"),
         city(3, 2, ' Borgo "Alto", al\nLago ', prov="vd"),

@@ -62,10 +62,11 @@ def test_values_at_ranks(rows, entries):
 
 def test_slices_cover_what_is_pending_once(spark):
     ids = spark.range(0, 100, 3)
-    spans = slices(ids, F.col("id"), 3, after=9)
+    spans = slices(ids.where("id > 9"), F.col("id"), 3)
     assert len(spans) == 3
     assert [i for first, last in spans for i in range(first, last + 1)] == list(range(12, 100))
-    assert slices(ids, F.col("id"), 3, after=99) == []
+    assert slices(ids.where("id > 99"), F.col("id"), 3) == []
+    assert len(slices(ids, F.col("id"), 3, max_rows=5)) == 7
 
 
 def test_a_large_city_table_is_joined_with_salt(spark, rough_dir, monkeypatch, capsys):

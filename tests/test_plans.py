@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from aqcast.cli import find_jobs
 from aqcast.operators.messages import ok_messages
 from aqcast.sources.inputs import Inputs
+from aqcast.sources.schemas import REQUEST_COLUMNS
 from aqcast.sources.store import Store
-from tests.builders import HOUR, MONDAY
+from tests.builders import HOUR, MONDAY, document, write_tables
 from tests.compare import assert_same, stated
 from tests.rough_data import START
 
@@ -76,6 +77,27 @@ def test_a_period_is_read_by_its_span_of_ids(spark, sample_dir, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(doc_id.*LessThanOrEqual\(doc_id", plan)
 
 
+def test_a_late_request_adds_only_the_ids_of_its_own_hour(spark, tmp_path, plan_of):
+    documents = [document(number, MONDAY + number // 2 * HOUR, None) for number in range(200)]
+    inputs = Inputs(spark, write_tables(tmp_path, raw_air=documents))
+    batch = spark.createDataFrame([(1, MONDAY + HOUR), (1, MONDAY + 99 * HOUR)], REQUEST_COLUMNS)
+
+    def pushed_bounds() -> list[int]:
+        [pushed] = re.findall("PushedFilters: .*", plan_of(inputs.around(batch).read("raw_air")))
+        return sorted(map(int, re.findall(r"OrEqual\(doc_id,(\d+)", pushed)))
+
+    assert pushed_bounds() == [2, 3, 198, 199]
+    write_tables(tmp_path, raw_air=[document(200, MONDAY + 99 * HOUR, None)])
+    # Damaged on purpose: a file that has been indexed is not scanned for that again.
+    (tmp_path / "raw_air.parquet" / "part-0.parquet").write_bytes(b"unreadable")
+    assert pushed_bounds() == [2, 3, 198, 200]
+
+
+def test_forecast_points_meet_episodes_in_a_join_that_can_be_split(spark, sample_dir, plan_of):
+    plan = plan_of(JOBS["pollution_episodes"](spark, sample_dir))
+    assert re.findall(r"Right keys .*hour_no.*\nJoin type: (\w+)", plan) == ["Inner"]
+
+
 def test_a_period_prunes_the_folders_of_other_dates(spark, rough_dir, tmp_path, plan_of):
     original, period = Inputs(spark, rough_dir), (START + 30 * HOUR, START + 40 * HOUR)
     Store(spark, tmp_path).raw("traffic").append(original.read("raw_traffic"))

@@ -12,15 +12,21 @@ import pytest
 from aqcast.plans.ingest import live_feed_fetch
 from aqcast.settings import Provider
 from aqcast.sources.providers import Connection, http_get
+from aqcast.streaming.ingest import feed_ingest_stream
 from aqcast.streaming.service import live_broker_service
 from tests.builders import (
+    HOUR,
     MONDAY,
+    SECOND,
     air,
     city,
     document,
     message,
+    ready_feeds,
     request,
+    response,
     rows_of,
+    signal,
     weather,
     write_tables,
 )
@@ -75,11 +81,12 @@ def test_refusals_keep_their_body_and_silence_has_no_status(monkeypatch):
     assert [http_get("https://air.invalid", 1) for _ in range(2)] == [(429, "quota"), (None, None)]
 
 
-def test_fetching_again_repeats_only_the_calls_that_failed(spark, tmp_path):
-    start = message(1, "starter", {"request_time": MONDAY.isoformat(), "status": "START"})
+def test_fetching_again_repeats_no_finished_call(spark, tmp_path, stopping):
+    start, out = signal(1, "starter", MONDAY), tmp_path / "out"
+    others = [signal(2, "starter", MONDAY, id_location=99), message(3, "starter", None)]
     data = write_tables(
         tmp_path / "in",
-        topic_messages=[start, start, start | {"message_id": 2, "id_location": 99}],
+        topic_messages=[start, start, *others],
         cities=[city(2, 1)],
         raw_traffic=[document(1, MONDAY, None)],
     )
@@ -87,18 +94,52 @@ def test_fetching_again_repeats_only_the_calls_that_failed(spark, tmp_path):
     def air_is_down(url, timeout):
         return (502, "down") if url.startswith("air") else (200, url)
 
-    for transport in (air_is_down, lambda url, timeout: (200, url)):
-        calls = live_feed_fetch(spark, data, providers_behind(transport), tmp_path / "out")
+    with stopping("quarantine/calls"):
+        live_feed_fetch(spark, data, providers_behind(air_is_down), out)
+    calls = live_feed_fetch(spark, data, providers_behind(lambda url, timeout: (200, url)), out)
 
-    assert rows_of(calls, "feed", "n_attempts") == [("air", 4), ("weather", 1)]
-    assert all(rows_of(calls, "succeeded"))
-    landed = {row["response_id"]: row for row in written(tmp_path / "out", "feed_responses")}
+    assert rows_of(calls, "feed", "n_attempts", "outcome") == [
+        ("air", 3, "gave_up"),
+        ("traffic", 1, "fetched"),
+        ("weather", 1, "fetched"),
+    ]
+    landed = {row["response_id"]: row for row in written(out, "feed_responses")}
     assert {row["request_time"] for row in landed.values()} == {MONDAY}
     assert sorted(row["body"] for row in landed.values()) == [
-        "air/45.1/9.2",
         *["down"] * 3,
+        "traffic/45.1/9.2",
         "weather/1/5/en",
     ]
+    tables = ("messages", "unknown_cities", "calls")
+    reasons = [row["reason"] for table in tables for row in written(out, f"quarantine/{table}")]
+    assert reasons == ["malformed", "unknown_location", "gave_up"]
+
+
+def test_recorded_answers_come_within_the_rate_limit(spark, tmp_path):
+    starts = [signal(number, "starter", MONDAY + number * HOUR) for number in range(8)]
+    data = write_tables(tmp_path / "in", topic_messages=starts, cities=[city(2, 1)])
+    slow = {"air": Provider("air", calls_per_second=20, connections=2, backoff_seconds=0)}
+    calls = live_feed_fetch(spark, data, slow, tmp_path / "out", play_back=True, calls_per_step=12)
+    assert rows_of(calls, "n_attempts", "last_status", "landed_bytes") == [(3, None, 0)] * 8
+    moments = sorted(row["landed_at"] for row in written(tmp_path / "out", "feed_responses"))
+    assert min(later - earlier for earlier, later in zip(moments, moments[12:])) > 0.5 * SECOND
+
+
+def test_no_call_is_made_for_what_is_already_held(spark, tmp_path):
+    later, out = MONDAY + HOUR, tmp_path / "out"
+    landed = [response(1, later, "air", '{"data": []}'), response(2, later, "weather", "")]
+    data = write_tables(
+        tmp_path / "in",
+        topic_messages=[signal(1, "starter", MONDAY), signal(2, "starter", later)],
+        feed_responses=landed,
+        cities=[city(2, 1)],
+        **ready_feeds(MONDAY),
+    )
+    providers = providers_behind(lambda url, timeout: (200, '{"flowSegmentData": {}}'))
+    outcomes = feed_ingest_stream(spark, data, out, providers=providers)
+    assert rows_of(outcomes, "outcome") == ["already_stored", "stored"]
+    called = [(row["request_time"], row["feed"]) for row in written(out, "feed_responses")]
+    assert sorted(called) == [(later, "traffic"), (later, "weather")]
 
 
 def test_a_request_is_answered_from_freshly_fetched_feeds(spark, tmp_path):

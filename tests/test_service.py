@@ -6,11 +6,13 @@ from datetime import date
 import pyarrow as pa
 
 from aqcast.functions.display import BAND_COLOURS
+from aqcast.plans.outlook import current_outlook
+from aqcast.plans.requests import cache_routing
 from aqcast.plans.service import forecast_backfill, forecast_service
 from aqcast.settings import Endpoint, StreamSettings
 from aqcast.sources.schemas import FEEDS
 from aqcast.streaming.service import forecast_service_stream
-from tests.builders import write_tables
+from tests.builders import HOUR, MONDAY, forecast, ready_feeds, request, rows_of, write_tables
 from tests.compare import assert_same, published, request_keys, stated, written
 from tests.plain_service import PlainService, key_of
 from tests.rough_data import rough_tables
@@ -126,3 +128,19 @@ def test_backfill_resumes_and_adds_nothing_twice(spark, rough_dir, tmp_path, sto
     stored_ids = [row["doc_id"] for row in written(tmp_path, "forecasts")]
     assert prior_ids <= set(stored_ids)
     assert len(stored_ids) == len(prior_ids) + sum(expected["n_added"].to_pylist())
+
+
+def test_readers_prefer_every_repair_to_the_broken_forecast(spark, tmp_path):
+    times, out = [MONDAY + hours * HOUR for hours in (0, 100, 200)], tmp_path / "out"
+    broken = [forecast(2**60 + number, time, [1.0]) for number, time in enumerate(times)]
+    data = write_tables(tmp_path / "in", prior_forecasts=broken, **ready_feeds(*times))
+    for _ in range(2):
+        forecast_backfill(spark, data, out)
+    assert len(list(out.glob("backfilled_dates/commit=*"))) == 3
+
+    stored = sorted(written(out, "forecasts"), key=lambda row: row["doc_id"])
+    assert [row["request_time"] for row in stored] == times * 2
+    asked = [request(1, times[-1])]
+    repaired = write_tables(tmp_path / "store", prior_forecasts=stored, forecast_requests=asked)
+    assert current_outlook(spark, repaired).count() == 3 * 98
+    assert rows_of(cache_routing(spark, repaired), "source_doc_id") == [stored[-1]["doc_id"]]

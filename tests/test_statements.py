@@ -24,12 +24,14 @@ GROWING = {
     "forecast_worker_stream": ["topic_messages"],
     "latest_forecast_upsert": ["prior_forecasts"],
     "live_accuracy_stream": ["prior_forecasts", "raw_air"],
+    "reply_report_stream": ["topic_messages"],
     "request_tracking_stream": ["topic_messages"],
     "service_health_stream": ["topic_messages"],
+    "store_archive": ["prior_forecasts", "raw_air"],
     "traffic_sampler_stream": ["traffic_samples"],
     "weather_history_merge": ["raw_weather"],
 }
-NEED_ARRIVAL_ORDER = {"band_alert_stream", "weather_history_merge"}
+NEED_ARRIVAL_ORDER = {"band_alert_stream", "reply_report_stream"}
 
 CASES = [(name, data) for data in ("sample", "rough") for name in JOBS]
 

@@ -5,16 +5,13 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from aqcast.functions.air import POLLUTANTS
-from aqcast.operators.history import air_reports, merge_air
 from aqcast.operators.keyed import keep_last
-from aqcast.plans.history import air_history_merge
+from aqcast.plans.history import air_history_merge, weather_history_merge
 from aqcast.plans.ingest import air_ingest, raw_store_merge
 from aqcast.plans.messages import message_decode, reply_report
 from aqcast.sources.folders import new_run_folder
-from aqcast.sources.inputs import Inputs
-from aqcast.sources.store import BY_HOUR_DATE, Partitioning, Store, UpsertTable
-from tests.builders import MONDAY, message, rows_of, write_tables
+from aqcast.sources.store import Partitioning, Store, UpsertTable
+from tests.builders import MONDAY, document, message, rows_of, weather, write_tables
 from tests.compare import assert_same, request_keys, stated, written
 from tests.rough_data import rough_tables
 
@@ -34,15 +31,20 @@ def test_a_commit_is_made_once_and_whole_or_not_at_all(spark, tmp_path, stopping
     assert rows_of(table.read(partitions=[0]), "id") == [8, 9]
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
-    versions = Store(spark, tmp_path).table("numbers", "id bigint, edition int", BY_TENS)
-    table = UpsertTable(versions, partial(keep_last, key=["id"], order=["edition"]))
+def test_an_upsert_writes_only_its_own_rows_until_it_compacts(spark, tmp_path):
+    parts = Store(spark, tmp_path).table("numbers", "id bigint, edition int", BY_TENS)
+    table = UpsertTable(parts, partial(keep_last, key=["id"], order=["edition"]), compact_every=3)
     table.upsert(spark.range(8, 12).withColumn("edition", F.lit(2)), "new")
     table.upsert(spark.range(11, 13).withColumn("edition", F.lit(1)), "late")
     table.upsert(spark.range(30).withColumn("edition", F.lit(3)), "new")
     assert rows_of(table.read(), "edition") == [2, 2, 2, 2, 1]
-    assert rows_of(versions.read_commit(versions.commits()[-1]), "id") == [10, 11, 12]
-    assert_same(spark.read.parquet(*Store(spark, tmp_path).current("numbers")), table.read())
+    assert rows_of(parts.read_commit(parts.commits()[-1]), "id") == [11, 12]
+
+    for _ in range(2):
+        table.upsert(spark.range(10, 11).withColumn("edition", F.lit(4)), "third")
+    assert rows_of(table.read(), "edition") == [2, 2, 4, 2, 1]
+    assert rows_of(parts.read_commit(parts.commits()[-1]), "id") == [10, 11, 12]
+    assert [len(folders) for folders in parts.live_folders().values()] == [1, 1]
 
 
 def test_saving_again_keeps_the_earlier_edition(spark, tmp_path):
@@ -61,15 +63,30 @@ def test_runs_without_an_output_folder_use_the_shared_one(spark):
     assert first.startswith(shared)
 
 
-def test_air_history_does_not_depend_on_the_order_of_increments(spark, rough_dir, tmp_path):
-    reports = air_reports(Inputs(spark, rough_dir).read("raw_air"), POLLUTANTS)
-    history = UpsertTable(
-        Store(spark, tmp_path).table("air", reports.schema, BY_HOUR_DATE), merge_air
+@pytest.mark.parametrize(
+    ("job", "table"), [(air_history_merge, "raw_air"), (weather_history_merge, "raw_weather")]
+)
+def test_a_history_does_not_depend_on_the_order_of_increments(
+    spark, rough_dir, tmp_path, stopping, job, table
+):
+    documents, out = rough_tables()[table], tmp_path / "out"
+    # Every other document, so that some requests get their second one before their first.
+    first, second = (
+        write_tables(tmp_path / str(start), **{table: documents[start::2]}) for start in (1, 0)
     )
-    is_april = F.month("request_time") == 4
-    for name, part in (("april", is_april), ("march", ~is_april), ("april", is_april)):
-        history.upsert(merge_air(reports.where(part)), name)
-    assert_same(history.read().drop("request_time", "pos"), stated("air_history_merge", rough_dir))
+    with stopping(job.__name__.removesuffix("_merge"), after=1):
+        job(spark, first, out, n_increments=2)
+    for data_dir in (first, second, rough_dir):
+        history = job(spark, data_dir, out, n_increments=1)
+    assert_same(history, stated(job.__name__, rough_dir))
+
+
+def test_a_first_document_that_comes_late_takes_back_what_the_second_said(spark, tmp_path):
+    for doc_id, n_days in ((2, 5), (1, 1)):
+        payload = weather(MONDAY, {0: (0, 0, doc_id)}, n_days)
+        data = write_tables(tmp_path / "in", raw_weather=[document(doc_id, MONDAY, payload)])
+        history = weather_history_merge(spark, data, tmp_path / "out")
+    assert rows_of(history, "wind", "n_forecasts") == [(1, 1), *[(0, 1)] * 5]
 
 
 @pytest.mark.parametrize("job", [air_history_merge, raw_store_merge])

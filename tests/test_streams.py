@@ -2,14 +2,13 @@
 
 import json
 import math
-import time
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from aqcast.settings import Endpoint, StreamSettings
 from aqcast.sources.schemas import FEEDS
+from aqcast.sources.store import Store
 from aqcast.streaming.coordinator import coordinator_stream
 from aqcast.streaming.forecasts import (
     band_alert_stream,
@@ -19,10 +18,12 @@ from aqcast.streaming.forecasts import (
 )
 from aqcast.streaming.ingest import feed_ingest_stream
 from aqcast.streaming.monitoring import (
+    bundles_table,
     feed_bundle_stream,
     request_tracking_stream,
     service_health_stream,
 )
+from aqcast.streaming.report import reply_report_stream
 from aqcast.streaming.sampler import congestion_watch_stream, traffic_sampler_stream
 from aqcast.streaming.service import live_broker_service
 from aqcast.streaming.worker import forecast_worker_stream
@@ -40,6 +41,7 @@ from tests.builders import (
 from tests.compare import assert_same, published, request_keys, stated, written
 from tests.plain_service import PlainService, key_of
 from tests.rough_data import rough_tables
+from tests.running import running
 
 
 def where(rows: list[dict], column: str, *values: object) -> list[dict]:
@@ -61,7 +63,10 @@ def resumed(spark, job, data_dir: str, out, **settings) -> list[dict]:
     ("job", "last_write"),
     [
         (traffic_sampler_stream, "quarantine/samples"),
-        (congestion_watch_stream, "congestion_by_day"),
+        (traffic_sampler_stream, "seen/sampler"),
+        (congestion_watch_stream, "congestion_spells"),
+        (reply_report_stream, "quarantine/replies"),
+        (feed_bundle_stream, "released_requests"),
         (band_alert_stream, "city_bands"),
         (latest_forecast_upsert, "latest_forecasts"),
         (live_accuracy_stream, "accuracy"),
@@ -138,8 +143,10 @@ def test_each_whole_bundle_is_released_once(spark, rough_dir, tmp_path):
     for arrived in (["raw_air", "raw_weather"], ["raw_traffic"], ["raw_traffic"]):
         data = write_tables(tmp_path / "in", **{name: tables[name] for name in arrived})
         feed_bundle_stream(spark, data, tmp_path / "out")
-    whole = where(stated("feed_bundle_stream", rough_dir).to_pylist(), "missing_feeds", "")
-    assert sorted(written(tmp_path / "out", "bundles"), key=key_of) == sorted(whole, key=key_of)
+    expected = stated("feed_bundle_stream", rough_dir)
+    assert_same(bundles_table(Store(spark, tmp_path / "out")).read().drop(*FEEDS), expected)
+    whole = where(expected.to_pylist(), "missing_feeds", "")
+    assert request_keys(written(tmp_path / "out", "released_requests")) == request_keys(whole)
 
 
 def test_replies_decode_without_loss_and_reach_the_sink_once(spark, rough_dir, tmp_path, stopping):
@@ -187,28 +194,19 @@ def test_linked_jobs_answer_every_request_that_can_be_answered(spark, rough_dir,
     assert {row["ingest_outcome"] for row in ingested} == {"stored", "already_stored"}
     for row in ingested:
         assert row["compute_outcome"] == verdicts[key_of(row)].replace("ready", "published")
+    computed = set(request_keys(where(journeys, "compute_outcome", "published")))
     for row in journeys:
-        assert row["answered"] == (
-            row["route"] == "output" or row["compute_outcome"] == "published"
-        )
+        served = row["route"] == "output" or (row["id_location"], row["follows"]) in computed
+        assert row["answered"] == (served or row["compute_outcome"] == "published")
+        assert served or row["route"] == "rejected" or row["ingest_outcome"] is not None
 
 
 def test_a_running_service_reuses_the_forecast_that_it_has_just_made(spark, tmp_path):
     data, out = tmp_path / "in", tmp_path / "out"
     write_tables(data, cities=[city(2, 1)], **ready_feeds(MONDAY))
-    settings = StreamSettings(trigger_interval="1 second")
-    with ThreadPoolExecutor(1) as pool:
-        service = pool.submit(live_broker_service, spark, str(data), str(out), settings)
-        try:
-            for number in (1, 2):
-                asked = [request(number, MONDAY + (number - 1) * 10 * MINUTE)]
-                write_tables(data, forecast_requests=asked)
-                give_up = time.monotonic() + 180
-                while len(published(out, "output")) < number:
-                    assert not service.done(), service.exception()
-                    assert time.monotonic() < give_up
-                    time.sleep(0.5)
-        finally:
-            for query in spark.streams.active:
-                query.stop()
+    with running(live_broker_service, spark, data, out) as service:
+        for number in (1, 2):
+            asked = [request(number, MONDAY + (number - 1) * 10 * MINUTE)]
+            write_tables(data, forecast_requests=asked)
+            service.wait_for(lambda: len(published(out, "output")), number)
     assert rows_of(service.result(), "route", "answered") == [("starter", True), ("output", True)]
