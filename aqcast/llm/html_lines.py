@@ -13,12 +13,12 @@ from html import unescape
 # Elements by the part that they play in the layout.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = _HEADINGS | set(
-    "address blockquote caption dd dl dt figcaption figure hr li ol p pre summary td th tr "
-    "ul".split()
+    "address blockquote caption dd dl dt figcaption figure hr li ol p pre section summary "
+    "table tr ul".split()
 )
 _CONTAINERS = set(
     "article aside body center details dialog div fieldset footer form header main menu nav "
-    "section table".split()
+    "td th".split()
 )
 _EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY_SIBLING = {"a", "dd", "dt", "li", "option", "td", "th"}
@@ -55,7 +55,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+|&#0{2,}")
 
 @dataclass(slots=True, eq=False)
 class Region:
-    """An element that is marked as content or as furniture, and what it turns out to hold."""
+    """An element that groups blocks of text, and what it turns out to hold."""
 
     tag: str
     outer: "Region | None"
@@ -69,17 +69,17 @@ class Line:
 
     Attributes:
         text: With character references decoded and white space reduced to single spaces.
-        tag: The innermost block element around it.
         n_link_chars: How much of it lies in links.
-        n_blank_before: Lines before it that held nothing but markup.
+        tag: The innermost block element around it.
+        container: The innermost ``div`` or the like around it.
         content: The ``article`` or ``main`` element around it.
         furniture: The innermost element around it that is marked as a menu, advert or the like.
     """
 
     text: str
-    tag: str
     n_link_chars: int
-    n_blank_before: int
+    tag: str
+    container: Region | None
     content: Region | None
     furniture: Region | None
 
@@ -93,6 +93,7 @@ class Line:
 class _Element:
     tag: str
     block: str = "body"
+    container: Region | None = None
     content: Region | None = None
     furniture: Region | None = None
     hides_text: bool = False
@@ -103,22 +104,42 @@ def text_lines(html: str) -> list[Line]:
     return _LineReader().read(html)
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
+def blank_lines_between(first: Line, second: Line, at_most: int) -> int:
+    """The lines of bare markup between two blocks, had the page been written out tidily.
+
+    Each container that ends or starts between them takes one, and their paragraph tags one more.
+    """
+
+    def containers(line: Line) -> list[Region | None]:
+        around = [line.container]
+        while around[-1] and len(around) <= at_most:
+            around.append(around[-1].outer)
+        return around
+
+    ending, starting = containers(first), containers(second)
+    steps = (up + starting.index(outer) for up, outer in enumerate(ending) if outer in starting)
+    has_paragraph_tags = first.tag in _PARAGRAPHS or second.tag in _PARAGRAPHS
+    return min(next(steps, at_most) + has_paragraph_tags, at_most)
+
+
+def _furniture_kind(tag: str, attributes: str) -> str | None:
+    """The tag or word by which an element is marked as furniture, if it is."""
     if tag in _FURNITURE_TAGS:
-        return True
+        return tag
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return None
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name == "hidden" or name == "style" and _INVISIBLE.search(value):
-            return True
-        # The id of a heading repeats its own words.
+            return "hidden"
+        # A heading's id repeats its own words, and its class may well call it a header.
         if name in ("class", "role") or name == "id" and tag not in _HEADINGS:
             for label in value.split():
                 words = {word.lower() for word in _NAME_WORD.findall(label)}
-                if words & _FURNITURE_WORDS and not words & _DESCRIBING_WORDS:
-                    return True
-    return False
+                marks = (words & _FURNITURE_WORDS) - ({"header"} if tag in _HEADINGS else set())
+                if marks and not words & _DESCRIBING_WORDS:
+                    return min(marks)
+    return None
 
 
 def _decoded(text: str) -> str:
@@ -131,7 +152,6 @@ class _LineReader:
     def __init__(self):
         self._lines, self._texts, self._n_link_chars = [], [], 0
         self._stack, self._n_open = [_Element("")], Counter()
-        self._n_container_tags, self._saw_paragraph_tag = 0, False
 
     def read(self, html: str) -> list[Line]:
         position = 0
@@ -169,10 +189,11 @@ class _LineReader:
 
         outer = self._stack[-1]
         block = tag if is_block else outer.block
-        element = _Element(tag, block, outer.content, outer.furniture, outer.hides_text)
+        container = Region(tag, outer.container) if tag in _CONTAINERS else outer.container
+        element = _Element(tag, block, container, outer.content, outer.furniture, outer.hides_text)
         in_article = outer.content is not None and outer.content.tag == "article"
-        if _is_furniture(tag, attributes):
-            element.furniture = Region(tag, outer.furniture)
+        if kind := _furniture_kind(tag, attributes):
+            element.furniture = Region(kind, outer.furniture)
             element.hides_text |= not is_block
         elif tag in ("article", "main"):
             element.content = Region(tag, outer.content)
@@ -183,7 +204,6 @@ class _LineReader:
             # An article's own header holds its headline.
             if in_article and element.furniture and element.furniture.tag == "header":
                 element.furniture = element.furniture.outer
-        self._count_tag(element)
         self._stack.append(element)
         self._n_open[tag] += 1
 
@@ -199,27 +219,18 @@ class _LineReader:
             self._end_line()
         element, outer = self._stack.pop(), self._stack[-1]
         self._n_open[element.tag] -= 1
-        self._count_tag(element)
         if element.furniture and outer.furniture and element.furniture.outer is outer.furniture:
             outer.furniture.n_chars += element.furniture.n_chars
             outer.furniture.has_headline |= element.furniture.has_headline
         return element.tag
 
-    def _count_tag(self, element: _Element) -> None:
-        """A container's tags each leave a blank line, and all other block tags together one."""
-        if element.furniture is self._stack[-1].furniture:
-            self._n_container_tags += element.tag in _CONTAINERS
-            self._saw_paragraph_tag |= element.tag in _PARAGRAPHS
-
     def _end_line(self) -> None:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
             at = self._stack[-1]
-            n_blank = self._n_container_tags + self._saw_paragraph_tag
-            line = Line(text, at.block, self._n_link_chars, n_blank, at.content, at.furniture)
+            line = Line(text, self._n_link_chars, at.block, at.container, at.content, at.furniture)
             self._lines.append(line)
-            self._n_container_tags, self._saw_paragraph_tag = 0, False
             if at.furniture:
                 at.furniture.n_chars += len(text)
         self._texts, self._n_link_chars = [], 0

@@ -7,13 +7,13 @@ that surges where the article starts and dives to zero where it ends. The text b
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aqcast.llm.batches import as_text, text_function
-from aqcast.llm.html_lines import Line, Region, text_lines
+from aqcast.llm.html_lines import Line, Region, blank_lines_between, text_lines
 
 
 @dataclass(frozen=True)
@@ -23,13 +23,13 @@ class LineBlocks:
     Attributes:
         window: Lines to a block. As many blank lines in a row make a dive.
         surge: Characters that a block must reach to start a stretch of main text.
-        surge_share: It must also reach this share of the page's fullest block. That block itself
-            always surges, so that a very short article is still found.
+        least_share: A stretch must also hold this share of the text of the page's fullest one.
+            That one is always kept, so that a very short article is still found.
     """
 
     window: int = 3
     surge: int = 160
-    surge_share: float = 0.3
+    least_share: float = 0.4
 
 
 def extract_main_text(
@@ -59,14 +59,14 @@ def surges_and_dives(lengths: list[int], settings: LineBlocks) -> Iterator[tuple
     """The stretches of lines from the foot of each surge, where a headline stands, to its dive."""
     totals = [0, *accumulate(lengths + [0] * settings.window)]
     blocks = [totals[line + settings.window] - totals[line] for line in range(len(lengths))]
-    peak = max(blocks, default=0)
-    surge = min(peak, max(settings.surge, settings.surge_share * peak))
-    start = 0
-    for has_text, run in groupby(blocks, bool):
-        heights = list(run)
-        if has_text and max(heights) >= surge:
-            yield start, start + len(heights)
-        start += len(heights)
+    runs = [list(run) for _, run in groupby(blocks, bool)]
+    stretches = list(pairwise(accumulate(map(len, runs), initial=0)))
+    sizes = [totals[stop] - totals[start] for start, stop in stretches]
+    fullest = max(sizes, default=0)
+    for stretch, size, heights in zip(stretches, sizes, runs):
+        surges = max(heights) >= settings.surge and size >= settings.least_share * fullest
+        if surges or size == fullest > 0:
+            yield stretch
 
 
 def _without_furniture(lines: list[Line]) -> list[Line]:
@@ -98,14 +98,12 @@ def _without_furniture(lines: list[Line]) -> list[Line]:
 
 def _laid_out(lines: list[Line], window: int) -> list[str]:
     """The lines with blank ones between them. There is no dive within one ``article`` element."""
-    texts, previous = [], None
-    for line in lines:
-        if line.content is not previous:
+    texts = [line.text for line in lines[:1]]
+    for previous, line in pairwise(lines):
+        if line.content is not previous.content:
             n_blank = window
-        elif line.content and line.content.tag == "article":
-            n_blank = min(line.n_blank_before, window - 1)
         else:
-            n_blank = min(line.n_blank_before, window)
+            in_article = line.content is not None and line.content.tag == "article"
+            n_blank = blank_lines_between(previous, line, window - in_article)
         texts += [""] * n_blank + [line.text]
-        previous = line.content
     return texts

@@ -28,6 +28,15 @@ def test_the_distribution_alone_finds_an_unmarked_article(indent):
     assert main_text(page.replace("><", f">{indent}<")) == "\n".join(blocks)
 
 
+@pytest.mark.parametrize("box", ["div", "td"])
+def test_unmarked_comments_and_footers_lie_beyond_the_dive(box):
+    comments = "".join(f"<div><p>{prose(number, 35)}</p></div>" for number in range(9))
+    article = f"<h1>Rain</h1><p>{FIRST}<section><h2 class=sub-header>Wind</h2><p>{SECOND}</section>"
+    boxes = ["A site about weather", article, "<a href=/>Home</a>", "Made by nobody", comments]
+    page = "".join(f"<{box}>{inside}</{box}>" for inside in boxes)
+    assert main_text(page) == "\n".join(["Rain", FIRST, "Wind", SECOND])
+
+
 @pytest.mark.parametrize(
     "furniture",
     [
