@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -30,15 +30,21 @@ def _is_job(function: Callable) -> bool:
     return list(signature.parameters)[:1] == ["spark"] and signature.return_annotation is DataFrame
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that take a session and return a DataFrame."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and name[0] != "_" and _is_job(function)
+    }
+
+
 def find_jobs() -> dict[str, Job]:
-    """The public batch and streaming functions that take a session and return a DataFrame."""
+    """The batch and streaming jobs of the air-quality service."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == found.name and name[0] != "_" and _is_job(function):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
@@ -89,7 +95,7 @@ def job_arguments(job: Job, documents: Sequence[str]) -> dict:
 
 
 def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="aqcast", description="Run one air-quality job.")
+    parser = argparse.ArgumentParser(prog="aqcast", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
@@ -110,9 +116,9 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run a job. Its result is saved to ``results/JOB`` in the output folder, or else shown."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     parser = _parser(jobs)
     options = parser.parse_args(argv)
     job = jobs[options.job]
