@@ -12,14 +12,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from aqcast.functions.arrays import literal_array
 from aqcast.llm.batches import as_text, bounds_of, packed, portions, ranges
 from aqcast.llm.packing_plan import Plan, plan_patterns
-from aqcast.llm.sharing import lookup_table, per_worker, stored
+from aqcast.llm.sharing import per_worker, stored
 from aqcast.llm.word_cache import LOOKUP_BYTES, WordCache, cut_into_words
 from aqcast.operators.keyed import shuffle_partitions
 
@@ -74,7 +75,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, max_sizes: int = 512) -
     """Add each piece's ``sequence_id``, numbered from 0, and its gapless ``offset`` there.
 
     Pieces have a ``length`` from 1 to ``window``; any other is refused. For planning, lengths are
-    rounded up to at most ``max_sizes`` sizes. Only their histogram is collected. Pieces of one size
+    rounded up to at most ``max_sizes`` sizes. The plan needs only their histogram. Pieces of a size
     then take that size's places in the plan, in the order of a hash of their row, so the result
     does not depend on the order of the input. No pieces give no sequences.
     """
@@ -87,23 +88,15 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, max_sizes: int = 512) -
     sized = pieces.select(
         F.struct("*").alias("piece"), size.alias("size"), F.xxhash64("*").alias("order")
     )
-    # One size, such as the full window, can hold most pieces. So each is numbered in many parts.
-    sized = sized.withColumn("part", F.pmod("order", F.lit(8 * shuffle_partitions(pieces))))
-    parts = stored(sized.groupBy("size", "part").count())
-    totals = dict(parts.groupBy("size").sum("count").collect())
+    totals = dict(sized.groupBy("size").count().collect())
     if None in totals:
         raise ValueError(f"every piece must have a length from 1 to {window}")
-    plan = plan_patterns(np.array([totals.get(size, 0) for size in range(n_sizes + 1)]))
-
-    before = F.sum("count").over(Window.partitionBy("size").orderBy("part")) - F.col("count")
-    starts = lookup_table(parts.select("size", "part", before.alias("before")))
-    in_part = F.row_number().over(Window.partitionBy("size", "part").orderBy("order", "piece")) - 1
+    histogram = np.array([totals.get(size, 0) for size in range(n_sizes + 1)])
     turn = F.col("rank") - F.col("first_rank")
     in_sequence = Window.partitionBy("sequence_id").orderBy("place")
     return (
-        sized.join(starts, ["size", "part"])
-        .withColumn("rank", F.col("before") + in_part)
-        .join(F.broadcast(_places(spark, plan)), "size")
+        _ranked(sized, histogram)
+        .join(F.broadcast(_places(spark, plan_patterns(histogram))), "size")
         .where((turn >= 0) & (turn < F.col("repeats")))
         .withColumn("sequence_id", F.col("first_sequence") + turn)
         .withColumn("offset", F.sum("piece.length").over(in_sequence) - F.col("piece.length"))
@@ -133,6 +126,27 @@ def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0)
     )
 
 
+def _ranked(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """Add each piece's ``rank`` among those of its size, from 0.
+
+    One size, such as the full window, can hold most pieces. So a size is numbered in parts, as many
+    as its share of the tasks, and only one count per part is collected.
+    """
+    n_tasks = 4 * shuffle_partitions(sized)
+    n_parts = 1 + histogram * n_tasks // max(1, histogram.sum())
+
+    def entry(values: np.ndarray, index: str) -> Column:
+        return F.get(literal_array(values.tolist(), "bigint"), F.col(index).cast("int"))
+
+    part = entry(bounds_of(n_parts), "size") + F.pmod("order", entry(n_parts, "size"))
+    sized = sized.withColumn("part", part)
+    counts = dict(sized.groupBy("part").count().collect())
+    before_part = bounds_of([counts.get(part, 0) for part in range(n_parts.sum())])
+    in_part = F.row_number().over(Window.partitionBy("part").orderBy("order", "piece")) - 1
+    overall = entry(before_part, "part") + in_part
+    return sized.withColumn("rank", overall - entry(bounds_of(histogram), "size"))
+
+
 def _places(spark: SparkSession, plan: Plan) -> DataFrame:
     """One row per place in a pattern: which pieces of its size fill it, and in which sequences."""
     rows, taken, n_sequences = [], {}, 0
