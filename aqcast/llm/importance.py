@@ -6,7 +6,6 @@ to the log weights and keeping the k greatest draws k documents without replacem
 proportion to its weight.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from aqcast.llm.batches import as_text, flat_bytes, portions, row_sums, text_function
 from aqcast.llm.sharing import CELLS, nonzero_cells, per_worker, stored, summed_cells
 from aqcast.llm.words import MULTIPLIER, byte_kinds, hashed, split_runs
+from aqcast.operators.keyed import stack
 from aqcast.operators.ordering import values_at_ranks
 
 # The hashes that stand for the start of a text, and for a token that repeats the one before.
@@ -31,8 +31,10 @@ class Resampling:
     """Settings of importance resampling.
 
     Attributes:
-        share: The share of rows to draw. By default it is the share of good documents among the
-            labelled ones, plus two standard errors so that chance in the labels costs no good text.
+        share: The share of rows to draw. By default the labels decide: the share of good documents
+            among the labelled ones is drawn, and more as long as that stays within ``tolerance``.
+        tolerance: The share of the documents labelled bad that such a longer draw may take in. It
+            keeps chance in the labels from costing good text.
         n_buckets: Size of each model.
         smoothing: N-grams per bucket that the target model borrows from the raw one.
         max_labelled: At most this many labelled documents, picked by a hash of their id, define the
@@ -41,6 +43,7 @@ class Resampling:
     """
 
     share: float | None = None
+    tolerance: float = 0.03
     n_buckets: int = 10_007
     smoothing: float = 1.0
     max_labelled: int = 500_000
@@ -61,9 +64,8 @@ def score_importance(
     weights are 1. A text without tokens has a null weight and is never selected. Rows that tie with
     the last one drawn, such as its repeats, are selected too. An empty table gives an empty result.
     """
-    log_weight, share = _fitted(documents, labels, settings, id_column, text_column)
-    keys = _sampling_keys(documents, log_weight, settings.seed, id_column)
-    return keys.withColumn("selected", _is_drawn(F.col("sampling_key"), keys, share))
+    draw = _draw(documents, labels, settings, id_column, text_column)
+    return draw.keys.withColumn("selected", draw.takes(F.col("sampling_key")))
 
 
 def resample(
@@ -77,9 +79,8 @@ def resample(
 
     Rows are weighed again as they are filtered, which spares a join and any shuffle of the texts.
     """
-    log_weight, share = _fitted(documents, labels, settings, id_column, text_column)
-    keys = _sampling_keys(documents, log_weight, settings.seed, id_column)
-    return documents.where(_is_drawn(log_weight + _gumbel(id_column, settings.seed), keys, share))
+    draw = _draw(documents, labels, settings, id_column, text_column)
+    return documents.where(draw.takes(draw.key_of_row))
 
 
 def ngram_buckets(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,10 +104,21 @@ def ngram_buckets(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarr
     return (ngrams.ravel() % np.uint64(n_buckets)).astype(np.int64), 2 * bounds
 
 
-def _fitted(
+@dataclass(frozen=True)
+class _Draw:
+    """How a document's key is computed, all rows' stored keys, and the least key that is drawn."""
+
+    key_of_row: Column
+    keys: DataFrame
+    least_key: float | None
+
+    def takes(self, key: Column) -> Column:
+        return F.coalesce(key >= F.lit(self.least_key), F.lit(False))
+
+
+def _draw(
     documents: DataFrame, labels: DataFrame, settings: Resampling, id_column: str, text_column: str
-) -> tuple[Column, float]:
-    """Fit both models in one pass. Gives a row's log weight, and the share of rows to draw."""
+) -> _Draw:
     texts = documents.select(id_column, as_text(text_column)).toDF("id", "text")
     judged = labels.select(F.col(id_column).alias("id"), (F.col("quality") == 1).alias("is_target"))
     judged = stored(
@@ -125,8 +137,12 @@ def _fitted(
         buckets, bounds = ngram_buckets(texts, settings.n_buckets)
         return pa.array(row_sums(log_ratios()[buckets], bounds), mask=np.diff(bounds) == 0)
 
-    share = _good_share(judged) if settings.share is None else settings.share
-    return text_function(weigh, "double")(as_text(text_column)), share
+    log_weight = text_function(weigh, "double")(as_text(text_column))
+    noise = _gumbel(id_column, settings.seed)
+    weights = stored(documents.select(id_column, log_weight.alias("log_weight")))
+    keys = weights.withColumn("sampling_key", F.col("log_weight") + noise)
+    least_key = _least_key(keys.toDF("id", "log_weight", "key"), judged, settings)
+    return _Draw(log_weight + noise, keys, least_key)
 
 
 def _bucket_counts(marked: DataFrame, n_buckets: int) -> np.ndarray:
@@ -152,34 +168,30 @@ def _log_ratios(raw: np.ndarray, target: np.ndarray, smoothing: float) -> np.nda
     return np.rint(np.log(smoothed / smoothed.sum() / raw_model) / _RATIO_STEP) * _RATIO_STEP
 
 
-def _good_share(judged: DataFrame) -> float:
-    """Without a good document there is nothing to tell rows apart by, so all are drawn."""
-    n_labelled, share = judged.agg(F.count("*"), F.avg(F.col("is_target").cast("int"))).first()
-    return min(1.0, share + 2 * math.sqrt(share * (1 - share) / n_labelled)) if share else 1.0
-
-
 def _gumbel(id_column: str, seed: int) -> Column:
     """Noise from a hash, so that a task that runs again draws the same."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 12)
     return -F.log(-F.log((bits + 0.5) / 2.0**52))
 
 
-def _sampling_keys(
-    documents: DataFrame, log_weight: Column, seed: int, id_column: str
-) -> DataFrame:
-    weights = stored(documents.select(id_column, log_weight.alias("log_weight")))
-    return weights.withColumn("sampling_key", F.col("log_weight") + _gumbel(id_column, seed))
-
-
-def _is_drawn(key: Column, keys: DataFrame, share: float) -> Column:
-    """Whether a key is among the greatest ``share`` of all keys.
-
-    k grows with the corpus, so the k-th key is found by a distributed selection, not by a sort.
-    """
+def _least_key(keys: DataFrame, judged: DataFrame, settings: Resampling) -> float | None:
+    """The k-th greatest key. k grows with the corpus, so it is found by distributed selection."""
+    keys = keys.dropna(subset="key")
+    if settings.share is None:
+        # Without a good document there is nothing to tell rows apart by, so all are drawn.
+        good_share = judged.agg(F.avg(F.col("is_target").cast("int"))).first()[0] or 1.0
+        bad_keys = keys.join(F.broadcast(judged.where("NOT is_target")), "id", "left_semi")
+        pools = {"all": (keys, good_share), "bad": (bad_keys, settings.tolerance)}
+    else:
+        pools = {"all": (keys, settings.share)}
+    pooled = [
+        rows.select("key", F.lit(name).alias("pool"), F.lit(share).alias("share"))
+        for name, (rows, share) in pools.items()
+    ]
     last_drawn = values_at_ranks(
-        keys.select("sampling_key", F.lit(0).alias("corpus")).dropna(),
-        ["corpus"],
-        F.col("sampling_key"),
-        least=lambda n_keys: n_keys - F.ceil(n_keys * share) + 1,
-    ).first()
-    return F.coalesce(key >= F.lit(last_drawn and last_drawn["least"]), F.lit(False))
+        stack(*pooled),
+        ["pool", "share"],
+        F.col("key"),
+        least=lambda n_keys: n_keys - F.ceil(n_keys * F.col("share")) + 1,
+    )
+    return last_drawn.agg(F.min("least")).first()[0]
