@@ -9,8 +9,10 @@ one leader per shingle, which links most of any large group, and the full join t
 pairs that are not connected yet.
 """
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -45,8 +47,10 @@ _SETS_IN_ARROW = pa.schema(
 )
 # Verifying a pair costs about as much as one prefix match per this many shingles.
 _SHINGLES_PER_MATCH = 20
-# Further leaders are tried while the full join would make more matches than this per prefix entry.
+# Further leaders are tried while the full join would make more matches than this per prefix entry,
+# and the last ones have left no more than this share of the matches.
 _AFFORDABLE_MATCHES = 10
+_WORTHWHILE_REST = 0.8
 
 
 @dataclass(frozen=True)
@@ -80,18 +84,10 @@ def near_duplicate_groups(
     linked with nothing. Rows that share an id count as linked, and each keeps its result row. Rows
     without an id are left out, and an empty table gives an empty result.
     """
-    texts = documents.select(F.col(id_column).cast("long"), as_text(text_column)).toDF("id", "text")
-    texts = texts.where(F.col("id").isNotNull())
-    sets = stored(
-        map_shingle_sets(texts, similarity.n_words, lambda s: _described(s, similarity), _SETS)
-    )
-    linkable = sets.where(F.col("digest").isNotNull())
-    firsts = lookup_table(linkable.groupBy("digest").agg(F.min("id").alias("first")))
-    linkable = linkable.join(firsts, "digest")
-    distinct_sets = stored(linkable.where(F.col("id") == F.col("first")).drop("digest", "first"))
-
+    sets = _stored_sets(documents, similarity, id_column, text_column)
+    distinct_sets, copies = _distinct_and_copies(sets)
     links = _spanning_links(distinct_sets, similarity.percent)
-    components = connected_components(links.union(linkable.select("id", "first")))
+    components = connected_components(links.union(copies))
     return sets.join(lookup_table(components), "id", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
@@ -99,6 +95,30 @@ def near_duplicate_groups(
     )
 
 
+def similar_pairs(
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Every link as (first_id, second_id, jaccard), the smaller id first.
+
+    Documents with equal sets are represented by their smallest id, with which each of the others
+    has its only row. No link between different sets is left out, so n near copies give up to n²/2
+    rows; ``near_duplicate_groups`` avoids those, and treats odd rows in the same way.
+    """
+    sets, copies = _distinct_and_copies(_stored_sets(documents, similarity, id_column, text_column))
+    probes = _prefix_entries(sets).withColumn("component", F.col("id"))
+    matches = probes.join(_as_other(probes.where(_is_indexed())), "shingle").where(_is_in_order())
+    links = _verified(_candidates(matches), sets, similarity.percent)
+    return (
+        links.union(copies.withColumn("jaccard", F.lit(1.0)))
+        .select(F.least("id", "other_id"), F.greatest("id", "other_id"), "jaccard")
+        .toDF("first_id", "second_id", "jaccard")
+        .distinct()
+    )
+
+
 def drop_near_duplicates(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
@@ -136,6 +156,23 @@ def cheapest_matches(frequencies: np.ndarray, similarity: Similarity) -> int:
     return int(options[np.argmin(n_made * (1 + size / _SHINGLES_PER_MATCH / options))])
 
 
+def _stored_sets(
+    documents: DataFrame, similarity: Similarity, id_column: str, text_column: str
+) -> DataFrame:
+    texts = documents.select(F.col(id_column).cast("long"), as_text(text_column)).toDF("id", "text")
+    describe = partial(_described, similarity=similarity)
+    return stored(map_shingle_sets(texts.dropna(subset="id"), similarity.n_words, describe, _SETS))
+
+
+def _distinct_and_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of the sets that may have a link: the first of each kind, and (id, first id) of the rest."""
+    linkable = sets.where(F.col("digest").isNotNull())
+    firsts = lookup_table(linkable.groupBy("digest").agg(F.min("id").alias("first")))
+    linkable, is_first = linkable.join(firsts, "digest"), F.col("id") == F.col("first")
+    distinct_sets = stored(linkable.where(is_first).drop("digest", "first"))
+    return distinct_sets, linkable.where(~is_first).select("id", "first")
+
+
 def _described(sets: Iterable[ShingleSet], similarity: Similarity) -> pa.Table:
     rows, percent = [], similarity.percent
     for id_, shingles, frequencies in sets:
@@ -158,35 +195,49 @@ def _described(sets: Iterable[ShingleSet], similarity: Similarity) -> pa.Table:
     return pa.Table.from_pylist(rows, _SETS_IN_ARROW)
 
 
+def _prefix_entries(sets: DataFrame) -> DataFrame:
+    entry = F.inline(F.arrays_zip("prefix", "reaches")).alias("shingle", "reach")
+    return sets.select("id", "size", "matches", "typicality", entry)
+
+
+def _is_indexed() -> Column:
+    """Of two similar sets, the smaller finds all its matches among these entries."""
+    return F.col("reach") >= F.col("size")
+
+
+def _is_in_order() -> Column:
+    return F.struct("other_size", "other_id") < F.struct("size", "id")
+
+
 def _spanning_links(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of ids that connect exactly the same sets as all links do."""
-    entries = sets.select(
-        "id",
-        "size",
-        "matches",
-        "typicality",
-        F.inline(F.arrays_zip("prefix", "reaches")).alias("shingle", "reach"),
-    )
+    entries = _prefix_entries(sets)
     n_affordable = _AFFORDABLE_MATCHES * (sets.agg(F.sum(F.size("reaches"))).first()[0] or 0)
-    # Of two similar sets, the smaller finds all its matches among these entries.
-    is_indexed = F.col("reach") >= F.col("size")
     components = sets.select("id", F.col("id").alias("component")).limit(0)
-    probes = entries.withColumn("component", F.col("id"))
+    probes, n_open = entries.withColumn("component", F.col("id")), math.inf
     for attempt in count():
         merit = F.xxhash64("id", F.lit(attempt)) if attempt else F.col("typicality")
-        leaders = stored(keep_last(probes.where(is_indexed), ["shingle"], [merit, "id"]))
+        leaders = stored(keep_last(probes.where(_is_indexed()), ["shingle"], [merit, "id"]))
         links = _verified(_candidates(probes.join(_as_other(leaders), "shingle")), sets, percent)
-        components = lookup_table(connected_components(components.union(links)))
+        components = lookup_table(connected_components(components.union(links.drop("jaccard"))))
         probes = entries.join(components, "id", "left")
         probes = probes.withColumn("component", F.coalesce("component", "id"))
-        index = _as_other(probes.where(is_indexed))
-        open_probes = _open_probes(probes, index)
-        if (open_probes.agg(F.sum("n_others")).first()[0] or 0) <= n_affordable or links.isEmpty():
+        n_before, n_open = n_open, _open_matches(probes.where(_is_indexed()))
+        if n_open <= n_affordable or n_open > _WORTHWHILE_REST * n_before:
             break
 
-    is_smaller = F.struct("other_size", "other_id") < F.struct("size", "id")
-    matches = open_probes.join(index, ["shingle", "other_component"]).where(is_smaller)
-    return components.union(_verified(_candidates(matches), sets, percent))
+    index = _as_other(probes.where(_is_indexed()))
+    matches = _open_probes(probes, index).join(index, ["shingle", "other_component"])
+    links = _verified(_candidates(matches.where(_is_in_order())), sets, percent)
+    return components.union(links.drop("jaccard"))
+
+
+def _open_matches(entries: DataFrame) -> float:
+    """How many matches these entries would make across components, counted without making them."""
+    n_entries = F.col("count").cast("double")
+    n_pairs = (F.sum(n_entries) ** 2 - F.sum(n_entries**2)) / 2
+    by_shingle = entries.groupBy("shingle", "component").count().groupBy("shingle")
+    return by_shingle.agg(n_pairs.alias("n_pairs")).agg(F.sum("n_pairs")).first()[0] or 0.0
 
 
 def _as_other(entries: DataFrame) -> DataFrame:
@@ -226,14 +277,16 @@ def _candidates(matches: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     contents = sets.select("id", "size", "shared")
-    overlap = _overlap(F.col("shared"), F.col("other_shared"))
-    return stored(
+    measured = stored(
         lookup_table(pairs)
         .join(contents, "id")
         .join(contents.toDF("other_id", "other_size", "other_shared"), "other_id")
-        .where((100 + percent) * overlap >= percent * (F.col("size") + F.col("other_size")))
-        .select("id", "other_id")
+        .withColumn("overlap", _overlap(F.col("shared"), F.col("other_shared")))
+        .drop("shared", "other_shared")
     )
+    overlap, union = F.col("overlap"), F.col("size") + F.col("other_size") - F.col("overlap")
+    links = measured.where(100 * overlap >= percent * union)
+    return links.select("id", "other_id", (overlap / union).alias("jaccard"))
 
 
 def _overlap(left: Column, right: Column) -> Column:

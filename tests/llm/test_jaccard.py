@@ -12,15 +12,18 @@ from aqcast.llm.jaccard import (
     cheapest_matches,
     drop_near_duplicates,
     near_duplicate_groups,
+    similar_pairs,
 )
 from tests.llm.texts import ODD_TEXTS, column_by_id, documents_of, prose, with_extras
 
 
+def sets_of(texts: list[str | None], n: int) -> list[set]:
+    split = [(text or "").encode().lower().split() for text in texts]
+    return [{tuple(w[i : i + n]) for i in range(max(1, len(w) - n + 1)) if w} for w in split]
+
+
 def exhaustive(texts: list[str | None], similarity: Similarity) -> list[tuple]:
-    n, sets = similarity.n_words, []
-    for text in texts:
-        words = (text or "").encode().lower().split()
-        sets.append({tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1)) if words})
+    sets = sets_of(texts, similarity.n_words)
     labels = list(range(len(texts)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         common = len(a & b)
@@ -55,6 +58,20 @@ def test_groups_equal_those_of_all_pairs(spark, similarity):
     assert sorted(map(tuple, groups.collect())) == exhaustive(texts, similarity)
 
 
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(1, 40, max_matches=20)])
+def test_no_link_between_different_sets_is_lost(spark, similarity):
+    texts = [*families(2), *ODD_TEXTS * 2]
+    sets = sets_of(texts, similarity.n_words)
+    firsts = [sets.index(shingles) for shingles in sets]
+    expected = [(first, i, 1.0) for i, first in enumerate(firsts) if first < i and sets[i]]
+    for i, j in combinations(sorted(set(firsts)), 2):
+        common, union = len(sets[i] & sets[j]), len(sets[i] | sets[j])
+        if 100 * common >= similarity.percent * union:
+            expected.append((i, j, common / union))
+    pairs = similar_pairs(documents_of(spark, texts), similarity)
+    assert sorted(map(tuple, pairs.collect())) == sorted(expected)
+
+
 def test_many_buckets_and_no_broadcasts_change_nothing(spark, monkeypatch):
     monkeypatch.setattr("aqcast.llm.shingles._BLOCK_BYTES", 20_000)
     monkeypatch.setattr("aqcast.llm.sharing.BROADCAST_ROWS", -1)
