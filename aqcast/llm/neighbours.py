@@ -50,11 +50,12 @@ def nearest_neighbours(
     n_blocks = blocks_needed(queries, F.size("vector"), block_values)
     query_blocks = _blocks(queries.repartition(n_blocks), block_values)
     blocks = _blocks(_usable(vectors, id_column, vector_column), block_values)
+    blocks = stored(blocks, rows_per_file=max(1, 16 * BLOCK_VALUES // block_values))
 
     def search_tile(block: pa.StructArray, query_block: pa.StructArray) -> Iterator[Hits]:
         return _nearest_in_tile(_Block.of(block), _Block.of(query_block), k, exclude_own_id)
 
-    hits = search_tiles(stored(blocks), stored(query_blocks), search_tile, k)
+    hits = search_tiles(blocks, stored(query_blocks), search_tile, k)
     return hits.toDF("query_id", "rank", "vec_id", "score")
 
 

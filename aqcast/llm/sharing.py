@@ -18,17 +18,18 @@ CELLS = "cell long, amount double"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute rows once into a Parquet table in the shared folder, which outlives any executor.
 
     Nothing can need the shuffles behind a written table, so their files are released at once.
+    A reader takes thousands of rows at a time, so very large rows need few ``rows_per_file``.
     """
     spark = rows.sparkSession
     folder = new_run_folder(spark)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(folder)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)

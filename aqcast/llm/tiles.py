@@ -52,9 +52,10 @@ def search_tiles(
             for row in range(len(batch)):
                 yield from _as_batches(search(*batch.slice(row, 1).columns))
 
+    query_side = query_blocks.select(F.struct("*").alias("queries")).hint("shuffle_replicate_nl")
     return (
         blocks.select(F.struct("*").alias("block"))
-        .join(query_blocks.select(F.struct("*").alias("queries")).hint("shuffle_replicate_nl"))
+        .crossJoin(query_side)
         .mapInArrow(search_each, _HITS)
         .repartition("query_id")
         .sortWithinPartitions("query_id")
