@@ -69,6 +69,6 @@ def gate_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_requests(gated: DataFrame) -> DataFrame:
+def accepted_requests(gated: DataFrame, *details: str) -> DataFrame:
     """The distinct cities and times among the requests that pass the gate."""
-    return gated.where(F.col("verdict") == ACCEPTED).select(*REQUEST).distinct()
+    return gated.where(F.col("verdict") == ACCEPTED).select(*REQUEST, *details).distinct()

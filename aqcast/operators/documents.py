@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from aqcast.functions.times import EPOCH
 from aqcast.operators.keyed import keep_first, keep_last
-from aqcast.sources.folders import checkpointed
 from aqcast.sources.schemas import REQUEST
 
 
@@ -26,17 +25,6 @@ def not_stored(landed: DataFrame, stored: DataFrame) -> DataFrame:
     return landed.join(stored.select(*REQUEST).distinct(), REQUEST, "left_anti")
 
 
-def not_loaded(rows: DataFrame, loaded: DataFrame, row_id: str) -> DataFrame:
-    """The rows whose id is not among the loaded ones, in whatever order they have come.
-
-    Only ids are compared, and no payload outside the span of the new ones is read.
-    """
-    new_ids = checkpointed(rows.select(row_id).join(loaded, row_id, "left_anti"))
-    span = new_ids.agg(F.min(row_id), F.max(row_id)).first()
-    new_rows = rows.where(F.col(row_id).between(*span)).join(new_ids, row_id, "left_semi")
-    return new_rows.select(*rows.columns)
-
-
 def stored_then_landed(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """Both kinds of document, under ids that put a request's stored ones first."""
 

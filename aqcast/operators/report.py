@@ -66,7 +66,12 @@ def report_rows(replies: DataFrame, lines: DataFrame, zone: str | None = None) -
     Labels show true local time if a ``zone`` is given, and otherwise keep the fixed offset.
     """
     names = listed_cities(lines).select("id_location", "city_name")
-    named = join_by_city(replies, names, "request_time").fillna({"city_name": DEFAULT_CITY_NAME})
+    return named_report_rows(join_by_city(replies, names, "request_time"), zone)
+
+
+def named_report_rows(replies: DataFrame, zone: str | None = None) -> DataFrame:
+    """Like ``report_rows``, for replies that have their ``city_name`` already."""
+    named = replies.fillna({"city_name": DEFAULT_CITY_NAME})
     if zone:
         label = clock_label(local_clock(F.col("forecast_ts"), zone))
     else:

@@ -1,6 +1,5 @@
 """Jobs that build the observed history of each city, and report on it."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 from itertools import product
@@ -13,7 +12,7 @@ from aqcast.functions.display import BAD_AQI
 from aqcast.functions.times import epoch_micros, floor_hour, hour_number, plus_hours
 from aqcast.functions.weather import horizon_weather
 from aqcast.operators.cities import with_province
-from aqcast.operators.documents import last_documents, not_loaded
+from aqcast.operators.documents import last_documents
 from aqcast.operators.forecasts import forecast_steps
 from aqcast.operators.history import (
     air_reports,
@@ -24,10 +23,10 @@ from aqcast.operators.history import (
     with_hour_no,
 )
 from aqcast.operators.keyed import join_by_city, keep_last
-from aqcast.operators.ordering import slices
 from aqcast.plans.common import observed_air, observed_facts
 from aqcast.settings import CORE_MODEL
 from aqcast.sources.folders import checkpointed
+from aqcast.sources.increments import Ledger
 from aqcast.sources.inputs import Inputs
 from aqcast.sources.schemas import CITY_HOUR, REQUEST
 from aqcast.sources.store import BY_HOUR_DATE, BY_REQUEST_DATE, Store, Table, UpsertTable
@@ -52,29 +51,6 @@ def weather_history_table(store: Store) -> UpsertTable:
     return UpsertTable(store.table("weather_history", schema, BY_HOUR_DATE), newest)
 
 
-def _increments(
-    documents: DataFrame, position: Column, n_increments: int, ledger: Table, history: UpsertTable
-) -> Iterator[tuple[str, DataFrame]]:
-    """The name and the documents of each increment that the history lacks, by rising position.
-
-    An increment's ids are noted in the ledger before it is merged. So a document is new if its id
-    is not there, and an increment that a stop cut short comes again as it was.
-    """
-
-    def listed(name: str) -> tuple[str, DataFrame]:
-        ids = ledger.read_commit(name)
-        span = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
-        in_span = documents.where(F.col("doc_id").between(*span))
-        return name, in_span.join(ids, "doc_id", "left_semi")
-
-    yield from map(listed, sorted(set(ledger.commits()) - set(history.increments())))
-    pending = not_loaded(documents, ledger.read(), "doc_id") if ledger.commits() else documents
-    for span in slices(pending, position, n_increments):
-        name = ledger.next_number()
-        ledger.commit(pending.where(position.between(*span)), name)
-        yield listed(name)
-
-
 def air_history_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_increments: int = 3
 ) -> DataFrame:
@@ -84,9 +60,9 @@ def air_history_merge(
     they are. A late, older document is counted but displaces nothing.
     """
     store, documents = Store(spark, output_dir), Inputs(spark, data_dir).read_for_parsing("raw_air")
-    history, ledger = air_history_table(store), store.table("loaded/raw_air", "doc_id bigint")
-    stored_at = epoch_micros(F.col("stored_at"))
-    for name, increment in _increments(documents, stored_at, n_increments, ledger, history):
+    history, ledger = air_history_table(store), Ledger(store, "air_history", "doc_id")
+    stored_at, merged = epoch_micros(F.col("stored_at")), history.increments()
+    for name, increment in ledger.increments(documents, stored_at, merged, n_increments):
         history.upsert(merge_air(air_reports(increment, POLLUTANTS)), name)
     return history.read().drop("request_time", "pos")
 
@@ -133,9 +109,9 @@ def weather_history_merge(
         horizon_weather(F.col("request_data"), time, CORE_MODEL.horizon).alias("weather"),
     )
     series = store.table("weather_forecasts", as_series.schema, BY_REQUEST_DATE)
-    history = weather_history_table(store)
-    ledger = store.table("loaded/raw_weather", "doc_id bigint")
-    for name, increment in _increments(as_series, F.col("doc_id"), n_increments, ledger, history):
+    history, ledger = weather_history_table(store), Ledger(store, "weather_history", "doc_id")
+    merged = history.increments()
+    for name, increment in ledger.increments(as_series, F.col("doc_id"), merged, n_increments):
         series.commit(increment, name)
         best = _best_weather(series, series.read_commit(name))
         history.upsert(best.withColumn("increment", F.lit(name)), name)

@@ -24,7 +24,7 @@ from aqcast.operators.forecasts import forecast_documents, request_hash
 from aqcast.operators.keyed import stack
 from aqcast.operators.messages import encode_messages
 from aqcast.operators.prepared import prepared_documents
-from aqcast.operators.report import REPORT_COLUMNS, report_rows
+from aqcast.operators.report import REPORT_COLUMNS, named_report_rows
 from aqcast.operators.responses import landed_documents, parse_responses, unusable_responses
 from aqcast.plans.common import ForecastWriter, last_forecast_id, stored_keys
 from aqcast.session import run_together
@@ -61,13 +61,13 @@ def _ingest_and_bundle(inputs: Inputs, store: Store, model: Model) -> DataFrame:
 
 
 def _admit(inputs: Inputs, store: Store) -> DataFrame:
-    """The distinct requests that pass the gate. The others are quarantined."""
+    """The distinct requests that pass the gate, with their names. The others are quarantined."""
     gated = gate_requests(inputs.read("forecast_requests"), inputs.read("cities"))
     turned_away = gated.where(F.col("verdict") != ACCEPTED).select(
         "request_id", *REQUEST, F.col("verdict").alias("reason")
     )
     store.quarantine("requests", turned_away, ["request_id"])
-    return accepted_requests(gated)
+    return accepted_requests(gated, "city_name")
 
 
 def forecast_service(
@@ -110,7 +110,7 @@ def forecast_service(
 
     replies = with_served_forecast(answers, store.forecasts().read())
     Topic(store, OUTPUT, sink).publish_new(encode_messages(replies, OUTPUT, request_hash()))
-    report = report_rows(replies, inputs.read("cities"), zone)
+    report = named_report_rows(replies, zone)
     return stack(report, failed.withColumn("step", F.lit(-1))).select(
         *REQUEST, "step", "outcome", "source_request_time", *REPORT_COLUMNS
     )

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from aqcast.functions.times import epoch_micros
-from aqcast.operators.documents import not_loaded
 from aqcast.operators.messages import OK, decode_messages, stamp_requests
-from aqcast.operators.ordering import slices
 from aqcast.session import run_together
 from aqcast.settings import Endpoint, StreamSettings
 from aqcast.sources.folders import Folder, checkpointed
+from aqcast.sources.increments import Ledger
 from aqcast.sources.inputs import Inputs
 from aqcast.sources.schemas import INPUT_TABLES
 from aqcast.sources.store import Partitioning, Store, Table, no_rows
@@ -199,20 +198,18 @@ class StreamJob:
         """Run a job whose result depends on the order in which rows arrive.
 
         A live source is in that order by nature. The files of a stored table need not be, so its
-        rows are fed through an inbox in ``n_batches`` spans of ids, or more if they are many. A row
-        is new if its id is not in the inbox, also when greater ids are. ``narrow`` first reduces
-        each row to what the job needs.
+        new rows are fed through an inbox in ``n_batches`` spans of ids, or more if they are many.
+        ``narrow`` first reduces each row to what the job needs.
         """
         if self.is_live(table):
             self.run(narrow(self.source(table, topics)), handle, once_per=once_per)
             return
-        pending, arrival = self.inputs.read_for_parsing(table), F.col(arrival_id)
-        inbox = self.store.table(f"inbox/{self.name}", narrow(pending).schema)
-        stream = self.follow(inbox)
-        if inbox.commits():
+        stored, ledger = self.inputs.read(table), Ledger(self.store, self.name, arrival_id)
+        inbox = self.store.table(f"inbox/{self.name}", narrow(stored).schema)
+        stream, delivered = self.follow(inbox), inbox.commits()
+        if delivered:
             self.run(stream, handle)
-            pending = not_loaded(pending, inbox.read(), arrival_id)
-        for span in slices(pending, arrival, n_batches, self.settings.max_rows_per_batch):
-            rows = narrow(pending.where(arrival.between(*span)))
-            inbox.commit(rows.distinct() if once_per else rows, inbox.next_number())
+        sizes = n_batches, self.settings.max_rows_per_batch
+        for name, rows in ledger.increments(stored, F.col(arrival_id), delivered, *sizes):
+            inbox.commit(narrow(rows).distinct() if once_per else narrow(rows), name)
             self.run(stream, handle)
