@@ -1,8 +1,10 @@
 """Block-max WAND: the exact top k of one shard, without scoring most of its documents."""
 
+from itertools import pairwise
+
 import numpy as np
 
-from aqcast.llm.batches import ranges
+from aqcast.llm.batches import bounds_of, ranges, row_numbers
 
 # Scores are ranked after rounding, so that the order of additions cannot break a tie.
 SCORE_DECIMALS = 6
@@ -13,15 +15,18 @@ _WINDOW_GROWTH = 4
 
 
 class BlockMaxWand:
-    """A shard's posting lists, with the greatest impact in each block of the long ones.
+    """A shard's posting lists, with the upper bounds by which documents are skipped.
+
+    The threshold is the k-th best score so far. Each step of the search
 
-    WAND moves the cursors of the rarest terms first and lets those of frequent terms lag. A
-    document becomes the *pivot* when its rare terms, plus the upper bounds of the lagging lists,
-    reach the k-th best score so far. Block-max WAND takes those bounds from the pivot's own block.
-    Only then do the long lists jump to the pivot, so all their other postings are skipped.
+    1. sorts the cursors by document and adds up their lists' greatest impacts. The *pivot* is the
+       document at which that sum passes the threshold, and all before it are skipped;
+    2. moves the cursors of the short lists first, as WAND does, and bounds the lagging long lists
+       by their greatest impact in the document's own block;
+    3. moves the long lists only to documents whose bound still passes, and scores those in full.
 
-    Cursors here advance by windows of documents instead of single ones, which lets numpy find and
-    score all pivots of a window at once. The threshold rises from window to window.
+    A step covers a window of documents instead of a single one, so that numpy does the work.
+    Windows start small and grow, since the threshold rises fastest at first.
 
     Args:
         ids: The id of each document, by its number in the shard.
@@ -34,14 +39,21 @@ class BlockMaxWand:
         self, ids: np.ndarray, bounds: np.ndarray, documents: np.ndarray, impacts: np.ndarray
     ):
         self._ids, self._documents, self._impacts = ids, documents, impacts
-        self._starts, self._sizes = bounds[:-1], np.diff(bounds)
-        long_terms = np.flatnonzero(self._sizes >= _LONG_LIST_SHARE * len(ids))
-        self._long_list_of = np.full(len(self._sizes), -1)
-        self._long_list_of[long_terms] = np.arange(len(long_terms))
+        self._list_maxima = np.maximum.reduceat(impacts, bounds[:-1])
+        self._windows = [0]
+        while self._windows[-1] < len(ids):
+            self._windows.append(min(len(ids), self._windows[-1] * _WINDOW_GROWTH or _BLOCK))
+        # Skip pointers: where each list enters each window, list after list.
+        sizes, n_windows = np.diff(bounds), len(self._windows) - 1
+        cells = row_numbers(bounds) * n_windows + row_numbers(self._windows, np.int8)[documents]
+        self._skips = bounds_of(np.bincount(cells, minlength=len(sizes) * n_windows))
 
-        # A long list is laid out by document, so that its cursor reaches any pivot in one step.
-        postings = ranges(self._starts[long_terms], self._sizes[long_terms])
-        lists = np.repeat(np.arange(len(long_terms)), self._sizes[long_terms])
+        # A long list is laid out by document, so that its cursor reaches any one in a single step.
+        long_terms = np.flatnonzero(sizes >= _LONG_LIST_SHARE * len(ids))
+        self._long_list_of = np.full(len(sizes), -1)
+        self._long_list_of[long_terms] = np.arange(len(long_terms))
+        postings = ranges(bounds[long_terms], sizes[long_terms])
+        lists = np.repeat(np.arange(len(long_terms)), sizes[long_terms])
         self._long_impacts = np.zeros((len(long_terms), len(ids)))
         self._long_impacts[lists, documents[postings]] = impacts[postings]
         block_starts = np.arange(0, len(ids), _BLOCK)
@@ -50,24 +62,26 @@ class BlockMaxWand:
 
     def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best documents that hold a term, ties to the smaller id."""
-        long_lists = self._long_list_of[terms]
-        lags = long_lists >= 0
-        leading = self._walk(terms[~lags], weights[~lags])
-        long_lists, weights = long_lists[lags], weights[lags]
-        block_bounds = weights @ self._block_maxima[long_lists]
-        upper_bounds = leading + np.repeat(block_bounds, _BLOCK)[: len(leading)]
+        n_windows = len(self._windows) - 1
+        cursors = self._skips[terms * n_windows + np.arange(n_windows + 1)[:, None]]
+        list_bounds = weights * self._list_maxima[terms]
+        is_short = self._long_list_of[terms] < 0
+        long_lists, long_weights = self._long_list_of[terms[~is_short]], weights[~is_short]
+        block_bounds = np.repeat(long_weights @ self._block_maxima[long_lists], _BLOCK)
 
         best, scores, threshold = np.empty(0, np.int64), np.empty(0), 0.0
-        start, stop = 0, _BLOCK
-        while start < len(leading):
-            pivots = start + np.flatnonzero(upper_bounds[start:stop] > threshold)
-            start, stop = stop, stop * _WINDOW_GROWTH
-            if not len(pivots):
+        for stop, (here, after) in zip(self._windows[1:], pairwise(cursors)):
+            is_open = here < after
+            pivot = self._pivot(here[is_open], list_bounds[is_open], threshold)
+            if pivot is None:
                 continue
-            self.n_scored += len(pivots)
-            lagging = self._long_impacts.take(long_lists[:, None] * len(leading) + pivots)
-            best = np.concatenate([best, pivots])
-            scores = np.concatenate([scores, leading[pivots] + weights @ lagging])
+            leads = is_open & is_short
+            leading = self._walk(here[leads], after[leads], weights[leads], stop)
+            passing = pivot + np.flatnonzero(leading[pivot:] + block_bounds[pivot:stop] > threshold)
+            lagging = self._long_impacts.take(long_lists[:, None] * len(self._ids) + passing)
+            self.n_scored += len(passing)
+            best = np.concatenate([best, passing])
+            scores = np.concatenate([scores, leading[passing] + long_weights @ lagging])
             if len(best) >= k:
                 threshold = max(0.0, np.partition(scores, -k)[-k] - 2 * 10.0**-SCORE_DECIMALS)
             best, scores = best[scores > threshold], scores[scores > threshold]
@@ -76,9 +90,17 @@ class BlockMaxWand:
         order = np.lexsort((ids, -scores))[:k]
         return ids[order], scores[order]
 
-    def _walk(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What the short lists of these terms add to each document's score."""
-        sizes = self._sizes[terms]
-        postings = ranges(self._starts[terms], sizes)
-        shares = np.repeat(weights, sizes) * self._impacts.take(postings)
-        return np.bincount(self._documents.take(postings), shares, len(self._ids))
+    def _pivot(self, cursors: np.ndarray, list_bounds: np.ndarray, threshold: float) -> int | None:
+        """The first document that the lists at or before it could lift above the threshold."""
+        heads = self._documents[cursors]
+        order = heads.argsort()
+        n_too_weak = list_bounds[order].cumsum().searchsorted(threshold, "right")
+        return heads[order[n_too_weak]] if n_too_weak < len(heads) else None
+
+    def _walk(
+        self, cursors: np.ndarray, ends: np.ndarray, weights: np.ndarray, n_documents: int
+    ) -> np.ndarray:
+        """What the postings from each cursor to its end add to each document's score."""
+        postings = ranges(cursors, ends - cursors)
+        shares = np.repeat(weights, ends - cursors) * self._impacts.take(postings)
+        return np.bincount(self._documents.take(postings), shares, n_documents)
