@@ -13,9 +13,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aqcast.functions.arrays import literal_array
 from aqcast.llm.batches import (
     PORTION_ROWS,
     as_text,
@@ -45,8 +46,8 @@ class Training:
     Attributes:
         longest_ngram: N-grams have from one to this many characters.
         feature_bits: They are hashed to ``2**feature_bits`` features; at most 20.
-        max_per_language: The classifier is fitted and calibrated on at most this many distinct
-            texts of each language, picked by hash. Document frequencies count every labelled row.
+        max_per_language: Bounds the sample on which the classifier is fitted and calibrated: a
+            larger language is thinned to about this many texts. Document frequencies count all.
         max_languages: More distinct labels than this are refused, which bounds the model.
         texts_per_task: Each task runs FTRL on this many texts, and their weights are averaged.
         epochs: Passes of a task over its texts.
@@ -128,7 +129,7 @@ def fit_language_model(
     frequencies = _document_frequencies(rows, training)
     idf = (1 + np.log((1 + sum(sizes.values())) / (1 + frequencies))).astype(np.float32)
     sample = stored(_sample(rows, sizes, training.max_per_language))
-    calibrates = F.col("place") % _CALIBRATE_ON_EVERY == 0
+    calibrates = F.col("calibrates")
     weights = _mean_weights(sample.where(~calibrates), idf, len(sizes), training)
     has_weight = weights.any(axis=1)
     weight_rows = np.where(has_weight, np.cumsum(has_weight) - 1, -1).astype(np.int32)
@@ -194,19 +195,20 @@ def _document_frequencies(rows: DataFrame, training: Training) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """Up to ``limit`` distinct texts of each language, with its number and their ``place`` in it.
+    """About ``limit`` distinct texts of each language at most, picked by a hash of the text.
 
-    A filter by hash thins each language first, so that its window sees about ``limit`` rows.
+    Each has its language's number as ``label``, and says whether it is kept back to calibrate.
+    A language with very few texts keeps them all for training.
     """
     label = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
-    share = F.get(F.lit([limit / size for size in sizes.values()]), label)
+    size = F.get(literal_array(list(sizes.values()), "bigint"), F.col("label"))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
+    is_kept_back = F.pmod(F.xxhash64("draw", "label"), _CALIBRATE_ON_EVERY) == 0
     return (
         rows.select("text", label.alias("label"), draw.alias("draw"))
-        .where(F.col("draw") < share)
+        .where(F.col("draw") * size < limit)
         .dropDuplicates(["label", "draw"])
-        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
-        .where(F.col("place") <= limit)
+        .withColumn("calibrates", is_kept_back & (size >= 2 * _CALIBRATE_ON_EVERY))
     )
 
 
@@ -224,7 +226,7 @@ def _mean_weights(
             features, values, bounds = _tf_idf(texts[portion], idf, training)
             vectors += [(features[a:b], values[a:b]) for a, b in pairwise(bounds)]
         labels = part["label"].to_numpy()
-        order = np.lexsort((labels, part["place"].to_numpy()))
+        order = np.lexsort((labels, part["draw"].to_numpy()))
         weights = follow_the_leader([(*vectors[i], labels[i]) for i in order], shape, training)
         return pa.Table.from_batches([nonzero_cells(weights / n_parts)])
 
