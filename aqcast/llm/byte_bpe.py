@@ -46,26 +46,51 @@ def decode_ids(
 
     They are null if the list is null or holds an id that is null or not in the vocabulary.
     """
-    by_id = dict(zip(ranks.values(), ranks))
-    unknown = max(by_id) + 1
-    vocabulary = pa.array(map(by_id.get, range(unknown + 1)), pa.binary())
-    tokens = per_worker(rows.sparkSession, vocabulary)
-
-    def joined(lists: pa.ListArray) -> pa.Array:
-        ids = lists.values[lists.offsets[0].as_py() : lists.offsets[-1].as_py()]
-        ids = np.minimum(ids.fill_null(unknown).to_numpy().view(np.uint32), unknown)
-        offsets = pc.subtract(lists.offsets, lists.offsets[0])
-        parts = pa.ListArray.from_arrays(offsets, tokens().take(ids), mask=lists.is_null())
-        return pc.binary_join(parts, b"")
+    tokens = per_worker(rows.sparkSession, _tokens_by_id(ranks))
 
     def decode(lists: pa.Array) -> pa.Array:
-        starts = range(0, len(lists), _ROWS_DECODED_AT_ONCE)
-        return pa.concat_arrays([joined(lists.slice(at, _ROWS_DECODED_AT_ONCE)) for at in starts])
+        return _decoded(lists, tokens())
 
     ids = F.col(ids_column).cast("array<int>")
     return rows.withColumn("decoded", F.arrow_udf(decode, "binary")(ids))
 
 
+def round_trip(
+    documents: DataFrame, ranks: Mapping[bytes, int], text_column: str = "text"
+) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one pass. Chained, Spark would encode twice."""
+    cache = WordCache(BacktrackingEncoder(ranks).encode_words)
+    shared = per_worker(documents.sparkSession, (cache, _tokens_by_id(ranks)))
+    names = ["token_ids", "decoded"]
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, tokens = shared()
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, tokens)], names)
+
+    both = text_function(there_and_back, "token_ids array<int>, decoded binary", LOOKUP_BYTES)
+    result = both(as_text(text_column))
+    return documents.withColumns({name: result[name] for name in names})
+
+
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
+    """The bytes of each id, and a last null that stands for all unknown ids."""
+    by_id = dict(zip(ranks.values(), ranks))
+    return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
+
+
+def _decoded(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    unknown, texts = len(tokens) - 1, []
+    for start in range(0, len(lists), _ROWS_DECODED_AT_ONCE):
+        some = lists.slice(start, _ROWS_DECODED_AT_ONCE)
+        ids = some.values[some.offsets[0].as_py() : some.offsets[-1].as_py()]
+        ids = np.minimum(ids.fill_null(unknown).to_numpy().view(np.uint32), unknown)
+        offsets = pc.subtract(some.offsets, some.offsets[0])
+        parts = pa.ListArray.from_arrays(offsets, tokens.take(ids), mask=some.is_null())
+        texts.append(pc.binary_join(parts, b""))
+    return pa.concat_arrays(texts)
+
+
 class BacktrackingEncoder:
     """Finds the one tokenisation in which all neighbours are compatible, trying long tokens first.
 

@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqcast.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from aqcast.llm.byte_bpe import read_ranks, round_trip
 from aqcast.llm.importance import score_importance
 from aqcast.llm.jaccard import near_duplicate_groups
 from aqcast.llm.language import fit_language_model, identify_languages
@@ -127,8 +127,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document encoded and decoded again, with digests of its ids and of the decoded bytes."""
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks)
-    return decode_ids(encoded, ranks).select(
+    return round_trip(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
