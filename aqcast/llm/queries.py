@@ -1,13 +1,11 @@
 """Each corpus operator applied to its whole table in an input folder, with production settings."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqcast.llm.byte_bpe import read_ranks, round_trip
 from aqcast.llm.importance import score_importance
+from aqcast.llm.inputs import read_table, tokenizer_file
 from aqcast.llm.jaccard import near_duplicate_groups
 from aqcast.llm.language import fit_language_model, identify_languages
 from aqcast.llm.main_text import extract_main_text
@@ -16,7 +14,6 @@ from aqcast.llm.packing import pack_pieces, token_pieces
 from aqcast.llm.search import build_index, search
 from aqcast.llm.token_counts import compile_tokenizer, count_tokens
 from aqcast.llm.url_filter import ALLOW, BLOCK, filter_urls
-from aqcast.sources.folders import Folder
 
 # The hand-written rules from which the URL filter learns.
 URL_RULES = {
@@ -27,26 +24,6 @@ URL_RULES = {
     "com/de/": BLOCK,
 }
 
-# Spark gives a scan task at least this much input by default.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-# Compressed text that is worth starting a task for.
-_TASK_BYTES = 2**20
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole input table. One too small for Spark to split is first spread over the cores."""
-    path = f"{data_dir}/{name}.parquet"
-    rows, n_bytes = spark.read.parquet(path), Folder(spark, path).size()
-    n_cores = spark.sparkContext.defaultParallelism
-    if 2 * _TASK_BYTES <= n_bytes < n_cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(min(n_cores, n_bytes // _TASK_BYTES), rows.columns[0])
-    return rows
-
-
-def tokenizer_file(name: str, folder: str | None = None) -> Path:
-    """A vocabulary file in ``folder``, by default the one named by ``TOKENIZER_DIR``."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], name)
-
 
 def _is_query(id_column: str) -> Column:
     return F.col(id_column) % 100 == 0

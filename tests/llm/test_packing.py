@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from aqcast.llm.inputs import tokenizer_file
 from aqcast.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from aqcast.llm.packing_plan import _filling_patterns, non_negative_least_squares, plan_patterns
-from aqcast.llm.queries import tokenizer_file
 from tests.llm.texts import ODD_TEXTS, documents_of, prose, with_extras
 
 

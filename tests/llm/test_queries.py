@@ -13,10 +13,12 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
+from aqcast.cli import jobs_in, main
 from aqcast.llm import queries
 from aqcast.llm.byte_bpe import read_ranks
+from aqcast.llm.inputs import read_table, tokenizer_file
 from aqcast.llm.word_cache import SPLIT_PATTERN
-from tests.compare import STATEMENTS, assert_same
+from tests.compare import STATEMENTS, assert_same, written
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +38,7 @@ def test_query_equals_its_statement(spark, sample_dir, query):
 
 
 def test_token_counts(spark, sample_dir, texts):
-    path = queries.tokenizer_file("piece_bpe_32k.model")
+    path = tokenizer_file("piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=str(path))
     counts = {id_: len(model.encode(text)) for id_, text in texts.items()}
     expected = [(id_, len(texts[id_].encode()), n, n > 4096) for id_, n in counts.items()]
@@ -44,7 +46,7 @@ def test_token_counts(spark, sample_dir, texts):
 
 
 def test_bpe_round_trip(spark, sample_dir, texts):
-    ranks = read_ranks(queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     model = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     expected = []
     for id_, text in texts.items():
@@ -55,7 +57,7 @@ def test_bpe_round_trip(spark, sample_dir, texts):
 
 
 def test_sequence_packing(spark, sample_dir, texts):
-    model = Tokenizer.from_file(str(queries.tokenizer_file("byte_bpe_50k.json")))
+    model = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
     ids = {id_: model.encode(texts[id_], add_special_tokens=False).ids + [0] for id_ in texts}
     filled = {}
     for piece in queries.sequence_packing(spark, sample_dir).orderBy("offset").collect():
@@ -68,21 +70,21 @@ def test_sequence_packing(spark, sample_dir, texts):
 
 
 def test_held_out_languages(spark, sample_dir):
-    documents = queries.read_table(spark, sample_dir, "documents")
+    documents = read_table(spark, sample_dir, "documents")
     rows = queries.language_id(spark, sample_dir).join(documents, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.98
 
 
 def test_resampling_follows_the_labels(spark, sample_dir):
-    labels = queries.read_table(spark, sample_dir, "labels")
+    labels = read_table(spark, sample_dir, "labels")
     rows = queries.quality_resampling(spark, sample_dir).join(labels, "doc_id").collect()
     assert np.mean([row.selected for row in rows if row.quality]) > 0.98
     assert np.mean([row.selected for row in rows if not row.quality]) < 0.25
 
 
 def test_main_text_is_the_article_of_each_page(spark, sample_dir):
-    pages = queries.read_table(spark, sample_dir, "pages").drop("url")
+    pages = read_table(spark, sample_dir, "pages").drop("url")
     for page in queries.page_main_text(spark, sample_dir).join(pages, "page_id").collect():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         blocks = [" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article)]
@@ -92,6 +94,14 @@ def test_main_text_is_the_article_of_each_page(spark, sample_dir):
 
 def test_every_page_gets_a_verdict(spark, sample_dir):
     rows = queries.url_verdicts(spark, sample_dir).collect()
-    assert len(rows) == queries.read_table(spark, sample_dir, "pages").count()
+    assert len(rows) == read_table(spark, sample_dir, "pages").count()
     assert {row.verdict for row in rows if row.rule is None} <= {"allow", "block"}
     assert {(row.rule, row.verdict) for row in rows if row.rule} <= queries.URL_RULES.items()
+
+
+def test_a_query_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    jobs = jobs_in(queries)
+    arguments = ["--input", sample_dir, "--output", str(tmp_path), "--set", "k = 2"]
+    main(["embedding_neighbours", *arguments], jobs)
+    assert len(jobs) == 10
+    assert {row["rank"] for row in written(tmp_path, "results/embedding_neighbours")} == {1, 2}

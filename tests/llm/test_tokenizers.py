@@ -18,7 +18,7 @@ from aqcast.llm.byte_bpe import (
     read_ranks,
     round_trip,
 )
-from aqcast.llm.queries import tokenizer_file
+from aqcast.llm.inputs import tokenizer_file
 from aqcast.llm.token_counts import compile_tokenizer, count_tokens, scan_counts
 from aqcast.llm.transducer import CountingTransducer
 from aqcast.llm.word_cache import SPLIT_PATTERN, WordCache, cut_into_words
