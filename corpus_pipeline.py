@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqcast.llm.importance import resample
+from aqcast.llm.inputs import read_table
 from aqcast.llm.jaccard import drop_near_duplicates
 from aqcast.llm.language import fit_language_model, identify_languages
-from aqcast.llm.queries import packing_manifest, read_table
+from aqcast.llm.queries import packing_manifest
 from aqcast.llm.sharing import stored
 
 LEAST_LANGUAGE_SCORE = 0.5
@@ -32,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the documents that resemble those labelled good, as many as the labels call good.
+    """Draw the documents that resemble those labelled good, as many as the labels suggest.
 
     Null and blank texts go, and repeated rows share their fate. Without a good label, all other
     documents stay.
