@@ -7,6 +7,7 @@ from functools import reduce
 from heapq import nlargest
 from itertools import accumulate, batched, chain
 from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ class _HourIndex:
         """A condition on the id alone that all rows of these hours meet."""
         row_id = F.col(table.columns[0])
         if new_files := set(table.inputFiles()) - self._files:
-            new_rows = table.sparkSession.read.schema(table.schema).parquet(*new_files)
+            reader = table.sparkSession.read.schema(table.schema)
+            new_rows = reader.parquet(*map(unquote, new_files))
             by_hour = new_rows.groupBy(hour_number(F.col("request_time")))
             for hour, *ends in by_hour.agg(F.min(row_id), F.max(row_id)).collect():
                 ends += self._spans.get(hour, ())

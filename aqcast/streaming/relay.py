@@ -50,7 +50,7 @@ def leaders_among(misses: DataFrame, store: Store, max_age: timedelta, commit: s
 
 def start_relay(job: StreamJob) -> StreamingQuery:
     """Start settling each follower, once, as soon as both it and its leader's fate are known."""
-    store, outcome = job.store, F.col("outcome")
+    store = job.store
     followers = (
         job.follow(misses_table(store))
         .where(F.col("follows").isNotNull())
@@ -60,11 +60,14 @@ def start_relay(job: StreamJob) -> StreamingQuery:
             F.struct("request_id", "request_time").alias("follower"),
         )
     )
-    ended = stack(
-        job.follow(ingest_outcomes_table(store)).where(~outcome.isin(STORED, ALREADY_STORED)),
-        job.follow(worker_outcomes_table(store)),
+    outcomes = stack(*map(job.follow, (ingest_outcomes_table(store), worker_outcomes_table(store))))
+    failed = outcomes.where(~F.col("outcome").isin(STORED, ALREADY_STORED, PUBLISHED))
+    # An outcome is logged before its forecast is stored, so only the forecast tells of success.
+    stream = stack(
+        followers,
+        failed.select(*REQUEST, F.lit(False).alias("succeeded")),
+        job.follow(store.forecasts()).select(*REQUEST, F.lit(True).alias("succeeded")),
     )
-    stream = stack(followers, ended.select(*REQUEST, (outcome == PUBLISHED).alias("succeeded")))
     events = store.table("leader_events", stream.schema, BY_REQUEST_DATE)
 
     def pairs(with_followers: DataFrame, with_fates: DataFrame) -> DataFrame:

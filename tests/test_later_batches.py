@@ -184,6 +184,15 @@ def test_requests_of_one_period_share_one_forecast(spark, tmp_path, stopping):
     assert (len(written(out, "forecasts")), len(published(out, "output"))) == (1, 3)
 
 
+def test_a_follower_is_answered_while_the_service_runs(spark, tmp_path):
+    data, out = tmp_path / "in", tmp_path / "out"
+    asked = [request(1, MONDAY), request(2, MONDAY + MINUTE)]
+    write_tables(data, forecast_requests=asked, cities=[city(2, 1)], **ready_feeds(MONDAY))
+    with running(live_broker_service, spark, data, out) as service:
+        service.wait_for(lambda: len(published(out, "output")), 2)
+    assert len(written(out, "forecasts")) == len(published(out, "starter")) == 1
+
+
 def test_followers_of_a_failed_request_are_started_and_the_failure_shows(spark, tmp_path):
     asked = [request(1, MONDAY), request(2, MONDAY + MINUTE)]
     data = write_tables(

@@ -79,7 +79,8 @@ def test_a_period_is_read_by_its_span_of_ids(spark, sample_dir, plan_of):
 
 def test_a_late_request_adds_only_the_ids_of_its_own_hour(spark, tmp_path, plan_of):
     documents = [document(number, MONDAY + number // 2 * HOUR, None) for number in range(200)]
-    inputs = Inputs(spark, write_tables(tmp_path, raw_air=documents))
+    folder = tmp_path / "all tables"
+    inputs = Inputs(spark, write_tables(folder, raw_air=documents))
     batch = spark.createDataFrame([(1, MONDAY + HOUR), (1, MONDAY + 99 * HOUR)], REQUEST_COLUMNS)
 
     def pushed_bounds() -> list[int]:
@@ -87,9 +88,9 @@ def test_a_late_request_adds_only_the_ids_of_its_own_hour(spark, tmp_path, plan_
         return sorted(map(int, re.findall(r"OrEqual\(doc_id,(\d+)", pushed)))
 
     assert pushed_bounds() == [2, 3, 198, 199]
-    write_tables(tmp_path, raw_air=[document(200, MONDAY + 99 * HOUR, None)])
+    write_tables(folder, raw_air=[document(200, MONDAY + 99 * HOUR, None)])
     # Damaged on purpose: a file that has been indexed is not scanned for that again.
-    (tmp_path / "raw_air.parquet" / "part-0.parquet").write_bytes(b"unreadable")
+    (folder / "raw_air.parquet" / "part-0.parquet").write_bytes(b"unreadable")
     assert pushed_bounds() == [2, 3, 198, 200]
 
 
