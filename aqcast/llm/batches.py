@@ -4,7 +4,8 @@ Rows of varying length are held as one array of values and their *bounds*: row `
 ``values[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,32 @@ def text_function(
 ) -> Callable[[Column], Column]:
     """A column function that hands texts to ``function`` in portions of bounded size."""
 
-    def by_portion(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in portions(texts, max_bytes)])
+    def by_portion(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in releasing(batches):
+            for rows in portions(texts, max_bytes):
+                yield function(texts[rows])
 
     return F.arrow_udf(by_portion, returns)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and numpy each keep what they have freed, and Spark reuses its Python workers. A worker
+    would otherwise hold the sum of both peaks, of all its tasks so far.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing[Item](items: Iterable[Item]) -> Iterator[Item]:
+    """The items, releasing after each the memory that the work on it has freed."""
+    release_memory()
+    for item in items:
+        yield item
+        release_memory()
+
+
 def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows with at most ``max_bytes`` of text; a longer text stands alone."""
     bounds = bounds_of(pc.binary_length(texts).to_numpy())

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aqcast.llm.batches import as_text, flat_bytes, portions, row_sums, text_function
+from aqcast.llm.batches import as_text, flat_bytes, portions, releasing, row_sums, text_function
 from aqcast.llm.sharing import CELLS, nonzero_cells, per_worker, stored, summed_cells
 from aqcast.llm.words import MULTIPLIER, byte_kinds, hashed, split_runs
 from aqcast.operators.keyed import stack
@@ -150,7 +150,7 @@ def _bucket_counts(marked: DataFrame, n_buckets: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, n_buckets), np.int64)
-        for batch in batches:
+        for batch in releasing(batches):
             is_target = batch["is_target"].to_numpy(zero_copy_only=False)
             for rows in portions(batch["text"]):
                 buckets, bounds = ngram_buckets(batch["text"][rows], n_buckets)

@@ -11,10 +11,21 @@ from aqcast.sources.folders import Folder
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Compressed text that is worth starting a task for.
 _TASK_BYTES = 2**20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python just under 8 MB at a time, unless the session has a limit of its own.
+
+    At Spark's default of 64 MB, each task holds several such buffers outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "7m")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole input table. One too small for Spark to split is first spread over the cores."""
+    use_small_batches(spark)
     path = f"{data_dir}/{name}.parquet"
     rows, n_bytes = spark.read.parquet(path), Folder(spark, path).size()
     n_cores = spark.sparkContext.defaultParallelism

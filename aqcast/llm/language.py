@@ -23,6 +23,7 @@ from aqcast.llm.batches import (
     code_points,
     counted,
     portions,
+    releasing,
     row_numbers,
     row_sums,
     text_function,
@@ -186,7 +187,7 @@ def _document_frequencies(rows: DataFrame, training: Training) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = np.zeros(n_features, np.int64)
-        for batch in batches:
+        for batch in releasing(batches):
             for portion in portions(batch["text"], _PORTION_BYTES):
                 np.add.at(frequencies, _term_counts(batch["text"][portion], training)[0], 1)
         yield nonzero_cells(frequencies)

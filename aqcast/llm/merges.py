@@ -6,6 +6,7 @@ encoder decide from left to right.
 """
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -28,7 +29,7 @@ def merge_stages(token: str, ranks: Mapping[str, float]) -> tuple[Stage, ...]:
     while True:
         offers = [ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
         rank = min(offers, default=math.inf)
-        stages.append(Stage(parts[0], parts[-1], rank))
+        stages.append(Stage(sys.intern(parts[0]), sys.intern(parts[-1]), rank))
         if rank == math.inf:
             return tuple(stages) if len(parts) == 1 else ()
         at = offers.index(rank)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from aqcast.functions.arrays import literal_array
-from aqcast.llm.batches import as_text, bounds_of, packed, portions, ranges
+from aqcast.llm.batches import as_text, bounds_of, packed, portions, ranges, releasing
 from aqcast.llm.packing_plan import Plan, plan_patterns
 from aqcast.llm.sharing import per_worker, stored
 from aqcast.llm.word_cache import LOOKUP_BYTES, WordCache, cut_into_words
@@ -49,7 +49,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in portions(batch[text_column], LOOKUP_BYTES):
+            for rows in releasing(portions(batch[text_column], LOOKUP_BYTES)):
                 encoded = encoder()(batch[text_column][rows])
                 bounds = encoded.offsets.to_numpy()
                 ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype(_ID_TYPE)

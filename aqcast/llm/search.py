@@ -15,7 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqcast.llm.batches import as_text, bounds_of, counted, flat_bytes, packed, portions, unpacked
+from aqcast.llm.batches import (
+    as_text,
+    bounds_of,
+    counted,
+    flat_bytes,
+    packed,
+    portions,
+    releasing,
+    unpacked,
+)
 from aqcast.llm.sharing import blocks_needed, stored
 from aqcast.llm.tiles import Hits, search_tiles
 from aqcast.llm.wand import BlockMaxWand
@@ -113,7 +122,7 @@ def _texts(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def _shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, n_bytes = [], 0
-        for batch in batches:
+        for batch in releasing(batches):
             for rows in portions(batch["text"], shard_bytes // 32):
                 data, bounds = flat_bytes(pc.utf8_lower(batch["text"][rows]))
                 words, bounds = split_runs(data, bounds, byte_kinds(data) == WORD)
@@ -146,14 +155,19 @@ def _inverted(
             "lengths": packed(lengths[order].astype(np.int32)),
             "terms": pa.ListArray.from_arrays([0, len(list_sizes)], coded.dictionary),
             "list_sizes": pa.ListArray.from_arrays([0, len(list_sizes)], list_sizes),
-            "documents": packed((postings % len(ids)).astype(np.int32)),
-            "counts": packed(counts.astype(np.int32)),
+            "documents": _narrowly_packed(postings % len(ids)),
+            "counts": _narrowly_packed(counts),
             "n_documents": [len(ids)],
             "n_words": [lengths.sum()],
         }
     )
 
 
+def _narrowly_packed(values: np.ndarray) -> pa.Array:
+    """In the smallest unsigned type that holds them. A reader tells the type by the length."""
+    return packed(values.astype(np.min_scalar_type(values.max(initial=0))))
+
+
 def _with_idf(blocks: DataFrame, index: SearchIndex) -> DataFrame:
     """Give each block of queries the corpus-wide weight of each of its terms.
 
@@ -173,18 +187,20 @@ def _with_idf(blocks: DataFrame, index: SearchIndex) -> DataFrame:
 
 def _postings(shard: pa.StructArray) -> tuple[np.ndarray, ...]:
     """A shard's ids, list sizes, and the document and count of each posting."""
-    return (
-        unpacked(shard.field("ids"), np.int64)[0],
-        shard.field("list_sizes").flatten().to_numpy(),
-        unpacked(shard.field("documents"), np.int32)[0],
-        unpacked(shard.field("counts"), np.int32)[0],
-    )
+    list_sizes = shard.field("list_sizes").flatten().to_numpy()
+
+    def numbers(name: str) -> np.ndarray:
+        data, _ = flat_bytes(shard.field(name))
+        return data.view(f"u{len(data) // list_sizes.sum()}") if len(data) else data
+
+    ids, _ = unpacked(shard.field("ids"), np.int64)
+    return ids, list_sizes, numbers("documents"), numbers("counts")
 
 
 def _searcher(shard: pa.StructArray, mean_length: float, k1: float, b: float) -> BlockMaxWand:
     ids, list_sizes, documents, counts = _postings(shard)
     saturation = k1 * (1 - b + b * unpacked(shard.field("lengths"), np.int32)[0] / mean_length)
-    impacts = counts * (k1 + 1) / (counts + saturation[documents])
+    impacts = counts * (k1 + 1.0) / (counts + saturation[documents])
     return BlockMaxWand(ids, bounds_of(list_sizes), documents, impacts)
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqcast.llm.batches import counted, flat_bytes, packed, portions, unpacked
+from aqcast.llm.batches import counted, flat_bytes, packed, portions, release_memory, unpacked
 from aqcast.llm.sharing import blocks_needed
 from aqcast.llm.words import MULTIPLIER, hashed, split_runs, translated
 from aqcast.operators.keyed import shuffle_partitions
@@ -36,6 +36,7 @@ def shingle_sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
     Words are runs between ASCII white space, with A to Z lower-cased. A text of fewer than
     ``n_words`` words is one shingle, and a text without words has none.
     """
+    release_memory()
     for rows in portions(texts):
         data, bounds = flat_bytes(texts[rows])
         data = translated(data, _LOWER_CASE)
@@ -106,6 +107,7 @@ def map_shingle_sets(
 
 def _shared_shingles(bucket: pa.Table) -> pa.Table:
     """Of what each block sent to a bucket, the shingles that occur more than once, with totals."""
+    release_memory()
     fingerprints, bounds = unpacked(bucket["fingerprints"], np.uint32)
     which = pa.array(fingerprints).dictionary_encode().indices.to_numpy()
     totals = np.bincount(which, unpacked(bucket["counts"], np.float32)[0])[which]

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aqcast.llm.batches import releasing
+
 # A query's id, and the ids and costs of its best rows in one block. Lower costs are better.
 Hits = tuple[int, np.ndarray, np.ndarray]
 
@@ -49,7 +51,7 @@ def search_tiles(
 
     def search_each(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tiles:
-            for row in range(len(batch)):
+            for row in releasing(range(len(batch))):
                 yield from _as_batches(search(*batch.slice(row, 1).columns))
 
     query_side = query_blocks.select(F.struct("*").alias("queries")).hint("shuffle_replicate_nl")

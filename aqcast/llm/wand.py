@@ -95,7 +95,7 @@ class BlockMaxWand:
         heads = self._documents[cursors]
         order = heads.argsort()
         n_too_weak = list_bounds[order].cumsum().searchsorted(threshold, "right")
-        return heads[order[n_too_weak]] if n_too_weak < len(heads) else None
+        return int(heads[order[n_too_weak]]) if n_too_weak < len(heads) else None
 
     def _walk(
         self, cursors: np.ndarray, ends: np.ndarray, weights: np.ndarray, n_documents: int

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aqcast.llm.batches import byte_strings, flat_bytes, portions
+from aqcast.llm.batches import bounds_of, byte_strings, flat_bytes, portions, release_memory
 from aqcast.llm.words import SPACE, byte_kinds, translated
 
 # The pattern by which these tokenizers split a text before they merge.
@@ -47,9 +47,9 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        words, bounds = cut_into_words(texts)
         n_known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
+        coded, bounds = self._numbered_words(texts)
+        release_memory()
         unseen = coded.dictionary[n_known:]
         encoded = [
             self._encode_words(unseen[rows].to_numpy(zero_copy_only=False).tolist())
@@ -61,3 +61,9 @@ class WordCache:
             n_kept = len(self._words) // 2
             self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+
+    def _numbered_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The known words and then the texts' words in one dictionary, and the texts' bounds."""
+        words, bounds = zip(*(cut_into_words(texts[rows]) for rows in portions(texts)))
+        coded = pc.dictionary_encode(pa.concat_arrays([self._words, *words]))
+        return coded, bounds_of(np.concatenate([np.diff(part) for part in bounds]))

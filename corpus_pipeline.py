@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqcast.llm.importance import resample
-from aqcast.llm.inputs import read_table
+from aqcast.llm.inputs import read_table, use_small_batches
 from aqcast.llm.jaccard import drop_near_duplicates
 from aqcast.llm.language import fit_language_model, identify_languages
 from aqcast.llm.queries import packing_manifest
@@ -25,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     alone, so repeated rows share their fate. Null texts and texts without a letter go. If no row
     has a ``lang``, nothing else can be judged and all others stay.
     """
+    use_small_batches(spark)
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -51,6 +52,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row's tokens into sequences, one result row per piece. A null text is empty."""
+    use_small_batches(spark)
     return packing_manifest(docs)
 
 

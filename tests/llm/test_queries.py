@@ -99,7 +99,18 @@ def test_every_page_gets_a_verdict(spark, sample_dir):
     assert {(row.rule, row.verdict) for row in rows if row.rule} <= queries.URL_RULES.items()
 
 
-def test_a_query_runs_from_the_command_line(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize(
+    "query", [queries.bpe_round_trip, queries.page_main_text, queries.token_counts]
+)
+def test_texts_go_to_python_once_and_are_not_shuffled(spark, sample_dir, capsys, query):
+    query(spark, sample_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == plan.count("by_portion(") == 1
+    assert "Exchange" not in plan
+
+
+def test_a_query_runs_from_the_command_line(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("aqcast.cli.build_session", lambda master: spark)
     jobs = jobs_in(queries)
     arguments = ["--input", sample_dir, "--output", str(tmp_path), "--set", "k = 2"]
     main(["embedding_neighbours", *arguments], jobs)
