@@ -5,6 +5,7 @@ it is indented or minified. Broken markup is tolerated the way browsers do: an e
 that was opened since its start tag, and a stray one is ignored.
 """
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -48,6 +49,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_CLASS = re.compile(r"""\sclass\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+|&#0{2,}")
@@ -55,7 +57,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+|&#0{2,}")
 
 @dataclass(slots=True, eq=False)
 class Region:
-    """An element that groups blocks of text, and what it turns out to hold."""
+    """An element marked as content or as furniture, and what it turns out to hold."""
 
     tag: str
     outer: "Region | None"
@@ -63,25 +65,41 @@ class Region:
     has_headline: bool = False
 
 
+@dataclass(slots=True, eq=False)
+class Container:
+    """A ``div`` or the like, which ends before the line numbered ``stop``.
+
+    Two have the same ``style`` if they, and those around them, have the same tags and classes.
+    """
+
+    outer: "Container | None" = None
+    style: int = 0
+    stop: float = math.inf
+
+
 @dataclass(frozen=True, slots=True)
 class Line:
     """A block of text.
 
     Attributes:
+        number: Its place in the page, from 0.
         text: With character references decoded and white space reduced to single spaces.
         n_link_chars: How much of it lies in links.
         tag: The innermost block element around it.
         container: The innermost ``div`` or the like around it.
         content: The ``article`` or ``main`` element around it.
         furniture: The innermost element around it that is marked as a menu, advert or the like.
+        is_headline: Whether it is a top heading, or a heading with which the page's title starts.
     """
 
+    number: int
     text: str
     n_link_chars: int
     tag: str
-    container: Region | None
+    container: Container
     content: Region | None
     furniture: Region | None
+    is_headline: bool
 
     @property
     def is_prose(self) -> bool:
@@ -92,8 +110,8 @@ class Line:
 @dataclass(slots=True)
 class _Element:
     tag: str
-    block: str = "body"
-    container: Region | None = None
+    block: str
+    container: Container
     content: Region | None = None
     furniture: Region | None = None
     hides_text: bool = False
@@ -110,7 +128,7 @@ def blank_lines_between(first: Line, second: Line, at_most: int) -> int:
     Each container that ends or starts between them takes one, and their paragraph tags one more.
     """
 
-    def containers(line: Line) -> list[Region | None]:
+    def containers(line: Line) -> list[Container | None]:
         around = [line.container]
         while around[-1] and len(around) <= at_most:
             around.append(around[-1].outer)
@@ -151,7 +169,8 @@ def _decoded(text: str) -> str:
 class _LineReader:
     def __init__(self):
         self._lines, self._texts, self._n_link_chars = [], [], 0
-        self._stack, self._n_open = [_Element("")], Counter()
+        self._stack, self._n_open = [_Element("", "body", Container())], Counter()
+        self._title = ""
 
     def read(self, html: str) -> list[Line]:
         position = 0
@@ -159,11 +178,14 @@ class _LineReader:
             if markup.start() > position:
                 self._add_text(html[position : markup.start()])
             position = markup.end()
-            _, ends, tag, attributes = markup.groups()
+            raw, ends, tag, attributes = markup.groups()
             if tag and ends:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
+            elif raw and raw.lower() == "title" and not self._title:
+                title = markup[0].partition(">")[2].rpartition("<")[0]
+                self._title = " ".join(_decoded(title).split()) + " "
         self._add_text(html[position:])
         self._end_line()
         while len(self._stack) > 1:
@@ -189,7 +211,10 @@ class _LineReader:
 
         outer = self._stack[-1]
         block = tag if is_block else outer.block
-        container = Region(tag, outer.container) if tag in _CONTAINERS else outer.container
+        container = outer.container
+        if tag in _CONTAINERS:
+            style = hash((container.style, tag, *_CLASS.findall(attributes)))
+            container = Container(container, style)
         element = _Element(tag, block, container, outer.content, outer.furniture, outer.hides_text)
         in_article = outer.content is not None and outer.content.tag == "article"
         if kind := _furniture_kind(tag, attributes):
@@ -219,6 +244,8 @@ class _LineReader:
             self._end_line()
         element, outer = self._stack.pop(), self._stack[-1]
         self._n_open[element.tag] -= 1
+        if element.container is not outer.container:
+            element.container.stop = len(self._lines)
         if element.furniture and outer.furniture and element.furniture.outer is outer.furniture:
             outer.furniture.n_chars += element.furniture.n_chars
             outer.furniture.has_headline |= element.furniture.has_headline
@@ -229,8 +256,9 @@ class _LineReader:
             return
         if text := " ".join("".join(self._texts).split()):
             at = self._stack[-1]
-            line = Line(text, self._n_link_chars, at.block, at.container, at.content, at.furniture)
-            self._lines.append(line)
+            in_title = at.block in _HEADINGS and self._title.startswith(f"{text} ")
+            place = at.block, at.container, at.content, at.furniture, at.block == "h1" or in_title
+            self._lines.append(Line(len(self._lines), text, self._n_link_chars, *place))
             if at.furniture:
                 at.furniture.n_chars += len(text)
         self._texts, self._n_link_chars = [], 0

@@ -3,17 +3,20 @@
 With markup stripped, an article is a stretch of long lines close together, while all else is short
 or stands between blank lines. Summing text lengths over a sliding window of lines gives a curve
 that surges where the article starts and dives to zero where it ends. The text between is kept.
+Where the curve surges several times, the page's headline tells which surges are the article.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby, pairwise
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aqcast.llm.batches import as_text, text_function
-from aqcast.llm.html_lines import Line, Region, blank_lines_between, text_lines
+from aqcast.llm.html_lines import Container, Line, Region, blank_lines_between, text_lines
 
 
 @dataclass(frozen=True)
@@ -51,22 +54,110 @@ def extract_main_text(
 def main_text(html: str, settings: LineBlocks = LineBlocks()) -> str:
     """The main text of one page."""
     lines = _laid_out(_without_furniture(text_lines(html)), settings.window)
-    stretches = surges_and_dives([len(line) for line in lines], settings)
-    return "\n".join(line for start, stop in stretches for line in lines[start:stop] if line)
+    if not lines:
+        return ""
+    lengths = [len(line.text) if line else 0 for line in lines]
+    surging = set(surges_and_dives(lengths, settings))
+    stretches = [
+        _Stretch([line for line in lines[start:stop] if line], (start, stop) in surging)
+        for start, stop, _ in _between_dives(lengths, settings.window)
+    ]
+    kept = _headed_article(stretches, settings) or _lines_of(s for s in stretches if s.surges)
+    return "\n".join(line.text for line in kept)
 
 
 def surges_and_dives(lengths: list[int], settings: LineBlocks) -> Iterator[tuple[int, int]]:
     """The stretches of lines from the foot of each surge, where a headline stands, to its dive."""
-    totals = [0, *accumulate(lengths + [0] * settings.window)]
-    blocks = [totals[line + settings.window] - totals[line] for line in range(len(lengths))]
-    runs = [list(run) for _, run in groupby(blocks, bool)]
-    stretches = list(pairwise(accumulate(map(len, runs), initial=0)))
-    sizes = [totals[stop] - totals[start] for start, stop in stretches]
+    stretches = list(_between_dives(lengths, settings.window))
+    sizes = [sum(lengths[start:stop]) for start, stop, _ in stretches]
     fullest = max(sizes, default=0)
-    for stretch, size, heights in zip(stretches, sizes, runs):
-        surges = max(heights) >= settings.surge and size >= settings.least_share * fullest
-        if surges or size == fullest > 0:
-            yield stretch
+    for (start, stop, peak), size in zip(stretches, sizes):
+        if size == fullest or peak >= settings.surge and size >= settings.least_share * fullest:
+            yield start, stop
+
+
+def _between_dives(lengths: list[int], window: int) -> Iterator[tuple[int, int, int]]:
+    """Where the sliding sum of lengths leaves zero, where it returns there, and its peak."""
+    totals = [0, *accumulate(lengths + [0] * window)]
+    blocks = (totals[line + window] - totals[line] for line in range(len(lengths)))
+    start = 0
+    for has_text, run in groupby(blocks, bool):
+        heights = list(run)
+        if has_text:
+            yield start, start + len(heights), max(heights)
+        start += len(heights)
+
+
+class _Stretch:
+    """The lines between two dives, and the ``style`` of container that has most of their text."""
+
+    def __init__(self, lines: list[Line], surges: bool):
+        self.lines, self.surges = lines, surges
+        self.headline = next((line for line in lines if line.is_headline), None)
+        by_style = Counter()
+        for line in lines:
+            by_style[line.container.style] += len(line.text)
+        self.size, self.style = by_style.total(), max(by_style, key=by_style.get)
+
+
+def _lines_of(stretches: Iterable[_Stretch]) -> list[Line]:
+    return [line for stretch in stretches for line in stretch.lines]
+
+
+def _lead(stretches: list[_Stretch], settings: LineBlocks) -> list[_Stretch]:
+    """The stretches that are most surely the article's.
+
+    They run on from a headline in one style and container, and have several long lines and text
+    enough for a surge. A page without such a run is led by its fullest stretch.
+    """
+    runs, stop = [], 0
+    for stretch in stretches:
+        if stretch.headline:
+            runs.append([stretch])
+            stop = _frame(stretch.headline, stretch.lines[-1]).stop
+        elif stretch.lines[0].number < stop and stretch.style == runs[-1][0].style:
+            runs[-1].append(stretch)
+
+    def size(run: list[_Stretch]) -> int:
+        lengths = [len(line.text) for line in _lines_of(run)]
+        return sum(lengths) if sum(2 * length >= settings.surge for length in lengths) > 1 else 0
+
+    best, fullest = max(runs, key=size, default=[]), max(stretches, key=attrgetter("size"))
+    return best if size(best) > settings.least_share * fullest.size else [fullest]
+
+
+def _frame(first: Line, last: Line) -> Container:
+    """The innermost container around two lines."""
+    frame = first.container
+    while frame.stop <= last.number:
+        frame = frame.outer
+    return frame
+
+
+def _headed_article(stretches: list[_Stretch], settings: LineBlocks) -> list[Line]:
+    """The article's lines, if its headline can be found.
+
+    Where the page's boxes make dives within an article, it goes on in the style of its lead, to the
+    end of the container around the headline and the lead. Other surges are comments or sidebars.
+    """
+    lead = _lead(stretches, settings)
+    first, style = stretches.index(lead[0]), lead[0].style
+    while first and not stretches[first].headline and stretches[first].style == style:
+        first -= 1
+    opening, *later = stretches[first:]
+    if not opening.headline:
+        return []
+
+    *_, last = (line for line in _lines_of(lead) if line.container.style == style)
+    stop = _frame(opening.headline, last).stop
+    resumed = (s for s in later if any(line.container.style == style for line in s.lines))
+    # The first of a row of comments can follow the article too closely to make a dive.
+    foreign = {stretch.style for stretch in later} - {style}
+    return [
+        line
+        for line in _lines_of([opening, *resumed])
+        if line.number <= last.number or line.number < stop and line.container.style not in foreign
+    ]
 
 
 def _without_furniture(lines: list[Line]) -> list[Line]:
@@ -96,14 +187,14 @@ def _without_furniture(lines: list[Line]) -> list[Line]:
     return lines
 
 
-def _laid_out(lines: list[Line], window: int) -> list[str]:
+def _laid_out(lines: list[Line], window: int) -> list[Line | None]:
     """The lines with blank ones between them. There is no dive within one ``article`` element."""
-    texts = [line.text for line in lines[:1]]
+    laid_out = lines[:1]
     for previous, line in pairwise(lines):
         if line.content is not previous.content:
             n_blank = window
         else:
             in_article = line.content is not None and line.content.tag == "article"
             n_blank = blank_lines_between(previous, line, window - in_article)
-        texts += [""] * n_blank + [line.text]
-    return texts
+        laid_out += [None] * n_blank + [line]
+    return laid_out
