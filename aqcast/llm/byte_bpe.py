@@ -32,7 +32,9 @@ def encode_texts(
 ) -> DataFrame:
     """Add ``token_ids``, the encoding of each row's whole text, without special tokens.
 
-    Each match of ``SPLIT_PATTERN`` is encoded by itself. A null or empty text has no ids.
+    Each match of ``SPLIT_PATTERN`` is encoded by itself. A null or empty text has no ids. Of merges
+    of equal rank, the leftmost comes first. Repeated rows are each encoded, and no rows give none.
+    Other columns pass through, but one named ``token_ids`` is replaced.
     """
     encoder = per_worker(documents.sparkSession, WordCache(BacktrackingEncoder(ranks).encode_words))
     encode = text_function(lambda texts: encoder().encode(texts), "array<int>", LOOKUP_BYTES)

@@ -63,6 +63,7 @@ def score_importance(
     labels are ignored, and of an id's conflicting labels the lowest counts. Without a target, all
     weights are 1. A text without tokens has a null weight and is never selected. Rows that tie with
     the last one drawn, such as its repeats, are selected too. An empty table gives an empty result.
+    Texts of any length are weighed whole, a null text has no tokens, and other columns are ignored.
     """
     draw = _draw(documents, labels, settings, id_column, text_column)
     return draw.keys.withColumn("selected", draw.takes(F.col("sampling_key")))

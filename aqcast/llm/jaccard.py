@@ -82,7 +82,8 @@ def near_duplicate_groups(
 
     Shingles are those of ``shingle_sets``, from whole texts. A text that is null or has no words is
     linked with nothing. Rows that share an id count as linked, and each keeps its result row. Rows
-    without an id are left out, and an empty table gives an empty result.
+    without an id are left out, and an empty table gives an empty result. A similarity exactly at
+    the threshold links, and other columns are ignored.
     """
     sets = _stored_sets(documents, similarity, id_column, text_column)
     distinct_sets, copies = _distinct_and_copies(sets)

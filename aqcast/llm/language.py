@@ -145,6 +145,8 @@ def identify_languages(
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. Of equally likely languages, the first in alphabetical order wins.
+    Repeated rows get equal results, and no rows give none. Other columns pass through, but those
+    with the names of the two new ones are replaced.
     """
     shared = per_worker(documents.sparkSession, model)
     predict = text_function(

@@ -42,7 +42,9 @@ def extract_main_text(
 
     Its blocks come in page order, one to a line, with character references decoded and white space
     reduced to single spaces. It is empty if the page is null or empty, or holds only markup and
-    furniture. Stretches that are equally full are all kept.
+    furniture. Of equally full stretches, the first leads if it has a headline, and else all are
+    kept. Each row stands alone, so repeated rows get equal texts and no rows give none. Other
+    columns pass through, but one named ``text`` is replaced.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

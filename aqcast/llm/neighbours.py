@@ -44,7 +44,8 @@ def nearest_neighbours(
     the smaller id. Vectors that are null, zero, without an id, or hold a null or non-finite value
     take no part, and those of different lengths are never compared. A query with fewer than k
     candidates gets them all. A repeated row is a candidate again, but a query only once.
-    A block holds at most ``block_values`` numbers.
+    Other columns are ignored, and if either table is empty so is the result. A block holds at most
+    ``block_values`` numbers, or one longer vector.
     """
     queries = stored(_usable(queries, id_column, vector_column).distinct())
     n_blocks = blocks_needed(queries, F.size("vector"), block_values)

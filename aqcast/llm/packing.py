@@ -43,6 +43,7 @@ def token_pieces(
     Gives per piece the document's id, ``start``, ``length``, ``doc_tokens`` and ``ids``. A null or
     empty text is one piece of just ``end_id``. Every row is cut, also a repeated one or one without
     an id. The tokenizer is a file of the ``tokenizers`` library, and adds no special tokens.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     encoder = per_worker(documents.sparkSession, _text_encoder(tokenizer_path))
     texts = documents.select(id_column, as_text(text_column).alias(text_column))
@@ -77,7 +78,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, max_sizes: int = 512) -
     Pieces have a ``length`` from 1 to ``window``; any other is refused. For planning, lengths are
     rounded up to at most ``max_sizes`` sizes. The plan needs only their histogram. Pieces of a size
     then take that size's places in the plan, in the order of a hash of their row, so the result
-    does not depend on the order of the input. No pieces give no sequences.
+    does not depend on the order of the input. No pieces give no sequences. Repeated pieces each
+    get a place, and input columns with the names of the two new ones are replaced.
     """
     spark = pieces.sparkSession
     pieces = stored(pieces.drop("sequence_id", "offset"))

@@ -74,6 +74,7 @@ def build_index(
 
     Terms are lower-cased runs of letters, marks and numbers. A text without terms counts as a
     document but is never found. Rows without an id are left out, and repeated rows count again.
+    A null text is empty, other columns are ignored, and an empty table gives an empty index.
     """
     shards = _shards(_texts(documents, id_column, text_column), shard_bytes)
     return SearchIndex.of(stored(shards, rows_per_file=max(1, 2 * SHARD_BYTES // shard_bytes)))

@@ -49,7 +49,8 @@ def count_tokens(
     """Add ``n_tokens``, the length of the encoding of each row's whole text.
 
     No begin or end token is counted, and the names of special tokens are ordinary text.
-    A null or empty text has 0.
+    A null or empty text has 0. Repeated rows are each counted, and no rows give none. Other columns
+    pass through, but one named ``n_tokens`` is replaced.
     """
     shared = per_worker(documents.sparkSession, transducer)
     count = text_function(

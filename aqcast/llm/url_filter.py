@@ -86,7 +86,9 @@ def filter_urls(
 
     Where no rule fits, a URL is blocked if its probability is above ``block_above``, so a tie is
     allowed. A null URL is judged as an empty one. Without a ``model``, one is fitted to all URLs
-    that the rules decide; if there are none, every probability is one half.
+    that the rules decide; if there are none, every probability is one half. URLs of any length are
+    scored whole, repeated ones are learned from once, and no rows give none. Other columns pass
+    through, but those with the names of the new ones are replaced.
     """
     ruled = apply_rules(pages, rules, url_column)
     if model is None:

@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before kept, and the input folder. The
 first three return the rows that stay, with their columns unchanged. Any stage turns an empty table
-into an empty one, and reads long texts whole.
+into an empty one and reads long texts whole, and no extra column, whatever its name, changes what
+it decides.
 """
 
 from pyspark.sql import DataFrame, SparkSession
