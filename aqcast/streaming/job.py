@@ -135,18 +135,21 @@ class StreamJob:
         handle: BatchHandler,
         once_per: Identity | None = None,
         single_pass: bool = False,
+        phase: str | None = None,
     ) -> StreamingQuery:
         """Start calling ``handle(rows, commit name)`` for each micro-batch.
 
         With ``once_per``, the handler never gets a copy of a row, however much later it comes.
         A batch is first computed whole, unless the handler reads it in a ``single_pass``.
+        The checkpoint and the commits are named after the job, or after its ``phase``.
         """
+        phase = phase or self.name
 
         def each_batch(batch: DataFrame, batch_id: int) -> None:
             # A union belongs to the session of its left side. That takes the batch out of the
             # stream's own session, where adaptive execution may be off.
             rows = no_rows(self.spark, batch.schema).union(batch)
-            commit = f"{self.name}-{batch_id:09d}"
+            commit = f"{phase}-{batch_id:09d}"
             if once_per:
                 self._handle_unseen(rows, commit, handle, once_per)
             elif single_pass:
@@ -157,7 +160,7 @@ class StreamJob:
         interval = self.settings.trigger_interval
         return (
             stream.writeStream.foreachBatch(each_batch)
-            .option("checkpointLocation", self.store.path(f"checkpoints/{self.name}"))
+            .option("checkpointLocation", self.store.path(f"checkpoints/{phase}"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
         )
@@ -185,6 +188,24 @@ class StreamJob:
         """Whether a table's rows come from a running source, and not from a stored backlog."""
         return table in self.settings.sources or self.settings.trigger_interval is not None
 
+    def _phase(self, way: str) -> str:
+        """A name that lasts while the job is fed in one way, and sorts after all earlier ones.
+
+        Spark cannot resume a checkpoint on another source, so each change starts a new one.
+        """
+
+        def names_in(folder: str) -> list[str]:
+            return Folder(self.spark, self.store.path(f"checkpoints/{folder}")).names()
+
+        begun = [name for name in names_in("") if name.startswith(f"{self.name}-")]
+        if begun and begun[-1].endswith(way):
+            return begun[-1]
+        for last in begun[-1:]:
+            unfinished = set(names_in(f"{last}/offsets")) - set(names_in(f"{last}/commits"))
+            if any(map(str.isdigit, unfinished)):
+                raise RuntimeError(f"{last} stopped within a batch; first run it again as before")
+        return f"{self.name}-{len(begun):03d}-{way}"
+
     def run_in_order(
         self,
         table: str,
@@ -199,17 +220,20 @@ class StreamJob:
 
         A live source is in that order by nature. The files of a stored table need not be, so its
         new rows are fed through an inbox in ``n_batches`` spans of ids, or more if they are many.
-        ``narrow`` first reduces each row to what the job needs.
+        ``narrow`` first reduces each row to what the job needs. Both ways share what ``once_per``
+        has seen, so a job can work off its backlog and then go live.
         """
+        phase = self._phase("live" if self.is_live(table) else "backlog")
+        run = partial(self.run, handle=handle, once_per=once_per, phase=phase)
         if self.is_live(table):
-            self.run(narrow(self.source(table, topics)), handle, once_per=once_per)
+            run(narrow(self.source(table, topics)))
             return
         stored, ledger = self.inputs.read(table), Ledger(self.store, self.name, arrival_id)
         inbox = self.store.table(f"inbox/{self.name}", narrow(stored).schema)
         stream, delivered = self.follow(inbox), inbox.commits()
         if delivered:
-            self.run(stream, handle)
+            run(stream)
         sizes = n_batches, self.settings.max_rows_per_batch
         for name, rows in ledger.increments(stored, F.col(arrival_id), delivered, *sizes):
-            inbox.commit(narrow(rows).distinct() if once_per else narrow(rows), name)
-            self.run(stream, handle)
+            inbox.commit(narrow(rows), name)
+            run(stream)

@@ -79,6 +79,29 @@ def test_a_copy_in_a_later_batch_changes_nothing(spark, tmp_path, job, table, ro
     assert not list(out.glob("checkpoints/*/state"))
 
 
+@pytest.mark.parametrize("starts_live", [False, True])
+def test_a_switch_between_backlog_and_live_source_repeats_no_answer(spark, tmp_path, starts_live):
+    data = write_tables(tmp_path / "in", cities=[city(2, 1)], **ready_feeds(MONDAY))
+    files = Endpoint("parquet", {"path": f"{data}/forecast_requests.parquet"})
+    for number, is_live in ((1, starts_live), (2, not starts_live)):
+        write_tables(tmp_path / "in", forecast_requests=[request(number, MONDAY + number * MINUTE)])
+        settings = StreamSettings({"forecast_requests": files} if is_live else {})
+        answers = forecast_service_stream(spark, data, tmp_path / "out", settings)
+    assert rows_of(answers, "request_id") == [1, 2]
+
+
+def test_no_switch_leaves_a_stopped_batch_behind(spark, tmp_path, stopping):
+    data = write_tables(tmp_path / "in", prior_forecasts=[forecast(1, MONDAY, [60.0] * 2)])
+    files = Endpoint("parquet", {"path": f"{data}/prior_forecasts.parquet"})
+    live, out = StreamSettings({"prior_forecasts": files}), tmp_path / "out"
+    with stopping("city_bands"):
+        band_alert_stream(spark, data, out)
+    with pytest.raises(RuntimeError, match="stopped within a batch"):
+        band_alert_stream(spark, data, out, live)
+    band_alert_stream(spark, data, out)
+    assert rows_of(band_alert_stream(spark, data, out, live), "doc_id") == [1]
+
+
 def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
     data = write_tables(tmp_path / "in", traffic_samples=[sample(1, MONDAY)])
     traffic_sampler_stream(spark, data, tmp_path / "out")
