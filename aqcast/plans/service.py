@@ -96,7 +96,7 @@ def forecast_service(
         partial(last_forecast_id, inputs, store),
     )
     answers = checkpointed(decide_answers(with_readiness(accepted, bundles), max_age))
-    failed = answers.where(~is_answered())
+    failed = answers.where(~is_answered()).drop("city_name")
     unready = failed.select(*REQUEST, F.col("outcome").alias("reason"))
     computed = ready_bundles(of_requests(bundles, answers.where(F.col("outcome") == COMPUTED)))
     prepared = prepared_documents(computed, model)
