@@ -41,7 +41,7 @@ def test_settings_change_a_jobs_own_defaults():
     [
         (["aqi_forecast", "--set", "model.horison = 24"], "has no setting horison"),
         (["aqi_forecast", "--set", "model.horizon = 0"], "at least 1 hour"),
-        (["live_feed_fetch"], "providers"),
+        (["request_stamp"], "missing a required argument: 'settings'"),
     ],
 )
 def test_mistakes_are_reported_before_spark_starts(capsys, arguments, complaint):
