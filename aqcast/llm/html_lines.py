@@ -101,10 +101,20 @@ class Line:
     furniture: Region | None
     is_headline: bool
 
+    @property
+    def is_heading(self) -> bool:
+        """Whether it is a heading of any level."""
+        return self.tag in _HEADINGS
+
     @property
     def is_prose(self) -> bool:
         """Whether it is a paragraph or a heading."""
-        return self.tag == "p" or self.tag in _HEADINGS
+        return self.tag == "p" or self.is_heading
+
+    @property
+    def article(self) -> Region | None:
+        """Its ``content``, if that is an ``article`` element."""
+        return self.content if self.content and self.content.tag == "article" else None
 
 
 @dataclass(slots=True)

@@ -42,9 +42,9 @@ def extract_main_text(
 
     Its blocks come in page order, one to a line, with character references decoded and white space
     reduced to single spaces. It is empty if the page is null or empty, or holds only markup and
-    furniture. Of equally full stretches, the first leads if it has a headline, and else all are
-    kept. Each row stands alone, so repeated rows get equal texts and no rows give none. Other
-    columns pass through, but one named ``text`` is replaced.
+    furniture. Equally full stretches are all kept, unless a headline tells them apart. Each row
+    stands alone, so repeated rows get equal texts and no rows give none. Other columns pass
+    through, but one named ``text`` is replaced.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
@@ -137,17 +137,20 @@ def _frame(first: Line, last: Line) -> Container:
 
 
 def _headed_article(stretches: list[_Stretch], settings: LineBlocks) -> list[Line]:
-    """The article's lines, if its headline can be found.
+    """The article's lines, if it is clear which headline is its own.
 
     Where the page's boxes make dives within an article, it goes on in the style of its lead, to the
     end of the container around the headline and the lead. Other surges are comments or sidebars.
+    An ``article`` element is never cut.
     """
     lead = _lead(stretches, settings)
     first, style = stretches.index(lead[0]), lead[0].style
     while first and not stretches[first].headline and stretches[first].style == style:
         first -= 1
     opening, *later = stretches[first:]
-    if not opening.headline:
+    has_rival = any(s.surges and s.headline and s.style == style for s in {*stretches} - {opening})
+    has_own_heading = opening not in lead and later[0].lines[0].is_heading
+    if not opening.headline or has_rival or has_own_heading:
         return []
 
     *_, last = (line for line in _lines_of(lead) if line.container.style == style)
@@ -155,10 +158,15 @@ def _headed_article(stretches: list[_Stretch], settings: LineBlocks) -> list[Lin
     resumed = (s for s in later if any(line.container.style == style for line in s.lines))
     # The first of a row of comments can follow the article too closely to make a dive.
     foreign = {stretch.style for stretch in later} - {style}
-    return [
-        line
+    kept = {
+        line.number
         for line in _lines_of([opening, *resumed])
         if line.number <= last.number or line.number < stop and line.container.style not in foreign
+    }
+    return [
+        line
+        for line in _lines_of(stretches)
+        if line.number in kept or line.article and line.article is last.article
     ]
 
 
@@ -196,7 +204,6 @@ def _laid_out(lines: list[Line], window: int) -> list[Line | None]:
         if line.content is not previous.content:
             n_blank = window
         else:
-            in_article = line.content is not None and line.content.tag == "article"
-            n_blank = blank_lines_between(previous, line, window - in_article)
+            n_blank = blank_lines_between(previous, line, window - bool(line.article))
         laid_out += [None] * n_blank + [line]
     return laid_out

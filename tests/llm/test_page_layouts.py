@@ -74,3 +74,22 @@ def test_the_name_of_the_site_is_no_headline_in_boxes_that_are_all_alike():
     boxes = ["<h1>The Weather Site</h1>", article, paragraphs([prose(5, 300)])]
     page = "".join(f"<div>{inside}</div>" for inside in boxes)
     assert main_text(page).split("\n") == [HEADLINE, *PARAGRAPHS]
+
+
+def test_all_of_a_marked_article_stays_whatever_its_boxes():
+    start = box("a", f"<h1>{HEADLINE}</h1>", paragraphs(PARAGRAPHS[:4]))
+    rest = [box(style, f"<p>{text}</p>") for style, text in zip("bc", PARAGRAPHS[4:])]
+    page = f"<article>{start}{rest[0]}<article><p>Well said!</p></article>{rest[1]}</article>"
+    assert main_text(page).split("\n") == [HEADLINE, *PARAGRAPHS]
+
+
+def test_parts_with_a_headline_each_all_stay():
+    parts = [["One", *PARAGRAPHS[:2]], ["Two", *PARAGRAPHS[2:]]]
+    page = "".join(box("a", f"<h1>{name}</h1>", paragraphs(texts)) for name, *texts in parts)
+    assert main_text(page).split("\n") == parts[0] + parts[1]
+
+
+def test_an_article_with_a_heading_of_its_own_takes_no_headline_from_above():
+    boxes = ["<h1>The Weather Site</h1>", f"<h2>{HEADLINE}</h2>{paragraphs(PARAGRAPHS)}", "The end"]
+    page = "".join(f"<div>{inside}</div>" for inside in boxes)
+    assert main_text(page).split("\n") == [HEADLINE, *PARAGRAPHS]
