@@ -3,6 +3,9 @@
 The URLs that the rules accept and reject each train a variable-order Markov model with Witten-Bell
 smoothing. A URL's score is the difference of its log-likelihoods per character, which a logistic
 curve, fitted on held-out URLs, turns into the probability that it should be blocked.
+
+The counts grow with the input, so they stay in a table. URLs are scored in blocks, each of which is
+joined to the counts of its own distinct n-grams and contexts.
 """
 
 import string
@@ -11,11 +14,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aqcast.llm.batches import as_text, counted, flat_bytes, portions, row_sums, text_function
-from aqcast.llm.sharing import per_worker, stored
+from aqcast.llm.batches import as_text, counted, flat_bytes, portions, row_sums
+from aqcast.llm.sharing import blocks_needed, stored
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -23,7 +26,10 @@ ALLOW, BLOCK = "allow", "block"
 # characters side by side in one number, so that dropping the last one gives its context.
 _EDGE, _CHARACTER_BITS = 257, 9
 _CALIBRATE_ON_EVERY = 5
+# Each byte of a block can bring an n-gram of every length, with all its counts, into one task.
+_BLOCK_BYTES = 2**18
 _SIDES = ("accepted", "rejected")
+_TOTALS, _KINDS = ([f"{side}_{count}" for side in _SIDES] for count in ("total", "kinds"))
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -35,8 +41,8 @@ class _Counts:
     rows: np.ndarray
 
     @classmethod
-    def of(cls, table: DataFrame) -> "_Counts":
-        keys, *numbers = table.toArrow().sort_by(table.columns[0]).columns
+    def of(cls, table: pa.Table, *columns: str) -> "_Counts":
+        keys, *numbers = table.select(["key", *columns]).sort_by("key").columns
         rows = np.column_stack([np.append(column.to_numpy(), 0.0) for column in numbers])
         return cls(np.append(keys.to_numpy(), np.iinfo(np.int64).max), rows)
 
@@ -51,28 +57,43 @@ class UrlModel:
     """The Markov models of accepted and of rejected URLs, and their calibration.
 
     Attributes:
-        ngrams: How often each n-gram occurs, in accepted and in rejected URLs.
-        contexts: How often each context occurs in each, and before how many distinct characters.
+        counts: A row per string of characters, its ``key``. For accepted and for rejected URLs, it
+            says how often that occurs as an n-gram, how often as a context, and before how many
+            distinct characters.
         slope: Log-odds of blocking per unit of score.
         intercept: Log-odds of blocking at a score of 0.
     """
 
     order: int
-    ngrams: _Counts
-    contexts: _Counts
+    counts: DataFrame
     slope: float = 1.0
     intercept: float = 0.0
 
-    def scores(self, urls: pa.Array) -> np.ndarray:
-        """Log-likelihood per character under the rejected model, less that under the accepted."""
-        ngrams, bounds = _ngrams(urls, self.order)
-        _, first, which = np.unique(ngrams[-1], return_index=True, return_inverse=True)
-        chances = np.full((len(first), 2), 1 / _EDGE)
-        for keys in ngrams[:, first]:
-            totals, kinds = np.hsplit(self.contexts[keys >> _CHARACTER_BITS], 2)
-            blended = (self.ngrams[keys] + kinds * chances) / np.maximum(totals + kinds, 1)
-            chances = np.where(totals > 0, blended, chances)
-        return row_sums(np.log(chances[:, 1] / chances[:, 0])[which], bounds) / np.diff(bounds)
+    def scores(self, pages: DataFrame, url_column: str = "url") -> DataFrame:
+        """Each distinct ``url``, a null one as empty, and its ``score``.
+
+        That is its log-likelihood per character under the rejected model, less that under the
+        accepted.
+        """
+        order = self.order
+
+        def ask(block: pa.Table) -> pa.Table:
+            ngrams = counted(_ngrams(block["url"].combine_chunks(), order)[0].ravel())[0]
+            keys = counted(np.concatenate([ngrams, ngrams >> _CHARACTER_BITS]))[0]
+            return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "key": keys})
+
+        def score(block: pa.Table, counts: pa.Table) -> pa.Table:
+            urls = block["url"].combine_chunks()
+            return pa.table({"url": urls, "score": _scores(urls, counts, order)})
+
+        urls = stored(pages.select(as_text(url_column).alias("url")).distinct())
+        n_blocks = blocks_needed(urls, F.octet_length("url") + 1, _BLOCK_BYTES)
+        # Salted, as the plain hash already picks the URLs that calibrate.
+        number = F.pmod(F.xxhash64(F.lit("block"), "url"), n_blocks)
+        blocks = urls.withColumn("block", number).groupBy("block")
+        found = blocks.applyInArrow(ask, "block long, key long").join(self.counts, "key")
+        paired = blocks.cogroup(found.groupBy("block"))
+        return stored(paired.applyInArrow(score, "url string, score double"))
 
 
 def filter_urls(
@@ -93,9 +114,15 @@ def filter_urls(
     ruled = apply_rules(pages, rules, url_column)
     if model is None:
         model = fit_url_model(ruled, url_column=url_column)
-    log_odds = model.slope * _score(pages.sparkSession, model, url_column) + model.intercept
+    scores = model.scores(ruled, url_column).alias("scored")
+    log_odds = model.slope * F.col("scored.score") + model.intercept
     by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
-    judged = ruled.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
+    judged = (
+        ruled.drop("block_probability")
+        .alias("ruled")
+        .join(scores, as_text(f"ruled.{url_column}") == F.col("scored.url"), "left")
+        .select("ruled.*", (1 / (1 + F.exp(-log_odds))).alias("block_probability"))
+    )
     return judged.withColumn("verdict", F.coalesce("verdict", by_model))
 
 
@@ -130,14 +157,13 @@ def apply_rules(pages: DataFrame, rules: Mapping[str, str], url_column: str = "u
 def fit_url_model(
     judged: DataFrame,
     order: int = 6,
-    max_contexts: int = 50_000,
     url_column: str = "url",
     verdict_column: str = "verdict",
 ) -> UrlModel:
     """Fit to all distinct URLs with a verdict: four in five are counted, the others calibrate.
 
-    A character is predicted from up to ``order - 1`` before it, at most 6. The model is bounded by
-    keeping only the ``max_contexts`` most frequent contexts; the others fall back on shorter ones.
+    A character is predicted from up to ``order - 1`` before it, at most 6. Every n-gram and context
+    is kept, however rare.
     """
     if not 1 <= order * _CHARACTER_BITS < 64:
         raise ValueError("order must be from 1 to 7")
@@ -145,31 +171,34 @@ def fit_url_model(
     urls = stored(urls.dropna().distinct())
     calibrates = F.pmod(F.xxhash64("url"), _CALIBRATE_ON_EVERY) == 0
     ngrams = stored(_ngram_counts(urls.where(~calibrates), order))
-    ngrams = ngrams.withColumn("context", F.shiftright("ngram", _CHARACTER_BITS))
-    contexts = stored(
-        ngrams.groupBy("context")
-        .agg(
-            *(F.sum(side).alias(f"{side}_total") for side in _SIDES),
-            *(F.count_if(F.col(side) > 0).alias(f"{side}_kinds") for side in _SIDES),
-        )
-        .orderBy(F.desc(F.col("accepted_total") + F.col("rejected_total")), "context")
-        .limit(max_contexts)
+    contexts = ngrams.groupBy(F.shiftright("ngram", _CHARACTER_BITS).alias("key")).agg(
+        *(F.sum(side).alias(total) for side, total in zip(_SIDES, _TOTALS)),
+        *(F.count_if(F.col(side) > 0).alias(kinds) for side, kinds in zip(_SIDES, _KINDS)),
     )
-    kept = ngrams.join(F.broadcast(contexts), "context", "left_semi").drop("context")
-    model = UrlModel(order, _Counts.of(kept), _Counts.of(contexts))
+    counts = ngrams.withColumnRenamed("ngram", "key").join(contexts, "key", "full").fillna(0)
+    model = UrlModel(order, stored(counts))
 
     # Scores lie within some tens of zero, so in steps of 0.01 their histogram is small.
-    score = F.round(_score(judged.sparkSession, model, "url"), 2)
-    scored = urls.where(calibrates).select(score.alias("score"), F.col("blocked").cast("int"))
+    held_out = urls.where(calibrates)
+    scored = held_out.join(model.scores(held_out), "url").select(
+        F.round("score", 2).alias("score"), F.col("blocked").cast("int")
+    )
     histogram = sorted(scored.groupBy("score", "blocked").count().collect())
     slope, intercept = _logistic_curve(*np.array(histogram, float).reshape(-1, 3).T)
     return replace(model, slope=slope, intercept=intercept)
 
 
-def _score(spark: SparkSession, model: UrlModel, url_column: str) -> Column:
-    shared = per_worker(spark, model)
-    score = text_function(lambda urls: pa.array(shared().scores(urls)), "double")
-    return score(as_text(url_column))
+def _scores(urls: pa.Array, counts: pa.Table, order: int) -> np.ndarray:
+    """The scores of URLs, given the model's rows for all their n-grams and contexts."""
+    of_ngram, of_context = _Counts.of(counts, *_SIDES), _Counts.of(counts, *_TOTALS, *_KINDS)
+    ngrams, bounds = _ngrams(urls, order)
+    _, first, which = np.unique(ngrams[-1], return_index=True, return_inverse=True)
+    chances = np.full((len(first), 2), 1 / _EDGE)
+    for keys in ngrams[:, first]:
+        totals, kinds = np.hsplit(of_context[keys >> _CHARACTER_BITS], 2)
+        blended = (of_ngram[keys] + kinds * chances) / np.maximum(totals + kinds, 1)
+        chances = np.where(totals > 0, blended, chances)
+    return row_sums(np.log(chances[:, 1] / chances[:, 0])[which], bounds) / np.diff(bounds)
 
 
 def _ngrams(urls: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,9 +2,9 @@
 
 import math
 from collections import Counter, defaultdict
+from hashlib import sha256
 from statistics import mean
 
-import pyarrow as pa
 import pytest
 
 from aqcast.llm.queries import URL_RULES
@@ -70,22 +70,19 @@ def test_probabilities_are_calibrated_when_urls_tell_nothing(spark):
         "concat('x://a/', md5(string(id))) AS url", "if(id % 5 = 0, 'block', 'allow') AS verdict"
     )
     unseen = pages_of(spark, [f"x://a/{7**40 * number % 16**32:032x}" for number in range(1, 50)])
-    judged = filter_urls(unseen, {}, fit_url_model(rows, max_contexts=500))
+    judged = filter_urls(unseen, {}, fit_url_model(rows))
     assert mean(column_by_id(judged, "block_probability")) == pytest.approx(0.2, abs=0.05)
 
 
-def test_scores_equal_witten_bell_by_hand(spark):
-    rows = [(address(i, "ab"[i % 2] * 3, "test"), ("allow", "block")[i % 2]) for i in range(60)]
-    judged = spark.createDataFrame(rows, "url string, verdict string")
-
+def scores_by_hand(judged, urls: list[str], order: int) -> dict[str, float]:
     def steps(url: str) -> list[tuple[str, str]]:
-        padded = f"\0\0{url}\0"
-        return [(padded[at - 2 : at], padded[at]) for at in range(2, len(padded))]
+        padded = "\0" * (order - 1) + f"{url}\0"
+        return [(padded[at - order + 1 : at], padded[at]) for at in range(order - 1, len(padded))]
 
     following = defaultdict(Counter)
     for url, verdict in judged.where("pmod(xxhash64(url), 5) > 0").collect():
         for context, character in steps(url):
-            for dropped in range(3):
+            for dropped in range(order):
                 following[verdict, context[dropped:]][character] += 1
 
     def chance(verdict: str, context: str, character: str) -> float:
@@ -95,12 +92,29 @@ def test_scores_equal_witten_bell_by_hand(spark):
             return shorter
         return (seen[character] + len(seen) * shorter) / (seen.total() + len(seen))
 
+    def log_ratio(context: str, character: str) -> float:
+        return math.log(chance("block", context, character) / chance("allow", context, character))
+
+    return {url: mean(log_ratio(*step) for step in steps(url)) for url in urls}
+
+
+def test_scores_equal_witten_bell_by_hand(spark):
+    rows = [(address(i, "ab"[i % 2] * 3, "test"), ("allow", "block")[i % 2]) for i in range(60)]
+    judged = spark.createDataFrame(rows, "url string, verdict string")
     urls = ["", "zq", address(77, "aab", "test")]
-    expected = [
-        mean(math.log(chance("block", *step) / chance("allow", *step)) for step in steps(url))
-        for url in urls
-    ]
-    assert fit_url_model(judged, order=3).scores(pa.array(urls)) == pytest.approx(expected)
+    scores = fit_url_model(judged, order=3).scores(pages_of(spark, urls))
+    assert dict(scores.collect()) == pytest.approx(scores_by_hand(judged, urls, 3))
+
+
+def test_rare_hosts_count_among_very_many_contexts(spark):
+    hosts = [sha256(str(number).encode()).hexdigest() for number in range(4000)]
+    rows = [(f"x://{host}.test/", ("allow", "block")[i % 2]) for i, host in enumerate(hosts)]
+    judged = spark.createDataFrame(rows, "url string, verdict string")
+    urls = [f"x://{host}.invalid/" for host in hosts]
+    model, scores = fit_url_model(judged), scores_by_hand(judged, urls, 6)
+    expected = [1 / (1 + math.exp(-model.slope * scores[url] - model.intercept)) for url in urls]
+    filtered = filter_urls(with_extras(pages_of(spark, urls), "score", "block", "key"), {}, model)
+    assert column_by_id(filtered, "block_probability") == pytest.approx(expected)
 
 
 def test_without_anything_to_learn_from_all_is_allowed(spark):
