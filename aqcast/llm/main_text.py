@@ -4,6 +4,8 @@ With markup stripped, an article is a stretch of long lines close together, whil
 or stands between blank lines. Summing text lengths over a sliding window of lines gives a curve
 that surges where the article starts and dives to zero where it ends. The text between is kept.
 Where the curve surges several times, the page's headline tells which surges are the article.
+The curve covers all text but the furniture; ``article`` and ``main`` elements only set apart,
+choose among and extend its stretches.
 """
 
 from collections import Counter
@@ -64,8 +66,9 @@ def main_text(html: str, settings: LineBlocks = LineBlocks()) -> str:
         _Stretch([line for line in lines[start:stop] if line], (start, stop) in surging)
         for start, stop, _ in _between_dives(lengths, settings.window)
     ]
-    kept = _headed_article(stretches, settings) or _lines_of(s for s in stretches if s.surges)
-    return "\n".join(line.text for line in kept)
+    stretches = _candidates(stretches, settings)
+    picked = _headed_article(stretches, settings) or _lines_of(s for s in stretches if s.surges)
+    return "\n".join(line.text for line in _extended(picked, stretches))
 
 
 def surges_and_dives(lengths: list[int], settings: LineBlocks) -> Iterator[tuple[int, int]]:
@@ -91,7 +94,10 @@ def _between_dives(lengths: list[int], window: int) -> Iterator[tuple[int, int,
 
 
 class _Stretch:
-    """The lines between two dives, and the ``style`` of container that has most of their text."""
+    """The lines between two dives, and the ``style`` of container that has most of their text.
+
+    ``story`` is the ``article`` or ``main`` element with a headline to which they belong, if any.
+    """
 
     def __init__(self, lines: list[Line], surges: bool):
         self.lines, self.surges = lines, surges
@@ -100,12 +106,69 @@ class _Stretch:
         for line in lines:
             by_style[line.container.style] += len(line.text)
         self.size, self.style = by_style.total(), max(by_style, key=by_style.get)
+        self.story = _story_of(lines[0].content)
+
+
+def _story_of(content: Region | None) -> Region | None:
+    """The element if it has a headline, or else the ``main`` around it if that has one."""
+    if content is None or content.has_headline:
+        return content
+    outer = content.outer
+    return outer if outer and outer.tag == "main" and outer.has_headline else None
 
 
 def _lines_of(stretches: Iterable[_Stretch]) -> list[Line]:
     return [line for stretch in stretches for line in stretch.lines]
 
 
+def _has_long_lines(lines: list[Line], settings: LineBlocks) -> bool:
+    return sum(2 * len(line.text) >= settings.surge for line in lines) > 1
+
+
+def _candidates(stretches: list[_Stretch], settings: LineBlocks) -> list[_Stretch]:
+    """The stretches of the page's stories where the curve bears the markup out, and else all.
+
+    It does if a story surges and no other surge has a headline. An ``article`` too short to surge
+    needs text under its headline, and is preferred only to surges of a single long line.
+    """
+    for tags in (("article",), ("article", "main")):
+        inside = [s for s in stretches if s.story and s.story.tag in tags]
+        rivals = [s for s in {*stretches} - {*inside} if s.surges]
+        if any(s.headline or s.story for s in rivals):
+            continue
+        if any(s.surges for s in inside):
+            return inside
+        has_body = any(line.article and not line.is_heading for line in _lines_of(inside))
+        if has_body and not any(_has_long_lines(s.lines, settings) for s in rivals):
+            return inside
+    return stretches
+
+
+def _extended(picked: list[Line], stretches: list[_Stretch]) -> list[Line]:
+    """The picked lines, and those that the markup ties to the main text.
+
+    These are a surging story's headline and its surging articles, the fullest stretch if it is
+    marked as content outside any story, and the rest of any ``article`` begun. If no surge has a
+    headline or a story, the stories need not surge.
+    """
+    surges, fullest = [s for s in stretches if s.surges], max(stretches, key=attrgetter("size"))
+    surging_stories = {s.story for s in surges}
+    is_headed = any(s.headline or s.story for s in surges)
+
+    def is_tied(stretch: _Stretch) -> bool:
+        if stretch.story and stretch.headline:
+            return stretch.story in surging_stories or not is_headed
+        if stretch.story and stretch.lines[0].article:
+            return stretch.surges or not is_headed
+        return stretch is fullest and not stretch.story and stretch.lines[0].content is not None
+
+    kept = picked + _lines_of(filter(is_tied, stretches))
+    numbers, articles = {line.number for line in kept}, {line.article for line in kept} - {None}
+    return [
+        line for line in _lines_of(stretches) if line.number in numbers or line.article in articles
+    ]
+
+
 def _lead(stretches: list[_Stretch], settings: LineBlocks) -> list[_Stretch]:
     """The stretches that are most surely the article's.
 
@@ -121,8 +184,7 @@ def _lead(stretches: list[_Stretch], settings: LineBlocks) -> list[_Stretch]:
             runs[-1].append(stretch)
 
     def size(run: list[_Stretch]) -> int:
-        lengths = [len(line.text) for line in _lines_of(run)]
-        return sum(lengths) if sum(2 * length >= settings.surge for length in lengths) > 1 else 0
+        return sum(s.size for s in run) if _has_long_lines(_lines_of(run), settings) else 0
 
     best, fullest = max(runs, key=size, default=[]), max(stretches, key=attrgetter("size"))
     return best if size(best) > settings.least_share * fullest.size else [fullest]
@@ -141,7 +203,6 @@ def _headed_article(stretches: list[_Stretch], settings: LineBlocks) -> list[Lin
 
     Where the page's boxes make dives within an article, it goes on in the style of its lead, to the
     end of the container around the headline and the lead. Other surges are comments or sidebars.
-    An ``article`` element is never cut.
     """
     lead = _lead(stretches, settings)
     first, style = stretches.index(lead[0]), lead[0].style
@@ -163,11 +224,7 @@ def _headed_article(stretches: list[_Stretch], settings: LineBlocks) -> list[Lin
         for line in _lines_of([opening, *resumed])
         if line.number <= last.number or line.number < stop and line.container.style not in foreign
     }
-    return [
-        line
-        for line in _lines_of(stretches)
-        if line.number in kept or line.article and line.article is last.article
-    ]
+    return [line for line in _lines_of(stretches) if line.number in kept]
 
 
 def _without_furniture(lines: list[Line]) -> list[Line]:
@@ -183,27 +240,20 @@ def _without_furniture(lines: list[Line]) -> list[Line]:
     def is_link_list(line: Line) -> bool:
         return line.n_link_chars > len(line.text) / 2 and not line.is_prose
 
-    lines = [
+    return [
         line
         for line in lines
         if (line.furniture is None or wraps_page(line.furniture)) and not is_link_list(line)
     ]
-    n_left = sum(len(line.text) for line in lines)
-    for tags in (("article",), ("article", "main")):
-        marked = [line for line in lines if line.content and line.content.tag in tags]
-        has_headline = any(line.content.has_headline for line in marked)
-        if has_headline or 3 * sum(len(line.text) for line in marked) > n_left:
-            return marked
-    return lines
 
 
 def _laid_out(lines: list[Line], window: int) -> list[Line | None]:
-    """The lines with blank ones between them. There is no dive within one ``article`` element."""
+    """The lines with blank ones between them. The edge of an ``article`` or ``main`` is a dive."""
     laid_out = lines[:1]
     for previous, line in pairwise(lines):
         if line.content is not previous.content:
             n_blank = window
         else:
-            n_blank = blank_lines_between(previous, line, window - bool(line.article))
+            n_blank = blank_lines_between(previous, line, window)
         laid_out += [None] * n_blank + [line]
     return laid_out

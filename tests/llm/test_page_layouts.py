@@ -93,3 +93,35 @@ def test_an_article_with_a_heading_of_its_own_takes_no_headline_from_above():
     boxes = ["<h1>The Weather Site</h1>", f"<h2>{HEADLINE}</h2>{paragraphs(PARAGRAPHS)}", "The end"]
     page = "".join(f"<div>{inside}</div>" for inside in boxes)
     assert main_text(page).split("\n") == [HEADLINE, *PARAGRAPHS]
+
+
+@pytest.mark.parametrize("heading", ["", "<h3>More</h3>", "<h1>More</h1>"])
+@pytest.mark.parametrize("frame", ["main", "div"])
+def test_marked_teasers_do_not_displace_the_surge(frame, heading):
+    body = prose(1, 180)
+    teasers = "".join(f"<article>{heading}<p>{prose(seed, 55)}</p></article>" for seed in (2, 3))
+    page = f"<{frame}><h1>{HEADLINE}</h1><p>{body}</p></{frame}>{teasers}"
+    assert main_text(page).split("\n") == [HEADLINE, body]
+
+
+@pytest.mark.parametrize("n_leads", [1, 2])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>{head}<article>{body}</article></main>",
+        "<div>{head}</div><article>{body}</article>",
+        "<article>{head}</article><div>{body}</div>",
+    ],
+)
+def test_lead_and_body_both_stay_if_only_one_is_marked(layout, n_leads):
+    leads = [prose(50 + number, 20) for number in range(n_leads)]
+    head = f"<h1>{HEADLINE}</h1>{paragraphs(leads)}"
+    page = layout.format(head=head, body=paragraphs(PARAGRAPHS))
+    assert main_text(page).split("\n") == [HEADLINE, *leads, *PARAGRAPHS]
+
+
+@pytest.mark.parametrize("frame", ["article", "main"])
+@pytest.mark.parametrize("layout", ["flat", "own head", "sections", "wrapped"])
+def test_a_marked_article_is_chosen_among_the_surges(layout, frame):
+    article = f"<{frame}>{bodies(f'<h1>{HEADLINE}</h1>')[layout]}</{frame}>"
+    assert main_text(page_around(article, True)).split("\n") == [HEADLINE, *PARAGRAPHS]
