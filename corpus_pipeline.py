@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqcast.llm.importance import resample
-from aqcast.llm.inputs import read_table, use_small_batches
+from aqcast.llm.inputs import read_table, tokenizer_file, use_small_batches
 from aqcast.llm.jaccard import drop_near_duplicates
 from aqcast.llm.language import fit_language_model, identify_languages
-from aqcast.llm.queries import packing_manifest
+from aqcast.llm.packing import pack_pieces, token_pieces
 from aqcast.llm.sharing import stored
 
 LEAST_LANGUAGE_SCORE = 0.5
@@ -52,9 +52,14 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row's tokens into sequences, one result row per piece. A null text is empty."""
+    """Pack every row's tokens into sequences, one result row per piece. A null text is empty.
+
+    A piece has its place, its token ``ids`` and their checksum; ``assemble_sequences`` joins them.
+    """
     use_small_batches(spark)
-    return packing_manifest(docs)
+    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids"))
 
 
 STAGES = [

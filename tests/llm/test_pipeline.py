@@ -1,8 +1,14 @@
 """The corpus pipeline, on made-up documents with a known fate."""
 
+from zlib import crc32
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from aqcast.llm.inputs import tokenizer_file
+from aqcast.llm.packing import assemble_sequences
 from tests.llm.test_importance import LABELS, junk
 from tests.llm.texts import column_by_id, prose, with_extras
 
@@ -45,3 +51,18 @@ def test_a_stage_keeps_its_columns_and_what_it_cannot_judge(spark, tmp_path, sta
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, input_folder(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_packed_pieces_hold_their_token_ids(spark, tmp_path):
+    rows = [(0, prose(0, 1500), "en"), (1, prose(1), "en")]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    placed = corpus_pipeline.pack_sequences(spark, documents, str(tmp_path))
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(placed).collect()}
+    found = {0: [], 1: []}
+    for piece in sorted(placed.collect()):
+        assert sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.ids)
+        assert piece.ids_crc32 == crc32(piece.ids)
+        found[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    for doc_id, text, _ in rows:
+        assert found[doc_id] == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
