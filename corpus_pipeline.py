@@ -9,6 +9,7 @@ it decides.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aqcast.llm.familiarity import fit_familiarity
 from aqcast.llm.importance import resample
 from aqcast.llm.inputs import read_table, tokenizer_file, use_small_batches
 from aqcast.llm.jaccard import drop_near_duplicates
@@ -25,13 +26,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the rows with a ``lang``, and every row is judged by its text
     alone, so repeated rows share their fate. Null texts and texts without a letter go. If no row
     has a ``lang``, nothing else can be judged and all others stay.
+
+    A text in another language may well lean towards a learned one, so it also goes if too few of
+    its character n-grams are familiar.
     """
     use_small_batches(spark)
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
-    return judged.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select("row.*")
+    is_familiar = fit_familiarity(docs)("text", "lang_pred")
+    return judged.where((F.col("score") >= LEAST_LANGUAGE_SCORE) & is_familiar).select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

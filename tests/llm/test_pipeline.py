@@ -66,3 +66,17 @@ def test_packed_pieces_hold_their_token_ids(spark, tmp_path):
     tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
     for doc_id, text, _ in rows:
         assert found[doc_id] == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
+@pytest.mark.parametrize("learned", [["en"], ["en", "de", "es"]])
+def test_texts_in_an_unlearned_language_go(spark, tmp_path, learned):
+    known = [(i, prose(i, 200, lang), lang) for i, lang in enumerate(learned * 200)]
+    known += [(1000 + i, prose(1000 + i, 5 + i, lang), None) for i, lang in enumerate(learned * 9)]
+    # Made-up sentences in Finnish and Russian.
+    foreign = [
+        (2000, "Huomenna kaupungissa sataa lunta, ja illalla tuuli yltyy myrskyksi.", None),
+        (2001, "Завтра в городе пойдёт снег, а к вечеру ветер усилится.", None),
+    ]
+    documents = spark.createDataFrame(known + foreign, DOCUMENTS).coalesce(1)
+    kept = corpus_pipeline.keep_known_languages(spark, documents, str(tmp_path))
+    assert column_by_id(kept, "doc_id") == [row[0] for row in known]
