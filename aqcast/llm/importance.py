@@ -38,7 +38,7 @@ class Resampling:
         n_buckets: Size of each model.
         smoothing: N-grams per bucket that the target model borrows from the raw one.
         max_labelled: At most this many labelled documents, picked by a hash of their id, define the
-            target. The raw model always counts every row.
+            target. The raw model always counts every row, and all labels decide how many are drawn.
         seed: Seed of the Gumbel noise, which depends on nothing else but a row's id.
     """
 
@@ -127,10 +127,9 @@ def _draw(
         .groupBy("id")
         .agg(F.min("is_target").alias("is_target"))
         .join(texts.select("id").distinct(), "id")
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(settings.max_labelled)
     )
-    marked = texts.join(F.broadcast(judged), "id", "left").fillna({"is_target": False})
+    sample = stored(judged.orderBy(F.xxhash64("id"), "id").limit(settings.max_labelled))
+    marked = texts.join(F.broadcast(sample), "id", "left").fillna({"is_target": False})
     raw, target = _bucket_counts(marked.select("text", "is_target"), settings.n_buckets)
     log_ratios = per_worker(documents.sparkSession, _log_ratios(raw, target, settings.smoothing))
 
@@ -181,7 +180,7 @@ def _least_key(keys: DataFrame, judged: DataFrame, settings: Resampling) -> floa
     if settings.share is None:
         # Without a good document there is nothing to tell rows apart by, so all are drawn.
         good_share = judged.agg(F.avg(F.col("is_target").cast("int"))).first()[0] or 1.0
-        bad_keys = keys.join(F.broadcast(judged.where("NOT is_target")), "id", "left_semi")
+        bad_keys = stored(keys.join(judged.where("NOT is_target"), "id", "left_semi"))
         pools = {"all": (keys, good_share), "bad": (bad_keys, settings.tolerance)}
     else:
         pools = {"all": (keys, settings.share)}

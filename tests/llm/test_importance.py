@@ -57,6 +57,19 @@ def test_exactly_k_rows_are_drawn_in_proportion_to_their_weights(spark):
     assert 3 < n_heavy / n_light == pytest.approx(math.exp(heavy - light), rel=0.2)
 
 
+@pytest.mark.parametrize("tolerance", [0.0, 0.5])
+def test_all_labels_set_the_threshold_when_few_define_the_target(spark, tolerance):
+    documents = documents_of(spark, [prose(i) if i % 4 else junk(i) for i in range(400)])
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(400)], LABELS)
+    settings = Resampling(tolerance=tolerance, max_labelled=7)
+    rows = score_importance(documents, labels, settings).collect()
+    drawn = [row.doc_id for row in rows if row.selected]
+    if tolerance:
+        assert sum(doc_id % 4 == 0 for doc_id in drawn) == 50
+    else:
+        assert len(drawn) == 300
+
+
 def test_repeated_rows_tie_and_odd_labels_define_no_target(spark):
     rows = [(1, "rain")] * 3 + [(2, None), (3, " ")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
