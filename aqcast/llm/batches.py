@@ -35,6 +35,23 @@ def text_function(
     return F.arrow_udf(by_portion, returns)
 
 
+def text_measure(
+    function: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = PORTION_BYTES
+) -> Callable[[Column], Column]:
+    """Like ``text_function``, for results so small that those of a whole batch can be held.
+
+    Spark evaluates several measures in one Python worker, on one copy of the texts, whereas each
+    ``text_function`` in a task takes a worker and a copy of its own.
+    """
+
+    def by_batch(texts: pa.Array) -> pa.Array:
+        results = [function(texts[rows]) for rows in portions(texts, max_bytes)]
+        release_memory()
+        return pa.concat_arrays(results)
+
+    return F.arrow_udf(by_batch, returns)
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system.
 

@@ -21,7 +21,7 @@ from aqcast.llm.batches import (
     releasing,
     row_numbers,
     row_sums,
-    text_function,
+    text_measure,
 )
 from aqcast.llm.sharing import CELLS, nonzero_cells, per_worker, summed_cells
 
@@ -58,7 +58,7 @@ def fit_familiarity(
             n_common = row_sums(is_common().take(buckets).astype(np.int32), bounds)
             return pa.array(n_common / sizes + doubt / np.sqrt(sizes))
 
-        return text_function(shares, "double", _PORTION_BYTES)(as_text(column))
+        return text_measure(shares, "double", _PORTION_BYTES)(as_text(column))
 
     # A labelled text does not count towards its own familiarity, or it would set too high a bar.
     own = F.round(familiarity("text", frequencies - 1, doubt=0.0), 2)

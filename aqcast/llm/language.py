@@ -26,7 +26,7 @@ from aqcast.llm.batches import (
     releasing,
     row_numbers,
     row_sums,
-    text_function,
+    text_measure,
 )
 from aqcast.llm.sharing import CELLS, nonzero_cells, per_worker, stored, summed_cells
 
@@ -149,7 +149,7 @@ def identify_languages(
     with the names of the two new ones are replaced.
     """
     shared = per_worker(documents.sparkSession, model)
-    predict = text_function(
+    predict = text_measure(
         lambda texts: shared().predict(texts), "lang_pred string, score double", _PORTION_BYTES
     )
     predicted = predict(as_text(text_column))
@@ -269,7 +269,7 @@ def _best_temperature(held_out: DataFrame, model: LanguageModel) -> float:
     Targets are softened by one imagined mistake, or a flawless sample would drive it to zero.
     """
     shared = per_worker(held_out.sparkSession, model)
-    logits_of = text_function(
+    logits_of = text_measure(
         lambda texts: pa.array(list(shared().logits(texts))), "array<double>", _PORTION_BYTES
     )
     rows = held_out.select("label", logits_of(F.col("text")).alias("logits")).toArrow()

@@ -80,30 +80,24 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, max_sizes: int = 512) -
     then take that size's places in the plan, in the order of a hash of their row, so the result
     does not depend on the order of the input. No pieces give no sequences. Repeated pieces each
     get a place, and input columns with the names of the two new ones are replaced.
+
+    The ``ids`` are nearly all of a piece's bytes. Places are found without them and then joined to
+    the pieces, so that they are shuffled once and never sorted.
     """
-    spark = pieces.sparkSession
-    pieces = stored(pieces.drop("sequence_id", "offset"))
-    unit = math.ceil(window / max_sizes)
-    n_sizes = window // unit
-    length = F.col("length")
-    size = F.when(length.between(1, window), F.least(F.ceil(length / unit), F.lit(n_sizes)))
-    sized = pieces.select(
-        F.struct("*").alias("piece"), size.alias("size"), F.xxhash64("*").alias("order")
-    )
-    totals = dict(sized.groupBy("size").count().collect())
-    if None in totals:
-        raise ValueError(f"every piece must have a length from 1 to {window}")
-    histogram = np.array([totals.get(size, 0) for size in range(n_sizes + 1)])
-    turn = F.col("rank") - F.col("first_rank")
-    in_sequence = Window.partitionBy("sequence_id").orderBy("place")
-    return (
-        _ranked(sized, histogram)
-        .join(F.broadcast(_places(spark, plan_patterns(histogram))), "size")
-        .where((turn >= 0) & (turn < F.col("repeats")))
-        .withColumn("sequence_id", F.col("first_sequence") + turn)
-        .withColumn("offset", F.sum("piece.length").over(in_sequence) - F.col("piece.length"))
-        .select("piece.*", "sequence_id", "offset")
+    pieces = pieces.drop("sequence_id", "offset")
+    numbered = stored(
+        pieces.select(
+            F.monotonically_increasing_id().alias("number"),
+            F.xxhash64("*").alias("order"),
+            F.struct("*").alias("piece"),
+        )
     )
+    light = F.struct(*(F.col("piece")[name].alias(name) for name in pieces.drop("ids").columns))
+    placed = _placed(numbered.withColumn("piece", light), window, max_sizes)
+    if "ids" in pieces.columns:
+        places = placed.select("number", "sequence_id", "offset")
+        placed = numbered.join(places.hint("shuffle_hash"), "number")
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -128,6 +122,28 @@ def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0)
     )
 
 
+def _placed(pieces: DataFrame, window: int, max_sizes: int) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to rows of a ``piece`` and its ``order``."""
+    unit = math.ceil(window / max_sizes)
+    n_sizes = window // unit
+    length = F.col("piece.length")
+    size = F.when(length.between(1, window), F.least(F.ceil(length / unit), F.lit(n_sizes)))
+    sized = pieces.withColumn("size", size)
+    totals = dict(sized.groupBy("size").count().collect())
+    if None in totals:
+        raise ValueError(f"every piece must have a length from 1 to {window}")
+    histogram = np.array([totals.get(size, 0) for size in range(n_sizes + 1)])
+    turn = F.col("rank") - F.col("first_rank")
+    in_sequence = Window.partitionBy("sequence_id").orderBy("place")
+    return (
+        _ranked(sized, histogram)
+        .join(F.broadcast(_places(pieces.sparkSession, plan_patterns(histogram))), "size")
+        .where((turn >= 0) & (turn < F.col("repeats")))
+        .withColumn("sequence_id", F.col("first_sequence") + turn)
+        .withColumn("offset", F.sum(length).over(in_sequence) - length)
+    )
+
+
 def _ranked(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
     """Add each piece's ``rank`` among those of its size, from 0.
 

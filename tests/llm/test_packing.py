@@ -1,6 +1,7 @@
 """Packing loses no id, overfills no sequence, and wastes little."""
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pytest
@@ -16,6 +17,13 @@ def ids_of(packed: bytes) -> list[int]:
     return np.frombuffer(packed, "<u4").tolist()
 
 
+def exchanged_schemas(plan) -> Iterator[str]:
+    if "Exchange" in plan.nodeName():
+        yield plan.schema().catalogString()
+    for number in range(plan.children().size()):
+        yield from exchanged_schemas(plan.children().apply(number))
+
+
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_every_document_can_be_read_back_from_the_sequences(spark, vocabulary):
     texts = [*ODD_TEXTS, *(prose(i, i % 50) for i in range(300)), prose(0, 20_000)]
@@ -55,6 +63,24 @@ def test_places_do_not_depend_on_row_order_or_on_column_names(spark):
     assert first.selectExpr("count(*)", "max(offset + length)").first() == (500, 1000)
 
 
+def test_token_ids_are_shuffled_only_once(spark):
+    documents = documents_of(spark, [prose(i, 50 + i) for i in range(20)])
+    pieces = token_pieces(documents, tokenizer_file("byte_bpe_50k.json"), window=32)
+    plan = pack_pieces(pieces, window=32)._jdf.queryExecution().executedPlan().initialPlan()
+    assert sum("ids:binary" in schema for schema in exchanged_schemas(plan)) == 1
+
+
+def test_pieces_that_differ_only_in_their_ids_keep_their_places(spark):
+    rows = [(np.full(3, n % 40, "<u4").tobytes(), 3) for n in range(60)]
+    pieces = with_extras(spark.createDataFrame(rows, "ids binary, length long"), "number", "order")
+    first, second = (pack_pieces(rows, window=6) for rows in (pieces, pieces.repartition(7)))
+    placed = sorted(first.collect())
+    assert first.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert placed == sorted(second.collect())
+    assert [(p.ids, p.length) for p in placed] == sorted(rows)
+    assert sorted(6 * p.sequence_id + p.offset for p in placed) == list(range(0, 180, 3))
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     rows = [(n, 0, n, np.full(n, 5, "<u4").tobytes()) for n in (3, 4)]
     placed = spark.createDataFrame(rows, "sequence_id long, offset long, length long, ids binary")

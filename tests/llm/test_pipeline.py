@@ -80,3 +80,11 @@ def test_texts_in_an_unlearned_language_go(spark, tmp_path, learned):
     documents = spark.createDataFrame(known + foreign, DOCUMENTS).coalesce(1)
     kept = corpus_pipeline.keep_known_languages(spark, documents, str(tmp_path))
     assert column_by_id(kept, "doc_id") == [row[0] for row in known]
+
+
+def test_language_and_familiarity_are_judged_by_one_python_worker(spark, tmp_path):
+    rows = [(i, prose(i, 80, lang), lang) for i, lang in enumerate(["en", "de"] * 20)]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    kept = corpus_pipeline.keep_known_languages(spark, documents, str(tmp_path))
+    assert kept._jdf.queryExecution().sparkPlan().toString().count("EvalPython") == 1
+    assert column_by_id(kept, "doc_id") == list(range(40))
