@@ -11,7 +11,7 @@ import pytest
 
 from aqcast.plans.ingest import live_feed_fetch
 from aqcast.settings import Provider
-from aqcast.sources.providers import Connection, http_get
+from aqcast.sources.providers import Connection, http_get, with_recorded_answers
 from aqcast.streaming.ingest import feed_ingest_stream
 from aqcast.streaming.service import live_broker_service
 from tests.builders import (
@@ -125,6 +125,32 @@ def test_recorded_answers_come_within_the_rate_limit(spark, tmp_path):
     assert min(later - earlier for earlier, later in zip(moments, moments[12:])) > 0.5 * SECOND
 
 
+def test_each_of_many_steps_reads_only_its_own_recorded_answers(spark, tmp_path, monkeypatch):
+    starts = [signal(hour, "starter", MONDAY + hour * HOUR) for hour in range(1, 9)]
+    answer = {"id_location": 1, "feed": "air", "attempt_no": 1, "http_status": 200}
+    answers = [
+        answer | {"playback_id": -hour, "request_time": MONDAY + hour * HOUR, "body": "x" * hour}
+        for hour in (0, 1, 2, 3, 5, 6, 7, 8, 9)
+    ]
+    data = write_tables(
+        tmp_path / "in", topic_messages=starts, cities=[city(2, 1)], provider_playback=answers
+    )
+    files = []
+
+    def noting_files(calls, playback, n_attempts):
+        files.extend(playback.inputFiles())
+        return with_recorded_answers(calls, playback, n_attempts)
+
+    monkeypatch.setattr("aqcast.plans.ingest.with_recorded_answers", noting_files)
+    quick = {"air": Provider("air", connections=1, **QUICK)}
+    calls = live_feed_fetch(spark, data, quick, tmp_path / "out", play_back=True, calls_per_step=3)
+
+    assert rows_of(calls, "request_time", "n_attempts", "landed_bytes") == [
+        (MONDAY + hour * HOUR, *((3, 0) if hour == 4 else (1, hour))) for hour in range(1, 9)
+    ]
+    assert sum(spark.read.parquet(file).count() for file in files) == 7
+
+
 def test_no_call_is_made_for_what_is_already_held(spark, tmp_path):
     later, out = MONDAY + HOUR, tmp_path / "out"
     landed = [response(1, later, "air", '{"data": []}'), response(2, later, "weather", "")]
