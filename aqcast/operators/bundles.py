forecast_service: move each series through one shuffle

Symptom: forecast_service shuffled 850 MB to answer requests over 0.07 GB of input.
Fix: Choose, judge and number requests on keys alone, fetch each payload in one shuffle that is already laid out by date for the write, and join the served forecasts once for both the topic and the report.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1540 -> 1520 s, shuffle 6.95 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.85 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 306 -> 169 MB; at 6 GB of input CPU 5646 -> 5364 s, shuffle 41.76 -> 16.45 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 4.94 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 742 -> 371 MB; with hot keys, at 1 GB of input CPU 1290 -> 1329 s, shuffle 5.13 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.70 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 306 -> 136 MB.

@@ -18,47 +18,66 @@ READY = "ready"
 MISSING_FEED = "missing_feed"
 
 
-def bundle_feeds(
-    documents: Mapping[str, DataFrame], usual: UsualTraffic, model: Model = CORE_MODEL
-) -> DataFrame:
-    """One row per request with all that a forecast needs, in one shuffle and without joins.
-
-    The row has the series ``air``, ``traffic`` and ``weather`` and the ``seed_aqi``, each from the
-    feed's first document; a count ``n_<feed>`` of documents; and a ``verdict`` that is ``ready``
-    or says why the request cannot be forecast.
-    """
-    payload, request_time = F.col("request_data"), F.col("request_time")
+def feed_series(documents: Mapping[str, DataFrame], model: Model) -> dict[str, DataFrame]:
+    """Each feed's documents, reduced to the request, ``<feed>_doc_id`` and what forecasts need."""
+    payload, request_time, weather = F.col("request_data"), F.col("request_time"), F.col("weather")
     extracts = {
         "air": {"air": aqi_history(payload), "seed_aqi": stored_seed(payload).cast("double")},
         "traffic": {"live_level": congestion_level(payload)},
         "weather": {"weather": horizon_weather(payload, request_time, model.horizon)},
     }
-    parts, aggregates = [], []
+    series = {}
     for feed, values in extracts.items():
-        doc_id = f"{feed}_doc_id"
+        doc_id = F.col("doc_id").alias(f"{feed}_doc_id")
         named = [value.alias(name) for name, value in values.items()]
-        parts.append(documents[feed].select(*REQUEST, F.col("doc_id").alias(doc_id), *named))
+        series[feed] = documents[feed].select(*REQUEST, doc_id, *named)
+    # A verdict needs only these two, and so does not take the weather through a shuffle.
+    checks = {
+        "weather_length": F.array_size(weather),
+        "rain_is_known": F.forall(F.slice(weather, 1, model.n_slots), has_rain_figures),
+    }
+    return series | {"weather": series["weather"].withColumns(checks)}
+
+
+def bundle_feeds(
+    documents: Mapping[str, DataFrame],
+    usual: UsualTraffic,
+    model: Model = CORE_MODEL,
+    reduced: bool = False,
+) -> DataFrame:
+    """One row per request with all that a forecast needs, in one shuffle and without joins.
+
+    The row has the series ``air``, ``traffic`` and ``weather`` and the ``seed_aqi``, each from the
+    feed's first document, ``<feed>_doc_id``; a count ``n_<feed>`` of documents; and a ``verdict``
+    that is ``ready`` or says why the request cannot be forecast. ``reduced`` documents have been
+    through ``feed_series`` already.
+    """
+    series = documents if reduced else feed_series(documents, model)
+    request_time, aggregates = F.col("request_time"), []
+    for feed, rows in series.items():
+        doc_id = f"{feed}_doc_id"
         aggregates.append(F.count(doc_id).alias(f"n_{feed}"))
-        aggregates += [F.min_by(name, doc_id).alias(name) for name in values]
+        aggregates += [F.min_by(name, doc_id).alias(name) for name in rows.drop(*REQUEST).columns]
     return (
-        stack(*parts)
+        stack(*series.values())
         .groupBy(*REQUEST)
         .agg(*aggregates)
         .withColumn("request_hour", floor_hour(request_time))
         .withColumn("traffic", usual.projected(request_time, F.col("live_level"), model.horizon))
         .withColumn("verdict", _verdict(model.n_slots))
+        .drop("weather_length", "rain_is_known")
     )
 
 
 def _verdict(n_slots: int) -> Column:
-    weather, traffic = F.col("weather"), F.col("traffic")
+    weather_length, traffic = F.col("weather_length"), F.col("traffic")
     return (
         F.when(F.least(*[f"n_{feed}" for feed in FEEDS]) == 0, MISSING_FEED)
-        .when(weather.isNull(), "bad_weather")
+        .when(weather_length.isNull(), "bad_weather")
         .when(traffic.isNull() | F.exists(traffic, F.isnull), "bad_traffic")
         .when(F.col("seed_aqi").isNull(), "missing_seed")
-        .when(F.array_size(weather) < n_slots, "short_weather")
-        .when(~F.forall(F.slice(weather, 1, n_slots), has_rain_figures), "bad_weather")
+        .when(weather_length < n_slots, "short_weather")
+        .when(~F.col("rain_is_known"), "bad_weather")
         .otherwise(READY)
     )
 

@@ -10,6 +10,11 @@ from aqcast.operators.keyed import keep_first, keep_last
 from aqcast.sources.schemas import REQUEST
 
 
+def document_ids(documents: DataFrame) -> DataFrame:
+    """Only the request and ``doc_id`` of each document, which is all that choosing needs."""
+    return documents.select(*REQUEST, "doc_id")
+
+
 def first_documents(documents: DataFrame) -> DataFrame:
     """Each request's document with the lowest ``doc_id``."""
     return keep_first(documents, REQUEST, ["doc_id"])

@@ -39,17 +39,28 @@ def last_doc_id(*stores: DataFrame, at_least: int = 0) -> int:
     return max(found or 0, at_least)
 
 
-def forecast_documents(ready: DataFrame, after_id: int, model: Model = CORE_MODEL) -> DataFrame:
-    """The forecast of each ready bundle, as a row of the forecast store.
+def with_forecast_no(requests: DataFrame) -> DataFrame:
+    """Give each request a positive ``forecast_no`` of its own.
 
-    Readers take a request's greatest id as its latest document, so all ids lie above ``after_id``.
     Requests are numbered in interleaved lanes, which needs no task to see them all.
     """
-    n_lanes = 4 * shuffle_partitions(ready)
+    n_lanes = 4 * shuffle_partitions(requests)
     lane = F.pmod(request_hash(), n_lanes)
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*REQUEST)).cast("bigint")
-    return with_forecast(ready, model).select(
-        (after_id + turn * n_lanes + lane).alias("doc_id"),
+    return requests.withColumn("forecast_no", turn * n_lanes + lane)
+
+
+def forecast_documents(ready: DataFrame, after_id: int, model: Model = CORE_MODEL) -> DataFrame:
+    """The forecast of each ready bundle, as a row of the forecast store.
+
+    Readers take a request's greatest id as its latest document, so all ids lie above ``after_id``.
+    Numbering shuffles the forecasts, unless the bundles come ``with_forecast_no``.
+    """
+    forecasts = with_forecast(ready, model)
+    if "forecast_no" not in ready.columns:
+        forecasts = with_forecast_no(forecasts)
+    return forecasts.select(
+        (after_id + F.col("forecast_no")).alias("doc_id"),
         *REQUEST,
         utc_clock(F.current_timestamp()).alias("stored_at"),
         "predictions",

@@ -1,6 +1,6 @@
 """Prepared documents: each feed's hourly series as one nested row per request."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,13 @@ from aqcast.functions.times import day_name, hour_keys, parse_hour_key, two_digi
 from aqcast.functions.weather import WEATHER_VALUES
 from aqcast.operators.keyed import stack
 from aqcast.settings import DAY_NAMES, WEATHER_ONLY_MODEL, Model
-from aqcast.sources.schemas import REQUEST
+from aqcast.sources.schemas import FEEDS, REQUEST
 
 
-def prepared_documents(ready: DataFrame, model: Model) -> dict[str, DataFrame]:
-    """The three documents of each ready bundle, by feed."""
+def prepared_documents(
+    ready: DataFrame, model: Model, feeds: Sequence[str] = FEEDS
+) -> dict[str, DataFrame]:
+    """The documents of each ready bundle, by feed. Only the series of ``feeds`` are needed."""
     request_time, weather = F.col("request_time"), F.col("weather")
     keys = hour_keys(request_time, model.n_slots)
     names_by_hour = [day for day in DAY_NAMES for _ in range(24)]
@@ -31,7 +33,7 @@ def prepared_documents(ready: DataFrame, model: Model) -> dict[str, DataFrame]:
             **{name: weather[name] for name in WEATHER_VALUES},
         ),
     }
-    return {feed: ready.select(*REQUEST, entry.alias("entries")) for feed, entry in entries.items()}
+    return {feed: ready.select(*REQUEST, entries[feed].alias("entries")) for feed in feeds}
 
 
 def summarise_prepared(documents: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The whole service as a batch job, and filling the forecast store after the fact."""
 
 import uuid
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from functools import partial
 from itertools import batched
@@ -10,22 +11,30 @@ from pyspark.sql import functions as F
 
 from aqcast.functions.arrays import array_sum
 from aqcast.functions.numbers import is_finite
+from aqcast.functions.traffic import UsualTraffic
 from aqcast.operators.answers import COMPUTED, decide_answers, is_answered, with_served_forecast
 from aqcast.operators.bundles import (
     READY,
     bundle_feeds,
+    feed_series,
     ready_bundles,
     unready_requests,
     with_readiness,
 )
 from aqcast.operators.cities import ACCEPTED, accepted_requests, gate_requests
 from aqcast.operators.documents import not_stored, of_requests, stored_then_landed
-from aqcast.operators.forecasts import forecast_documents, request_hash
+from aqcast.operators.forecasts import forecast_documents, request_hash, with_forecast_no
 from aqcast.operators.keyed import stack
 from aqcast.operators.messages import encode_messages
+from aqcast.operators.payloads import with_payloads
 from aqcast.operators.prepared import prepared_documents
 from aqcast.operators.report import REPORT_COLUMNS, named_report_rows
-from aqcast.operators.responses import landed_documents, parse_responses, unusable_responses
+from aqcast.operators.responses import (
+    landed_documents,
+    parse_responses,
+    unusable_responses,
+    usable_documents,
+)
 from aqcast.plans.common import ForecastWriter, last_forecast_id, stored_keys
 from aqcast.session import run_together
 from aqcast.settings import CORE_MODEL, MAX_AGE, Endpoint, Model
@@ -40,13 +49,23 @@ _FINISHED_DATES = """request_date date, n_requests bigint, n_kept bigint, n_adde
     n_rejected bigint"""
 
 
-def _ingest_and_bundle(inputs: Inputs, store: Store, model: Model) -> DataFrame:
+@dataclass(frozen=True)
+class _Feeds:
+    """The bundles without their long series, and what those are fetched or projected from."""
+
+    bundles: DataFrame
+    series: dict[str, DataFrame]
+    usual: UsualTraffic
+
+
+def _ingest_and_bundle(inputs: Inputs, store: Store, model: Model) -> _Feeds:
     """Store the responses that the raw tables lack, and bundle the feeds of every request."""
     parsed = checkpointed(parse_responses(inputs.read_for_parsing("feed_responses")))
 
     def ingest(feed: str) -> None:
-        new = not_stored(landed_documents(parsed, feed), inputs.read(f"raw_{feed}"))
-        store.raw(feed).append_new(new, REQUEST)
+        ids = not_stored(landed_documents(parsed, feed, ids_only=True), inputs.read(f"raw_{feed}"))
+        new = with_payloads(ids, usable_documents(parsed, feed), "doc_id")
+        store.raw(feed).append_new(new, REQUEST, arranged=True)
 
     run_together(
         inputs.spark,
@@ -57,7 +76,13 @@ def _ingest_and_bundle(inputs: Inputs, store: Store, model: Model) -> DataFrame:
         feed: stored_then_landed(stored, store.raw(feed).read())
         for feed, stored in inputs.raw_documents().items()
     }
-    return checkpointed(bundle_feeds(documents, inputs.usual_traffic(model), model))
+    reduced, usual = feed_series(documents, model), inputs.usual_traffic(model)
+    saving = [partial(checkpointed, reduced[feed]) for feed in FEEDS]
+    series = dict(zip(FEEDS, run_together(inputs.spark, *saving)))
+    bundles = bundle_feeds(series, usual, model, reduced=True).select(
+        *REQUEST, "air_doc_id", "weather_doc_id", "seed_aqi", "live_level", "verdict"
+    )
+    return _Feeds(checkpointed(bundles), series, usual)
 
 
 def _admit(inputs: Inputs, store: Store) -> DataFrame:
@@ -70,6 +95,21 @@ def _admit(inputs: Inputs, store: Store) -> DataFrame:
     return accepted_requests(gated, "city_name")
 
 
+def _prepare_and_forecast(
+    feeds: _Feeds, requests: DataFrame, after_id: int, model: Model
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The prepared documents and the forecasts of ready requests, all arranged for writing."""
+    bundles = checkpointed(with_forecast_no(of_requests(feeds.bundles, requests)))
+    with_air = with_payloads(bundles, feeds.series["air"].drop("seed_aqi"), "air_doc_id")
+    with_weather = with_payloads(bundles, feeds.series["weather"], "weather_doc_id")
+    traffic = feeds.usual.projected(F.col("request_time"), F.col("live_level"), model.horizon)
+    needed = [*REQUEST, "forecast_no", "verdict", "seed_aqi", "weather", traffic.alias("traffic")]
+    ready = ready_bundles(checkpointed(with_weather.select(*needed)))
+    prepared = prepared_documents(with_air, model, ["air"])
+    prepared |= prepared_documents(ready, model, ["traffic", "weather"])
+    return prepared, forecast_documents(ready, after_id, model)
+
+
 def forecast_service(
     spark: SparkSession,
     data_dir: str,
@@ -89,26 +129,28 @@ def forecast_service(
     step -1 and the reason as its outcome.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    bundles, accepted, last_id = run_together(
+    feeds, accepted, last_id = run_together(
         spark,
         partial(_ingest_and_bundle, inputs, store, model),
         partial(_admit, inputs, store),
         partial(last_forecast_id, inputs, store),
     )
-    answers = checkpointed(decide_answers(with_readiness(accepted, bundles), max_age))
+    answers = checkpointed(decide_answers(with_readiness(accepted, feeds.bundles), max_age))
     failed = answers.where(~is_answered()).drop("city_name")
     unready = failed.select(*REQUEST, F.col("outcome").alias("reason"))
-    computed = ready_bundles(of_requests(bundles, answers.where(F.col("outcome") == COMPUTED)))
-    prepared = prepared_documents(computed, model)
-    forecasts = forecast_documents(computed, last_id, model)
+    computed = answers.where(F.col("outcome") == COMPUTED)
+    prepared, forecasts = _prepare_and_forecast(feeds, computed, last_id, model)
     run_together(
         spark,
-        partial(store.forecasts().append_new, forecasts, REQUEST),
+        partial(store.forecasts().append_new, forecasts, REQUEST, arranged=True),
         partial(store.quarantine, "unready_requests", unready, REQUEST),
-        *[partial(store.prepared(feed).append_new, prepared[feed], REQUEST) for feed in FEEDS],
+        *[
+            partial(store.prepared(feed).append_new, prepared[feed], REQUEST, arranged=True)
+            for feed in FEEDS
+        ],
     )
 
-    replies = with_served_forecast(answers, store.forecasts().read())
+    replies = checkpointed(with_served_forecast(answers, store.forecasts().read()))
     Topic(store, OUTPUT, sink).publish_new(encode_messages(replies, OUTPUT, request_hash()))
     report = named_report_rows(replies, zone)
     return stack(report, failed.withColumn("step", F.lit(-1))).select(

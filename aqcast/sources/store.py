@@ -140,14 +140,19 @@ class Table:
         yield staging
         Folder(self.spark, staging).rename_to(Folder(self.spark, self.folder(name)))
 
-    def commit(self, rows: DataFrame, name: str) -> None:
-        """Append rows, unless a commit of this name has been made before."""
+    def commit(self, rows: DataFrame, name: str, arranged: bool = False) -> None:
+        """Append rows, unless a commit of this name has been made before.
+
+        To keep files few, rows are shuffled by partition, unless they are so ``arranged`` already.
+        """
         if self.holds(name):
             return
         rows = rows.select(*self.schema.names)
         if split := self.partitioning:
             folders = [split.name, *split.subfolders]
-            rows = rows.withColumn(split.name, F.expr(split.expression)).hint("rebalance", *folders)
+            rows = rows.withColumn(split.name, F.expr(split.expression))
+            if not arranged:
+                rows = rows.hint("rebalance", *folders)
             writer = rows.sortWithinPartitions(*folders, *split.order).write.partitionBy(*folders)
         else:
             writer = rows.write
@@ -162,9 +167,9 @@ class Table:
         numbers = (int(commit.partition("-")[0]) for commit in self.commits())
         return f"{max(numbers, default=-1) + 1:09d}"
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, arranged: bool = False) -> None:
         """Append rows as a commit of their own."""
-        self.commit(rows, f"run-{uuid.uuid4().hex}")
+        self.commit(rows, f"run-{uuid.uuid4().hex}", arranged)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Commit rows as the whole new content of their partitions; see ``live_folders``."""
@@ -176,16 +181,17 @@ class Table:
         """Those of ``rows`` whose key is not in the table, or not in some of its partitions."""
         return rows.join(self.read(partitions), list(key), "left_anti")
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[str], arranged: bool = False) -> None:
         """Append the rows whose key is new, so that a rerun adds nothing twice.
 
-        The key must decide the partition, since only the rows' own partitions are searched.
+        The key must decide the partition, since only the rows' own partitions are searched. The
+        search moves the rows, so only those for an empty table stay ``arranged``; see ``commit``.
         """
         if self.partitioning and self.commits():
             rows = checkpointed(rows)
             self.append(self.unseen(rows, key, self.partitioning.values_in(rows)))
         else:
-            self.append(self.unseen(rows, key))
+            self.append(self.unseen(rows, key), arranged)
 
     def _read(
         self, wanted: Callable[[Column], Column] | None, without: str | None = None
