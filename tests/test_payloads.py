@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aqcast.operators.documents import document_ids, first_documents
 from aqcast.operators.payloads import with_payloads
+from aqcast.plans.ingest import raw_store_merge
 from aqcast.plans.service import forecast_service
 from aqcast.sources.inputs import Inputs
 from aqcast.sources.store import Store
@@ -26,6 +27,7 @@ from tests.builders import (
     ready_feeds,
     request,
     response,
+    rows_of,
     write_tables,
 )
 from tests.compare import written
@@ -126,3 +128,34 @@ def test_a_later_run_of_the_service_adds_one_file_per_date(spark, tmp_path):
     assert sorted(in_order[:3]) + sorted(in_order[3:]) == times
     for table in ("forecasts", "prepared_weather"):
         assert len(list(out.glob(f"{table}/*/*/*.parquet"))) == 3
+
+
+def test_a_merge_moves_the_payloads_of_each_feed_once(shuffles_of, tmp_path):
+    data = write_tables(tmp_path, **service_tables(MONDAY, MONDAY + DAY))
+    shuffles = shuffles_of(raw_store_merge, data)
+    assert (shuffles["request_data"], shuffles["request_date"]) == (3, 0)
+
+
+def test_a_merge_tells_apart_equal_ids_and_keeps_null_keys(spark, tmp_path):
+    responses = [
+        air_response(1, MONDAY, [5, 5]),
+        air_response(3, MONDAY, [7, 7], id_location=None),
+        air_response(5, MONDAY + HOUR, [1]),
+        *[air_response(4, MONDAY + HOUR, [1, 2, 3])] * 2,
+    ]
+    data = write_tables(tmp_path / "in", raw_air=odd_documents(), feed_responses=responses)
+    merged = raw_store_merge(spark, data, tmp_path)
+    assert rows_of(merged, "id_location", "origin", "source_id", "n_entries", "n_dropped") == [
+        (1, "stored", 1, 1, 4),
+        (1, "landed", 4, 3, 1),
+        (1, "stored", 8, None, 0),
+        (1, "stored", 9, 0, 0),
+        (2, "stored", 2, 1, 3),
+        (3, "stored", None, None, 1),
+    ]
+    without_key = sorted(
+        (row["doc_id"], row["origin"], len(row["request_data"]))
+        for row in written(tmp_path, "merged_air")
+        if None in (row["id_location"], row["request_time"])
+    )
+    assert without_key == [(3, "landed", 2), (3, "stored", 1), (5, "stored", 1), (7, "stored", 1)]
