reply_report_stream: expand replies after the last shuffle

Symptom: reply_report_stream shuffled 303 MB for 0.02 GB of messages.
Evidence: Each reply became about a hundred labelled rows before the shuffle by date (206 MB), and its arrays had just been shuffled to find the request's first reply (40 MB).
Fix: Pick and name replies on keys alone, fetch their arrays in one shuffle laid out by date, and make the report rows in the task that writes them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 832 -> 834 s, shuffle 2.95 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.53 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 638 -> 437 MB; at 6 GB of input CPU 3056 -> 3042 s, shuffle 18.47 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.38 GB, longest task 54 -> 48 s, peak JVM execution memory of a task 638 -> 472 MB; with hot keys, at 1 GB of input CPU 841 -> 851 s, shuffle 2.96 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.54 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 638 -> 437 MB.

@@ -17,6 +17,7 @@ from aqcast.operators.cities import listed_cities
 from aqcast.operators.forecasts import forecast_steps
 from aqcast.operators.keyed import join_by_city, keep_first
 from aqcast.operators.messages import ok_messages, with_reply_arrays
+from aqcast.operators.payloads import with_payloads
 from aqcast.sources.schemas import REQUEST
 from aqcast.sources.topics import OUTPUT
 
@@ -60,13 +61,20 @@ def defective_replies(judged: DataFrame) -> DataFrame:
     )
 
 
-def report_rows(replies: DataFrame, lines: DataFrame, zone: str | None = None) -> DataFrame:
+def report_rows(
+    replies: DataFrame, lines: DataFrame, zone: str | None = None, arrays: DataFrame | None = None
+) -> DataFrame:
     """One row per prediction of each reply, with ``step`` and the ``REPORT_COLUMNS``.
 
     Labels show true local time if a ``zone`` is given, and otherwise keep the fixed offset.
+    Replies may come as bare keys, with their ``arrays`` in a table by request and ``message_id``.
+    The rows then come out arranged by date, without a shuffle of their own; see ``with_payloads``.
     """
     names = listed_cities(lines).select("id_location", "city_name")
-    return named_report_rows(join_by_city(replies, names, "request_time"), zone)
+    named = join_by_city(replies, names, "request_time")
+    if arrays is not None:
+        named = with_payloads(named, arrays, "message_id")
+    return named_report_rows(named, zone)
 
 
 def named_report_rows(replies: DataFrame, zone: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from aqcast.streaming.job import Identity, StreamJob
 
 _REPORT = f"""{REQUEST_COLUMNS}, step int, message_id bigint, city_name string, label string,
     aqi_shown bigint, colour string, exp_traffic double"""
+_ARRAYS = ["predictions", "exp_traffic"]
 
 
 def _report_table(store: Store) -> Table:
@@ -48,10 +49,12 @@ def reply_report_stream(
 
     def handle(replies: DataFrame, commit: str) -> None:
         shown = report.read(BY_REQUEST_DATE.values_in(replies)).where(F.col("step") == 0)
-        new = not_stored(first_showable(replies), shown)
+        new = not_stored(first_showable(replies.drop(*_ARRAYS)), shown)
+        arrays = replies.select(*REQUEST, "message_id", *_ARRAYS)
+        rows = report_rows(new, job.inputs.read("cities"), zone, arrays)
         run_together(
             spark,
-            partial(report.commit, report_rows(new, job.inputs.read("cities"), zone), commit),
+            partial(report.commit, rows, commit, arranged=True),
             partial(job.quarantine, "replies", defective_replies(replies), commit),
         )
 

@@ -17,6 +17,7 @@ from aqcast.plans.ingest import raw_store_merge
 from aqcast.plans.service import forecast_service
 from aqcast.sources.inputs import Inputs
 from aqcast.sources.store import Store
+from aqcast.streaming.report import reply_report_stream
 from tests.builders import (
     HOUR,
     MONDAY,
@@ -24,10 +25,12 @@ from tests.builders import (
     air,
     city,
     document,
+    message,
     ready_feeds,
     request,
     response,
     rows_of,
+    signal,
     write_tables,
 )
 from tests.compare import written
@@ -159,3 +162,32 @@ def test_a_merge_tells_apart_equal_ids_and_keeps_null_keys(spark, tmp_path):
         if None in (row["id_location"], row["request_time"])
     )
     assert without_key == [(3, "landed", 2), (3, "stored", 1), (5, "stored", 1), (7, "stored", 1)]
+
+
+def reply(message_id: int, predictions: list | None, id_location: int | None = 1) -> dict:
+    arrays = {"predictions": predictions, "exp_traffic": [0, 0]}
+    return signal(message_id, "output", MONDAY, id_location, **arrays)
+
+
+def test_report_rows_are_made_after_the_last_shuffle(shuffles_of, tmp_path):
+    data = write_tables(tmp_path, topic_messages=[reply(1, [50, 51])], cities=[city(1, 1)])
+    shuffles = shuffles_of(reply_report_stream, data, n_batches=1)
+    assert (shuffles["predictions"], shuffles["label"]) == (1, 0)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_the_report_skips_odd_replies_with_either_city_join(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("aqcast.operators.keyed._BROADCAST_BYTES", broadcast_bytes)
+    replies = [reply(1, []), reply(2, None), reply(3, [50, 51]), reply(4, [7]), reply(5, [8], None)]
+    replies += [message(6, "output", None), reply(7, [9], 2), reply(8, [10], 3)]
+    data = write_tables(tmp_path, topic_messages=replies * 2, cities=[city(1, 1), city(2, 2, None)])
+    report = reply_report_stream(spark, data, tmp_path / "out", n_batches=1)
+    assert rows_of(report, "message_id", "city_name", "aqi_shown") == [
+        (3, "Valdoria", 50),
+        (3, "Valdoria", 51),
+        (7, "Aula 16", 9),
+        (8, "Aula 16", 10),
+    ]
+    assert len(list(tmp_path.glob("out/live_report/*/*/*.parquet"))) == 1
