@@ -45,6 +45,8 @@ def shuffles_of(spark, monkeypatch) -> Callable[..., Counter]:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
+    # Without adaptive execution Spark ignores a hint to rebalance, which would hide that shuffle.
+    monkeypatch.setattr(type(spark.range(0)), "hint", lambda rows, _, *by: rows.repartition(8, *by))
     history = session._jsparkSession.sharedState().statusStore()
 
     def last_query() -> int:
